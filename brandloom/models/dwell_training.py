@@ -26,7 +26,7 @@ from brandloom.models.dwell import (
     solve_customers,
 )
 from brandloom.models.shards import Block, Shards
-from brandloom.sources.scratch import materialize
+from brandloom.sources.scratch import materialize, staged
 
 # The most numbers, over all brands' regression sums, that a single task may hold.
 MAX_SHARED_NUMBERS = 2_000_000
@@ -108,15 +108,16 @@ def _fit_by_joins(pairs: DataFrame, start: DwellModel, is_done: IsDone) -> DataF
     solve = partial(solve_brands, settings=settings)
     step = "array_max(zip_with(state, solved, (a, b) -> abs(a - b)))"
     for sweep in count(1):
-        customers = materialize(DwellModel(mean, brands, settings).customers(pairs).drop("visited"))
-        brands = materialize(
-            pairs.join(customers, "userid")
-            .groupBy("brand")
-            .agg(regression_sums(mean, settings.factors))
-            .join(brands, "brand")
-            .withColumn("solved", on_matrices(solve, "sums", "state"))
-            .selectExpr("brand", "n_pairs", "solved AS state", f"{step} AS step")
-        )
+        solved_customers = DwellModel(mean, brands, settings).customers(pairs)
+        with staged(solved_customers.select("userid", "state")) as customers:
+            brands = materialize(
+                pairs.join(customers, "userid")
+                .groupBy("brand")
+                .agg(regression_sums(mean, settings.factors))
+                .join(brands, "brand")
+                .withColumn("solved", on_matrices(solve, "sums", "state"))
+                .selectExpr("brand", "n_pairs", "solved AS state", f"{step} AS step")
+            )
         if is_done(sweep, brands.agg(F.max("step")).first()[0]):
             return brands.drop("step")
 

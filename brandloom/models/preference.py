@@ -81,6 +81,11 @@ class PreferenceModel:
     categories: tuple[int, ...]
     parameters: np.ndarray
 
+    @property
+    def width(self) -> int:
+        """The number of features."""
+        return self.parameters.shape[1] - 1
+
     @classmethod
     def untrained(
         cls, categories: Sequence[int], factors: int, seed: int, attributes: int = 0
@@ -114,7 +119,7 @@ class PreferenceModel:
 
     def to_rows(self, spark: SparkSession) -> DataFrame:
         """feature_index, block, cate1, weight and factors; index -1 is the intercept."""
-        n, width = len(self.categories), self.parameters.shape[1] - 1
+        n, width = len(self.categories), self.width
         blocks = ["intercept", *["customer"] * n, *["brand"] * n, "unused", "match"]
         codes = [None, *self.categories, *self.categories]
         factors = [[], *self.parameters[1:, :-1].T.tolist()]
@@ -132,7 +137,7 @@ class PreferenceModel:
         those of retired categories are dropped, and new categories start untrained.
         """
         old_n, new_n = len(self.categories), len(categories)
-        factors, attributes = len(self.parameters) - 1, self.parameters.shape[1] - 2 * old_n - 3
+        factors, attributes = len(self.parameters) - 1, self.width - (2 * old_n + 2)
         model = PreferenceModel.untrained(categories, factors, seed, attributes)
         _, old, new = np.intersect1d(self.categories, categories, return_indices=True)
         model.parameters[:, new] = self.parameters[:, old]
@@ -150,6 +155,21 @@ class PreferenceModel:
 
         return raw_score(entries)
 
+    def score_vector(self, indices: Column, values: Column) -> Column:
+        """The raw score of a sparse vector given as two arrays; null if they are null or empty."""
+        parameters = self.parameters
+
+        @F.arrow_udf("double")
+        def raw_score(indices: pa.Array, values: pa.Array) -> pa.Array:
+            lengths = pc.list_value_length(indices).fill_null(0).to_numpy()
+            bounds = np.append(0, np.cumsum(lengths[lengths > 0]))
+            entries = (pc.list_flatten(lists).to_numpy() for lists in (indices, values))
+            scores = np.full(len(lengths), parameters[0, -1])
+            scores[lengths > 0] += summarize(parameters, bounds, *entries)[0]
+            return pa.array(scores, mask=lengths == 0)
+
+        return raw_score(indices, values)
+
     def score_pairs(self, pairs: DataFrame, features: FeatureSet) -> DataFrame:
         """Add `is_match` and the raw `score` to the (userid, brand) rows that have features."""
         places = range(2, len(self.parameters) + 1)

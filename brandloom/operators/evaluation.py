@@ -1,5 +1,7 @@
 """How good the recommendations are: baselines, backtests and exposure."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,19 +39,23 @@ def baseline_auc(labels: DataFrame, features: FeatureSet) -> DataFrame:
     )
 
 
-def recall_backtest(
-    recalled: DataFrame, later_events: DataFrame, products: DataFrame, k: int = RECALL_LENGTH
-) -> DataFrame:
-    """Compare recall with the brands that customers went on to cart or order.
+def brands_acted_on(events: DataFrame, products: DataFrame, types: Sequence[str]) -> DataFrame:
+    """userid and brand of every event of these types on a branded product, repeats too."""
+    acted = with_brand(usable_events(events, types), products)
+    return acted.selectExpr("pcid AS userid", "brd_id AS brand")
+
+
+def recall_backtest(recalled: DataFrame, later: DataFrame, k: int = RECALL_LENGTH) -> DataFrame:
+    """Compare ranked brands with those that the customers turned to `later` (userid, brand).
 
     One row per list length `k`, over the customers with both a list and a later brand:
     customers, hit_customers, mean_recall and mean_reciprocal_rank.
     """
-    listed = recalled.where("brand IS NOT NULL AND score IS NOT NULL").drop("score")
-    wanted = with_brand(usable_events(later_events, ["cart", "order"]), products)
-    wanted = wanted.selectExpr("pcid AS userid", "brd_id AS brand", "true AS is_wanted")
+    wanted = later.selectExpr("userid", "brand", "true AS is_wanted")
     per_customer = (
-        listed.unionByName(wanted, allowMissingColumns=True)
+        recalled.where("brand IS NOT NULL AND score IS NOT NULL")
+        .select("userid", "brand", "rnk")
+        .unionByName(wanted, allowMissingColumns=True)
         .groupBy("userid", "brand")
         .agg(F.min("rnk").alias("rnk"), F.bool_or("is_wanted").alias("is_wanted"))
         .groupBy("userid")

@@ -3,7 +3,7 @@
 from bisect import bisect_right
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brandloom.functions import sparse_text
@@ -81,36 +81,48 @@ def training_examples(assigned: DataFrame, features: FeatureSet) -> DataFrame:
     return lines.selectExpr("userid AS pcid", "brand", "label", "split", labelled, "lot")
 
 
-def parse_examples(lines: DataFrame, width: int) -> DataFrame:
-    """Parse a `line` column into status, label, feature_indices and feature_values.
+def with_vectors(rows: DataFrame, entries: Column, width: int) -> DataFrame:
+    """Parse an array of `index:value` entries into feature_indices and feature_values.
 
-    The status is 'bad_label' unless the line starts with 0 or 1, then 'bad_entry' unless its
-    indices ascend within `width` and its values are finite. Only 'ok' lines get values.
+    Both are null unless the indices ascend within `width` and the values are finite numbers.
     """
-    split = lines.selectExpr("line", "split(line, ' ') AS tokens").selectExpr(
-        "line", "tokens[0] AS label", "slice(tokens, 2, size(tokens)) AS entries"
-    )
-    typed = split.select(
-        "line",
-        "label",
-        F.forall("entries", lambda e: sparse_text.matches(e, sparse_text.ENTRY)).alias("is_plain"),
-        F.transform("entries", sparse_text.entry_index).alias("indices"),
-        F.transform("entries", sparse_text.entry_value).alias("numbers"),
+    typed = rows.withColumn("entries", entries).withColumns(
+        {
+            "is_plain": F.forall("entries", lambda e: sparse_text.matches(e, sparse_text.ENTRY)),
+            "indices": F.transform("entries", sparse_text.entry_index),
+            "numbers": F.transform("entries", sparse_text.entry_value),
+        }
     )
     ascending = F.expr(
         f"""size(indices) = size(filter(indices, (index, place) ->
                 index > coalesce(get(indices, place - 1), -1) AND index < {int(width)}))"""
     )
     is_valid = F.col("is_plain") & ascending & F.forall("numbers", sparse_text.is_finite)
+    return typed.withColumn("is_valid", is_valid).selectExpr(
+        *rows.columns,
+        "if(is_valid, indices, NULL) AS feature_indices",
+        "if(is_valid, numbers, NULL) AS feature_values",
+    )
+
+
+def parse_examples(lines: DataFrame, width: int) -> DataFrame:
+    """Parse a `line` column into status, label, feature_indices and feature_values.
+
+    The status is 'bad_label' unless the line starts with 0 or 1, then 'bad_entry' unless the
+    rest is a valid vector. Only 'ok' lines get values.
+    """
+    split = lines.selectExpr("line", "split(line, ' ') AS tokens")
+    entries = F.expr("slice(tokens, 2, size(tokens))")
     status = (
-        F.when(~F.col("label").isin("0", "1"), "bad_label")
-        .when(is_valid, "ok")
-        .otherwise("bad_entry")
+        F.when(F.expr("tokens[0] NOT IN ('0', '1')"), "bad_label")
+        .when(F.isnull("feature_indices"), "bad_entry")
+        .otherwise("ok")
     )
-    return typed.withColumn("status", status).selectExpr(
+    parsed = with_vectors(split, entries, width).withColumn("status", status)
+    return parsed.selectExpr(
         "line",
         "status",
-        "if(status = 'ok', try_cast(label AS INT), NULL) AS label",
-        "if(status = 'ok', indices, NULL) AS feature_indices",
-        "if(status = 'ok', numbers, NULL) AS feature_values",
+        "if(status = 'ok', try_cast(tokens[0] AS INT), NULL) AS label",
+        "if(status = 'ok', feature_indices, NULL) AS feature_indices",
+        "if(status = 'ok', feature_values, NULL) AS feature_values",
     )

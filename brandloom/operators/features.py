@@ -45,7 +45,9 @@ def customer_shares(totals: DataFrame, scope: DataFrame) -> DataFrame:
 
 
 def share_lists(totals: DataFrame) -> DataFrame:
-    """Per pcid: `total`, the `categories` with a share above 0, their `shares`, the `strong` ones."""
+    """Per pcid: `total`, the `categories` with a share above 0, their `shares`, and those of
+    them that are `strong`.
+    """
     kept = F.expr("sort_array(collect_list(if(share > 0, struct(sect_b_cd, share), NULL))) AS kept")
     return (
         with_shares(totals, "pcid", "view_cnt")

@@ -75,7 +75,7 @@ def top_brands(
 
 
 def recall_lists(best: DataFrame, catalog: DataFrame) -> DataFrame:
-    """`top_brands` in the serving format. Unscored and unshowable brands leave their place empty."""
+    """`top_brands` in the serving format. Unscored and unshowable brands drop out unreplaced."""
     entries = best.where("score IS NOT NULL").join(catalog, "brand")
     entries = entries.withColumn("score", F.expr("bigint(rint(score * 100))"))
     return to_lists(entries, hundredths.as_text("score"))

@@ -2,8 +2,8 @@
 
 A stage writes its results to the date's own folder, `runs/<date>`, copies those that others
 read to the top of the warehouse, and is only then recorded as finished. A restart skips the
-recorded stages and makes the first unrecorded one afresh, whatever it had written. Stages read
-only their own date's folder, so runs of other dates can't mix with them.
+recorded stages and makes the others afresh, whatever they had written. Stages read only their
+own date's folder, so runs of other dates can't mix with them.
 """
 
 import logging
@@ -70,15 +70,17 @@ def _rerank(inputs: Inputs, run: Warehouse) -> DataFrame:
     return serving.publish_rerank_lists(run, ranker, inputs["candidate_lists"], catalog)
 
 
-STAGES = (
-    Stage("recall_lists_publish", recall.publish_recall_lists, (outputs.RECALL_LISTS,)),
-    Stage("feature_layout_publish", _layout, (outputs.FEATURE_OFFSETS, outputs.CATEGORY_NUMBERING)),
-    Stage("customer_features_publish", _customer_features, (outputs.CUSTOMER_FEATURES,)),
-    Stage("brand_features_publish", _brand_features, (outputs.BRAND_FEATURES,)),
-    Stage("training_sets_export", _training_sets),
-    Stage("preference_model_train", _model),
-    Stage("rerank_lists_publish", _rerank, (outputs.RERANK_LISTS,)),
+RECALL = Stage("recall_lists_publish", recall.publish_recall_lists, (outputs.RECALL_LISTS,))
+LAYOUT = Stage(
+    "feature_layout_publish", _layout, (outputs.FEATURE_OFFSETS, outputs.CATEGORY_NUMBERING)
 )
+CUSTOMERS = Stage("customer_features_publish", _customer_features, (outputs.CUSTOMER_FEATURES,))
+BRANDS = Stage("brand_features_publish", _brand_features, (outputs.BRAND_FEATURES,))
+TRAINING_SETS = Stage("training_sets_export", _training_sets)
+MODEL = Stage("preference_model_train", _model)
+RERANK = Stage("rerank_lists_publish", _rerank, (outputs.RERANK_LISTS,))
+
+STAGES = (RECALL, LAYOUT, CUSTOMERS, BRANDS, TRAINING_SETS, MODEL, RERANK)
 STAGE_NAMES = tuple(stage.name for stage in STAGES)
 
 
@@ -93,10 +95,23 @@ def _record_start(run: Warehouse) -> int:
     return attempt
 
 
-def _run_stage(stage: Stage, inputs: Inputs, run: Warehouse, warehouse: Warehouse) -> int:
-    result = stage.run(inputs, run)
-    copies = (partial(warehouse[table].copy, run[table].read()) for table in stage.publishes)
-    return in_parallel(inputs.spark, result.count, *copies)[0]
+def _run_stage(
+    stage: Stage, inputs: Inputs, run: Warehouse, warehouse: Warehouse, attempt: int
+) -> None:
+    try:
+        result = stage.run(inputs, run)
+        copies = (partial(warehouse[table].copy, run[table].read()) for table in stage.publishes)
+        row_count, *_ = in_parallel(inputs.spark, result.count, *copies)
+    except Exception as error:
+        raise StageFailed(f"stage {stage.name} of {run.root} failed: {error}") from error
+    record = {
+        "stage": stage.name,
+        "stage_no": STAGES.index(stage) + 1,
+        "attempt": attempt,
+        "row_count": row_count,
+    }
+    _record_of(stage, run).write_record(record)
+    log.info("%s: finished %s", run.root, record)
 
 
 def run_daily_batch(
@@ -115,19 +130,21 @@ def run_daily_batch(
         log.info("%s: nothing left to do", target_date)
         return
     attempt = _record_start(run)
-    for stage in unfinished:
-        try:
-            row_count = _run_stage(stage, inputs, run, warehouse)
-        except Exception as error:
-            raise StageFailed(f"stage {stage.name} failed for {target_date}: {error}") from error
-        record = {
-            "stage": stage.name,
-            "stage_no": STAGES.index(stage) + 1,
-            "attempt": attempt,
-            "row_count": row_count,
-        }
-        _record_of(stage, run).write_record(record)
-        log.info("%s: finished %s", target_date, record)
+
+    def finish(*stages: Stage) -> None:
+        due = [stage for stage in stages if stage in unfinished]
+        steps = (partial(_run_stage, stage, inputs, run, warehouse, attempt) for stage in due)
+        in_parallel(inputs.spark, *steps)
+
+    def learn_and_rerank() -> None:
+        finish(LAYOUT)
+        finish(CUSTOMERS, BRANDS)
+        finish(TRAINING_SETS)
+        finish(MODEL)
+        finish(RERANK)
+
+    # No other stage reads the recall lists, so none has to wait for them.
+    in_parallel(inputs.spark, learn_and_rerank, partial(finish, RECALL))
 
 
 def finished_stages(warehouse: Warehouse, target_date: str | date) -> DataFrame:

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import asdict, dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brandloom.functions.days import WINDOW_DAYS, Days, dt_text, parse_date
+from brandloom.functions.days import WINDOW_DAYS, Days, dt_text, midnight, parse_date
 from brandloom.models.dwell import DwellModel, DwellSettings
 from brandloom.models.dwell_training import fit_dwell_model
-from brandloom.operators import dwell
+from brandloom.operators import dwell, evaluation
 from brandloom.operators.dwell import Eligibility
 from brandloom.operators.recall import RECALL_LENGTH
 from brandloom.session import in_parallel
@@ -21,8 +21,6 @@ from brandloom.sources.inputs import Inputs
 from brandloom.sources.scratch import materialize
 from brandloom.sources.tables import Table, Warehouse
 
-log = logging.getLogger(__name__)
-
 DWELL_INPUTS = ("shop_events", "products")
 HOLDOUT_FOLDS = 5
 
@@ -163,3 +161,37 @@ def evaluate_on_holdout(
     )
     table.write_report(**errors.first().asDict())
     return predictions
+
+
+def backtest_dwell_recall(
+    inputs: Inputs,
+    target_date: str | date,
+    rule: Eligibility = Eligibility(),
+    settings: DwellSettings = DwellSettings(),
+) -> DataFrame:
+    """Measure a past date's lists against the brands that customers viewed after it.
+
+    One row per list length and `method`: unvisited brands are scored by the 'model', by the
+    'brand_mean', or not at all ('visited_only').
+    """
+    events, products = inputs.require(*DWELL_INPUTS)
+    day = Days.only(target_date)
+    after = events.where(F.col("event_ts") >= midnight(day.end))
+    pairs, later = in_parallel(
+        inputs.spark,
+        lambda: DwellWindows.of(inputs, day, rule).model_input(),
+        lambda: materialize(evaluation.brands_acted_on(after, products, ["view"]).distinct()),
+    )
+    by_mean = dwell.best_unvisited_by_mean(pairs)
+    suggestions = {
+        "model": fit_dwell_model(pairs, settings).best_unvisited(pairs, RECALL_LENGTH),
+        "brand_mean": by_mean,
+        "visited_only": by_mean.where("false"),
+    }
+    measured = (
+        evaluation.recall_backtest(dwell.hybrid_recall(pairs, unvisited), later).select(
+            F.lit(method).alias("method"), "*"
+        )
+        for method, unvisited in suggestions.items()
+    )
+    return reduce(DataFrame.unionByName, measured)

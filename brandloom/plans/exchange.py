@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from brandloom.models.preference import PreferenceModel
 from brandloom.operators.candidates import candidate_pairs
-from brandloom.operators.examples import parse_examples
+from brandloom.operators.examples import parse_examples, with_vectors
 from brandloom.operators.layout import FeatureLayout
 from brandloom.operators.ordering import number_rows, number_runs, sort_evenly
 from brandloom.operators.pairs import FeatureSet, with_lines
@@ -15,16 +15,17 @@ from brandloom.session import in_parallel
 from brandloom.sources import outputs
 from brandloom.sources.scratch import staged
 from brandloom.sources.tables import Warehouse
-from brandloom.sources.text_files import read_lines, read_scores, write_lines
+from brandloom.sources.text_files import read_blocks, read_lines, read_scores, write_lines
 
 CANDIDATE_TEXT = "candidate_text"
+SCORE_TEXT = "score_text"
 # The order of exported candidate lines, over all files by name. Equal keys have equal lines.
 LINE_ORDER = ("userid", "pos", "brand")
 IMPORTED_SCORE_DECIMALS = 6
 
 
 class ScoreFileError(ValueError):
-    """A scorer's output can't be matched to the candidates that it was given."""
+    """Lines and scores can't be matched one to one."""
 
 
 def export_candidate_vectors(
@@ -41,6 +42,26 @@ def export_candidate_vectors(
     return vectors
 
 
+def score_text_files(warehouse: Warehouse, model: PreferenceModel, text_folder: str) -> str:
+    """Score unlabelled sparse text from any source into the folder score_text; return its path.
+
+    Taken in order of their names, its files hold one raw score for each line of the files in
+    `text_folder`. Raises ScoreFileError, and writes nothing, if a line is empty or malformed.
+    """
+    score_folder = (warehouse.root / SCORE_TEXT).path
+    lines = read_blocks(warehouse.spark, text_folder)
+    lines = lines.withColumn("place", F.monotonically_increasing_id())
+    parsed = with_vectors(lines, F.split("line", " "), model.width)
+    score = model.score_vector(F.col("feature_indices"), F.col("feature_values"))
+    with staged(parsed.select("file", "block", "place", score.alias("score"))) as scored:
+        malformed = scored.where("score IS NULL").first()
+        if malformed is not None:
+            raise ScoreFileError(f"{malformed.file} in {text_folder} has a malformed line")
+        in_order = scored.orderBy("file", "block", "place")
+        write_lines(in_order.selectExpr("string(score) AS line"), score_folder)
+    return score_folder
+
+
 def attach_scores(vectors: DataFrame, score_folder: str) -> DataFrame:
     """Pair exported candidates with a scorer's bare numbers: line_no, userid, brand, score.
 

@@ -10,13 +10,17 @@ from brandloom.sources.inputs import Inputs
 from brandloom.sources.scratch import materialize
 from brandloom.sources.tables import Warehouse
 
+PROFILE_INPUTS = ("daily_sect_view_cnt", "daily_cust_brand", "shop_events", "products")
+
 
 def publish_customer_profiles(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
+    """Replace customer_profiles: click ratios per category and purchase amount."""
     rows = profiles.customer_profiles(*inputs.require("daily_sect_view_cnt", "shop_events"))
     return warehouse[outputs.CUSTOMER_PROFILES].overwrite(rows)
 
 
 def publish_brand_profiles(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
+    """Replace brand_profiles: viewers, cart additions, buyers and order amount."""
     rows = profiles.brand_profiles(*inputs.require("daily_cust_brand", "shop_events", "products"))
     return warehouse[outputs.BRAND_PROFILES].overwrite(rows)
 

@@ -9,18 +9,22 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brandloom.functions.days import Days
 from brandloom.operators import features
 from brandloom.operators.changes import add_counts
 from brandloom.operators.layout import FeatureLayout
 from brandloom.plans.change_feeds import apply_differences
+from brandloom.plans.features import FEATURE_INPUTS
 from brandloom.sources import outputs
+from brandloom.sources.inputs import Inputs
 from brandloom.sources.tables import Warehouse
 
 
 def refresh_customer_features(
     warehouse: Warehouse, delivery: str, category_views: DataFrame, scope: DataFrame
-) -> None:
-    """Add category views to the running totals, and update the features that change.
+) -> FeatureLayout:
+    """Add category views to the running totals, update the features that change, and return
+    the layout that they now have.
 
     Totals are kept for all customers, and features are derived from all totals: a new category
     renumbers everybody's features, and the customers in scope can change from day to day.
@@ -30,12 +34,14 @@ def refresh_customer_features(
     new_totals = features.category_totals(category_views)
     state.merge(new_totals, keys, partial(add_counts, keys=keys), delivery)
     totals = state.read()
+    layout = FeatureLayout.of(totals)
     apply_differences(
         warehouse[outputs.RUNNING_CUSTOMER_FEATURES],
         warehouse[outputs.CUSTOMER_FEATURE_CHANGES],
-        features.customer_features(totals, scope, FeatureLayout.of(totals)),
+        features.customer_features(totals, scope, layout),
         delivery,
     )
+    return layout
 
 
 def refresh_brand_features(
@@ -64,3 +70,14 @@ def refresh_brand_features(
     visitors = counts.read().groupBy("brd_id", "cate1").agg(F.sum("visitors").alias("visitors"))
     feed = warehouse[outputs.BRAND_FEATURE_CHANGES]
     apply_differences(table, feed, features.brand_features(visitors, layout), delivery)
+
+
+def refresh_features(inputs: Inputs, warehouse: Warehouse, days: Days) -> None:
+    """Deliver these days of the daily tables to both kinds of features.
+
+    The same days can be delivered again, but different deliveries must not share a day.
+    """
+    category_views, scope, product_views, products = inputs.require(*FEATURE_INPUTS)
+    delivery, is_new = f"{days.first}_{days.last}", days.holds_dt()
+    layout = refresh_customer_features(warehouse, delivery, category_views.where(is_new), scope)
+    refresh_brand_features(warehouse, delivery, product_views.where(is_new), products, layout)

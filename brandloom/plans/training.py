@@ -29,6 +29,11 @@ from brandloom.plans.features import (
     stored_features,
     stored_layout,
 )
+from brandloom.plans.profiles import (
+    PROFILE_INPUTS,
+    publish_brand_profiles,
+    publish_customer_profiles,
+)
 from brandloom.session import in_parallel
 from brandloom.sources import outputs
 from brandloom.sources.inputs import Inputs
@@ -61,6 +66,17 @@ def prepare_examples(inputs: Inputs, warehouse: Warehouse, seed: int = DEFAULT_S
     return warehouse[outputs.TRAINING_EXAMPLES].overwrite(training_examples(assigned, features))
 
 
+def prepare_examples_and_profiles(inputs: Inputs, warehouse: Warehouse) -> None:
+    """Store all that `train_with_profiles` reads."""
+    inputs.require(*TRAINING_INPUTS, *PROFILE_INPUTS)
+    in_parallel(
+        inputs.spark,
+        lambda: prepare_examples(inputs, warehouse),
+        lambda: publish_customer_profiles(inputs, warehouse),
+        lambda: publish_brand_profiles(inputs, warehouse),
+    )
+
+
 def export_text_sets(warehouse: Warehouse) -> None:
     """Replace the folders text_sets/train, validate and test by the stored examples' lines."""
     examples = warehouse[outputs.TRAINING_EXAMPLES].read()

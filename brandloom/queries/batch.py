@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brandloom.operators.quality import FOREIGN_KEYS, quality_report
 from brandloom.plans.daily_batch import BATCH_INPUTS, finished_stages, run_daily_batch
+from brandloom.plans.end_to_end import recommend_from_behaviour
 from brandloom.queries.dates import TARGET_DATE
 from brandloom.sources import outputs
 from brandloom.sources.inputs import INPUT_COLUMNS, Inputs
@@ -39,6 +40,16 @@ def daily_run_restart(
     return finished_stages(Warehouse(spark, root), target_date)
 
 
+def top_brand_from_behaviour(
+    spark: SparkSession, data_dir: str, target_date: str = TARGET_DATE
+) -> DataFrame:
+    """Each customer's one brand without delivered candidates or labels: the dwell recall,
+    re-ranked by a model of long-term attributes that learned from the customers' own clicks.
+    """
+    inputs, warehouse = Inputs.from_folder(spark, data_dir), Warehouse.temporary(spark)
+    return recommend_from_behaviour(inputs, warehouse, target_date)
+
+
 def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the batch's nine inputs: schemas, sizes, repeats, nulls and dangling keys."""
     tables = Inputs.from_folder(spark, data_dir).require(*BATCH_INPUTS)
@@ -50,7 +61,8 @@ def _table_health_sql(name: str) -> str:
     is_orphan = "false"
     if name in FOREIGN_KEYS:
         column, parent, key = FOREIGN_KEYS[name]
-        is_orphan = f"{column} IS NOT NULL AND NOT EXISTS (FROM {parent} p WHERE p.{key} = t.{column})"
+        is_found = f"EXISTS (FROM {parent} p WHERE p.{key} = t.{column})"
+        is_orphan = f"{column} IS NOT NULL AND NOT {is_found}"
     return f"""
     SELECT '{name}' AS table_name, count(*) AS row_count,
            count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS repeated_rows,

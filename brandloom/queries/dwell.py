@@ -159,6 +159,13 @@ def dwell_recall_new_customers(
     return dwell.recall_new_customers(windows.on(target_date), warehouse, model_date)
 
 
+def dwell_recall_backtest(
+    spark: SparkSession, data_dir: str, target_date: str = "2024-03-08"
+) -> DataFrame:
+    """Did the model's lists foresee the brands viewed afterwards better than simpler lists?"""
+    return dwell.backtest_dwell_recall(Inputs.from_folder(spark, data_dir), target_date)
+
+
 def brand_covisit_neighbours(
     spark: SparkSession, data_dir: str, target_date: str = TARGET_DATE
 ) -> DataFrame:

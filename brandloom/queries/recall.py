@@ -110,7 +110,9 @@ def recall_last_7_days(
     return recalled_brands(Inputs.from_folder(spark, data_dir), days, undefined_as_zero=True)
 
 
-WEEKLY_TOP_BRANDS_SQL = _top_brands_sql("dt >= '20240222' AND dt < '20240229'", "coalesce(score, 0)")
+WEEKLY_TOP_BRANDS_SQL = _top_brands_sql(
+    "dt >= '20240222' AND dt < '20240229'", "coalesce(score, 0)"
+)
 
 
 def recall_lists_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,7 +180,8 @@ def recall_backtest(spark: SparkSession, data_dir: str, since: str = LOG_START)
     inputs = Inputs.from_folder(spark, data_dir)
     events, products, *_ = inputs.require("shop_events", "products", *RECALL_INPUTS)
     later = events.where(F.col("event_ts") >= midnight(since))
-    return evaluation.recall_backtest(recalled_brands(inputs), later, products)
+    wanted = evaluation.brands_acted_on(later, products, ["cart", "order"])
+    return evaluation.recall_backtest(recalled_brands(inputs), wanted)
 
 
 RECALL_BACKTEST_SQL = f"""

@@ -125,6 +125,20 @@ def candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("userid", "brand", "is_match", "score", probability)
 
 
+def candidate_text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the candidates by way of files: export their lines, score those with the saved
+    model into files of bare numbers, and attach each number to its candidate again.
+    """
+    inputs = Inputs.from_folder(spark, data_dir)
+    lists, *_ = inputs.require("candidate_lists", *TRAINING_INPUTS)
+    warehouse = trained_warehouse(inputs)
+    ranker = Ranker.load(warehouse)
+    vectors = exchange.export_candidate_vectors(warehouse, lists, ranker.features)
+    text_folder = (warehouse.root / exchange.CANDIDATE_TEXT).path
+    score_folder = exchange.score_text_files(warehouse, ranker.model, text_folder)
+    return exchange.attach_scores(vectors, score_folder)
+
+
 def rerank_lists_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the candidates with the saved model, and publish each customer's best eight."""
     inputs = Inputs.from_folder(spark, data_dir)

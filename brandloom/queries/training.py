@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brandloom.functions.days import parse_date
 from brandloom.operators.evaluation import baseline_auc
-from brandloom.plans import profiles, training
+from brandloom.plans import training
 from brandloom.plans.features import current_features
 from brandloom.plans.training import TRAINING_INPUTS
 from brandloom.queries.dates import HISTORY_END
@@ -60,13 +60,7 @@ def preference_model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def preference_model_with_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train with purchase amount and the brands' long-term attributes as further features."""
     inputs, warehouse = Inputs.from_folder(spark, data_dir), Warehouse.temporary(spark)
-    inputs.require(*TRAINING_INPUTS, "daily_cust_brand", "shop_events")
-    in_parallel(
-        spark,
-        lambda: training.prepare_examples(inputs, warehouse),
-        lambda: profiles.publish_customer_profiles(inputs, warehouse),
-        lambda: profiles.publish_brand_profiles(inputs, warehouse),
-    )
+    training.prepare_examples_and_profiles(inputs, warehouse)
     return training.train_with_profiles(warehouse)
 
 

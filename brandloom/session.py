@@ -14,6 +14,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a crawler's or a best-seller's partition is worth one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Epochs and micro-batches repeat the same plans, so their generated code is kept and shared.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column operation slows plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -80,6 +80,13 @@ def check_columns(name: str, stored: DataFrame) -> None:
         raise SchemaError(f"{name}: {'; '.join(problems)}")
 
 
+def conform(name: str, stored: DataFrame) -> DataFrame:
+    """Check a table, and give it exactly the declared columns and types of the input `name`."""
+    check_columns(name, stored)
+    columns = INPUT_COLUMNS[name].items()
+    return stored.select([F.col(column).cast(kind).alias(column) for column, kind in columns])
+
+
 class Inputs:
     """The input tables by name. Each is opened and checked once, when first asked for."""
 
@@ -104,14 +111,7 @@ class Inputs:
     @classmethod
     def from_database(cls, spark: SparkSession, database: str) -> Inputs:
         """Tables of one metastore database."""
-
-        def open_table(name: str) -> DataFrame:
-            stored = spark.read.table(f"{database}.{name}")
-            check_columns(name, stored)
-            columns = INPUT_COLUMNS[name].items()
-            return stored.select([F.col(col).cast(kind).alias(col) for col, kind in columns])
-
-        return cls(spark, open_table)
+        return cls(spark, lambda name: conform(name, spark.read.table(f"{database}.{name}")))
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
@@ -124,6 +124,11 @@ class Inputs:
         in_parallel(self.spark, *(partial(self.__getitem__, name) for name in unopened))
         return [self[name] for name in names]
 
+    def replacing(self, **tables: DataFrame) -> Inputs:
+        """The inputs with some tables taken from elsewhere, such as another job's output."""
+        others = {name: conform(name, rows) for name, rows in tables.items()}
+        return Inputs(self.spark, lambda name: others[name] if name in others else self[name])
+
     def history_before(self, day: str | date) -> Inputs:
         """The inputs as they were before a day was loaded into the daily tables."""
 

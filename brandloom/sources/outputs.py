@@ -8,6 +8,7 @@ _FEATURES = "feat1 string, feat2 array<bigint>"
 _ACTIONS = "view_cnt bigint, cart_cnt bigint, ord_cnt bigint"
 _BRAND_MEASURES = "viewers bigint, cart_cnt bigint, buyers bigint, ord_amt bigint"
 _PARAMETERS = "feature_index int, block string, cate1 bigint, weight double, factors array<double>"
+_ENTRIES = "userid string, rnk int, brand string, score double, brd_nm string, cnt bigint"
 _CHECKED_EVENT = (
     f"{declared_schema('shop_events')}, "
     "copies bigint, status string, dt string, late boolean, brd_id string, cate1 bigint"
@@ -95,6 +96,9 @@ AFFINITY_LISTS = TableSpec("affinity_rerank_lists", _LISTS)
 TOP_BRAND = TableSpec(
     "top_brand", "userid string, candidates bigint, brand string, brd_nm string, score double"
 )
+ALL_BRAND_RANKING = TableSpec(
+    "all_brand_ranking", "userid string, rnk int, brand string, score double"
+)
 
 # Exchange with outside trainers and scorers.
 CANDIDATE_VECTORS = TableSpec(
@@ -106,6 +110,10 @@ IMPORTED_EXAMPLES = TableSpec(
     "feature_indices array<int>, feature_values array<double>",
 )
 QUARANTINED_LINES = TableSpec("quarantined_lines", "line string, status string")
+ATTACHED_SCORES = TableSpec(
+    "attached_scores", "line_no bigint, userid string, brand string, score double"
+)
+IMPORTED_MODEL_ENTRIES = TableSpec("imported_model_entries", _ENTRIES)
 
 # Short-term recall.
 DWELL_WINDOWS = TableSpec(
@@ -122,6 +130,7 @@ DWELL_HOLDOUT = TableSpec(
     "dwell_holdout", "userid string, brand string, dwell bigint, held_out boolean, predicted double"
 )
 DWELL_CANDIDATE_LISTS = TableSpec("dwell_candidate_lists", declared_schema("candidate_lists"))
+NEW_CUSTOMER_LISTS = TableSpec("new_customer_lists", declared_schema("candidate_lists"))
 
 # Summaries.
 VISITOR_SKETCHES = TableSpec(
@@ -148,8 +157,11 @@ LIVE_BRAND_TOTALS = TableSpec(
 LIVE_RECALL = TableSpec(
     "live_recall", "userid string, brand string, score double, rnk int", hashed_by="userid"
 )
-LIVE_RERANK = TableSpec(
-    "live_rerank",
-    "userid string, rnk int, brand string, score double, brd_nm string, cnt bigint",
-    hashed_by="userid",
-)
+LIVE_RERANK = TableSpec("live_rerank", _ENTRIES, hashed_by="userid")
+
+# Inputs that other systems deliver, and the output that can take the place of each.
+OWN_INPUTS = {
+    "candidate_lists": DWELL_CANDIDATE_LISTS,
+    "brand_target": PREFERENCE_LABELS,
+    "daily_cust_brand": CUST_BRAND_HISTORY,
+}

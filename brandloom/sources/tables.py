@@ -16,7 +16,7 @@ from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from brandloom.functions.days import parse_date
 from brandloom.sources.files import Location
@@ -39,8 +39,8 @@ class MissingTable(RuntimeError):
 class TableSpec:
     """Name, columns and folder layout of an output table.
 
-    A table has one folder per value of `divided_by`, or one per hash bucket of
-    `hashed_by`, or no subfolders.
+    A table has one folder per value of `divided_by`, which is never null, or one per
+    hash bucket of `hashed_by`, or no subfolders.
     """
 
     name: str
@@ -65,20 +65,30 @@ class Warehouse:
         self.spark = spark
         self.root = Location(spark, root)
         self.buckets = buckets
+        self._used: set[TableSpec] = set()
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse that lasts as long as the application."""
         return cls(spark, new_folder(spark).path)
 
+    def subfolder(self, name: str) -> Warehouse:
+        return Warehouse(self.spark, (self.root / name).path, self.buckets)
+
     def for_date(self, target_date: str | date) -> Warehouse:
         """The subfolder for what is kept apart per target date."""
-        folder = self.root / "runs" / parse_date(target_date).isoformat()
-        return Warehouse(self.spark, folder.path, self.buckets)
+        return self.subfolder(f"runs/{parse_date(target_date).isoformat()}")
 
     def __getitem__(self, spec: TableSpec) -> Table:
+        self._used.add(spec)
         return Table(spec, self.root / spec.name, self.buckets)
 
+    def register_tables(self, database: str) -> None:
+        """Enter the tables that were used through this object in a metastore database."""
+        for table in [self[spec] for spec in self._used]:
+            if table.exists():
+                table.register(database)
+
 
 def _take_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return changes
@@ -111,6 +121,10 @@ class Table:
             return self._no_rows()
         reader = self.spark.read.schema(self.spec.stored_columns).format(self.spec.file_format)
         stored = reader.load([folder.path for folder in folders], basePath=self.folder.path)
+        divided_by = self.spec.divided_by
+        if divided_by and self.schema[divided_by].dataType == StringType():
+            # Spark reads the folder of an empty text back as that of a null.
+            stored = stored.fillna("", divided_by)
         return stored.selectExpr(*(f"`{name}`" for name in self.schema.names))
 
     def create_if_missing(self, change_id: str | None = None) -> None:

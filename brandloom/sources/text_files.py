@@ -16,16 +16,19 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(str(folder)).selectExpr("value AS line")
 
 
-def read_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Files of one number per line, as `score`, which is null where a line is no finite number.
+def read_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every `line` with its `file` and `block`, for files whose order of lines matters.
 
-    Large files are read in parallel blocks. Each line comes with its `file` and `block`,
-    and the lines of a block stay in order.
+    Large files are read in parallel blocks, and the lines of a block stay in order.
     """
-    text, number = F.trim("value"), F.col("value").try_cast("double")
-    is_number = sparse_text.matches(text, sparse_text.NUMBER) & sparse_text.is_finite(number)
-    return spark.read.text(str(folder)).select(
-        F.col("_metadata.file_name").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.when(is_number, number).alias("score"),
+    return spark.read.text(str(folder)).selectExpr(
+        "_metadata.file_name AS file", "_metadata.file_block_start AS block", "value AS line"
     )
+
+
+def read_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """`read_blocks` of one number per line, as `score`: null where a line is no finite number."""
+    text, number = F.trim("line"), F.col("line").try_cast("double")
+    is_number = sparse_text.matches(text, sparse_text.NUMBER) & sparse_text.is_finite(number)
+    score = F.when(is_number, number).alias("score")
+    return read_blocks(spark, folder).select("file", "block", score)

@@ -36,8 +36,9 @@ def replay(
     """
     folder = new_folder(inputs.spark)
     waiting, arrived = folder / "waiting", folder / "arrived"
-    delivery = F.monotonically_increasing_id() % deliveries
-    inputs[name].withColumn("delivery", delivery).write.parquet(waiting.path, partitionBy="delivery")
+    # Rows are dealt out in turn, so even the copies of one row fill all deliveries evenly.
+    dealt = inputs[name].withColumn("delivery", F.monotonically_increasing_id() % deliveries)
+    dealt.write.parquet(waiting.path, partitionBy="delivery")
     arrived.make_folder()
     for number in range(deliveries):
         files = waiting / f"delivery={number}"

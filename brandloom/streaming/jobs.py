@@ -92,7 +92,8 @@ def keep_daily_counts(
         counts = count_actions(with_brand(new, products))
         _add(warehouse[output], counts, ["dt", "pcid", "brd_id"], batch_id)
 
-    counted, columns = usable_events(events, PRODUCT_EVENTS), ["day", "pcid", "event_type", "prd_id"]
+    counted = usable_events(events, PRODUCT_EVENTS)
+    columns = ["day", "pcid", "event_type", "prd_id"]
     return _start_on_events(counted, columns, handle, warehouse, output, interval)
 
 

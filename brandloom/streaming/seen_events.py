@@ -30,7 +30,7 @@ def first_deliveries(batch: DataFrame, batch_id: int, seen: Location) -> DataFra
 
     earlier = remembered().where(f"batch < {batch_id}")
     (
-        events.dropDuplicates(["event_id"])
+        events.distinct()
         .join(earlier, "event_id", "left_anti")
         .hint("rebalance", "received_day")
         .write.option("partitionOverwriteMode", "dynamic")
