@@ -80,9 +80,17 @@ def check_inputs(inputs: Inputs) -> None:
 
 
 @command
-def ingest_events(inputs: Inputs, warehouse: Warehouse) -> None:
-    """Store each event of the browsing log once, as accepted or quarantined."""
-    loads.ingest_events(inputs, warehouse)
+def ingest_events(
+    inputs: Inputs,
+    warehouse: Warehouse,
+    target_date: date | None = None,
+    start_date: date | None = None,
+) -> None:
+    """Store each event of the whole log, or of some days, once: accepted or quarantined."""
+    if start_date and not target_date:
+        raise ValueError("a start date needs a target date")
+    days = Days.between(start_date or target_date, target_date) if target_date else None
+    loads.ingest_events(inputs, warehouse, days)
 
 
 @command

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 # through padding, 'NaN', 'Infinity', hexadecimal and type suffixes such as '1d'.
 NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 ENTRY = rf"[+-]?\d++:{NUMBER}"
+ENTRIES = rf"{ENTRY}(?: {ENTRY})*+"
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -18,19 +19,19 @@ def is_finite(number: Column) -> Column:
     return F.abs(number) < float("inf")
 
 
-def entry_index(entry: Column) -> Column:
-    """The index of one entry; null if it is no integer."""
-    return F.substring_index(entry, ":", 1).try_cast("int")
+def indices_of(entries: str) -> Column:
+    """The array of the entries' indices, with null for one that is no integer."""
+    return F.regexp_extract_all(entries, F.lit("(?:^| )([^ :]++):")).try_cast("array<int>")
 
 
-def entry_value(entry: Column) -> Column:
-    """The value of one entry; null if it is no number."""
-    return F.substring_index(entry, ":", -1).try_cast("double")
+def values_of(entries: str) -> Column:
+    """The array of the entries' values, with null for one that is no number."""
+    return F.regexp_extract_all(entries, F.lit(":([^ ]++)")).try_cast("array<double>")
 
 
 def without_label(line: str) -> Column:
-    """The entries of a labelled line: all that follows its first space."""
-    return F.expr(f"substring({line}, instr({line}, ' ') + 1)")
+    """The entries of a line that is labelled 0 or 1."""
+    return F.expr(f"substring({line}, 3)")
 
 
 def share_map(feature_text: str, offset: int) -> Column:

@@ -21,4 +21,6 @@ def one_name_per_brand(catalog: DataFrame) -> DataFrame:
 
 def served_only(rows: DataFrame, scope: DataFrame, customer: str) -> DataFrame:
     """The rows of customers in `scope`. Being listed twice doesn't double anyone's rows."""
-    return rows.join(scope.selectExpr(f"userid AS {customer}").distinct(), customer, "left_semi")
+    # Spark would move a semi join below the aggregation that made `rows`. If it then gave up
+    # on broadcasting the scope, all of a crawler's raw rows would be shuffled into one task.
+    return rows.join(scope.selectExpr(f"userid AS {customer}").distinct(), customer)

@@ -87,7 +87,6 @@ def rerank_backtest(scored: DataFrame, catalog: DataFrame, visits: DataFrame) ->
     """
     candidates = (
         scored.join(catalog, "brand", "left_semi")
-        .join(visits.selectExpr("userid").distinct(), "userid", "left_semi")
         .join(visits.selectExpr("userid", "brand", "true AS hit"), ["userid", "brand"], "left")
         .fillna(False, "hit")
     )
@@ -96,7 +95,7 @@ def rerank_backtest(scored: DataFrame, catalog: DataFrame, visits: DataFrame) ->
         F.expr("min(struct(-score, brand, hit)) AS model"),
         F.expr("bool_or(hit) AS any_hit"),
     )
-    return picks.selectExpr(
+    return picks.join(visits.select("userid").distinct(), "userid").selectExpr(
         "userid",
         "first.brand AS first_brand",
         "first.hit AS first_hit",

@@ -16,7 +16,7 @@ SPLIT_ENDS = (60, 80)
 DEFAULT_SEED = 20
 
 _STRIPE_BITS = 12
-_COPIES_PER_TASK = 100_000
+_COPIES_PER_TASK = 10_000
 
 
 def _one_row_per_copy(counted: DataFrame, chunk: int) -> DataFrame:
@@ -82,23 +82,20 @@ def training_examples(assigned: DataFrame, features: FeatureSet) -> DataFrame:
 
 
 def with_vectors(rows: DataFrame, entries: Column, width: int) -> DataFrame:
-    """Parse an array of `index:value` entries into feature_indices and feature_values.
+    """Parse text of `index:value` entries into feature_indices and feature_values.
 
     Both are null unless the indices ascend within `width` and the values are finite numbers.
     """
     typed = rows.withColumn("entries", entries).withColumns(
-        {
-            "is_plain": F.forall("entries", lambda e: sparse_text.matches(e, sparse_text.ENTRY)),
-            "indices": F.transform("entries", sparse_text.entry_index),
-            "numbers": F.transform("entries", sparse_text.entry_value),
-        }
+        {"indices": sparse_text.indices_of("entries"), "numbers": sparse_text.values_of("entries")}
     )
-    ascending = F.expr(
-        f"""size(indices) = size(filter(indices, (index, place) ->
-                index > coalesce(get(indices, place - 1), -1) AND index < {int(width)}))"""
+    is_in_order = F.expr(
+        f"""indices = sort_array(array_distinct(indices))
+            AND get(indices, 0) >= 0 AND array_max(indices) < {int(width)}"""
     )
-    is_valid = F.col("is_plain") & ascending & F.forall("numbers", sparse_text.is_finite)
-    return typed.withColumn("is_valid", is_valid).selectExpr(
+    is_finite = sparse_text.is_finite(F.expr("greatest(array_max(numbers), -array_min(numbers))"))
+    is_valid = sparse_text.matches(F.col("entries"), sparse_text.ENTRIES) & is_in_order & is_finite
+    return typed.withColumn("is_valid", is_valid | (F.col("entries") == "")).selectExpr(
         *rows.columns,
         "if(is_valid, indices, NULL) AS feature_indices",
         "if(is_valid, numbers, NULL) AS feature_values",
@@ -111,18 +108,17 @@ def parse_examples(lines: DataFrame, width: int) -> DataFrame:
     The status is 'bad_label' unless the line starts with 0 or 1, then 'bad_entry' unless the
     rest is a valid vector. Only 'ok' lines get values.
     """
-    split = lines.selectExpr("line", "split(line, ' ') AS tokens")
-    entries = F.expr("slice(tokens, 2, size(tokens))")
+    labelled = lines.select("line", F.substring_index("line", " ", 1).alias("label"))
     status = (
-        F.when(F.expr("tokens[0] NOT IN ('0', '1')"), "bad_label")
-        .when(F.isnull("feature_indices"), "bad_entry")
+        F.when(~F.col("label").isin("0", "1"), "bad_label")
+        .when(F.isnull("feature_indices") | F.col("line").endswith(" "), "bad_entry")
         .otherwise("ok")
     )
-    parsed = with_vectors(split, entries, width).withColumn("status", status)
-    return parsed.selectExpr(
+    parsed = with_vectors(labelled, sparse_text.without_label("line"), width)
+    return parsed.withColumn("status", status).selectExpr(
         "line",
         "status",
-        "if(status = 'ok', try_cast(tokens[0] AS INT), NULL) AS label",
+        "if(status = 'ok', try_cast(label AS INT), NULL) AS label",
         "if(status = 'ok', feature_indices, NULL) AS feature_indices",
         "if(status = 'ok', feature_values, NULL) AS feature_values",
     )

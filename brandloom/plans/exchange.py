@@ -51,7 +51,7 @@ def score_text_files(warehouse: Warehouse, model: PreferenceModel, text_folder:
     score_folder = (warehouse.root / SCORE_TEXT).path
     lines = read_blocks(warehouse.spark, text_folder)
     lines = lines.withColumn("place", F.monotonically_increasing_id())
-    parsed = with_vectors(lines, F.split("line", " "), model.width)
+    parsed = with_vectors(lines, F.col("line"), model.width)
     score = model.score_vector(F.col("feature_indices"), F.col("feature_values"))
     with staged(parsed.select("file", "block", "place", score.alias("score"))) as scored:
         malformed = scored.where("score IS NULL").first()

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from brandloom.functions.days import Days, midnight, to_dt
 from brandloom.operators import daily_counts
 from brandloom.operators.events import check_events
-from brandloom.session import in_parallel
 from brandloom.sources import outputs
 from brandloom.sources.inputs import Inputs
 from brandloom.sources.scratch import staged
-from brandloom.sources.tables import TableSpec, Warehouse
+from brandloom.sources.tables import TableSpec, Warehouse, write_files
 
 MODES = ("all", "day")
 
@@ -36,15 +35,23 @@ DAILY_LOADS = {
 }
 
 
-def ingest_events(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
-    """Store each event of the whole log once, as accepted or quarantined; return both tables."""
+def ingest_events(inputs: Inputs, warehouse: Warehouse, days: Days | None = None) -> DataFrame:
+    """Store each event once, as accepted or quarantined, and return both tables.
+
+    Replaces all days, or only the given ones together with the events that have no time.
+    """
+    events, products = inputs.require("shop_events", "products")
     accepted, rejected = warehouse[outputs.ACCEPTED_EVENTS], warehouse[outputs.QUARANTINED_EVENTS]
-    with staged(check_events(*inputs.require("shop_events", "products"))) as checked:
-        in_parallel(
-            inputs.spark,
-            lambda: accepted.copy(checked.where("status = 'ok'")),
-            lambda: rejected.copy(checked.where("status != 'ok'")),
-        )
+    if days is None:
+        replaced = accepted.partitions() + rejected.partitions()
+    else:
+        replaced = [to_dt(day) for day in days.dates()]
+        events = events.where(days.holds_instant("event_ts") | F.isnull("event_ts"))
+    verdict = F.expr("if(status = 'ok', 'accepted', 'quarantined')")
+    checked = check_events(events, products).withColumn("verdict", verdict)
+    with accepted.replacing(replaced), rejected.replacing(replaced):
+        folder = warehouse.root / outputs.EVENTS_FOLDER
+        write_files(checked, folder, accepted.spec.file_format, ["verdict", "dt"], "dynamic")
     return accepted.read().unionByName(rejected.read())
 
 
@@ -91,5 +98,8 @@ def merge_log_into_history(inputs: Inputs, warehouse: Warehouse, days: Days) ->
     if not table.exists():
         table.copy(daily_counts.consolidate_history(history))
     counts = daily_counts.daily_cust_brand(events.where(days.holds_instant("event_ts")), products)
-    table.merge(counts, ["dt", "pcid", "brd_id"], daily_counts.add_log_counts)
-    return table.read().select("dt", "pcid", "brd_id", *daily_counts.ACTIONS, "origin")
+    with staged(counts) as changes:
+        table.merge(changes, ["dt", "pcid", "brd_id"], daily_counts.add_log_counts)
+    merged = table.read().select("dt", "pcid", "brd_id", *daily_counts.ACTIONS, "origin")
+    # A day is never null, but Spark reads the folder of an empty text back as if it were.
+    return merged.fillna("", "dt")

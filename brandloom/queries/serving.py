@@ -18,6 +18,7 @@ from brandloom.queries.recall import BRAND_CATALOG_SQL, TOP_BRANDS_SQL, serving_
 from brandloom.queries.training import trained_warehouse
 from brandloom.session import in_parallel
 from brandloom.sources.inputs import Inputs
+from brandloom.sources.scratch import materialize
 from brandloom.sources.tables import Warehouse
 
 
@@ -164,6 +165,8 @@ def rerank_backtest(
 ) -> DataFrame:
     """Per customer: did they go on to view the model's top brand, or their first candidate?"""
     inputs = Inputs.from_folder(spark, data_dir)
-    _, ranker, catalog = ready_to_serve(inputs)
-    visits = dwell_pairs(inputs, Days.only(target_date))
+    week = dwell_pairs(inputs, Days.only(target_date)).select("userid", "brand")
+    (_, ranker, catalog), visits = in_parallel(
+        spark, lambda: ready_to_serve(inputs), lambda: materialize(week)
+    )
     return evaluation.rerank_backtest(ranker.score(inputs["candidate_lists"]), catalog, visits)

@@ -14,14 +14,22 @@ _CHECKED_EVENT = (
     "copies bigint, status string, dt string, late boolean, brd_id string, cate1 bigint"
 )
 
+# Accepted and quarantined events lie side by side in this folder, so one write makes both.
+EVENTS_FOLDER = "events"
+
+
+def _checked_events(verdict: str) -> TableSpec:
+    name, folder = f"{verdict}_events", f"{EVENTS_FOLDER}/verdict={verdict}"
+    return TableSpec(name, _CHECKED_EVENT, "dt", file_format="parquet", folder=folder)
+
 
 def _change_feed(name: str, table: TableSpec) -> TableSpec:
     return TableSpec(name, f"{table.columns}, change string, delivery string", "delivery")
 
 
 # Loaded from the browsing log.
-ACCEPTED_EVENTS = TableSpec("accepted_events", _CHECKED_EVENT, "dt", file_format="parquet")
-QUARANTINED_EVENTS = TableSpec("quarantined_events", _CHECKED_EVENT, file_format="parquet")
+ACCEPTED_EVENTS = _checked_events("accepted")
+QUARANTINED_EVENTS = _checked_events("quarantined")
 DAILY_CUST_BRAND = TableSpec(
     "daily_cust_brand", f"dt string, pcid string, brd_id string, {_ACTIONS}", "dt"
 )

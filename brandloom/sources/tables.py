@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -16,7 +17,7 @@ from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from brandloom.functions.days import parse_date
 from brandloom.sources.files import Location
@@ -39,8 +40,8 @@ class MissingTable(RuntimeError):
 class TableSpec:
     """Name, columns and folder layout of an output table.
 
-    A table has one folder per value of `divided_by`, which is never null, or one per
-    hash bucket of `hashed_by`, or no subfolders.
+    A table has one folder per value of `divided_by`, or one per hash bucket of `hashed_by`,
+    or no subfolders. It lies in the warehouse under its name, unless `folder` says otherwise.
     """
 
     name: str
@@ -48,6 +49,7 @@ class TableSpec:
     divided_by: str | None = None
     hashed_by: str | None = None
     file_format: str = "orc"
+    folder: str | None = None
 
     @property
     def partition(self) -> str | None:
@@ -81,7 +83,7 @@ class Warehouse:
 
     def __getitem__(self, spec: TableSpec) -> Table:
         self._used.add(spec)
-        return Table(spec, self.root / spec.name, self.buckets)
+        return Table(spec, self.root / (spec.folder or spec.name), self.buckets)
 
     def register_tables(self, database: str) -> None:
         """Enter the tables that were used through this object in a metastore database."""
@@ -90,6 +92,19 @@ class Warehouse:
                 table.register(database)
 
 
+def write_files(
+    rows: DataFrame, folder: Location, file_format: str, levels: list[str], overwrite_mode: str
+) -> None:
+    """Write rows into subfolders by the columns `levels`. Mode 'static' replaces the whole
+    folder, and 'dynamic' only the subfolders that get rows, once all rows are written.
+    """
+    if levels:
+        # Gathers a small partition into few files, and spreads a huge one over many tasks.
+        rows = rows.hint("rebalance", *levels)
+    writer = rows.write.partitionBy(levels).option("partitionOverwriteMode", overwrite_mode)
+    writer.save(folder.path, file_format, "overwrite")
+
+
 def _take_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return changes
 
@@ -121,10 +136,6 @@ class Table:
             return self._no_rows()
         reader = self.spark.read.schema(self.spec.stored_columns).format(self.spec.file_format)
         stored = reader.load([folder.path for folder in folders], basePath=self.folder.path)
-        divided_by = self.spec.divided_by
-        if divided_by and self.schema[divided_by].dataType == StringType():
-            # Spark reads the folder of an empty text back as that of a null.
-            stored = stored.fillna("", divided_by)
         return stored.selectExpr(*(f"`{name}`" for name in self.schema.names))
 
     def create_if_missing(self, change_id: str | None = None) -> None:
@@ -145,17 +156,30 @@ class Table:
             self.copy(rows)
         return self.read()
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[str]) -> None:
-        """Make `rows` the whole content of these partitions, and leave all others alone."""
+    def partitions(self) -> list[str]:
+        """The values that name the stored partitions."""
+        prefix, names = f"{self.spec.partition}=", map(unquote, self.folder.names())
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
+    @contextmanager
+    def replacing(self, partitions: Iterable[str]) -> Iterator[None]:
+        """Surround a write of these partitions, and afterwards empty those that got no rows.
+
+        Spark by itself only replaces a partition for which it has rows.
+        """
         earlier = [(folder, folder.names()) for folder in self._folders(partitions)]
-        self._save(rows, self._buckets(), "dynamic")
-        # Spark only replaces partitions that get rows. One that got none must be emptied.
+        yield
         for folder, files in earlier:
             if folder.names() == files:
                 nothing = self._no_rows().drop(self.spec.partition)
                 nothing.write.save(folder.path, self.spec.file_format, "overwrite")
         self.create_if_missing()
 
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable[str]) -> None:
+        """Make `rows` the whole content of these partitions, and leave all others alone."""
+        with self.replacing(partitions):
+            self._save(rows, self._buckets(), "dynamic")
+
     def replace_partition(self, rows: DataFrame, value: str) -> DataFrame:
         """Store `rows`, which lack the partition column, as one partition and read them back."""
         self.replace_partitions(rows.withColumn(self.spec.partition, F.lit(value)), [value])
@@ -173,6 +197,8 @@ class Table:
         A `change_id` is applied only once. Only partitions with a change are rewritten, and their
         new content is stored in full before the table is touched. So a merge that is cut short
         is finished by the next one, and never applied on top of itself.
+
+        `changes` is read three times, so it should be stored or `staged`.
         """
         change_id = change_id or uuid.uuid4().hex
         if not self.exists():
@@ -181,14 +207,13 @@ class Table:
         self.finish_merge()
         if self.has_merged(change_id):
             return
-        with staged(changes) as changes:
-            partitions = self._partitions_of(changes)
-            stored = self.read(partitions)
-            keys = changes.selectExpr(*(f"{key} AS changed_{key}" for key in on))
-            same_key = F.expr(" AND ".join(f"{key} <=> changed_{key}" for key in on))
-            new = combine(stored.join(keys, same_key, "left_semi"), changes).to(self.schema)
-            rows = stored.join(keys, same_key, "left_anti").unionByName(new)
-            rows.write.parquet(self._pending.path, "overwrite")
+        partitions = self._partitions_of(changes)
+        stored = self.read(partitions)
+        keys = changes.selectExpr(*(f"{key} AS changed_{key}" for key in on))
+        same_key = F.expr(" AND ".join(f"{key} <=> changed_{key}" for key in on))
+        new = combine(stored.join(keys, same_key, "left_semi"), changes).to(self.schema)
+        rows = stored.join(keys, same_key, "left_anti").unionByName(new)
+        rows.write.parquet(self._pending.path, "overwrite")
         (self._pending / "_change.json").write_record({"id": change_id, "partitions": partitions})
         self.finish_merge()
 
@@ -266,8 +291,5 @@ class Table:
 
     def _save(self, rows: DataFrame, buckets: int, overwrite_mode: str) -> None:
         rows, partition = self._with_bucket(rows.to(self.schema), buckets), self.spec.partition
-        if partition:
-            # Gathers a small partition into few files, and spreads a huge one over many tasks.
-            rows = rows.hint("rebalance", partition)
-        writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
-        writer.save(self.folder.path, self.spec.file_format, "overwrite", partition)
+        levels = [partition] if partition else []
+        write_files(rows, self.folder, self.spec.file_format, levels, overwrite_mode)

@@ -22,6 +22,7 @@ from brandloom.operators.events import PRODUCT_EVENTS, usable_events, with_brand
 from brandloom.plans.serving import Ranker
 from brandloom.sources import outputs
 from brandloom.sources.files import Location
+from brandloom.sources.scratch import staged
 from brandloom.sources.tables import Table, TableSpec, Warehouse
 from brandloom.streaming.seen_events import first_deliveries
 
@@ -63,7 +64,8 @@ def _start_on_events(
 
 
 def _add(table: Table, counts: DataFrame, keys: Sequence[str], batch_id: int) -> None:
-    table.merge(counts, keys, partial(add_counts, keys=keys), f"batch-{batch_id}")
+    with staged(counts) as changes:
+        table.merge(changes, keys, partial(add_counts, keys=keys), f"batch-{batch_id}")
 
 
 def _add_and_derive(
@@ -75,11 +77,12 @@ def _add_and_derive(
     batch_id: int,
 ) -> None:
     """Add to the customers' running totals, then derive their rows again from all their totals."""
-    customer = totals.spec.hashed_by
-    _add(totals, counts, keys, batch_id)
-    current = totals.read_around(f"batch-{batch_id}")
-    changed = current.join(counts.select(customer).distinct(), customer, "left_semi")
-    derived.merge(derive(changed), [customer], change_id=f"batch-{batch_id}")
+    customer, change_id = totals.spec.hashed_by, f"batch-{batch_id}"
+    with staged(counts) as changes:
+        totals.merge(changes, keys, partial(add_counts, keys=keys), change_id)
+        changed = totals.read_around(change_id).join(changes, customer, "left_semi")
+        with staged(derive(changed)) as rows:
+            derived.merge(rows, [customer], change_id=change_id)
 
 
 def keep_daily_counts(
@@ -161,7 +164,7 @@ def keep_reranked(
         return rerank.rank_entries(stored.unionByName(new))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        entries = rerank.best_entries(ranker.score(batch), catalog)
-        warehouse[output].merge(entries, ["userid"], best_of_both, f"batch-{batch_id}")
+        with staged(rerank.best_entries(ranker.score(batch), catalog)) as entries:
+            warehouse[output].merge(entries, ["userid"], best_of_both, f"batch-{batch_id}")
 
     return _start(lists, handle, warehouse, output, interval)

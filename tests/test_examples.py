@@ -87,3 +87,9 @@ def test_malformed_lines_get_a_status_and_no_values(spark):
         + [(line, "bad_label", None, None, None) for line in bad_labels]
         + [(line, "bad_entry", None, None, None) for line in bad_entries]
     )
+
+
+def test_a_very_long_line_is_parsed_whole(spark):
+    line = "1 " + " ".join(f"{index}:0.5" for index in range(50_000))
+    [parsed] = parse_examples(frame(spark, "line string", [(line,)]), width=50_000).collect()
+    assert parsed.feature_indices == list(range(50_000))

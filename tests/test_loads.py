@@ -7,8 +7,9 @@ from brandloom.functions.days import Days, midnight
 from brandloom.plans import loads
 from brandloom.queries.loads import DAILY_CUST_BRAND_SQL, MERGED_HISTORY_SQL
 from brandloom.sources import outputs
-from brandloom.sources.inputs import INPUT_COLUMNS
+from brandloom.sources.inputs import INPUT_COLUMNS, Inputs
 from tests.helpers import assert_matches_sql, bag, files_in
+from tests.shop import event, write_tables
 
 
 def test_ingesting_twice_stores_every_event_once_and_unchanged(odd_inputs, warehouse):
@@ -25,6 +26,22 @@ def test_ingesting_twice_stores_every_event_once_and_unchanged(odd_inputs, wareh
     assert "dt=20240301" in warehouse[outputs.ACCEPTED_EVENTS].folder.names()
 
 
+def test_ingesting_a_day_again_releases_events_whose_product_is_now_known(
+    spark, warehouse, tmp_path
+):
+    events = [event(day, "a", "view", f"2024-03-0{day}", prd_id="new") for day in (1, 2)]
+    events.append(event(3, "a", "view", None, "2024-03-01"))
+    for products, days in [([], None), ([("new", "7", 5)], Days.only("2024-03-02"))]:
+        tables = {"shop_events": events, "products": products}
+        inputs = Inputs.from_folder(spark, write_tables(tmp_path / str(len(products)), tables))
+        stored = loads.ingest_events(inputs, warehouse, days)
+    assert sorted(stored.select("event_id", "status", "dt").collect()) == [
+        (1, "unknown_product", "20240301"),
+        (2, "ok", "20240302"),
+        (3, "no_time", None),
+    ]
+
+
 def test_reloading_a_day_doubles_nothing_and_rewrites_no_other(odd_inputs, odd_dir, warehouse):
     load = {"inputs": odd_inputs, "warehouse": warehouse, "kind": "cust_brand", "output_table": "t"}
     loads.load_daily(**load, mode="all", start_date="2024-03-01", target_date="2024-03-14")

@@ -91,6 +91,12 @@ def test_the_log_is_filtered_and_narrowed_in_the_scan(spark, odd_dir, plan_of):
     assert "referrer" not in plan and "received_at" not in plan
 
 
+def test_daily_rows_are_summed_before_they_meet_even_a_small_scope(spark, odd_dir, plan_of):
+    for query in (recall.recall_top_brands, customer_category_shares):
+        plan = plan_of(query(spark, odd_dir), "simple")
+        assert plan.index("Join") < plan.index("partial_sum")
+
+
 def test_recall_shuffles_totals_twice_and_all_its_windows_share_one(
     spark, odd_dir, plan_of, nothing_is_small
 ):
