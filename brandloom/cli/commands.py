@@ -61,10 +61,14 @@ def _model_home(warehouse: Warehouse, model_date: date | None) -> Warehouse:
 
 @command
 def daily_batch(
-    inputs: Inputs, warehouse: Warehouse, target_date: date, stop_after: str | None = None
+    inputs: Inputs,
+    warehouse: Warehouse,
+    target_date: date,
+    stop_after: str | None = None,
+    afresh: bool = False,
 ) -> None:
     """Run or resume a date's recall, features, training sets, model and re-ranking."""
-    run_daily_batch(inputs, warehouse, target_date, stop_after)
+    run_daily_batch(inputs, warehouse, target_date, stop_after, afresh)
 
 
 @command

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 import brandloom
 from brandloom.cli import options
 from brandloom.cli.commands import COMMANDS
-from brandloom.session import build_session
+from brandloom.session import job_session
 from brandloom.sources.inputs import Inputs
 from brandloom.sources.outputs import OWN_INPUTS
 from brandloom.sources.tables import Warehouse
@@ -80,9 +80,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     given = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(brandloom.__name__).setLevel(logging.INFO)
-    spark = build_session(hive=any(vars(given).get(name) for name in _METASTORE_OPTIONS))
     try:
-        _run(spark, given)
+        with job_session(hive=any(vars(given).get(name) for name in _METASTORE_OPTIONS)) as spark:
+            _run(spark, given)
     except Exception:
         log.exception("%s failed", given.command)
         return 1

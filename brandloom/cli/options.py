@@ -77,6 +77,7 @@ OPTIONS = {
     "start_date": _date_option("the first of several days"),
     "model_date": _date_option("use the model that was trained for this target date"),
     "stop_after": {"choices": STAGE_NAMES, "help": "leave the later stages to the next start"},
+    "afresh": {"action": "store_true", "help": "run even the stages that are finished"},
     "kind": {"choices": DAILY_LOADS, "help": "what to count per day"},
     "mode": {"choices": MODES, "help": "all days from the start date on, or only the target date"},
     "output_table": {"help": "the table's name in the warehouse, if not the usual one"},

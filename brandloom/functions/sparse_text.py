@@ -34,10 +34,10 @@ def without_label(line: str) -> Column:
     return F.expr(f"substring({line}, 3)")
 
 
-def share_map(feature_text: str, offset: int) -> Column:
-    """Published shares as a map from category number (index - offset) to whole hundredths."""
+def share_map(feature_text: str) -> Column:
+    """Published shares as a map from feature index to whole hundredths."""
     return F.expr(
         f"""map_from_entries(transform(split({feature_text}, ' '), entry -> struct(
-                int(substring_index(entry, ':', 1)) - {offset},
+                int(substring_index(entry, ':', 1)),
                 bigint(rint(double(substring_index(entry, ':', -1)) * 100)))))"""
     )

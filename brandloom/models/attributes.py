@@ -8,7 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brandloom.operators.joins import look_up
 from brandloom.operators.pairs import FeatureSet
+from brandloom.sources.scratch import materialize
 
 CUSTOMER_ATTRIBUTES = ("purchase_amt",)
 BRAND_ATTRIBUTES = ("viewers", "cart_cnt", "buyers", "ord_amt")
@@ -23,7 +25,7 @@ def _signed_log(name: str) -> str:
 
 
 def _attach(rows: DataFrame, profiles: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
-    return rows.join(profiles.select(key, *names), key, "left").fillna(0, list(names))
+    return look_up(rows, profiles.select(key, *names), key, "left").fillna(0, list(names))
 
 
 def with_attributes(rows: DataFrame, customers: DataFrame, brands: DataFrame) -> DataFrame:
@@ -70,8 +72,6 @@ class AttributeScaling:
         """The features with the attributes from these profiles, to score with such a model."""
         customers = _attach(features.customers, customers, "pcid", CUSTOMER_ATTRIBUTES)
         brands = _attach(features.brands, brands, "brd_id", BRAND_ATTRIBUTES)
-        return FeatureSet(
-            features.layout,
-            self.extend(customers, "feat1", CUSTOMER_ATTRIBUTES).drop(*CUSTOMER_ATTRIBUTES),
-            self.extend(brands, "feat1", BRAND_ATTRIBUTES).drop(*BRAND_ATTRIBUTES),
-        )
+        customers = self.extend(customers, "feat1", CUSTOMER_ATTRIBUTES).drop(*CUSTOMER_ATTRIBUTES)
+        brands = self.extend(brands, "feat1", BRAND_ATTRIBUTES).drop(*BRAND_ATTRIBUTES)
+        return FeatureSet(features.layout, materialize(customers), materialize(brands))

@@ -10,7 +10,7 @@ multiplications in the JVM however many features it has.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from brandloom.models.arrays import list_entries, to_lists, to_matrix
 from brandloom.models.best_brands import BRANDS_PER_TASK, best_brands, dot_products
-from brandloom.operators.layout import MAX_LISTED_CATEGORIES
-from brandloom.operators.pairs import FeatureSet, join_sides
+from brandloom.operators.layout import MAX_LISTED_CATEGORIES, FeatureLayout
+from brandloom.operators.pairs import FeatureSet, Unpack, as_given, with_pair_value
 
 MAX_FEATURES = 3 * MAX_LISTED_CATEGORIES
 _INITIAL_SPREAD = 0.05
@@ -170,33 +170,35 @@ class PreferenceModel:
 
         return raw_score(indices, values)
 
-    def score_pairs(self, pairs: DataFrame, features: FeatureSet) -> DataFrame:
+    def score_pairs(
+        self, pairs: DataFrame, features: FeatureSet, unpack: Unpack = as_given
+    ) -> DataFrame:
         """Add `is_match` and the raw `score` to the (userid, brand) rows that have features."""
         places = range(2, len(self.parameters) + 1)
         terms = [
-            *(f"customer_summary[{place}] * brand_summary[{place}]" for place in places),
-            "(customer_summary[0] + brand_summary[0])",
-            "if(is_match, customer_summary[1] + brand_summary[1], 0D)",
+            *(f"of_customer[{place}] * of_brand[{place}]" for place in places),
+            "(of_customer[0] + of_brand[0])",
+            "if(is_match, of_customer[1] + of_brand[1], 0D)",
         ]
-        sides = join_sides(pairs, *self._summaries(features))
-        return sides.selectExpr(*pairs.columns, "is_match", f"{' + '.join(terms)} AS score")
+        score = F.expr(f"{' + '.join(terms)} AS score")
+        return with_pair_value(pairs, features, self._summary(features.layout), score, unpack)
 
     def best_brands(
         self, features: FeatureSet, k: int, brands_per_task: int = BRANDS_PER_TASK
     ) -> DataFrame:
         """userid, rnk, brand and score of each customer's `k` best among all the brands."""
-        customers, brands = self._summaries(features)
-        customers = customers.withColumnRenamed("pcid", "userid")
-        brands = brands.withColumnRenamed("brd_id", "brand")
+        summary = self._summary(features.layout)("feat1").alias("summary")
+        customers = features.customers.select(F.col("pcid").alias("userid"), "feat2", summary)
+        brands = features.brands.select(F.col("brd_id").alias("brand"), "feat2", summary)
         return best_brands(customers, brands, _score_against, k, brands_per_task)
 
-    def _summaries(self, features: FeatureSet) -> tuple[DataFrame, DataFrame]:
-        """Both feature tables with `summary` for `feat1`: what the entity adds to any score,
-        what more it adds on a match, and its pooled factors.
+    def _summary(self, layout: FeatureLayout) -> Callable[[str], Column]:
+        """The function from a customer's or brand's feature text to an array: what they add to
+        any score, what more they add on a match, and their pooled factors.
         """
-        if features.layout.codes() != self.categories:
+        if layout.codes() != self.categories:
             raise ValueError("the model was made for another category numbering than the features")
-        parameters, flag = self.parameters, self.parameters[:, features.layout.match_index]
+        parameters, flag = self.parameters, self.parameters[:, layout.match_index]
 
         @F.arrow_udf("array<double>")
         def summary(texts: pa.Array) -> pa.Array:
@@ -205,7 +207,4 @@ class PreferenceModel:
             on_match = sum(pooled * flag[1:, None], np.full(len(own), flag[0] / 2))
             return to_lists(np.vstack([own + parameters[0, -1] / 2, on_match, pooled]).T)
 
-        return tuple(
-            side.withColumn("summary", summary("feat1")).drop("feat1")
-            for side in (features.customers, features.brands)
-        )
+        return summary

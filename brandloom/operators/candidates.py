@@ -3,32 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brandloom.operators.joins import look_up
 from brandloom.operators.pairs import FeatureSet
 
 OUTCOMES = ("no_customer_features", "no_brand_features", "not_in_catalog", "rankable")
 
 
 def candidate_pairs(lists: DataFrame) -> DataFrame:
-    """userid, pos (from 0) and brand for every comma-separated item, untrimmed, repeats too."""
-    return lists.selectExpr("userid", "posexplode(split(brand, ',')) AS (pos, brand)")
-
-
-def distinct_candidates(lists: DataFrame) -> DataFrame:
-    """One row per userid and brand, with its number of `copies` and its smallest `list_pos`."""
-    return (
-        candidate_pairs(lists)
-        .groupBy("userid", "brand")
-        .agg(F.count("*").alias("copies"), F.min("pos").alias("list_pos"))
-    )
-
-
-def scorable_candidates(lists: DataFrame, features: FeatureSet) -> DataFrame:
-    """`distinct_candidates` whose brand has features.
-
-    However many lists a customer has, at most one row per known brand is left to score.
+    """A row for every comma-separated item of `brand`, untrimmed and repeats too, with the
+    list's other columns and the item's `pos` from 0.
     """
-    brands = features.brands.selectExpr("brd_id AS brand")
-    return distinct_candidates(lists).join(brands, "brand", "left_semi")
+    others = (name for name in lists.columns if name != "brand")
+    return lists.selectExpr(*others, "posexplode(split(brand, ',')) AS (pos, brand)")
 
 
 def pool_candidates(recalled: DataFrame, lists: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -55,25 +41,21 @@ def pool_candidates(recalled: DataFrame, lists: DataFrame, catalog: DataFrame) -
 def candidate_funnel(lists: DataFrame, features: FeatureSet, catalog: DataFrame) -> DataFrame:
     """For each of `OUTCOMES`, how many `candidates`, `customers` and `brands` end up there."""
     customers = features.customers.selectExpr("pcid AS userid", "true AS has_customer")
-    showable = catalog.selectExpr("brand", "true AS is_showable").distinct()
     brands = features.brands.selectExpr("brd_id AS brand", "true AS has_brand")
+    showable = catalog.selectExpr("brand", "true AS is_showable").distinct()
+    candidates = candidate_pairs(look_up(lists, customers, "userid", "left"))
+    for table in (brands, showable):
+        candidates = look_up(candidates, table, "brand", "left")
     outcome = (
         F.when(F.isnull("has_customer"), "no_customer_features")
         .when(F.isnull("has_brand"), "no_brand_features")
         .when(F.isnull("is_showable"), "not_in_catalog")
         .otherwise("rankable")
     )
-    counts = (
-        distinct_candidates(lists)
-        .join(customers, "userid", "left")
-        .join(brands, "brand", "left")
-        .join(showable, "brand", "left")
-        .groupBy(outcome.alias("outcome"))
-        .agg(
-            F.sum("copies").alias("candidates"),
-            F.count_distinct("userid").alias("customers"),
-            F.count_distinct("brand").alias("brands"),
-        )
+    counts = candidates.groupBy(outcome.alias("outcome")).agg(
+        F.count("*").alias("candidates"),
+        F.count_distinct("userid").alias("customers"),
+        F.count_distinct("brand").alias("brands"),
     )
     outcomes = lists.sparkSession.tvf.explode(F.lit(list(OUTCOMES))).toDF("outcome")
     return outcomes.join(counts, "outcome", "left").fillna(0)

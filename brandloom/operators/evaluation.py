@@ -9,6 +9,7 @@ from brandloom.operators.events import usable_events, with_brand
 from brandloom.operators.metrics import auc, label_counts
 from brandloom.operators.pairs import FeatureSet, with_affinity
 from brandloom.operators.recall import RECALL_LENGTH
+from brandloom.operators.rerank import once_per_pair
 from brandloom.sources.scratch import materialize
 
 
@@ -19,8 +20,8 @@ def baseline_auc(labels: DataFrame, features: FeatureSet) -> DataFrame:
     `customers` with both labels and the mean of their own areas, `customer_auc`.
     """
     labelled = labels.selectExpr("pcid AS userid", "brand", "is_prefer AS label")
-    counts = label_counts(labelled.where("label IN (0, 1)"), "userid", "brand")
-    scores = materialize(with_affinity(counts, features).drop("brand")).selectExpr(
+    scored = with_affinity(labelled.where("label IN (0, 1)"), features)
+    scores = materialize(label_counts(scored, "userid", "is_match", "score")).selectExpr(
         "userid",
         "positives",
         "negatives",
@@ -86,12 +87,13 @@ def rerank_backtest(scored: DataFrame, catalog: DataFrame, visits: DataFrame) ->
     candidate, the model's best one, and whether each of the two, or any, was visited.
     """
     candidates = (
-        scored.join(catalog, "brand", "left_semi")
+        once_per_pair(scored)
+        .join(catalog, "brand", "left_semi")
         .join(visits.selectExpr("userid", "brand", "true AS hit"), ["userid", "brand"], "left")
         .fillna(False, "hit")
     )
     picks = candidates.groupBy("userid").agg(
-        F.expr("min(struct(list_pos, brand, hit)) AS first"),
+        F.expr("min(struct(pos, brand, hit)) AS first"),
         F.expr("min(struct(-score, brand, hit)) AS model"),
         F.expr("bool_or(hit) AS any_hit"),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brandloom.functions.days import dt_text, utc_day
+from brandloom.operators.joins import look_up
 
 PRODUCT_EVENTS = ("view", "cart", "order")
 EVENT_TYPES = ("section", *PRODUCT_EVENTS)
@@ -31,14 +32,14 @@ def once_each(events: DataFrame, *columns: str) -> DataFrame:
 
 def with_brand(rows: DataFrame, products: DataFrame) -> DataFrame:
     """Attach `brd_id` by `prd_id`, dropping rows of unknown or unbranded products."""
-    return rows.join(products.where("brd_id IS NOT NULL").select("prd_id", "brd_id"), "prd_id")
+    return look_up(rows, products.where("brd_id IS NOT NULL").select("prd_id", "brd_id"), "prd_id")
 
 
 def branded_events(
     events: DataFrame, products: DataFrame, types: Sequence[str], *columns: str
 ) -> DataFrame:
     """Each usable event on a branded product once, with `brd_id` and the given columns."""
-    return with_brand(once_each(usable_events(events, types), "prd_id", *columns), products)
+    return once_each(with_brand(usable_events(events, types), products), "brd_id", *columns)
 
 
 def check_events(events: DataFrame, products: DataFrame) -> DataFrame:
@@ -56,10 +57,10 @@ def check_events(events: DataFrame, products: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     day = utc_day("event_ts")
+    described = look_up(events, products.withColumn("is_listed", F.lit(True)), "prd_id", "left")
     return (
-        events.groupBy(*events.columns)
+        described.groupBy(*described.columns)
         .agg(F.count("*").alias("copies"))
-        .join(products.withColumn("is_listed", F.lit(True)), "prd_id", "left")
         .withColumns({"status": status, "dt": dt_text(day), "late": utc_day("received_at") > day})
         .select(*events.columns, "copies", "status", "dt", "late", "brd_id", "cate1")
     )

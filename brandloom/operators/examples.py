@@ -76,7 +76,7 @@ def assign_splits(
 
 def training_examples(assigned: DataFrame, features: FeatureSet) -> DataFrame:
     """Add the labelled `line` to `assign_splits`; it is null if a side has no features."""
-    lines = with_lines(assigned.withColumnRenamed("pcid", "userid"), features, "left")
+    lines = with_lines(assigned.withColumnRenamed("pcid", "userid"), features, how="left")
     labelled = "concat(string(label), ' ', line) AS line"
     return lines.selectExpr("userid AS pcid", "brand", "label", "split", labelled, "lot")
 

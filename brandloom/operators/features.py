@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from brandloom.functions import hundredths
 from brandloom.operators.catalog import served_only
+from brandloom.operators.joins import look_up
 from brandloom.operators.layout import FeatureLayout
 
 # A category is strong from this rounded share on, in hundredths.
@@ -82,7 +83,7 @@ def dense_shares(shares: DataFrame, layout: FeatureLayout) -> DataFrame:
 def brand_visits(product_views: DataFrame, products: DataFrame) -> DataFrame:
     """brd_id, cate1 and pcid for each row of product views whose product has both."""
     placed = products.where("brd_id IS NOT NULL AND cate1 IS NOT NULL")
-    return product_views.join(placed, "prd_id").select("brd_id", "cate1", "pcid")
+    return look_up(product_views, placed, "prd_id").select("brd_id", "cate1", "pcid")
 
 
 def count_visitors(visits: DataFrame) -> DataFrame:

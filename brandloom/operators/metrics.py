@@ -1,4 +1,4 @@
-"""Exact ranking metrics."""
+"""Exact measures of how well scores fit labels."""
 
 from collections.abc import Sequence
 
@@ -48,3 +48,17 @@ def auc(counts: DataFrame, groups: Sequence[str], small_groups: bool = False) ->
     return _combine(parts, groups, order).selectExpr(
         *groups, "positives", "negatives", "try_divide(wins, double(positives) * negatives) AS auc"
     )
+
+
+def calibration(scored: DataFrame, groups: Sequence[str], bands: int = 10) -> DataFrame:
+    """Whether probabilities can be taken at their word, from rows with `probability` and `label`.
+
+    Per group and equally wide `band` of probability (from 1): the `lines`, their
+    `mean_probability`, and their `preferred_share`, which should be close to that mean.
+    """
+    band = F.expr(f"int(least(floor(probability * {bands}) + 1, {bands})) AS band")
+    return scored.groupBy(*groups, band).agg(
+        F.count("*").alias("lines"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg("label").alias("preferred_share"),
+    )

@@ -1,20 +1,28 @@
-"""Putting a customer's and a brand's features together."""
+"""Putting a customer's and a brand's features together.
 
+Pairs come as rows of userid and brand. Where they are packed, as in a candidate list, callers
+pass a function to `unpack` them. It is applied after the customer's features are attached, so
+that one row per list is shuffled rather than one per pair.
+"""
+
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brandloom.functions.sparse_text import share_map
+from brandloom.operators.joins import look_up
 from brandloom.operators.layout import FeatureLayout
 
+Unpack = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class FeatureSet:
     """Customer features (pcid, feat1, feat2) and brand features (brd_id, ...) of one layout.
 
-    Both should be read from storage: Spark then knows their size, and can split the
-    partition of a hot customer or brand when it joins them.
+    Both should be read from storage, so that Spark knows their size when it joins them.
     """
 
     layout: FeatureLayout
@@ -22,42 +30,50 @@ class FeatureSet:
     brands: DataFrame
 
 
-def _side(features: DataFrame, key: str, pair_key: str, prefix: str) -> DataFrame:
-    return features.toDF(*(pair_key if name == key else prefix + name for name in features.columns))
+def as_given(pairs: DataFrame) -> DataFrame:
+    return pairs
 
 
-def join_sides(
-    pairs: DataFrame, customers: DataFrame, brands: DataFrame, how: str = "inner"
+def with_pair_value(
+    pairs: DataFrame,
+    features: FeatureSet,
+    prepare: Callable[[str], Column],
+    value: Column,
+    unpack: Unpack = as_given,
+    how: str = "inner",
 ) -> DataFrame:
-    """Join (userid, brand) rows to both feature tables, and say whether the two share a strong
-    category (`is_match`). Feature columns get the prefix `customer_` or `brand_`.
+    """Add `is_match` (do the two share a strong category?) and a `value` made from both sides.
+
+    `prepare` turns a side's feature text into what `value` reads as `of_customer` and
+    `of_brand`. Pairs that lack a side drop out, or with `how="left"` stay with nulls.
     """
-    return (
-        pairs.join(_side(customers, "pcid", "userid", "customer_"), "userid", how)
-        .join(_side(brands, "brd_id", "brand", "brand_"), "brand", how)
-        .withColumn("is_match", F.arrays_overlap("customer_feat2", "brand_feat2"))
+    customers = features.customers.selectExpr("pcid AS userid", "feat1", "feat2 AS customer_strong")
+    brands = features.brands.select(
+        F.col("brd_id").alias("brand"),
+        prepare("feat1").alias("of_brand"),
+        F.col("feat2").alias("brand_strong"),
     )
+    own = look_up(pairs, customers, "userid", how).withColumn("of_customer", prepare("feat1"))
+    both = look_up(unpack(own), brands, "brand", how)
+    both = both.withColumn("is_match", F.arrays_overlap("customer_strong", "brand_strong"))
+    return both.select(*unpack(pairs).columns, "is_match", value)
 
 
-def with_lines(pairs: DataFrame, features: FeatureSet, how: str = "inner") -> DataFrame:
-    """Add `is_match` and `line`, the model's input as sparse text.
-
-    Pairs that lack a side drop out, or with `how="left"` stay with a null line.
-    """
+def with_lines(
+    pairs: DataFrame, features: FeatureSet, unpack: Unpack = as_given, how: str = "inner"
+) -> DataFrame:
+    """Add `is_match` and `line`, the model's input as sparse text."""
     flag = f"if(is_match, ' {features.layout.match_index}:1', '')"
-    return join_sides(pairs, features.customers, features.brands, how).selectExpr(
-        *pairs.columns, "is_match", f"concat(customer_feat1, ' ', brand_feat1, {flag}) AS line"
-    )
+    line = F.expr(f"concat(of_customer, ' ', of_brand, {flag}) AS line")
+    return with_pair_value(pairs, features, F.col, line, unpack, how)
 
 
-def with_affinity(pairs: DataFrame, features: FeatureSet) -> DataFrame:
+def with_affinity(pairs: DataFrame, features: FeatureSet, unpack: Unpack = as_given) -> DataFrame:
     """Add `is_match` and `score`: the sum over categories of customer share times brand share,
-    as an exact decimal. Pairs that lack a side drop out.
+    as an exact decimal.
     """
-    customers = features.customers.withColumn("shares", share_map("feat1", 0))
-    brands = features.brands.withColumn("shares", share_map("feat1", features.layout.brand_offset))
-    overlap = """aggregate(map_entries(customer_shares), 0L,
-                     (total, own) -> total + own.value * coalesce(brand_shares[own.key], 0))"""
-    return join_sides(pairs, customers, brands).selectExpr(
-        *pairs.columns, "is_match", f"CAST({overlap} * 0.0001 AS DECIMAL(18, 4)) AS score"
-    )
+    customer_share = f"coalesce(of_customer[own.key - {features.layout.brand_offset}], 0)"
+    overlap = f"""aggregate(map_entries(of_brand), 0L,
+                            (total, own) -> total + own.value * {customer_share})"""
+    score = F.expr(f"CAST({overlap} * 0.0001 AS DECIMAL(18, 4)) AS score")
+    return with_pair_value(pairs, features, share_map, score, unpack)

@@ -3,9 +3,12 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brandloom.functions.days import utc_day
+from brandloom.sources.scratch import materialize
+
 # Table: (its column, the table that the column points to, that table's key).
 FOREIGN_KEYS = {
     "daily_cust_brand": ("brd_id", "brand_info", "brand_cd"),
@@ -49,3 +52,49 @@ def quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     foreign key leads nowhere. Tables that are pointed to must be among `tables`.
     """
     return reduce(DataFrame.unionByName, (_table_health(name, tables) for name in tables))
+
+
+def arrival_delays(events: DataFrame) -> DataFrame:
+    """How late events arrive, which tells how many past days a daily load has to redo.
+
+    Per `delay_days`, from an event's UTC day to that of its receipt: the distinct `events`,
+    their `redeliveries` and their `share` of all events. The delay is negative for a clock
+    that runs ahead, and null for an event without a time.
+    """
+    delay = F.datediff(utc_day("received_at"), utc_day("event_ts")).alias("delay_days")
+    per_delay = (
+        events.groupBy("event_id", delay)
+        .agg(F.count("*").alias("copies"))
+        .groupBy("delay_days")
+        .agg(F.count("*").alias("events"), F.expr("sum(copies - 1) AS redeliveries"))
+    )
+    per_delay = materialize(per_delay)
+    total = per_delay.select(F.sum("events")).scalar()
+    return per_delay.withColumn("share", F.col("events") / total)
+
+
+def _verdict(label: str) -> Column:
+    return F.expr(
+        f"""CASE min({label}) + max({label})
+            WHEN 2 THEN 'preferred' WHEN 0 THEN 'not_preferred' WHEN 1 THEN 'contradictory'
+            ELSE 'unlabelled' END AS {label}"""
+    )
+
+
+def label_agreement(delivered: DataFrame, from_clicks: DataFrame) -> DataFrame:
+    """Compare two tables of pcid, brand and is_prefer, before one is swapped for the other.
+
+    Counts the distinct `pairs` for each combination of their `delivered` and `from_clicks`
+    verdict: preferred, not_preferred, contradictory or unlabelled.
+    """
+    first = delivered.selectExpr("pcid", "brand", "is_prefer AS delivered")
+    second = from_clicks.selectExpr("pcid", "brand", "is_prefer AS from_clicks")
+    return (
+        first.unionByName(second, allowMissingColumns=True)
+        .dropna(subset=["pcid", "brand"])
+        .where("delivered IN (0, 1) OR from_clicks IN (0, 1)")
+        .groupBy("pcid", "brand")
+        .agg(_verdict("delivered"), _verdict("from_clicks"))
+        .groupBy("delivered", "from_clicks")
+        .agg(F.count("*").alias("pairs"))
+    )

@@ -1,15 +1,21 @@
-"""Choosing what to show from scored candidates (userid, brand, score, copies)."""
+"""Choosing what to show from scored candidates (userid, pos, brand, is_match, score)."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brandloom.operators.catalog import one_name_per_brand
+from brandloom.operators.joins import look_up
 from brandloom.operators.lists import to_lists
 from brandloom.operators.ordering import top_per_group
 
 RERANK_LENGTH = 8
 
 
+def once_per_pair(scored: DataFrame) -> DataFrame:
+    """One row per customer and brand, with the smallest `pos` that it has in any list."""
+    return scored.groupBy("userid", "brand", "is_match", "score").agg(F.min("pos").alias("pos"))
+
+
 def rank_entries(entries: DataFrame, k: int = RERANK_LENGTH) -> DataFrame:
     """Each customer's `k` best entries: by score, then brand, then name."""
     best = top_per_group(entries, "userid", [F.desc("score"), "brand", "brd_nm"], k)
@@ -18,9 +24,7 @@ def rank_entries(entries: DataFrame, k: int = RERANK_LENGTH) -> DataFrame:
 
 def best_entries(scored: DataFrame, catalog: DataFrame, k: int = RERANK_LENGTH) -> DataFrame:
     """`rank_entries` of showable candidates. Each copy and each name of a brand takes a place."""
-    # Copies are alike, so those past the k-th can't be among the best k.
-    copy = F.explode(F.expr(f"sequence(1, int(least(copies, {k})))"))
-    return rank_entries(scored.join(catalog, "brand").withColumn("copy", copy), k)
+    return rank_entries(look_up(scored, catalog, "brand"), k)
 
 
 def rerank_lists(scored: DataFrame, catalog: DataFrame, k: int = RERANK_LENGTH) -> DataFrame:
@@ -34,7 +38,8 @@ def top_brand(scored: DataFrame, catalog: DataFrame) -> DataFrame:
     all_of_them = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     places = {"rnk": F.row_number().over(best_first), "candidates": F.count("*").over(all_of_them)}
     return (
-        scored.join(one_name_per_brand(catalog), "brand")
+        once_per_pair(scored)
+        .join(one_name_per_brand(catalog), "brand")
         .withColumns(places)
         .where("rnk = 1")
         .select("userid", "candidates", "brand", "brd_nm", "score")

@@ -18,7 +18,7 @@ def apply_differences(table: Table, feed: Table, fresh: DataFrame, delivery: str
     """
     feed.create_if_missing()
     if not table.exists():
-        table.copy(fresh, delivery)
+        table.write(fresh, delivery)
         return
     table.finish_merge()
     if not table.has_merged(delivery):

@@ -84,8 +84,14 @@ STAGES = (RECALL, LAYOUT, CUSTOMERS, BRANDS, TRAINING_SETS, MODEL, RERANK)
 STAGE_NAMES = tuple(stage.name for stage in STAGES)
 
 
+def _records(run: Warehouse) -> Location:
+    """The folder of the records that count: the first start's, or that of the last fresh one."""
+    folders = run.root / "stages"
+    return folders / max(folders.names(), key=int, default="1")
+
+
 def _record_of(stage: Stage, run: Warehouse) -> Location:
-    return run.root / "stages" / f"{stage.name}.json"
+    return _records(run) / f"{stage.name}.json"
 
 
 def _record_start(run: Warehouse) -> int:
@@ -100,7 +106,7 @@ def _run_stage(
 ) -> None:
     try:
         result = stage.run(inputs, run)
-        copies = (partial(warehouse[table].copy, run[table].read()) for table in stage.publishes)
+        copies = (partial(warehouse[table].write, run[table].read()) for table in stage.publishes)
         row_count, *_ = in_parallel(inputs.spark, result.count, *copies)
     except Exception as error:
         raise StageFailed(f"stage {stage.name} of {run.root} failed: {error}") from error
@@ -115,21 +121,28 @@ def _run_stage(
 
 
 def run_daily_batch(
-    inputs: Inputs, warehouse: Warehouse, target_date: str | date, stop_after: str | None = None
+    inputs: Inputs,
+    warehouse: Warehouse,
+    target_date: str | date,
+    stop_after: str | None = None,
+    afresh: bool = False,
 ) -> None:
     """Run the date's unfinished stages, up to the stage `stop_after` if one is named.
 
     The date labels the run and filters no input. A malformed date or an input that doesn't
-    fit its schema stops the batch before anything is written.
+    fit its schema stops the batch before anything is written. With `afresh`, for instance
+    after an input was corrected, no earlier stage counts as finished any more.
     """
     run = warehouse.for_date(target_date)
     wanted = STAGES if stop_after is None else STAGES[: STAGE_NAMES.index(stop_after) + 1]
     inputs.require(*BATCH_INPUTS)
-    unfinished = [stage for stage in wanted if not _record_of(stage, run).exists()]
+    unfinished = [stage for stage in wanted if afresh or not _record_of(stage, run).exists()]
     if not unfinished:
         log.info("%s: nothing left to do", target_date)
         return
     attempt = _record_start(run)
+    if afresh:
+        (run.root / "stages" / str(attempt)).make_folder()
 
     def finish(*stages: Stage) -> None:
         due = [stage for stage in stages if stage in unfinished]
@@ -149,6 +162,6 @@ def run_daily_batch(
 
 def finished_stages(warehouse: Warehouse, target_date: str | date) -> DataFrame:
     """stage, stage_no, the `attempt` (start) that finished it, and row_count."""
-    records = warehouse.for_date(target_date).root / "stages"
+    records = _records(warehouse.for_date(target_date))
     columns = "stage string, stage_no int, attempt int, row_count bigint"
     return warehouse.spark.read.json(records.path, columns)

@@ -19,12 +19,17 @@ from brandloom.sources.inputs import Inputs
 from brandloom.sources.tables import Warehouse
 
 
+def ranker_with_profiles(inputs: Inputs, warehouse: Warehouse) -> serving.Ranker:
+    """Publish features and profiles, train and save the model that uses both, and load it."""
+    training.prepare_examples_and_profiles(inputs, warehouse)
+    training.train_with_profiles(warehouse)
+    return serving.Ranker.load(warehouse, with_profiles=True)
+
+
 def _learn_from_clicks(inputs: Inputs, run: Warehouse) -> serving.Ranker:
     profiles.publish_labels(inputs, run)
     labelled = inputs.replacing(brand_target=run[outputs.PREFERENCE_LABELS].read())
-    training.prepare_examples_and_profiles(labelled, run)
-    training.train_with_profiles(run)
-    return serving.Ranker.load(run, with_profiles=True)
+    return ranker_with_profiles(labelled, run)
 
 
 def recommend_from_behaviour(

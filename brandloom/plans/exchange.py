@@ -37,7 +37,7 @@ def export_candidate_vectors(
     `LINE_ORDER`, its i-th row belongs to the i-th line.
     """
     table = warehouse[outputs.CANDIDATE_VECTORS]
-    vectors = table.overwrite(with_lines(candidate_pairs(lists), features))
+    vectors = table.overwrite(with_lines(lists, features, unpack=candidate_pairs))
     write_lines(sort_evenly(vectors.drop("is_match"), LINE_ORDER), warehouse.root / CANDIDATE_TEXT)
     return vectors
 
@@ -95,8 +95,8 @@ def import_examples(warehouse: Warehouse, text_folder: str, layout: FeatureLayou
     with staged(parse_examples(read_lines(warehouse.spark, text_folder), layout.width)) as parsed:
         in_parallel(
             warehouse.spark,
-            lambda: good.copy(parsed.where("status = 'ok'")),
-            lambda: bad.copy(parsed.where("status != 'ok'")),
+            lambda: good.write(parsed.where("status = 'ok'")),
+            lambda: bad.write(parsed.where("status != 'ok'")),
         )
     return good.read().unionByName(bad.read(), allowMissingColumns=True)
 

@@ -52,7 +52,7 @@ def current_features(inputs: Inputs) -> FeatureSet:
 
 def publish_layout(warehouse: Warehouse, layout: FeatureLayout) -> DataFrame:
     """Replace feature_offsets and category_numbering, and return the latter."""
-    warehouse[outputs.FEATURE_OFFSETS].copy(layout.offsets())
+    warehouse[outputs.FEATURE_OFFSETS].write(layout.offsets())
     return warehouse[outputs.CATEGORY_NUMBERING].overwrite(layout.numbering.hint("rebalance"))
 
 

@@ -96,7 +96,7 @@ def merge_log_into_history(inputs: Inputs, warehouse: Warehouse, days: Days) ->
     history, events, products = inputs.require("daily_cust_brand", "shop_events", "products")
     table = warehouse[outputs.CUST_BRAND_HISTORY]
     if not table.exists():
-        table.copy(daily_counts.consolidate_history(history))
+        table.write(daily_counts.consolidate_history(history))
     counts = daily_counts.daily_cust_brand(events.where(days.holds_instant("event_ts")), products)
     with staged(counts) as changes:
         table.merge(changes, ["dt", "pcid", "brd_id"], daily_counts.add_log_counts)

@@ -28,7 +28,7 @@ def publish_brand_profiles(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
 def publish_labels(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     """Store labels in the shape of brand_target; return them with the clicks behind them."""
     labels = materialize(profiles.preference_labels(inputs["daily_cust_brand"]))
-    warehouse[outputs.PREFERENCE_LABELS].copy(labels)
+    warehouse[outputs.PREFERENCE_LABELS].write(labels)
     return labels
 
 

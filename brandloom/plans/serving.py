@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from brandloom.models.attributes import AttributeScaling
 from brandloom.models.preference import PreferenceModel
 from brandloom.operators import rerank
-from brandloom.operators.candidates import scorable_candidates
+from brandloom.operators.candidates import candidate_pairs
 from brandloom.operators.pairs import FeatureSet, with_affinity
 from brandloom.plans.features import FEATURE_INPUTS, current_features, stored_features
 from brandloom.plans.recall import CATALOG_INPUTS, current_catalog
@@ -45,8 +45,8 @@ class Ranker:
         return cls(model, features)
 
     def score(self, lists: DataFrame) -> DataFrame:
-        """userid, brand, copies, list_pos, is_match and score of each candidate with features."""
-        return self.model.score_pairs(scorable_candidates(lists, self.features), self.features)
+        """userid, pos, brand, is_match and score of each candidate with features, repeats too."""
+        return self.model.score_pairs(lists, self.features, unpack=candidate_pairs)
 
     def best_of_catalog(self, catalog: DataFrame, k: int = rerank.RERANK_LENGTH) -> DataFrame:
         """Every customer's `k` best among all showable brands, with or without candidates."""
@@ -84,5 +84,5 @@ def features_and_catalog(inputs: Inputs) -> tuple[FeatureSet, DataFrame]:
 def publish_affinity_lists(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     """Re-rank by the overlap of category shares alone: the fallback when there is no model."""
     features, catalog = features_and_catalog(inputs)
-    scored = with_affinity(scorable_candidates(inputs["candidate_lists"], features), features)
+    scored = with_affinity(inputs["candidate_lists"], features, unpack=candidate_pairs)
     return warehouse[outputs.AFFINITY_LISTS].overwrite(rerank.rerank_lists(scored, catalog))

@@ -88,7 +88,7 @@ def export_text_sets(warehouse: Warehouse) -> None:
 
 
 def save_model(model: PreferenceModel, table: Table) -> None:
-    table.copy(model.to_rows(table.spark))
+    table.write(model.to_rows(table.spark))
 
 
 def load_model(table: Table) -> PreferenceModel:

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from brandloom.functions.days import Days
+from brandloom.operators.profiles import preference_labels
+from brandloom.operators.quality import arrival_delays, label_agreement
 from brandloom.plans import loads, profiles
 from brandloom.queries.dates import HISTORY_START, LOG_START, TARGET_DATE
 from brandloom.sources.inputs import Inputs
@@ -49,6 +51,20 @@ FROM events e LEFT JOIN products p ON e.prd_id = p.prd_id
 """
 
 
+def event_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many events arrive how many days late, and how often they are delivered again."""
+    return arrival_delays(Inputs.from_folder(spark, data_dir)["shop_events"])
+
+
+EVENT_DELAYS_SQL = """
+SELECT date_diff('day', make_timestamp(epoch_us(event_ts))::DATE,
+                 make_timestamp(epoch_us(received_at))::DATE)::INT AS delay_days,
+       count(DISTINCT event_id) AS events, count(*) - count(DISTINCT event_id) AS redeliveries,
+       count(DISTINCT event_id) / (SELECT count(DISTINCT event_id) FROM shop_events) AS share
+FROM shop_events GROUP BY delay_days
+"""
+
+
 def _full_load(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     inputs, warehouse = Inputs.from_folder(spark, data_dir), Warehouse.temporary(spark)
     return loads.load_daily(inputs, warehouse, kind, "all", TARGET_DATE, LOG_START)
@@ -208,3 +224,24 @@ FROM (SELECT *, percent_rank() OVER (PARTITION BY pcid ORDER BY click_cnt) AS cl
       FROM (SELECT pcid, brd_id AS brand, coalesce(sum(view_cnt), 0)::BIGINT AS click_cnt
             FROM daily_cust_brand WHERE pcid IS NOT NULL AND brd_id IS NOT NULL GROUP BY ALL))
 """
+
+
+def label_agreement_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the delivered labels and those made from clicks agree, differ or are missing."""
+    inputs = Inputs.from_folder(spark, data_dir)
+    delivered, history = inputs.require("brand_target", "daily_cust_brand")
+    return label_agreement(delivered, preference_labels(history))
+
+
+LABEL_AGREEMENT_SQL = f"""
+WITH verdicts(is_prefer, verdict) AS (VALUES (0, 'not_preferred'), (1, 'preferred')),
+given AS (
+    SELECT pcid, brand, if(count(DISTINCT verdict) = 1, min(verdict), 'contradictory') AS verdict
+    FROM brand_target JOIN verdicts USING (is_prefer)
+    WHERE pcid IS NOT NULL AND brand IS NOT NULL GROUP BY pcid, brand
+),
+clicked AS (SELECT * FROM ({PREFERENCE_LABELS_SQL}) JOIN verdicts USING (is_prefer))
+SELECT coalesce(given.verdict, 'unlabelled') AS delivered,
+       coalesce(clicked.verdict, 'unlabelled') AS from_clicks, count(*) AS pairs
+FROM given FULL JOIN clicked USING (pcid, brand) GROUP BY ALL
+"""

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from brandloom.functions.days import Days
 from brandloom.models.preference import sigmoid
 from brandloom.operators import candidates, evaluation
+from brandloom.operators.rerank import once_per_pair
 from brandloom.plans import exchange, serving
 from brandloom.plans.dwell import dwell_pairs
+from brandloom.plans.end_to_end import ranker_with_profiles
 from brandloom.plans.features import FEATURE_INPUTS, current_features
 from brandloom.plans.recall import CATALOG_INPUTS, RECALL_INPUTS, current_catalog, recalled_brands
 from brandloom.plans.serving import SERVING_INPUTS, Ranker
@@ -121,7 +123,7 @@ def candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's raw score and probability for every scorable candidate."""
     inputs = Inputs.from_folder(spark, data_dir)
     lists, *_ = inputs.require("candidate_lists", *TRAINING_INPUTS)
-    scored = Ranker.load(trained_warehouse(inputs)).score(lists)
+    scored = once_per_pair(Ranker.load(trained_warehouse(inputs)).score(lists))
     probability = sigmoid(F.col("score")).alias("probability")
     return scored.select("userid", "brand", "is_match", "score", probability)
 
@@ -147,6 +149,16 @@ def rerank_lists_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.publish_rerank_lists(warehouse, ranker, inputs["candidate_lists"], catalog)
 
 
+def profile_rerank_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the best eight under the model that also knows the long-term attributes."""
+    inputs, warehouse = Inputs.from_folder(spark, data_dir), Warehouse.temporary(spark)
+    lists, *_ = inputs.require(*SERVING_INPUTS)
+    ranker, catalog = in_parallel(
+        spark, lambda: ranker_with_profiles(inputs, warehouse), lambda: current_catalog(inputs)
+    )
+    return serving.publish_rerank_lists(warehouse, ranker, lists, catalog)
+
+
 def top_brand_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the one brand that each customer is shown: their best-scored candidate."""
     inputs = Inputs.from_folder(spark, data_dir)

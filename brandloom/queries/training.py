@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brandloom.functions.days import parse_date
 from brandloom.operators.evaluation import baseline_auc
+from brandloom.operators.metrics import calibration
 from brandloom.plans import training
 from brandloom.plans.features import current_features
 from brandloom.plans.training import TRAINING_INPUTS
@@ -42,6 +43,11 @@ def preference_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_model(_with_examples(Inputs.from_folder(spark, data_dir)))
 
 
+def preference_model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per split and tenth of the probability scale: are that many brands really preferred?"""
+    return calibration(preference_model_train(spark, data_dir), ["split"])
+
+
 def preference_model_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Losses and validate AUC after every epoch; the best epoch's model is saved."""
     return training.train_keeping_best_epoch(_with_examples(Inputs.from_folder(spark, data_dir)))

@@ -1,7 +1,8 @@
 """The Spark session of the command line, and a way to overlap independent jobs."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -14,6 +15,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a crawler's or a best-seller's partition is worth one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Above 2,000 shuffle partitions Spark averages block sizes, and would not see a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Epochs and micro-batches repeat the same plans, so their generated code is kept and shared.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -22,13 +25,19 @@ SESSION_SETTINGS = {
 }
 
 
-def build_session(hive: bool = False) -> SparkSession:
-    """The active session, or a new one; master and resources come from spark-submit."""
+@contextmanager
+def job_session(hive: bool = False) -> Iterator[SparkSession]:
+    """The active session, or a new one that is stopped at the end of the block.
+
+    Master and resources come from spark-submit.
+    """
     active = SparkSession.getActiveSession()
     if active is not None:
-        return active
+        yield active
+        return
     builder = SparkSession.builder.appName("brandloom").config(map=SESSION_SETTINGS)
-    return (builder.enableHiveSupport() if hive else builder).getOrCreate()
+    with (builder.enableHiveSupport() if hive else builder).getOrCreate() as spark:
+        yield spark
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list:

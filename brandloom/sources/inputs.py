@@ -54,7 +54,12 @@ INPUT_COLUMNS = {
 }
 
 # For a declared type, the other stored types that it can hold without loss.
-NARROWER_TYPES = {"bigint": ("int", "smallint", "tinyint"), "int": ("smallint", "tinyint")}
+# A time that is stored without a zone is taken to be UTC.
+NARROWER_TYPES = {
+    "bigint": ("int", "smallint", "tinyint"),
+    "int": ("smallint", "tinyint"),
+    "timestamp": ("timestamp_ntz",),
+}
 
 
 class SchemaError(ValueError):
@@ -83,6 +88,8 @@ def check_columns(name: str, stored: DataFrame) -> None:
 def conform(name: str, stored: DataFrame) -> DataFrame:
     """Check a table, and give it exactly the declared columns and types of the input `name`."""
     check_columns(name, stored)
+    zoneless = (column for column, kind in stored.dtypes if kind == "timestamp_ntz")
+    stored = stored.withColumns({time: F.expr(f"string(`{time}`) || 'Z'") for time in zoneless})
     columns = INPUT_COLUMNS[name].items()
     return stored.select([F.col(column).cast(kind).alias(column) for column, kind in columns])
 

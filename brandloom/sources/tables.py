@@ -142,7 +142,7 @@ class Table:
         if not self.exists():
             self._marker.write_record({"buckets": self._new_buckets, "first_change": change_id})
 
-    def copy(self, rows: DataFrame, change_id: str | None = None) -> None:
+    def write(self, rows: DataFrame, change_id: str | None = None) -> None:
         """Replace the table directly. Spark clears the folder before it computes `rows`."""
         self._save(rows, self._new_buckets, "static")
         self.create_if_missing(change_id)
@@ -151,9 +151,9 @@ class Table:
         """Replace the table and return it. The earlier table stays if computing `rows` fails."""
         if self.exists():
             with staged(rows) as computed:
-                self.copy(computed)
+                self.write(computed)
         else:
-            self.copy(rows)
+            self.write(rows)
         return self.read()
 
     def partitions(self) -> list[str]:
@@ -202,7 +202,7 @@ class Table:
         """
         change_id = change_id or uuid.uuid4().hex
         if not self.exists():
-            self.copy(combine(self._no_rows(), changes), change_id)
+            self.write(combine(self._no_rows(), changes), change_id)
             return
         self.finish_merge()
         if self.has_merged(change_id):

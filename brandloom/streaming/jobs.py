@@ -36,10 +36,14 @@ def _own_folder(warehouse: Warehouse, output: TableSpec) -> Location:
 def _start(
     rows: DataFrame, handle: Handler, warehouse: Warehouse, output: TableSpec, interval: str | None
 ) -> StreamingQuery:
+    checkpoint = _own_folder(warehouse, output) / "checkpoint"
+    if warehouse[output].exists() and not checkpoint.exists():
+        # Batch ids would start again at 0, and the table would skip those that it knows.
+        raise RuntimeError(f"{output.name} exists, but its checkpoint {checkpoint} is gone")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         rows.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", (_own_folder(warehouse, output) / "checkpoint").path)
+        .option("checkpointLocation", checkpoint.path)
         .trigger(**trigger)
         .start()
     )

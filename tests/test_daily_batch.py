@@ -97,6 +97,15 @@ def test_another_date_starts_afresh_and_failed_scoring_keeps_the_lists(
     assert attempts(warehouse, NEXT_DAY) == list(zip(STAGE_NAMES, [1, 1, 1, 1, 1, 1, 2]))
 
 
+def test_a_fresh_start_forgets_all_earlier_stages(restarted, odd_inputs, warehouse):
+    shutil.copytree(restarted[0].root.path, warehouse.root.path)
+    corrected = odd_inputs.replacing(scope_customers=odd_inputs["scope_customers"].limit(1))
+    run_daily_batch(corrected, warehouse, DAY, STAGE_NAMES[0], afresh=True)
+    run_daily_batch(corrected, warehouse, DAY, STAGE_NAMES[1])
+    assert attempts(warehouse, DAY) == list(zip(STAGE_NAMES, [3, 4]))
+    assert warehouse[outputs.RECALL_LISTS].read().count() == 1
+
+
 def test_a_malformed_date_stops_the_batch_before_any_write(odd_inputs, warehouse):
     with pytest.raises(ValueError, match="yyyy-MM-dd"):
         run_daily_batch(odd_inputs, warehouse, "14.03.2024")

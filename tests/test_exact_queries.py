@@ -11,6 +11,7 @@ from tests.helpers import assert_matches_sql
 STATEMENTS = {
     batch.input_quality_report: batch.INPUT_QUALITY_SQL,
     loads.event_log_ingest: loads.EVENT_STATUS_SQL,
+    loads.event_delay_report: loads.EVENT_DELAYS_SQL,
     loads.daily_cust_brand_load: loads.DAILY_CUST_BRAND_SQL,
     loads.daily_brand_load: loads.DAILY_BRAND_SQL,
     loads.daily_cust_category_load: loads.DAILY_CUST_CATEGORY_SQL,
@@ -20,6 +21,7 @@ STATEMENTS = {
     loads.customer_profile_publish: loads.CUSTOMER_PROFILES_SQL,
     loads.brand_profile_publish: loads.BRAND_PROFILES_SQL,
     loads.preference_labels_publish: loads.PREFERENCE_LABELS_SQL,
+    loads.label_agreement_report: loads.LABEL_AGREEMENT_SQL,
     recall.brand_catalog: recall.BRAND_CATALOG_SQL,
     recall.recall_scores: recall.RECALL_SCORES_SQL,
     recall.recall_top_brands: recall.TOP_BRANDS_SQL,
@@ -55,9 +57,22 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def without_broadcasts(spark):
+    """A session that treats every table as too large to broadcast, as in a large shop."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(query, spark, sample_dir, odd_dir, empty_dir):
-    def compare(data_dir: str) -> None:
-        assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+def test_query_matches_its_sql(query, spark, without_broadcasts, sample_dir, odd_dir, empty_dir):
+    def compare(session, data_dir: str) -> None:
+        assert_matches_sql(query(session, data_dir), STATEMENTS[query], data_dir)
 
-    in_parallel(spark, *(partial(compare, folder) for folder in (sample_dir, odd_dir, empty_dir)))
+    in_parallel(
+        spark,
+        partial(compare, without_broadcasts, sample_dir),
+        partial(compare, spark, odd_dir),
+        partial(compare, spark, empty_dir),
+    )

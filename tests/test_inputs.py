@@ -1,3 +1,5 @@
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from brandloom.sources.inputs import Inputs, SchemaError
@@ -24,6 +26,17 @@ def test_day_folders_narrower_types_and_extra_columns_are_fine(spark, tmp_path,
     assert views.collect() == [("a", 5, 2, "20240301")]
 
 
+def test_times_without_a_zone_are_utc(spark, odd_inputs, odd_dir, tmp_path):
+    events = pq.read_table(f"{odd_dir}/shop_events.parquet")
+    for name in ("event_ts", "received_at"):
+        zoneless = events[name].cast(pa.timestamp("us"))
+        events = events.drop_columns(name).append_column(name, zoneless)
+    pq.write_table(events, tmp_path / "shop_events.parquet")
+    as_table = odd_inputs.replacing(shop_events=spark.read.parquet(str(tmp_path)))
+    for inputs in (Inputs.from_folder(spark, str(tmp_path)), as_table):
+        assert bag(inputs["shop_events"]) == bag(odd_inputs["shop_events"])
+
+
 def test_inputs_can_be_metastore_tables(spark):
     spark.sql("CREATE DATABASE delivered")
     stored = frame(spark, VIEWS, [("a", 5, 2, "20240301", "web")])

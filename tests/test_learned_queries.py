@@ -1,5 +1,9 @@
 """Queries without an exact result: how their parts fit together, and a shop without any data."""
 
+import math
+from collections import defaultdict
+from statistics import fmean
+
 import pytest
 
 from brandloom.queries import batch, dwell, serving, training
@@ -30,7 +34,9 @@ def results(spark, odd_dir) -> dict:
         batch.top_brand_from_behaviour,
         dwell.dwell_recall_publish,
         serving.rerank_lists_publish,
+        serving.profile_rerank_lists,
         training.training_sets_export,
+        training.preference_model_calibration,
         training.preference_model_train,
         training.preference_model_with_profiles,
     )
@@ -60,6 +66,32 @@ def test_every_line_gets_the_one_probability_of_its_pair(results, query):
     assert len({(*row[:2], row.probability) for row in scored}) == len({row[:2] for row in lines})
 
 
+def test_calibration_groups_the_probabilities_by_tenths(results):
+    bands = defaultdict(list)
+    for row in results[training.preference_model_train]:
+        bands[row.split, int(row.probability * 10) + 1].append(row)
+    assert bag(results[training.preference_model_calibration]) == bag(
+        (*band, len(rows), fmean(r.probability for r in rows), fmean(r.label for r in rows))
+        for band, rows in bands.items()
+    )
+
+
+def test_lists_with_profiles_carry_the_scores_of_that_model(results):
+    known = {row[:2]: row.probability for row in results[training.preference_model_with_profiles]}
+    plain = {row.userid: row for row in results[serving.rerank_lists_publish]}
+    lists, served = results[serving.profile_rerank_lists], {}
+    assert sorted(row.userid for row in lists) == sorted(plain)
+    for row in lists:
+        scores = [float(score) for score in row.score.split(",")]
+        assert scores == sorted(scores, reverse=True)
+        assert len(scores) == len(plain[row.userid].score.split(","))
+        for brand, score in zip(row.brand.split(","), scores):
+            served[row.userid, brand] = 1 / (1 + math.exp(-score))
+    common = sorted(served.keys() & known.keys())
+    assert len(common) > 20
+    assert [served[pair] for pair in common] == pytest.approx([known[pair] for pair in common])
+
+
 def test_the_brand_from_behaviour_is_a_rankable_one_of_the_dwell_recall(results, odd_dir):
     recalled = (f"('{row.userid}', '{row.brand}')" for row in results[dwell.dwell_recall_publish])
     pairs = f"""FROM (VALUES {", ".join(recalled)}) recalled(userid, brand)

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brandloom.operators import features, rerank
-from brandloom.operators.events import branded_events, check_events
+from brandloom.operators.events import branded_events, check_events, with_brand
+from brandloom.operators.joins import look_up
+from brandloom.operators.layout import FeatureLayout
 from brandloom.operators.ordering import sort_evenly
+from brandloom.operators.pairs import FeatureSet, with_lines
 from brandloom.queries import dwell, recall
 from brandloom.queries.features import brand_category_shares, customer_category_shares
-from brandloom.sources.inputs import conform
-from brandloom.sources.scratch import materialize
-from tests.helpers import frame
+from tests.helpers import bag, frame
 
 ROWS = 60_000
 
@@ -29,35 +30,27 @@ def plan_of(capsys):
 
 @pytest.fixture
 def nothing_is_small(session_settings):
-    """Limits so low that the test's tables are treated as a large shop's would be."""
+    """No table is broadcast, and adaptive execution doesn't come to the rescue."""
     session_settings(
         {
             "spark.sql.shuffle.partitions": "16",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+            "spark.sql.adaptive.skewJoin.enabled": "false",
         }
     )
 
 
 @pytest.fixture(scope="module")
 def hot_log(spark) -> tuple[DataFrame, DataFrame]:
-    """Events of which a third are on one product, and the products."""
-    events = spark.range(ROWS, numPartitions=8).selectExpr(
+    """Events of which a third are on one product and a third on none, and the products."""
+    events = spark.range(ROWS, numPartitions=16).selectExpr(
         "id AS event_id",
         "md5(string(id)) AS pcid",
-        "'view' AS event_type",
-        "timestamp_seconds(id) AS event_ts",
-        "timestamp_seconds(id) AS received_at",
-        "string(if(id % 3 = 0, 0, id % 2000)) AS prd_id",
-        *(f"bigint(NULL) AS {name}" for name in ("sect_b_cd", "dwell_sec", "amount")),
-        "string(NULL) AS referrer",
+        "CASE id % 3 WHEN 0 THEN '0' WHEN 1 THEN string(id % 2100) END AS prd_id",
     )
     products = spark.range(2000).selectExpr("string(id) prd_id", "string(id) brd_id", "id cate1")
-    return materialize(conform("shop_events", events)), materialize(products)
+    return events, products
 
 
 def largest_task(rows: DataFrame) -> int:
@@ -66,24 +59,47 @@ def largest_task(rows: DataFrame) -> int:
     return max(tasks.value_counts().field("counts").to_pylist())
 
 
-@pytest.mark.parametrize(
-    "join",
-    [
-        check_events,
-        features.brand_visits,
-        lambda events, products: branded_events(events, products, ["view"], "pcid"),
-    ],
-    ids=["check_events", "brand_visits", "branded_events"],
-)
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_equals_a_plain_one_without_its_giant_task(hot_log, nothing_is_small, how):
+    events, products = hot_log
+    products = products.union(products.where("prd_id IN ('0', '7')"))
+    plain, salted = events.join(products, "prd_id", how), look_up(events, products, "prd_id", how)
+    assert bag(salted) == bag(plain)
+    assert largest_task(salted) < largest_task(plain) / 3
+
+
+@pytest.mark.parametrize("join", [features.brand_visits, with_brand])
 def test_a_hot_product_is_shared_among_tasks(hot_log, nothing_is_small, join):
     assert largest_task(join(*hot_log)) < ROWS / 6
 
 
+def test_a_hot_customer_and_a_hot_brand_are_shared_among_tasks(spark, nothing_is_small):
+    key = "string(if(id % 3 = 0, 0, id % 500))"
+    pairs = spark.range(ROWS, numPartitions=16).selectExpr(f"{key} AS userid", f"{key} AS brand")
+    sides = (
+        spark.range(500).selectExpr(f"string(id) AS {name}", "'0:1.0' AS feat1", "array(0L) feat2")
+        for name in ("pcid", "brd_id")
+    )
+    layout = FeatureLayout(frame(spark, "cate1 long, cat_id long", [(5, 0)]), 1)
+    assert largest_task(with_lines(pairs, FeatureSet(layout, *sides))) < ROWS / 6
+
+
+def test_copies_of_one_event_collapse_before_they_are_shuffled_by_id(odd_inputs, plan_of):
+    events, products = odd_inputs.require("shop_events", "products")
+    for cleaned in (check_events(events, products), branded_events(events, products, ["view"])):
+        below_shuffle = plan_of(cleaned, "simple").split("Exchange hashpartitioning")[1]
+        assert re.search(r"HashAggregate\(keys=.*event_id", below_shuffle)
+
+
 def test_a_run_of_equal_keys_is_sorted_by_several_tasks(hot_log, nothing_is_small):
     assert largest_task(sort_evenly(hot_log[0], ["prd_id"])) < ROWS / 6
 
 
-def test_the_log_is_filtered_and_narrowed_in_the_scan(spark, odd_dir, plan_of):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_the_log_is_filtered_and_narrowed_in_the_scan(
+    spark, odd_dir, plan_of, session_settings, broadcast_limit
+):
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     plan = plan_of(dwell.dwell_last_7_days(spark, odd_dir))
     pushed = " ".join(re.findall(r"PushedFilters: .*", plan))
     for condition in ("GreaterThanOrEqual(event_ts", "LessThan(event_ts", "EqualTo(event_type"):
@@ -118,16 +134,17 @@ def test_recall_shuffles_totals_twice_and_all_its_windows_share_one(
         dwell.dwell_last_7_days,
     ],
 )
-def test_plans_need_no_broadcast_single_task_or_python(
+def test_plans_need_no_single_task_no_python_and_no_broadcast_but_of_hot_keys(
     spark, odd_dir, plan_of, nothing_is_small, query
 ):
     plan = plan_of(query(spark, odd_dir))
-    assert not re.search("Broadcast|Cartesian|SinglePartition|Python|InArrow", plan)
+    assert not re.search("NestedLoop|Cartesian|SinglePartition|Python|InArrow", plan)
+    broadcast = re.findall(r"\) BroadcastExchange\nInput .*", plan)
+    assert all("salts" in columns for columns in broadcast)
 
 
 def test_candidates_are_cut_to_list_length_before_the_shuffle(spark, plan_of):
-    columns = "userid string, brand string, score double, copies long"
-    scored = frame(spark, columns, [("a", "1", 0.5, 1)])
+    scored = frame(spark, "userid string, brand string, score double", [("a", "1", 0.5)] * 9)
     catalog = frame(spark, "brand string, brd_nm string, cnt long", [("1", "One", 1)])
     plan = plan_of(rerank.best_entries(scored, catalog), "simple")
     assert re.search("WindowGroupLimit.*8, Partial", plan)

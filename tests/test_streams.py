@@ -76,6 +76,12 @@ def test_a_batch_that_is_repeated_after_a_failure_counts_once(counts_feed, wareh
     assert warehouse[outputs.LIVE_CUST_BRAND].read().collect() == [("20240301", "a", "7", 2, 0, 0)]
 
 
+def test_a_stream_refuses_a_table_whose_checkpoint_is_missing(counts_feed, warehouse):
+    warehouse[outputs.LIVE_CUST_BRAND].create_if_missing("batch-0")
+    with pytest.raises(RuntimeError, match="checkpoint .* is gone"):
+        counts_feed.deliver(event(1, "a", "view", "2024-03-01", prd_id="p"))
+
+
 def test_a_brand_leaves_the_recall_and_returns_with_its_full_totals(spark, tmp_path, warehouse):
     scope = frame(spark, "userid string", [("a",), ("quiet",)])
     feed = Feed(tmp_path, "daily_cust_brand", jobs.keep_recall, scope, warehouse)
