@@ -393,5 +393,4 @@ def stream_rerank(
 def query(warehouse: Warehouse, name: str, data_dir: str) -> None:
     """Run a self-contained query, such as a backtest, and store its rows in results/NAME."""
     rows = QUERIES[name](warehouse.spark, data_dir)
-    columns = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
-    warehouse.subfolder("results")[TableSpec(name, columns, file_format="parquet")].overwrite(rows)
+    warehouse.subfolder("results")[TableSpec.like(name, rows, "parquet")].overwrite(rows)

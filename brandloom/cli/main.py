@@ -1,7 +1,7 @@
 """Parse the command line, open the inputs and the warehouse, and run one command."""
 
 import logging
-from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Mapping, Sequence
 from inspect import Parameter, signature
 
@@ -22,6 +22,8 @@ _METASTORE_OPTIONS = ("input_database", "input_table", "register_in")
 
 def _add_options(add_argument: Callable, declared: Mapping[str, dict]) -> None:
     for name, settings in declared.items():
+        if settings.get("default"):
+            settings = settings | {"help": f"{settings['help']} (default: %(default)s)"}
         add_argument(f"--{name.replace('_', '-')}", **settings)
 
 
@@ -40,12 +42,7 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="brandloom", description=brandloom.__doc__)
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
     for name, function in COMMANDS.items():
-        command = commands.add_parser(
-            name,
-            help=function.__doc__,
-            description=function.__doc__,
-            formatter_class=ArgumentDefaultsHelpFormatter,
-        )
+        command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
         _add_options(command.add_argument, _own_options(function) | options.WAREHOUSE_OPTIONS)
         if "inputs" in signature(function).parameters:
             source = command.add_mutually_exclusive_group(required=True)

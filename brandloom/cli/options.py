@@ -45,7 +45,11 @@ INPUT_SOURCES = {
 }
 
 INPUT_OPTIONS = {
-    "input_format": {"choices": ("parquet", "orc"), "default": "parquet", "help": "of the folder"},
+    "input_format": {
+        "choices": ("parquet", "orc"),
+        "default": "parquet",
+        "help": "file format in the input folder",
+    },
     "input_table": {
         "type": _input_and_table,
         "action": "append",

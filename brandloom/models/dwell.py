@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from brandloom.models.arrays import list_entries, on_matrices, to_matrix
 from brandloom.models.best_brands import BRANDS_PER_TASK, best_brands, dot_products
+from brandloom.operators.joins import look_up
 
 # Predictions are kept between 0 seconds and the logarithm of the largest possible dwell.
 _MAX_LOG_DWELL = 43.0
@@ -154,7 +155,7 @@ class DwellModel:
     def customers(self, pairs: DataFrame) -> DataFrame:
         """userid, n_pairs, state and the `visited` brands. Only the model's brands count."""
         sums = (
-            pairs.join(self.brands.select("brand", "state"), "brand", "left")
+            look_up(pairs, self.brands.select("brand", "state"), "brand", "left")
             .groupBy("userid")
             .agg(
                 F.count("state").alias("n_pairs"),
@@ -176,8 +177,8 @@ class DwellModel:
         seconds = f"expm1(least(greatest({log}, 0D), {_MAX_LOG_DWELL}D))"
         customers = self.customers(pairs).selectExpr("userid", "state AS own")
         return (
-            wanted.join(customers, "userid", "left")
-            .join(self.brands.selectExpr("brand", "state AS other"), "brand", "left")
+            look_up(wanted, self.brands.selectExpr("brand", "state AS other"), "brand", "left")
+            .join(customers, "userid", "left")
             .selectExpr(*wanted.columns, f"{seconds} AS predicted")
         )
 

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brandloom.operators.joins import look_up
 from brandloom.operators.ordering import number_dimension, top_per_group
 
 NEIGHBOURS = 10
@@ -114,7 +115,7 @@ def covisit_neighbours(
 
     tile = ("shard", "low_slice", "high_slice")
     best_per_slice = (
-        visits.join(brands, "brand")
+        look_up(visits, brands, "brand")
         .selectExpr("*", f"explode(sequence(0L, {slices - 1}L)) AS other_slice")
         .selectExpr(
             "userid",

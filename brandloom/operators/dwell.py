@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from brandloom.functions.days import WINDOW_DAYS, Days
 from brandloom.operators.events import branded_events
+from brandloom.operators.joins import look_up
 from brandloom.operators.ordering import number_dimension, top_per_group
 from brandloom.operators.recall import RECALL_LENGTH
 
@@ -22,35 +23,52 @@ class Eligibility:
     min_brands: int = 3
 
 
-def sum_dwell(views: DataFrame, *keys: str) -> DataFrame:
-    """`views` and `dwell` in seconds per key. Missing and negative times count as 0."""
-    return views.groupBy(*keys).agg(
-        F.count("*").alias("views"), F.expr("sum(greatest(dwell_sec, 0)) AS dwell")
-    )
+def as_views(events: DataFrame) -> DataFrame:
+    """Give each event 1 as `views` and its seconds as `dwell`, 0 if missing or negative."""
+    return events.selectExpr("*", "1L AS views", "greatest(dwell_sec, 0) AS dwell")
+
+
+def sum_dwell(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sum("views").alias("views"), F.sum("dwell").alias("dwell"))
 
 
-def in_each_window(rows: DataFrame, target_dates: Days | None = None) -> DataFrame:
+def in_each_window(rows: DataFrame) -> DataFrame:
     """Repeat each row for every `target_date` whose window holds its `day`."""
-    first, last = F.lit(0), F.lit(WINDOW_DAYS - 1)
-    if target_dates is not None:
-        first = F.greatest(first, F.datediff(F.lit(target_dates.first), "day"))
-        last = F.least(last, F.datediff(F.lit(target_dates.last), "day"))
-    ahead = rows.withColumn("days_ahead", F.explode(F.when(first <= last, F.sequence(first, last))))
-    return ahead.withColumn("target_date", F.date_add("day", "days_ahead")).drop("days_ahead")
+    dates = F.array(*(F.date_add("day", days_ahead) for days_ahead in range(WINDOW_DAYS)))
+    return rows.withColumn("target_date", F.explode(dates)).drop("day")
 
 
 def window_dwell(events: DataFrame, products: DataFrame, target_dates: Days) -> DataFrame:
     """views and dwell per target_date, userid and brand. One scan serves all the dates."""
-    days = Days(Days.ending(target_dates.first).first, target_dates.last)
-    events = events.where(days.holds_instant("event_ts"))
-    views = branded_events(events, products, ["view"], "day", "pcid", "dwell_sec")
+    first, last = target_dates.first, target_dates.last
+    events = events.where(Days(Days.ending(first).first, last).holds_instant("event_ts"))
+    views = as_views(branded_events(events, products, ["view"], "day", "pcid", "dwell_sec"))
     views = views.withColumnsRenamed({"pcid": "userid", "brd_id": "brand"})
-    return sum_dwell(in_each_window(views, target_dates), "target_date", "userid", "brand")
+    if first == last:
+        return sum_dwell(views, "userid", "brand").select(F.lit(last).alias("target_date"), "*")
+    # A customer's days are gathered before they are repeated, so the repeats aren't shuffled.
+    per_day = sum_dwell(views, "day", "userid", "brand").repartition("userid")
+    repeated = in_each_window(per_day).where(F.col("target_date").between(first, last))
+    return sum_dwell(repeated, "target_date", "userid", "brand")
+
+
+def with_customer_brands(pairs: DataFrame) -> DataFrame:
+    """Add to `window_dwell` the number of brands that the customer has in that window."""
+    own_pairs = Window.partitionBy("userid", "target_date")
+    return pairs.withColumn("customer_brands", F.count("*").over(own_pairs))
 
 
 def brand_eligibility(pairs: DataFrame, rule: Eligibility = Eligibility()) -> DataFrame:
-    """Per target_date and brand of `window_dwell`: visitors, dwell, window_customers, eligible."""
-    customers = pairs.groupBy("target_date").agg(F.expr("count(DISTINCT userid) window_customers"))
+    """visitors, dwell, window_customers and eligible per target_date and brand, from the result
+    of `with_customer_brands`.
+    """
+    # Customers with n brands have n rows each, so they can be counted without their ids.
+    customers = (
+        pairs.groupBy("target_date", "customer_brands")
+        .agg(F.expr("count(*) DIV customer_brands AS customers"))
+        .groupBy("target_date")
+        .agg(F.sum("customers").alias("window_customers"))
+    )
     eligible = (
         f"visitors >= {rule.min_visitors} "
         f"OR 100 * visitors >= {rule.min_visitor_percent} * window_customers"
@@ -66,16 +84,12 @@ def brand_eligibility(pairs: DataFrame, rule: Eligibility = Eligibility()) -> Da
 def eligible_pairs(
     pairs: DataFrame, brands: DataFrame, rule: Eligibility = Eligibility()
 ) -> DataFrame:
-    """The pairs whose customer passes and whose brand passes in `brand_eligibility`.
-
-    Both tests look at the unfiltered pairs; their counts are added as
-    `brand_visitors` and `customer_brands`.
+    """The rows of `with_customer_brands` whose customer passes and whose brand passes in
+    `brand_eligibility`, with its `brand_visitors`. Both tests look at the unfiltered pairs.
     """
     passing = brands.where("eligible").selectExpr("target_date", "brand", "visitors brand_visitors")
-    customer_brands = F.count("*").over(Window.partitionBy("target_date", "userid"))
     return (
-        pairs.withColumn("customer_brands", customer_brands)
-        .where(f"customer_brands >= {rule.min_brands}")
+        pairs.where(f"customer_brands >= {rule.min_brands}")
         .join(passing, ["target_date", "brand"])
         .select("target_date", "userid", "brand", "dwell", "brand_visitors", "customer_brands")
     )
@@ -90,14 +104,13 @@ def best_unvisited_by_mean(pairs: DataFrame, k: int = RECALL_LENGTH) -> DataFram
     means = pairs.groupBy("brand").agg(F.expr("sum(dwell) / count(*) AS score"))
     ordered, brands = number_dimension(means, [F.desc("score"), "brand"], "place")
     free = f"array_except(sequence(0L, least(size(taken) + {k}, {brands}L) - 1), taken)"
-    return (
-        pairs.join(ordered, "brand")
+    places = (
+        look_up(pairs, ordered, "brand")
         .groupBy("userid")
         .agg(F.collect_list("place").alias("taken"))
         .selectExpr("userid", f"explode(slice({free}, 1, {k})) AS place")
-        .join(ordered, "place")
-        .select("userid", "brand", "score")
     )
+    return look_up(places, ordered, "place").select("userid", "brand", "score")
 
 
 def hybrid_recall(pairs: DataFrame, unvisited: DataFrame, k: int = RECALL_LENGTH) -> DataFrame:

@@ -4,6 +4,8 @@ Shares stay in long form, one row per entity and category, so a window or list o
 one entity holds at most one row per category.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,20 +66,11 @@ def share_lists(totals: DataFrame) -> DataFrame:
     )
 
 
-def dense_shares(shares: DataFrame, layout: FeatureLayout) -> DataFrame:
-    """`customer_shares` as pcid, total and `shares`: one entry per category, filled with zeros."""
-    by_category = F.expr("map_from_entries(collect_list(struct(cat_id, share))) AS by_category")
-    every_category = f"sequence(0L, {layout.categories - 1}L)"
-    return (
-        shares.join(layout.numbering, "cate1")
-        .groupBy("pcid", "total")
-        .agg(by_category)
-        .selectExpr(
-            "pcid",
-            "total",
-            f"transform({every_category}, cat_id -> coalesce(by_category[cat_id], 0D)) AS shares",
-        )
-    )
+def share_matrix(shares: DataFrame, codes: Sequence[int]) -> DataFrame:
+    """`customer_shares` as pcid, total and a column named by each category code, 0 if unseen."""
+    by_code = F.expr("map_from_entries(collect_list(struct(cate1, share))) AS by_code")
+    columns = (f"coalesce(by_code[{code}L], 0D) AS `{code}`" for code in codes)
+    return shares.groupBy("pcid", "total").agg(by_code).selectExpr("pcid", "total", *columns)
 
 
 def brand_visits(product_views: DataFrame, products: DataFrame) -> DataFrame:

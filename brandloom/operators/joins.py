@@ -1,4 +1,4 @@
-"""Joining raw rows, of which one key may hold a large part, to a table that describes the key."""
+"""Joining rows, of which one key may hold a large part, to a table that describes the key."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -104,6 +104,7 @@ def _record_start(run: Warehouse) -> int:
 def _run_stage(
     stage: Stage, inputs: Inputs, run: Warehouse, warehouse: Warehouse, attempt: int
 ) -> None:
+    inputs.spark.sparkContext.setJobDescription(stage.name)
     try:
         result = stage.run(inputs, run)
         copies = (partial(warehouse[table].write, run[table].read()) for table in stage.publishes)

@@ -42,7 +42,7 @@ class DwellWindows:
         cls, inputs: Inputs, target_dates: Days, rule: Eligibility = Eligibility()
     ) -> DwellWindows:
         """Read the log once; everything else works from the much smaller pairs."""
-        pairs = materialize(dwell_pairs(inputs, target_dates))
+        pairs = materialize(dwell.with_customer_brands(dwell_pairs(inputs, target_dates)))
         return cls(pairs, materialize(dwell.brand_eligibility(pairs, rule)), rule)
 
     def on(self, target_date: str | date) -> DwellWindows:

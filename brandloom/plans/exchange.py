@@ -88,17 +88,11 @@ def attach_scores(vectors: DataFrame, score_folder: str) -> DataFrame:
 
 
 def import_examples(warehouse: Warehouse, text_folder: str, layout: FeatureLayout) -> DataFrame:
-    """Parse labelled sparse text into imported_examples, set malformed lines aside in
-    quarantined_lines, and return both.
+    """Parse labelled sparse text into imported_lines, with malformed lines quarantined, and
+    return all lines.
     """
-    good, bad = warehouse[outputs.IMPORTED_EXAMPLES], warehouse[outputs.QUARANTINED_LINES]
-    with staged(parse_examples(read_lines(warehouse.spark, text_folder), layout.width)) as parsed:
-        in_parallel(
-            warehouse.spark,
-            lambda: good.write(parsed.where("status = 'ok'")),
-            lambda: bad.write(parsed.where("status != 'ok'")),
-        )
-    return good.read().unionByName(bad.read(), allowMissingColumns=True)
+    parsed = parse_examples(read_lines(warehouse.spark, text_folder), layout.width)
+    return outputs.IMPORTED_LINES.store(warehouse, parsed)
 
 
 def rerank_with_parameters(

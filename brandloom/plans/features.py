@@ -111,12 +111,8 @@ def publish_share_matrix(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     category, named by its code. Return it with the shares as one array.
     """
     inputs.require(*CUSTOMER_FEATURE_INPUTS)
-    layout = current_layout(inputs)
-    columns = [f"`{code}`" for code in layout.codes()]
-    declared = ", ".join(["pcid string", "total bigint", *(f"{name} double" for name in columns)])
-    wide = features.dense_shares(served_customer_shares(inputs), layout).selectExpr(
-        "pcid", "total", *(f"shares[{cat_id}] AS {name}" for cat_id, name in enumerate(columns))
-    )
-    stored = warehouse[TableSpec("customer_category_matrix", declared)].overwrite(wide)
-    shares = f"CAST(array({', '.join(columns)}) AS ARRAY<DOUBLE>) AS shares"
+    codes = current_layout(inputs).codes()
+    wide = features.share_matrix(served_customer_shares(inputs), codes)
+    stored = warehouse[TableSpec.like("customer_category_matrix", wide)].overwrite(wide)
+    shares = f"CAST(array({', '.join(f'`{code}`' for code in codes)}) AS ARRAY<DOUBLE>) AS shares"
     return stored.selectExpr("pcid", "total", shares)

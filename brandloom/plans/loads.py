@@ -13,7 +13,7 @@ from brandloom.operators.events import check_events
 from brandloom.sources import outputs
 from brandloom.sources.inputs import Inputs
 from brandloom.sources.scratch import staged
-from brandloom.sources.tables import TableSpec, Warehouse, write_files
+from brandloom.sources.tables import TableSpec, Warehouse
 
 MODES = ("all", "day")
 
@@ -41,18 +41,12 @@ def ingest_events(inputs: Inputs, warehouse: Warehouse, days: Days | None = None
     Replaces all days, or only the given ones together with the events that have no time.
     """
     events, products = inputs.require("shop_events", "products")
-    accepted, rejected = warehouse[outputs.ACCEPTED_EVENTS], warehouse[outputs.QUARANTINED_EVENTS]
-    if days is None:
-        replaced = accepted.partitions() + rejected.partitions()
-    else:
+    replaced = None
+    if days is not None:
         replaced = [to_dt(day) for day in days.dates()]
         events = events.where(days.holds_instant("event_ts") | F.isnull("event_ts"))
-    verdict = F.expr("if(status = 'ok', 'accepted', 'quarantined')")
-    checked = check_events(events, products).withColumn("verdict", verdict)
-    with accepted.replacing(replaced), rejected.replacing(replaced):
-        folder = warehouse.root / outputs.EVENTS_FOLDER
-        write_files(checked, folder, accepted.spec.file_format, ["verdict", "dt"], "dynamic")
-    return accepted.read().unionByName(rejected.read())
+    by_day = check_events(events, products).hint("rebalance", "dt")
+    return outputs.EVENTS.store(warehouse, by_day, replaced)
 
 
 def days_to_load(mode: str, start_date: str | date | None, target_date: str | date) -> Days:

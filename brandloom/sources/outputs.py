@@ -1,6 +1,7 @@
 """Every table that the jobs write."""
 
 from brandloom.sources.inputs import declared_schema
+from brandloom.sources.quarantine import CheckedTables
 from brandloom.sources.tables import TableSpec
 
 _LISTS = "userid string, brand string, score string, brd_nm string, cnt string, prdid string"
@@ -9,27 +10,22 @@ _ACTIONS = "view_cnt bigint, cart_cnt bigint, ord_cnt bigint"
 _BRAND_MEASURES = "viewers bigint, cart_cnt bigint, buyers bigint, ord_amt bigint"
 _PARAMETERS = "feature_index int, block string, cate1 bigint, weight double, factors array<double>"
 _ENTRIES = "userid string, rnk int, brand string, score double, brd_nm string, cnt bigint"
+_PARSED_LINE = (
+    "line string, status string, label int, "
+    "feature_indices array<int>, feature_values array<double>"
+)
 _CHECKED_EVENT = (
     f"{declared_schema('shop_events')}, "
     "copies bigint, status string, dt string, late boolean, brd_id string, cate1 bigint"
 )
 
-# Accepted and quarantined events lie side by side in this folder, so one write makes both.
-EVENTS_FOLDER = "events"
-
-
-def _checked_events(verdict: str) -> TableSpec:
-    name, folder = f"{verdict}_events", f"{EVENTS_FOLDER}/verdict={verdict}"
-    return TableSpec(name, _CHECKED_EVENT, "dt", file_format="parquet", folder=folder)
-
 
 def _change_feed(name: str, table: TableSpec) -> TableSpec:
     return TableSpec(name, f"{table.columns}, change string, delivery string", "delivery")
 
 
 # Loaded from the browsing log.
-ACCEPTED_EVENTS = _checked_events("accepted")
-QUARANTINED_EVENTS = _checked_events("quarantined")
+EVENTS = CheckedTables(TableSpec("events", _CHECKED_EVENT, "dt", file_format="parquet"))
 DAILY_CUST_BRAND = TableSpec(
     "daily_cust_brand", f"dt string, pcid string, brd_id string, {_ACTIONS}", "dt"
 )
@@ -112,12 +108,7 @@ ALL_BRAND_RANKING = TableSpec(
 CANDIDATE_VECTORS = TableSpec(
     "candidate_vectors", "userid string, pos int, brand string, is_match boolean, line string"
 )
-IMPORTED_EXAMPLES = TableSpec(
-    "imported_examples",
-    "line string, status string, label int, "
-    "feature_indices array<int>, feature_values array<double>",
-)
-QUARANTINED_LINES = TableSpec("quarantined_lines", "line string, status string")
+IMPORTED_LINES = CheckedTables(TableSpec("imported_lines", _PARSED_LINE, "status"))
 ATTACHED_SCORES = TableSpec(
     "attached_scores", "line_no bigint, userid string, brand string, score double"
 )

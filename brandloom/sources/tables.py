@@ -51,6 +51,12 @@ class TableSpec:
     file_format: str = "orc"
     folder: str | None = None
 
+    @classmethod
+    def like(cls, name: str, rows: DataFrame, file_format: str = "orc") -> TableSpec:
+        """An undivided table for rows whose columns aren't known beforehand."""
+        columns = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
+        return cls(name, columns, file_format=file_format)
+
     @property
     def partition(self) -> str | None:
         return BUCKET if self.hashed_by else self.divided_by
@@ -92,19 +98,6 @@ class Warehouse:
                 table.register(database)
 
 
-def write_files(
-    rows: DataFrame, folder: Location, file_format: str, levels: list[str], overwrite_mode: str
-) -> None:
-    """Write rows into subfolders by the columns `levels`. Mode 'static' replaces the whole
-    folder, and 'dynamic' only the subfolders that get rows, once all rows are written.
-    """
-    if levels:
-        # Gathers a small partition into few files, and spreads a huge one over many tasks.
-        rows = rows.hint("rebalance", *levels)
-    writer = rows.write.partitionBy(levels).option("partitionOverwriteMode", overwrite_mode)
-    writer.save(folder.path, file_format, "overwrite")
-
-
 def _take_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return changes
 
@@ -135,8 +128,12 @@ class Table:
         if not folders:
             return self._no_rows()
         reader = self.spark.read.schema(self.spec.stored_columns).format(self.spec.file_format)
-        stored = reader.load([folder.path for folder in folders], basePath=self.folder.path)
-        return stored.selectExpr(*(f"`{name}`" for name in self.schema.names))
+        return self.own_columns(reader.load(list(map(str, folders)), basePath=self.folder.path))
+
+    def own_columns(self, rows: DataFrame) -> DataFrame:
+        """Just the table's columns of `rows`, in the table's order and with its types."""
+        casts = (f"CAST(`{f.name}` AS {f.dataType.simpleString()}) `{f.name}`" for f in self.schema)
+        return rows.selectExpr(*casts)
 
     def create_if_missing(self, change_id: str | None = None) -> None:
         if not self.exists():
@@ -211,7 +208,7 @@ class Table:
         stored = self.read(partitions)
         keys = changes.selectExpr(*(f"{key} AS changed_{key}" for key in on))
         same_key = F.expr(" AND ".join(f"{key} <=> changed_{key}" for key in on))
-        new = combine(stored.join(keys, same_key, "left_semi"), changes).to(self.schema)
+        new = self.own_columns(combine(stored.join(keys, same_key, "left_semi"), changes))
         rows = stored.join(keys, same_key, "left_anti").unionByName(new)
         rows.write.parquet(self._pending.path, "overwrite")
         (self._pending / "_change.json").write_record({"id": change_id, "partitions": partitions})
@@ -290,6 +287,9 @@ class Table:
         return [self.folder / name for name in self.folder.names() if unquote(name) in wanted]
 
     def _save(self, rows: DataFrame, buckets: int, overwrite_mode: str) -> None:
-        rows, partition = self._with_bucket(rows.to(self.schema), buckets), self.spec.partition
-        levels = [partition] if partition else []
-        write_files(rows, self.folder, self.spec.file_format, levels, overwrite_mode)
+        rows, partition = self._with_bucket(self.own_columns(rows), buckets), self.spec.partition
+        if partition:
+            # Gathers a small partition into few files, and spreads a huge one over many tasks.
+            rows = rows.hint("rebalance", partition)
+        writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
+        writer.save(self.folder.path, self.spec.file_format, "overwrite", partition)

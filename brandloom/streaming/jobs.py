@@ -111,8 +111,8 @@ def keep_dwell_windows(
     output = outputs.LIVE_DWELL_WINDOWS
 
     def handle(new: DataFrame, batch_id: int) -> None:
-        per_day = dwell.sum_dwell(with_brand(new, products), "day", "brd_id")
-        parts = dwell.in_each_window(per_day).withColumnRenamed("brd_id", "brand").drop("day")
+        per_day = dwell.sum_dwell(dwell.as_views(with_brand(new, products)), "day", "brd_id")
+        parts = dwell.in_each_window(per_day).withColumnRenamed("brd_id", "brand")
         _add(warehouse[output], parts, ["target_date", "brand"], batch_id)
 
     views, columns = usable_events(events, ["view"]), ["day", "prd_id", "dwell_sec"]

@@ -61,7 +61,7 @@ def test_loading_the_log(spark, run, warehouse, odd_dir):
     run("publish-profiles INPUTS")
     run("sketch-visitors INPUTS --target-date 2024-02-29")
     assert_matches_sql(warehouse[outputs.BRAND_PROFILES].read(), loads.BRAND_PROFILES_SQL, odd_dir)
-    for table in (outputs.ACCEPTED_EVENTS, outputs.CUST_BRAND_HISTORY, outputs.VISITOR_SKETCHES):
+    for table in (outputs.EVENTS.accepted, outputs.CUST_BRAND_HISTORY, outputs.VISITOR_SKETCHES):
         assert not warehouse[table].read().isEmpty()
 
     spark.sql("CREATE TABLE loaded.pilot USING parquet AS SELECT 'newcomer' AS userid")
@@ -115,7 +115,7 @@ def test_training_serving_and_exchanging_files_step_by_step(run, warehouse, odd_
         return warehouse[table].read().select(*columns).collect()
 
     assert {len(row.factors) for row in rows_of(outputs.MODEL_WEIGHTS, "factors")} == {0, 3}
-    assert bag(rows_of(outputs.IMPORTED_EXAMPLES, "label")) == bag(
+    assert bag(rows_of(outputs.IMPORTED_LINES.accepted, "label")) == bag(
         rows_of(outputs.TEST_PROBABILITIES, "label")
     )
     scores = {(r.userid, r.brand): r.score for r in rows_of(outputs.ATTACHED_SCORES, "*")}

@@ -19,11 +19,11 @@ def test_ingesting_twice_stores_every_event_once_and_unchanged(odd_inputs, wareh
     assert bag(events) == bag(odd_inputs["shop_events"].distinct())
     accepted, quarantined = (
         {row.status for row in warehouse[table].read().collect()}
-        for table in (outputs.ACCEPTED_EVENTS, outputs.QUARANTINED_EVENTS)
+        for table in (outputs.EVENTS.accepted, outputs.EVENTS.quarantined)
     )
     assert accepted == {"ok"}
     assert len(quarantined - accepted) == len(quarantined) == 5
-    assert "dt=20240301" in warehouse[outputs.ACCEPTED_EVENTS].folder.names()
+    assert "dt=20240301" in warehouse[outputs.EVENTS.accepted].folder.names()
 
 
 def test_ingesting_a_day_again_releases_events_whose_product_is_now_known(
