@@ -40,14 +40,6 @@ TRAINING_METHODS = {
     "with-profiles": training.train_with_profiles,
 }
 
-# Stream: its job, the input that arrives as files, and the static input that it looks up.
-COUNTING_STREAMS = {
-    "daily-counts": (jobs.keep_daily_counts, "shop_events", "products"),
-    "dwell-windows": (jobs.keep_dwell_windows, "shop_events", "products"),
-    "customer-shares": (jobs.keep_customer_shares, "shop_events", "scope_customers"),
-    "recall": (jobs.keep_recall, "daily_cust_brand", "scope_customers"),
-}
-
 
 def command(function: Callable[..., None]) -> Callable[..., None]:
     COMMANDS[function.__name__.replace("_", "-")] = function
@@ -368,9 +360,9 @@ def stream_counts(
     files_per_batch: int | None = None,
 ) -> None:
     """Keep daily counts, dwell windows, customer shares or recall current as files arrive."""
-    job, streamed, static = COUNTING_STREAMS[stream]
-    arriving = read_arrivals(inputs.spark, files, streamed, files_per_batch)
-    job(arriving, inputs[static], warehouse, interval).awaitTermination()
+    job = jobs.COUNTING_STREAMS[stream]
+    arriving = read_arrivals(inputs.spark, files, job.arriving, files_per_batch)
+    job.start(arriving, inputs[job.static], warehouse, interval).awaitTermination()
 
 
 @command

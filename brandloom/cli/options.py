@@ -4,7 +4,7 @@ import re
 from argparse import ArgumentTypeError
 from datetime import date
 
-from brandloom.cli.commands import COUNTING_STREAMS, TRAINING_METHODS
+from brandloom.cli.commands import TRAINING_METHODS
 from brandloom.functions.days import parse_date
 from brandloom.plans.daily_batch import STAGE_NAMES
 from brandloom.plans.loads import DAILY_LOADS, MODES
@@ -12,6 +12,7 @@ from brandloom.queries.listing import QUERIES
 from brandloom.sources.inputs import INPUT_COLUMNS
 from brandloom.sources.outputs import OWN_INPUTS
 from brandloom.sources.tables import DEFAULT_BUCKETS
+from brandloom.streaming.jobs import COUNTING_STREAMS
 
 
 def _date(text: str) -> date:

@@ -84,17 +84,14 @@ def consolidate_history(history: DataFrame) -> DataFrame:
 
 
 def add_log_counts(stored: DataFrame, counts: DataFrame) -> DataFrame:
-    """The rows of the merged history for the keys of `counts`.
+    """The stored history with the log's `counts` merged in.
 
     Each row remembers how much of it came from the log. That part is swapped rather than
     added to, so the same log, or the same log grown longer, can be merged any number of times.
     """
-    rows = counts.alias("log").join(stored.alias("old"), ["dt", "pcid", "brd_id"], "left")
-    return rows.selectExpr(
-        "dt",
-        "pcid",
-        "brd_id",
-        *(f"coalesce(old.{name} - old.log_{name}, 0) + log.{name} AS {name}" for name in ACTIONS),
-        "if(old.origin IN ('history', 'both'), 'both', 'log') AS origin",
-        *(f"log.{name} AS log_{name}" for name in ACTIONS),
-    )
+    rows = stored.alias("old").join(counts.alias("log"), ["dt", "pcid", "brd_id"], "full")
+    swapped = "coalesce(zeroifnull(old.{0} - old.log_{0}) + log.{0}, old.{0}) AS {0}"
+    origin = """CASE WHEN log.view_cnt IS NULL THEN old.origin
+                     WHEN old.origin IN ('history', 'both') THEN 'both' ELSE 'log' END AS origin"""
+    from_log = (f"coalesce(log.{name}, old.log_{name}) AS log_{name}" for name in ACTIONS)
+    return rows.selectExpr("dt", "pcid", "brd_id", *map(swapped.format, ACTIONS), origin, *from_log)

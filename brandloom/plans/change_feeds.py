@@ -1,18 +1,19 @@
 """Updating a keyed table through a feed of changes that its consumers can read too."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from brandloom.operators.changes import differences
+from brandloom.operators.changes import apply_changes, differences
 from brandloom.sources.tables import Table
 
 
-def _surviving(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return changes.where("change != 'delete'")
-
-
-def apply_differences(table: Table, feed: Table, fresh: DataFrame, delivery: str) -> None:
+def apply_differences(
+    table: Table, feed: Table, fresh: DataFrame, delivery: str, only: DataFrame | None = None
+) -> None:
     """Make a hashed `table` equal to `fresh`, and record how in the feed's partition `delivery`.
 
+    If `fresh` was made for `only` some keys, the rows of all other keys stay as they are.
     A delivery is applied once; repeating it leaves both table and feed as they are.
     A table that doesn't exist yet is filled directly, and its feed starts empty.
     """
@@ -23,5 +24,6 @@ def apply_differences(table: Table, feed: Table, fresh: DataFrame, delivery: str
     table.finish_merge()
     if not table.has_merged(delivery):
         key = table.spec.hashed_by
-        changes = feed.replace_partition(differences(table.read(), fresh, key), delivery)
-        table.merge(changes, [key], _surviving, delivery)
+        old = table.read() if only is None else table.read().join(only, key, "left_semi")
+        changes = feed.replace_partition(differences(old, fresh, key), delivery)
+        table.merge(changes, partial(apply_changes, key=key), delivery)

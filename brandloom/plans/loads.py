@@ -93,7 +93,7 @@ def merge_log_into_history(inputs: Inputs, warehouse: Warehouse, days: Days) ->
         table.write(daily_counts.consolidate_history(history))
     counts = daily_counts.daily_cust_brand(events.where(days.holds_instant("event_ts")), products)
     with staged(counts) as changes:
-        table.merge(changes, ["dt", "pcid", "brd_id"], daily_counts.add_log_counts)
+        table.merge(changes, daily_counts.add_log_counts)
     merged = table.read().select("dt", "pcid", "brd_id", *daily_counts.ACTIONS, "origin")
     # A day is never null, but Spark reads the folder of an empty text back as if it were.
     return merged.fillna("", "dt")

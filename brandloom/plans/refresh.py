@@ -4,7 +4,8 @@ A delivery has a name, such as its day; the first one is the history itself. Rep
 delivery, or restarting it after a failure, counts nothing twice.
 """
 
-from functools import partial
+from functools import partial, reduce
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +17,31 @@ from brandloom.operators.layout import FeatureLayout
 from brandloom.plans.change_feeds import apply_differences
 from brandloom.plans.features import FEATURE_INPUTS
 from brandloom.sources import outputs
+from brandloom.sources.files import Location
 from brandloom.sources.inputs import Inputs
-from brandloom.sources.tables import Warehouse
+from brandloom.sources.scratch import materialize, staged
+from brandloom.sources.tables import Table, Warehouse
+
+
+def _affected_customers(new_views: DataFrame, scope: DataFrame, featured: DataFrame) -> DataFrame:
+    """The pcids with new views, those in scope without features, and those the other way round."""
+    sources = (
+        new_views.selectExpr("pcid", "'views' AS source"),
+        scope.selectExpr("userid AS pcid", "'scope' AS source"),
+        featured.selectExpr("pcid", "'features' AS source"),
+    )
+    is_affected = F.expr(
+        "bool_or(source = 'views') OR bool_or(source = 'scope') != bool_or(source = 'features')"
+    )
+    marked = reduce(DataFrame.union, sources).groupBy("pcid").agg(is_affected.alias("is_affected"))
+    return marked.where("is_affected").select("pcid")
+
+
+def _stamp(table: Table, deliveries: set[str], layout: FeatureLayout) -> Location:
+    """The record that the features were made current for these deliveries under this layout."""
+    # No category is ever lost from the totals, so their number tells the layouts apart.
+    state = repr((sorted(deliveries), layout.categories))
+    return table.folder / "_states" / f"{sha256(state.encode()).hexdigest()}.json"
 
 
 def refresh_customer_features(
@@ -26,21 +50,27 @@ def refresh_customer_features(
     """Add category views to the running totals, update the features that change, and return
     the layout that they now have.
 
-    Totals are kept for all customers, and features are derived from all totals: a new category
-    renumbers everybody's features, and the customers in scope can change from day to day.
+    Totals are kept for all customers, because the scope can change from day to day. Usually only
+    the affected customers' features are made again. Everybody's are after a new category, which
+    renumbers them, and after a delivery that reached the totals but not the features.
     """
-    keys = ["pcid", "sect_b_cd"]
-    state = warehouse[outputs.CATEGORY_TOTALS]
-    new_totals = features.category_totals(category_views)
-    state.merge(new_totals, keys, partial(add_counts, keys=keys), delivery)
-    totals = state.read()
+    keys, state = ["pcid", "sect_b_cd"], warehouse[outputs.CATEGORY_TOTALS]
+    table = warehouse[outputs.RUNNING_CUSTOMER_FEATURES]
+    with staged(features.category_totals(category_views)) as new_totals:
+        state.merge(new_totals, partial(add_counts, keys=keys), delivery)
+    totals, deliveries = state.read(), set(state.merged_changes())
     layout = FeatureLayout.of(totals)
-    apply_differences(
-        warehouse[outputs.RUNNING_CUSTOMER_FEATURES],
-        warehouse[outputs.CUSTOMER_FEATURE_CHANGES],
-        features.customer_features(totals, scope, layout),
-        delivery,
-    )
+    table.finish_merge()
+    if table.has_merged(delivery) or _stamp(table, deliveries, layout).exists():
+        return layout
+
+    affected = None
+    if _stamp(table, deliveries - {delivery}, layout).exists():
+        affected = materialize(_affected_customers(category_views, scope, table.read()))
+        totals = totals.join(affected, "pcid", "left_semi")
+    fresh = features.customer_features(totals, scope, layout)
+    apply_differences(table, warehouse[outputs.CUSTOMER_FEATURE_CHANGES], fresh, delivery, affected)
+    _stamp(table, deliveries, layout).write_record({"delivery": delivery})
     return layout
 
 
@@ -72,12 +102,21 @@ def refresh_brand_features(
     apply_differences(table, feed, features.brand_features(visitors, layout), delivery)
 
 
+def _refuse_overlap(totals: Table, days: Days) -> None:
+    totals.finish_merge()
+    for delivery in totals.merged_changes():
+        earlier = Days.between(*delivery.split("_"))
+        if earlier != days and earlier.first <= days.last and days.first <= earlier.last:
+            raise ValueError(f"the delivery {delivery} has already counted some of these days")
+
+
 def refresh_features(inputs: Inputs, warehouse: Warehouse, days: Days) -> None:
     """Deliver these days of the daily tables to both kinds of features.
 
-    The same days can be delivered again, but different deliveries must not share a day.
+    The same days can be delivered again. Days that overlap another delivery raise ValueError.
     """
     category_views, scope, product_views, products = inputs.require(*FEATURE_INPUTS)
+    _refuse_overlap(warehouse[outputs.CATEGORY_TOTALS], days)
     delivery, is_new = f"{days.first}_{days.last}", days.holds_dt()
     layout = refresh_customer_features(warehouse, delivery, category_views.where(is_new), scope)
     refresh_brand_features(warehouse, delivery, product_views.where(is_new), products, layout)

@@ -1,6 +1,4 @@
-"""The streaming jobs, each replayed over a whole table with restarts in between."""
-
-from collections.abc import Callable
+"""The streaming jobs, each replayed over a whole table."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,10 +8,10 @@ from brandloom.queries.features import share_sql
 from brandloom.queries.loads import DATED_EVENTS_SQL, action_counts_sql
 from brandloom.queries.serving import ready_to_serve
 from brandloom.sources import outputs
-from brandloom.sources.inputs import Inputs
-from brandloom.sources.tables import Table, TableSpec, Warehouse
-from brandloom.streaming import jobs
+from brandloom.sources.inputs import Inputs, input_path
+from brandloom.sources.tables import Table, Warehouse
 from brandloom.streaming.arrivals import replay
+from brandloom.streaming.jobs import COUNTING_STREAMS, CountingStream, keep_reranked
 
 
 def _final_rows(table: Table) -> DataFrame:
@@ -22,23 +20,16 @@ def _final_rows(table: Table) -> DataFrame:
     return table.read()
 
 
-def _replayed(
-    inputs: Inputs,
-    streamed: str,
-    static: str,
-    job: Callable[[DataFrame, DataFrame, Warehouse], StreamingQuery],
-    output: TableSpec,
-) -> DataFrame:
-    inputs.require(streamed, static)
-    warehouse = Warehouse.temporary(inputs.spark)
-    replay(inputs, streamed, lambda rows: job(rows, inputs[static], warehouse))
-    return _final_rows(warehouse[output])
+def _replayed(spark: SparkSession, data_dir: str, stream: CountingStream) -> DataFrame:
+    _, static = Inputs.from_folder(spark, data_dir).require(stream.arriving, stream.static)
+    warehouse, path = Warehouse.temporary(spark), input_path(data_dir, stream.arriving)
+    replay(spark, path, stream.arriving, lambda rows: stream.start(rows, static, warehouse))
+    return _final_rows(warehouse[stream.output])
 
 
 def stream_daily_cust_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily customer and brand counts current, despite redeliveries and late events."""
-    inputs, output = Inputs.from_folder(spark, data_dir), outputs.LIVE_CUST_BRAND
-    return _replayed(inputs, "shop_events", "products", jobs.keep_daily_counts, output)
+    return _replayed(spark, data_dir, COUNTING_STREAMS["daily-counts"])
 
 
 ALL_DAILY_COUNTS_SQL = action_counts_sql("true")
@@ -46,8 +37,7 @@ ALL_DAILY_COUNTS_SQL = action_counts_sql("true")
 
 def stream_dwell_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each brand's views and dwell current for every sliding seven-day window."""
-    inputs, output = Inputs.from_folder(spark, data_dir), outputs.LIVE_DWELL_WINDOWS
-    return _replayed(inputs, "shop_events", "products", jobs.keep_dwell_windows, output)
+    return _replayed(spark, data_dir, COUNTING_STREAMS["dwell-windows"])
 
 
 BRAND_WINDOWS_SQL = f"""
@@ -58,8 +48,7 @@ FROM ({WINDOW_DWELL_SQL}) GROUP BY target_date, brand
 
 def stream_customer_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each served customer's category shares current from category page views."""
-    inputs, output = Inputs.from_folder(spark, data_dir), outputs.LIVE_CUSTOMER_SHARES
-    return _replayed(inputs, "shop_events", "scope_customers", jobs.keep_customer_shares, output)
+    return _replayed(spark, data_dir, COUNTING_STREAMS["customer-shares"])
 
 
 LOG_SHARES_SQL = f"""
@@ -80,17 +69,17 @@ GROUP BY pcid, total
 
 def stream_recall_top_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each served customer's ten best brands current as daily count rows arrive."""
-    inputs, output = Inputs.from_folder(spark, data_dir), outputs.LIVE_RECALL
-    return _replayed(inputs, "daily_cust_brand", "scope_customers", jobs.keep_recall, output)
+    return _replayed(spark, data_dir, COUNTING_STREAMS["recall"])
 
 
 def stream_candidate_rerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each customer's best eight current, scoring candidate lists as they arrive."""
     inputs = Inputs.from_folder(spark, data_dir)
+    inputs.require("candidate_lists")
     warehouse, ranker, catalog = ready_to_serve(inputs)
 
     def start(lists: DataFrame) -> StreamingQuery:
-        return jobs.keep_reranked(lists, ranker, catalog, warehouse)
+        return keep_reranked(lists, ranker, catalog, warehouse)
 
-    replay(inputs, "candidate_lists", start)
+    replay(spark, input_path(data_dir, "candidate_lists"), "candidate_lists", start)
     return _final_rows(warehouse[outputs.LIVE_RERANK])

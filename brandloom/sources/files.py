@@ -33,6 +33,10 @@ class Location:
             return self._parent.file_system
         return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The absolute path, with the name of its file system."""
+        return self.file_system.makeQualified(self.hadoop_path).toString()
+
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 

@@ -66,6 +66,10 @@ class SchemaError(ValueError):
     """An input lacks a declared column or holds it with an unusable type."""
 
 
+def input_path(folder: str, name: str, file_format: str = "parquet") -> str:
+    return f"{folder}/{name}.{file_format}"
+
+
 def declared_schema(name: str) -> str:
     return ", ".join(f"{column} {kind}" for column, kind in INPUT_COLUMNS[name].items())
 
@@ -107,7 +111,7 @@ class Inputs:
         """Tables stored as `<folder>/<name>.<file_format>`, each a file or a folder of files."""
 
         def open_table(name: str) -> DataFrame:
-            path = f"{folder}/{name}.{file_format}"
+            path = input_path(folder, name, file_format)
             # A declared schema alone would fill a missing column with nulls, silently.
             check_columns(name, spark.read.load(path, file_format))
             stored = spark.read.load(path, file_format, schema=declared_schema(name))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
@@ -28,7 +28,7 @@ log = logging.getLogger(__name__)
 BUCKET = "bucket"
 DEFAULT_BUCKETS = 8
 
-# From the stored rows that match some changes, and those changes: the rows to store instead.
+# From the rows of some partitions and the changes to them: the partitions' new rows.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -98,10 +98,6 @@ class Warehouse:
                 table.register(database)
 
 
-def _take_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return changes
-
-
 class Table:
     """One stored table. It is complete once its folder holds `_table.json`."""
 
@@ -112,6 +108,7 @@ class Table:
         self._new_buckets = buckets
         self._marker = folder / "_table.json"
         self._pending = folder / "_merges" / "pending"
+        self._receipts = folder / "_merges" / "done"
 
     @cached_property
     def schema(self) -> StructType:
@@ -174,28 +171,21 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[str]) -> None:
         """Make `rows` the whole content of these partitions, and leave all others alone."""
+        partitions = list(partitions)
         with self.replacing(partitions):
-            self._save(rows, self._buckets(), "dynamic")
+            self._save(rows, self._buckets(), "dynamic", rebalance=len(partitions) > 1)
 
     def replace_partition(self, rows: DataFrame, value: str) -> DataFrame:
         """Store `rows`, which lack the partition column, as one partition and read them back."""
         self.replace_partitions(rows.withColumn(self.spec.partition, F.lit(value)), [value])
         return self.read([value]).drop(self.spec.partition)
 
-    def merge(
-        self,
-        changes: DataFrame,
-        on: Sequence[str],
-        combine: Combine = _take_changes,
-        change_id: str | None = None,
-    ) -> None:
-        """Upsert: rows that match `changes` in the columns `on` give way to what `combine` returns.
+    def merge(self, changes: DataFrame, combine: Combine, change_id: str | None = None) -> None:
+        """Upsert: the partitions that `changes` has rows for become what `combine` returns.
 
-        A `change_id` is applied only once. Only partitions with a change are rewritten, and their
-        new content is stored in full before the table is touched. So a merge that is cut short
-        is finished by the next one, and never applied on top of itself.
-
-        `changes` is read three times, so it should be stored or `staged`.
+        A `change_id` is applied only once. The new rows are stored in full before the table is
+        touched, so a merge that is cut short is finished by the next one, and never applied on
+        top of itself. `changes` is read more than once, so it should be stored or `staged`.
         """
         change_id = change_id or uuid.uuid4().hex
         if not self.exists():
@@ -205,11 +195,7 @@ class Table:
         if self.has_merged(change_id):
             return
         partitions = self._partitions_of(changes)
-        stored = self.read(partitions)
-        keys = changes.selectExpr(*(f"{key} AS changed_{key}" for key in on))
-        same_key = F.expr(" AND ".join(f"{key} <=> changed_{key}" for key in on))
-        new = self.own_columns(combine(stored.join(keys, same_key, "left_semi"), changes))
-        rows = stored.join(keys, same_key, "left_anti").unionByName(new)
+        rows = self.own_columns(combine(self.read(partitions), changes))
         rows.write.parquet(self._pending.path, "overwrite")
         (self._pending / "_change.json").write_record({"id": change_id, "partitions": partitions})
         self.finish_merge()
@@ -227,6 +213,13 @@ class Table:
             return True
         return self.exists() and self._marker.read_record()["first_change"] == change_id
 
+    def merged_changes(self) -> list[str]:
+        """The ids of all changes that were merged completely."""
+        first = self._marker.read_record()["first_change"] if self.exists() else None
+        receipts = (name for name in self._receipts.names() if name.endswith(".json"))
+        later = [unquote(name.removesuffix(".json")) for name in receipts]
+        return later if first is None else [first, *later]
+
     def read_around(self, change_id: str) -> DataFrame:
         """The rows of the partitions that a merged change touched."""
         receipt = self._receipt(change_id)
@@ -244,18 +237,22 @@ class Table:
         """Make the folder queryable as the external metastore table `<database>.<name>`."""
         name = f"{database}.{self.spec.name}"
         divided = f"PARTITIONED BY ({self.spec.partition})" if self.spec.partition else ""
-        location = self.folder.file_system.makeQualified(self.folder.hadoop_path).toString()
+        location = self.folder.qualified()
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.spec.stored_columns}) "
             f"USING {self.spec.file_format} {divided} LOCATION :location",
             args={"name": name, "location": location},
         )
+        details = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", args={"name": name})
+        registered = details.where("col_name = 'Location'").first().data_type
+        if Location(self.spark, registered).qualified() != location:
+            raise ValueError(f"the metastore already has a table {name}, stored at {registered}")
         if self.spec.partition:
             self.spark.catalog.recoverPartitions(name)
         self.spark.catalog.refreshTable(name)
 
     def _receipt(self, change_id: str) -> Location:
-        return self.folder / "_merges" / "done" / f"{quote(change_id, safe='')}.json"
+        return self._receipts / f"{quote(change_id, safe='')}.json"
 
     def _unfinished_merge(self) -> dict | None:
         record = self._pending / "_change.json"
@@ -286,10 +283,10 @@ class Table:
         wanted = {f"{self.spec.partition}={value}" for value in partitions}
         return [self.folder / name for name in self.folder.names() if unquote(name) in wanted]
 
-    def _save(self, rows: DataFrame, buckets: int, overwrite_mode: str) -> None:
+    def _save(self, rows: DataFrame, buckets: int, mode: str, rebalance: bool = True) -> None:
         rows, partition = self._with_bucket(self.own_columns(rows), buckets), self.spec.partition
-        if partition:
+        if partition and rebalance:
             # Gathers a small partition into few files, and spreads a huge one over many tasks.
             rows = rows.hint("rebalance", partition)
-        writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
+        writer = rows.write.option("partitionOverwriteMode", mode)
         writer.save(self.folder.path, self.spec.file_format, "overwrite", partition)

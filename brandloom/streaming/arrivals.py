@@ -1,47 +1,72 @@
 """Input tables as streams of arriving files."""
 
+import math
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from brandloom.sources.inputs import Inputs, declared_schema
+from brandloom.sources.inputs import check_columns, declared_schema
 from brandloom.sources.scratch import new_folder
 
-REPLAY_DELIVERIES = 3
+REPLAY_BATCHES = 3
+
+Job = Callable[[DataFrame], StreamingQuery]
+
+
+def _stream(spark: SparkSession, folder: str, name: str, **options) -> DataFrame:
+    # By default Spark skips files that are a week older than the newest one it has seen.
+    reader = spark.readStream.schema(declared_schema(name)).options(maxFileAge="36500d", **options)
+    return reader.parquet(str(folder))
 
 
 def read_arrivals(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that appear anywhere below `folder`, as rows of the input `name`."""
-    # By default Spark skips files that are a week older than the newest one it has seen.
-    options = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+    """Stream the Parquet files that appear anywhere below `folder`, as rows of the input `name`.
+
+    If files are there already, one of them is checked against the declared schema first.
+    """
+    options = {"recursiveFileLookup": True}
+    try:
+        check_columns(name, spark.read.parquet(str(folder), **options))
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     if files_per_batch is not None:
-        options["maxFilesPerTrigger"] = str(files_per_batch)
-    return spark.readStream.schema(declared_schema(name)).options(**options).parquet(str(folder))
+        options["maxFilesPerTrigger"] = files_per_batch
+    return _stream(spark, folder, name, **options)
 
 
-def replay(
-    inputs: Inputs,
-    name: str,
-    start: Callable[[DataFrame], StreamingQuery],
-    deliveries: int = REPLAY_DELIVERIES,
-) -> None:
+def replay(spark: SparkSession, path: str, name: str, start: Job) -> None:
     """Feed all rows of a stored input to a streaming job, to rebuild its table or rehearse it.
 
-    The rows arrive unchanged, in several deliveries. The job stops after each delivery and is
-    started again from its checkpoint for the next, as under a scheduler.
+    The rows arrive unchanged, in several batches. Files are read where they lie, unless there
+    are fewer of them than batches.
+    """
+    stored = spark.read.schema(declared_schema(name)).parquet(path)
+    files = len(stored.inputFiles())
+    if files >= REPLAY_BATCHES:
+        arriving = _stream(spark, path, name, maxFilesPerTrigger=math.ceil(files / REPLAY_BATCHES))
+        start(arriving).awaitTermination()
+    else:
+        _replay_in_deliveries(stored, name, start)
+
+
+def _replay_in_deliveries(stored: DataFrame, name: str, start: Job) -> None:
+    """Deal the rows out into new files. The job stops after each delivery of them and is started
+    again from its checkpoint for the next, as under a scheduler.
     """
-    folder = new_folder(inputs.spark)
+    folder = new_folder(stored.sparkSession)
     waiting, arrived = folder / "waiting", folder / "arrived"
-    # Rows are dealt out in turn, so even the copies of one row fill all deliveries evenly.
-    dealt = inputs[name].withColumn("delivery", F.monotonically_increasing_id() % deliveries)
+    dealt = stored.withColumn("delivery", F.monotonically_increasing_id() % REPLAY_BATCHES)
     dealt.write.parquet(waiting.path, partitionBy="delivery")
     arrived.make_folder()
-    for number in range(deliveries):
+    for number in range(REPLAY_BATCHES):
         files = waiting / f"delivery={number}"
         if files.exists():
             files.rename(arrived / str(number))
-        start(read_arrivals(inputs.spark, arrived, name)).awaitTermination()
+        arriving = _stream(stored.sparkSession, arrived.path, name, recursiveFileLookup=True)
+        start(arriving).awaitTermination()

@@ -8,6 +8,7 @@ Without an `interval` (such as "5 minutes") a job takes what has arrived and the
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from brandloom.operators import dwell, features, recall, rerank
 from brandloom.operators.catalog import served_only
-from brandloom.operators.changes import add_counts
+from brandloom.operators.changes import add_counts, replace_keys
 from brandloom.operators.daily_counts import count_actions
 from brandloom.operators.events import PRODUCT_EVENTS, usable_events, with_brand
 from brandloom.plans.serving import Ranker
@@ -69,7 +70,7 @@ def _start_on_events(
 
 def _add(table: Table, counts: DataFrame, keys: Sequence[str], batch_id: int) -> None:
     with staged(counts) as changes:
-        table.merge(changes, keys, partial(add_counts, keys=keys), f"batch-{batch_id}")
+        table.merge(changes, partial(add_counts, keys=keys), f"batch-{batch_id}")
 
 
 def _add_and_derive(
@@ -83,10 +84,10 @@ def _add_and_derive(
     """Add to the customers' running totals, then derive their rows again from all their totals."""
     customer, change_id = totals.spec.hashed_by, f"batch-{batch_id}"
     with staged(counts) as changes:
-        totals.merge(changes, keys, partial(add_counts, keys=keys), change_id)
+        totals.merge(changes, partial(add_counts, keys=keys), change_id)
         changed = totals.read_around(change_id).join(changes, customer, "left_semi")
         with staged(derive(changed)) as rows:
-            derived.merge(rows, [customer], change_id=change_id)
+            derived.merge(rows, partial(replace_keys, key=customer), change_id)
 
 
 def keep_daily_counts(
@@ -169,6 +170,32 @@ def keep_reranked(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with staged(rerank.best_entries(ranker.score(batch), catalog)) as entries:
-            warehouse[output].merge(entries, ["userid"], best_of_both, f"batch-{batch_id}")
+            warehouse[output].merge(entries, best_of_both, f"batch-{batch_id}")
 
     return _start(lists, handle, warehouse, output, interval)
+
+
+@dataclass(frozen=True)
+class CountingStream:
+    """A job, the input that is `arriving` as files, the `static` one, and the table it keeps."""
+
+    start: Callable[..., StreamingQuery]
+    arriving: str
+    static: str
+    output: TableSpec
+
+
+COUNTING_STREAMS = {
+    "daily-counts": CountingStream(
+        keep_daily_counts, "shop_events", "products", outputs.LIVE_CUST_BRAND
+    ),
+    "dwell-windows": CountingStream(
+        keep_dwell_windows, "shop_events", "products", outputs.LIVE_DWELL_WINDOWS
+    ),
+    "customer-shares": CountingStream(
+        keep_customer_shares, "shop_events", "scope_customers", outputs.LIVE_CUSTOMER_SHARES
+    ),
+    "recall": CountingStream(
+        keep_recall, "daily_cust_brand", "scope_customers", outputs.LIVE_RECALL
+    ),
+}

@@ -3,8 +3,8 @@ import pytest
 from brandloom.functions.days import Days
 from brandloom.operators.layout import FeatureLayout
 from brandloom.operators.pairs import FeatureSet, with_affinity, with_lines
-from brandloom.plans import features
-from brandloom.plans.refresh import refresh_features
+from brandloom.plans import features, refresh
+from brandloom.plans.change_feeds import apply_differences
 from brandloom.sources import outputs
 from brandloom.sources.inputs import Inputs
 from brandloom.sources.tables import Warehouse
@@ -72,7 +72,10 @@ def test_refreshed_features_equal_fresh_ones_although_a_day_came_twice(
 ):
     history, last_day = Days.between("2023-09-01", "2024-02-28"), Days.only("2024-02-29")
     for days in (history, last_day, last_day):
-        refresh_features(odd_inputs, warehouse, days)
+        refresh.refresh_features(odd_inputs, warehouse, days)
+    for overlapping in (Days.only("2024-02-28"), Days.between("2024-02-29", "2024-03-01")):
+        with pytest.raises(ValueError, match="already counted"):
+            refresh.refresh_features(odd_inputs, warehouse, overlapping)
     for running, fresh in [
         (outputs.RUNNING_CUSTOMER_FEATURES, outputs.CUSTOMER_FEATURES),
         (outputs.RUNNING_BRAND_FEATURES, outputs.BRAND_FEATURES),
@@ -80,3 +83,33 @@ def test_refreshed_features_equal_fresh_ones_although_a_day_came_twice(
         assert bag(warehouse[running].read()) == bag(published[fresh].read())
     changes = warehouse[outputs.CUSTOMER_FEATURE_CHANGES].read().select("pcid", "change")
     assert dict(changes.collect())["cancelled"] == "delete"
+
+
+def test_a_refresh_redoes_only_affected_customers_unless_all_may_be_stale(
+    spark, warehouse, monkeypatch
+):
+    def deliver(name: str, scope: str, *views: tuple) -> dict[str, str]:
+        views = frame(spark, "pcid string, sect_b_cd long, view_cnt long", views)
+        served = frame(spark, "userid string", [(userid,) for userid in scope])
+        refresh.refresh_customer_features(warehouse, name, views, served)
+        stored = warehouse[outputs.RUNNING_CUSTOMER_FEATURES].read()
+        return dict(stored.select("pcid", "feat1").collect())
+
+    redone = []
+
+    def watch_or_fail(table, feed, fresh, delivery, only):
+        if delivery == "lost":
+            raise InterruptedError
+        redone.append("".join(sorted(row.pcid for row in fresh.collect())))
+        apply_differences(table, feed, fresh, delivery, only)
+
+    monkeypatch.setattr(refresh, "apply_differences", watch_or_fail)
+    deliver("history", "abc", *((pcid, 5, 1) for pcid in "abcd"))
+    # Customer a has new views, b is quiet, c leaves the scope and d enters it.
+    assert deliver("usual", "abd", ("a", 5, -1)) == {"b": "0:1.0", "d": "0:1.0"}
+    assert deliver("category", "abd", ("a", 1, 1)) == {"a": "0:1.0", "b": "1:1.0", "d": "1:1.0"}
+    with pytest.raises(InterruptedError):
+        deliver("lost", "abd", ("b", 1, 3))
+    assert deliver("after", "abd", ("a", 1, 1))["b"] == "0:0.75 1:0.25"
+    assert deliver("next", "abd", ("d", 1, 1))["d"] == "0:0.5 1:0.5"
+    assert redone == ["abc", "d", "abd", "abd", "d"]

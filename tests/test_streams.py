@@ -5,11 +5,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from brandloom.queries.streams import ALL_DAILY_COUNTS_SQL
 from brandloom.sources import outputs
+from brandloom.sources.inputs import SchemaError
 from brandloom.sources.tables import Table, TableSpec
 from brandloom.streaming import jobs
-from brandloom.streaming.arrivals import read_arrivals
-from tests.helpers import files_in, frame
+from brandloom.streaming.arrivals import read_arrivals, replay
+from tests.helpers import assert_matches_sql, files_in, frame
 from tests.shop import event, write_table
 
 
@@ -82,6 +84,13 @@ def test_a_stream_refuses_a_table_whose_checkpoint_is_missing(counts_feed, wareh
         counts_feed.deliver(event(1, "a", "view", "2024-03-01", prd_id="p"))
 
 
+def test_a_stream_starts_on_an_empty_folder_but_not_on_the_wrong_files(spark, tmp_path):
+    assert read_arrivals(spark, tmp_path, "candidate_lists").isStreaming
+    write_table(tmp_path / "today" / "part.parquet", "scope_customers", [("a",)])
+    with pytest.raises(SchemaError, match="column brand is missing"):
+        read_arrivals(spark, tmp_path, "candidate_lists")
+
+
 def test_a_brand_leaves_the_recall_and_returns_with_its_full_totals(spark, tmp_path, warehouse):
     scope = frame(spark, "userid string", [("a",), ("quiet",)])
     feed = Feed(tmp_path, "daily_cust_brand", jobs.keep_recall, scope, warehouse)
@@ -101,3 +110,20 @@ def test_a_brand_leaves_the_recall_and_returns_with_its_full_totals(spark, tmp_p
     assert listed("quiet") == ["7"]
     totals = warehouse[outputs.LIVE_BRAND_TOTALS].read().where("brand = 'early'")
     assert totals.collect() == [("a", "early", 20, 20, 0)]
+
+
+def test_a_table_of_many_files_is_replayed_where_it_lies(
+    spark, odd_inputs, odd_dir, warehouse, tmp_path
+):
+    odd_inputs["shop_events"].write.parquet(f"{tmp_path}/log", partitionBy="event_type")
+    started = []
+
+    def start(events):
+        started.append(jobs.keep_daily_counts(events, odd_inputs["products"], warehouse))
+        return started[-1]
+
+    replay(spark, f"{tmp_path}/log", "shop_events", start)
+    assert_matches_sql(warehouse[outputs.LIVE_CUST_BRAND].read(), ALL_DAILY_COUNTS_SQL, odd_dir)
+    [query] = started
+    assert [batch.batchId for batch in query.recentProgress] == [0, 1, 2]
+    assert f"{tmp_path}/log" in query.lastProgress.sources[0].description

@@ -22,7 +22,7 @@ FIRST = [("01", "a", 1), ("01", None, 2), ("02", "b", 3)]
 
 def add(table: Table, rows: list[tuple], change_id: str) -> None:
     changes = frame(table.spark, COLUMNS, rows)
-    table.merge(changes, KEYS, partial(add_counts, keys=KEYS), change_id)
+    table.merge(changes, partial(add_counts, keys=KEYS), change_id)
 
 
 def test_a_table_that_was_never_finished_cannot_be_read(spark, warehouse):
@@ -110,6 +110,16 @@ def test_registered_tables_follow_later_writes(spark, warehouse):
             assert bag(spark.sql(f"SELECT dt, pcid, views FROM published.{spec.name}")) == bag(rows)
 
 
+def test_registering_does_not_take_over_another_table(spark, tmp_path):
+    spark.sql("CREATE DATABASE contested")
+    first, second = (Warehouse(spark, f"{tmp_path}/ware house {number}") for number in (1, 2))
+    for warehouse in (first, second):
+        warehouse[PLAIN].overwrite(frame(spark, COLUMNS, FIRST))
+    first.register_tables("contested")
+    with pytest.raises(ValueError, match="already has a table contested.plain"):
+        second.register_tables("contested")
+
+
 def test_intermediate_data_lies_in_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     kept = materialize(spark.range(3))
