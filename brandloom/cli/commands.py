@@ -12,6 +12,7 @@ from brandloom.models.preference_training import TrainingSettings
 from brandloom.operators.dwell import Eligibility, as_candidate_lists
 from brandloom.operators.examples import DEFAULT_SEED
 from brandloom.operators.quality import quality_report
+from brandloom.operators.rerank import rerank_lists
 from brandloom.plans import (
     dwell,
     exchange,
@@ -42,6 +43,7 @@ TRAINING_METHODS = {
 
 
 def command(function: Callable[..., None]) -> Callable[..., None]:
+    """Offer a function as the command of its name, spelled with hyphens."""
     COMMANDS[function.__name__.replace("_", "-")] = function
     return function
 
@@ -334,6 +336,13 @@ def attach_scores(warehouse: Warehouse, files: str) -> None:
     warehouse[outputs.ATTACHED_SCORES].overwrite(scores)
 
 
+@command
+def rerank_with_scores(inputs: Inputs, warehouse: Warehouse) -> None:
+    """Publish each customer's best eight candidates by the attached scores."""
+    scores, catalog = warehouse[outputs.ATTACHED_SCORES].read(), recall.current_catalog(inputs)
+    warehouse[outputs.RERANK_LISTS].overwrite(rerank_lists(scores, catalog))
+
+
 @command
 def import_examples(warehouse: Warehouse, files: str) -> None:
     """Parse files of labelled sparse text, setting malformed lines aside."""

@@ -15,6 +15,7 @@ def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as lists."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 

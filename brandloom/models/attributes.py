@@ -47,6 +47,7 @@ class AttributeScaling:
     @classmethod
     def fit(cls, rows: DataFrame, first_index: int) -> AttributeScaling:
         # Six decimals are plenty, and hide the order in which tasks happened to finish.
+        """Learn the scaling from rows with all attributes, which should be the train rows only."""
         moments = [
             f"round({moment}({_signed_log(name)}), 6) AS {moment}_{name}"
             for name in ATTRIBUTES

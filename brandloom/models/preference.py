@@ -39,6 +39,7 @@ def summarize(
     parameters: np.ndarray, bounds: np.ndarray, indices: np.ndarray, values: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each row's score without the intercept, and its pooled factors (one column per row)."""
+    # Per factor, the sum over all pairs of entries is half of (sum of v x)^2 - sum of (v x)^2.
     terms = parameters.take(indices, axis=1) * values
     terms[0] -= 0.5 * sum(terms[1:] ** 2)
     sums = np.add.reduceat(terms, bounds[:-1], axis=1)

@@ -59,7 +59,9 @@ def loss_gradient(parameters: np.ndarray, batch: Block, l2_weight: float) -> np.
     labels, bounds, indices, values = batch
     indices, lengths = indices.astype(np.intp), np.diff(bounds)
     scores, pooled = summarize(parameters, bounds, indices, values)
+    # This is the sigmoid, in a form that can't overflow.
     errors = 0.5 + 0.5 * np.tanh(0.5 * (scores + parameters[0, -1])) - labels
+    # The score's slope is x along a weight, and x (pooled - v x) along a factor.
     pulls = np.repeat(np.vstack([errors, errors * pooled]), lengths, axis=1) * values
     per_feature = partial(np.bincount, indices, minlength=parameters.shape[1])
     gradient = np.stack([per_feature(pull) for pull in pulls])
@@ -71,7 +73,9 @@ def loss_gradient(parameters: np.ndarray, batch: Block, l2_weight: float) -> np.
 def _local_epoch(
     blocks: list[Block], states: np.ndarray, l2_weights: Sequence[float], settings: TrainingSettings
 ) -> np.ndarray:
-    """Each run's parameters and squared gradients after one shard, weighted by the shard's size."""
+    """Each run's parameters and squared gradients after one shard, flattened and multiplied by
+    the shard's size, and then that size. Added over all shards, they give the weighted mean.
+    """
     states = states.copy()
     for batch in _mini_batches(blocks, settings.batch_size):
         for (parameters, squares), l2_weight in zip(states, l2_weights):

@@ -36,6 +36,7 @@ def _count_vectors(
     customers: np.ndarray, slots: np.ndarray, visitors: np.ndarray, own: int, other: int, width: int
 ) -> Iterator[tuple]:
     """For each brand of slice `own`, how many of its visitors each brand of slice `other` has."""
+    # A basket is one customer's brands in the other slice. `places` holds them end to end.
     in_other = np.flatnonzero(slots // width == other)
     in_other = in_other[np.argsort(customers[in_other], kind="stable")]
     places = slots[in_other] % width
@@ -47,6 +48,7 @@ def _count_vectors(
     in_own = np.flatnonzero(slots // width == own)
     in_own = in_own[np.argsort(slots[in_own], kind="stable")]
     for visits in np.split(in_own, np.flatnonzero(np.diff(slots[in_own])) + 1):
+        # These are the visits of one brand: count what its visitors' baskets hold.
         sizes = basket_sizes[customers[visits]]
         shifts = np.repeat(basket_ends[customers[visits]] - np.cumsum(sizes), sizes)
         shared = np.bincount(places[shifts + np.arange(len(shifts))])

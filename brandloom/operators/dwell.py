@@ -29,6 +29,7 @@ def as_views(events: DataFrame) -> DataFrame:
 
 
 def sum_dwell(rows: DataFrame, *keys: str) -> DataFrame:
+    """Add up `views` and `dwell` per key."""
     return rows.groupBy(*keys).agg(F.sum("views").alias("views"), F.sum("dwell").alias("dwell"))
 
 

@@ -31,6 +31,7 @@ class FeatureLayout:
 
     @classmethod
     def of(cls, category_views: DataFrame) -> FeatureLayout:
+        """The layout for every sect_b_cd in these rows, whoever viewed it and however often."""
         return cls(*number_dimension(known_categories(category_views), ["cate1"], "cat_id"))
 
     @property

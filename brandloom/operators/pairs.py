@@ -31,6 +31,7 @@ class FeatureSet:
 
 
 def as_given(pairs: DataFrame) -> DataFrame:
+    """The `unpack` for rows that are single pairs already."""
     return pairs
 
 

@@ -26,6 +26,7 @@ HOLDOUT_FOLDS = 5
 
 
 def dwell_pairs(inputs: Inputs, target_dates: Days) -> DataFrame:
+    """Views and dwell per target date, customer and brand, before any test of eligibility."""
     return dwell.window_dwell(*inputs.require(*DWELL_INPUTS), target_dates)
 
 
@@ -46,10 +47,12 @@ class DwellWindows:
         return cls(pairs, materialize(dwell.brand_eligibility(pairs, rule)), rule)
 
     def on(self, target_date: str | date) -> DwellWindows:
+        """The window of just one of the target dates."""
         is_date = F.col("target_date") == parse_date(target_date)
         return DwellWindows(self.pairs.where(is_date), self.brands.where(is_date), self.rule)
 
     def eligible(self) -> DataFrame:
+        """The pairs whose customer and brand both pass the rule."""
         return dwell.eligible_pairs(self.pairs, self.brands, self.rule)
 
     def model_input(self) -> DataFrame:
@@ -86,6 +89,7 @@ def save_model(
 
 
 def load_model(warehouse: Warehouse, target_date: str | date) -> DwellModel:
+    """The model that was saved for a target date, with the settings that it was trained with."""
     table = _model_table(warehouse, target_date)
     return DwellModel.from_rows(table.read(), DwellSettings(**table.read_report()["settings"]))
 

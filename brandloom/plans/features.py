@@ -17,15 +17,18 @@ FEATURE_INPUTS = CUSTOMER_FEATURE_INPUTS + BRAND_FEATURE_INPUTS
 
 
 def current_layout(inputs: Inputs) -> FeatureLayout:
+    """The layout for all categories that have page views by now."""
     return FeatureLayout.of(inputs["daily_sect_view_cnt"])
 
 
 def served_customer_shares(inputs: Inputs) -> DataFrame:
+    """Views and share per served customer and category, over the whole history."""
     views, scope = inputs.require(*CUSTOMER_FEATURE_INPUTS)
     return features.customer_shares(features.category_totals(views), scope)
 
 
 def brand_visitors(inputs: Inputs) -> DataFrame:
+    """Distinct visitors per brand and category, over the whole history."""
     return features.count_visitors(features.brand_visits(*inputs.require(*BRAND_FEATURE_INPUTS)))
 
 
@@ -60,7 +63,10 @@ def publish_customer_features(
     inputs: Inputs, warehouse: Warehouse, layout: FeatureLayout
 ) -> DataFrame:
     """Replace pcid_features and return it."""
-    return warehouse[outputs.CUSTOMER_FEATURES].overwrite(_customer_features(inputs, layout))
+    table = warehouse[outputs.CUSTOMER_FEATURES]
+    stored = table.overwrite(_customer_features(inputs, layout))
+    table.write_report(categories=layout.categories)
+    return stored
 
 
 def publish_brand_features(
@@ -76,7 +82,7 @@ def publish_brand_features(
             lambda: table.overwrite(features.brand_features(visitors, layout)),
             visitors.join(layout.numbering, "cate1", "left_anti").count,
         )
-    table.write_report(pairs_in_unknown_categories=left_out)
+    table.write_report(categories=layout.categories, pairs_in_unknown_categories=left_out)
     return stored
 
 
@@ -94,16 +100,22 @@ def publish_features(inputs: Inputs, warehouse: Warehouse) -> FeatureSet:
 
 
 def stored_layout(warehouse: Warehouse) -> FeatureLayout:
+    """The layout that `publish_layout` left in this warehouse."""
     offsets = warehouse[outputs.FEATURE_OFFSETS].read().first()
     return FeatureLayout(warehouse[outputs.CATEGORY_NUMBERING].read(), offsets.brand_emb)
 
 
 def stored_features(warehouse: Warehouse) -> FeatureSet:
-    return FeatureSet(
-        stored_layout(warehouse),
-        warehouse[outputs.CUSTOMER_FEATURES].read(),
-        warehouse[outputs.BRAND_FEATURES].read(),
-    )
+    """The published features. Raises ValueError if publishing stopped halfway, so that a table
+    was made for another number of categories than the stored layout has.
+    """
+    layout = stored_layout(warehouse)
+    tables = [warehouse[outputs.CUSTOMER_FEATURES], warehouse[outputs.BRAND_FEATURES]]
+    customers, brands = (table.read() for table in tables)
+    for table in tables:
+        if table.read_report()["categories"] != layout.categories:
+            raise ValueError(f"{table.folder} doesn't fit the stored layout; publish it again")
+    return FeatureSet(layout, customers, brands)
 
 
 def publish_share_matrix(inputs: Inputs, warehouse: Warehouse) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The dates that queries use unless they are given others."""
+"""The dates that queries use unless they are given others.
+
+The daily tables cover the history. The browsing log holds what has been received since.
+"""
 
 HISTORY_START = "2023-09-01"
 HISTORY_END = "2024-02-29"

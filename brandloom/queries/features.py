@@ -31,6 +31,7 @@ FROM (SELECT sect_b_cd AS cate1 FROM daily_sect_view_cnt GROUP BY ALL HAVING cat
 
 
 def share_sql(part: str, total: str) -> str:
+    """A share with two decimals, halves to even; null for a total of 0."""
     return f"round_even({part}::DOUBLE / nullif({total}, 0)::DOUBLE * 100, 0) / 100"
 
 

@@ -71,6 +71,7 @@ def _full_load(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 
 
 def action_counts_sql(condition: str) -> str:
+    """The daily counts per customer and brand of the events that meet a condition."""
     return f"""
     SELECT dt, pcid, brd_id,
            count(*) FILTER (event_type = 'view') AS view_cnt,

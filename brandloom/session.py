@@ -17,6 +17,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Above 2,000 shuffle partitions Spark averages block sizes, and would not see a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Sketches are kept per brand. Beyond this many groups in a task, Spark sorts its rows first.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
     # Epochs and micro-batches repeat the same plans, so their generated code is kept and shared.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

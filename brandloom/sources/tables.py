@@ -59,6 +59,7 @@ class TableSpec:
 
     @property
     def partition(self) -> str | None:
+        """The column that names the subfolders, if there are any."""
         return BUCKET if self.hashed_by else self.divided_by
 
     @property
@@ -133,6 +134,7 @@ class Table:
         return rows.selectExpr(*casts)
 
     def create_if_missing(self, change_id: str | None = None) -> None:
+        """Mark the table as complete, with the rows that it has or none."""
         if not self.exists():
             self._marker.write_record({"buckets": self._new_buckets, "first_change": change_id})
 
@@ -209,6 +211,7 @@ class Table:
             self._receipt(change["id"]).write_record(change)
 
     def has_merged(self, change_id: str) -> bool:
+        """Whether this change is in the table completely."""
         if self._receipt(change_id).exists():
             return True
         return self.exists() and self._marker.read_record()["first_change"] == change_id

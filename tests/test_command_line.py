@@ -126,6 +126,10 @@ def test_training_serving_and_exchanging_files_step_by_step(run, warehouse, odd_
         assert {c: ",".join(entry.brand for entry in own[c]) for c in own} == lists
         assert all(abs(entry.score - scores[entry.userid, entry.brand]) < 1e-6 for entry in entries)
     assert lists.keys() < {row.userid for row in rows_of(outputs.ALL_BRAND_RANKING, "userid")}
+    run("rerank-with-scores INPUTS")
+    assert dict(rows_of(outputs.RERANK_LISTS, "userid", "brand")) == lists
+    run("tune")
+    assert "test_auc" in warehouse[outputs.PREFERENCE_MODEL].read_report()
 
 
 @pytest.mark.parametrize(
@@ -150,6 +154,20 @@ def test_a_command_stores_its_exact_table(run, warehouse, odd_dir, line, table,
     assert_matches_sql(warehouse[table].read(), statement, odd_dir)
 
 
+@pytest.mark.parametrize(
+    "line, table",
+    [
+        ("recommend INPUTS --target-date 2024-03-14", "top_brand"),
+        ("dwell-holdout INPUTS --target-date 2024-03-14 --min-brands 2", "dwell_holdout"),
+        ("publish-share-matrix INPUTS", "customer_category_matrix"),
+    ],
+    ids=["recommend", "holdout", "matrix"],
+)
+def test_a_command_leaves_a_plain_orc_table(spark, run, warehouse, line, table):
+    run(line)
+    assert not spark.read.orc(f"{warehouse.root}/{table}").isEmpty()
+
+
 def test_a_stream_takes_what_has_arrived_and_stops(run, warehouse, odd_inputs, odd_dir, tmp_path):
     odd_inputs["daily_cust_brand"].repartition(2).write.parquet(f"{tmp_path}/arrivals")
     run(f"stream-counts INPUTS --stream recall --files {tmp_path}/arrivals --files-per-batch 1")

@@ -43,7 +43,15 @@ def test_thresholds_apply_to_rounded_shares_in_every_category(published):
 
 
 def test_pairs_in_unknown_categories_are_reported(published):
-    assert published[outputs.BRAND_FEATURES].read_report() == {"pairs_in_unknown_categories": 2}
+    report = published[outputs.BRAND_FEATURES].read_report()
+    assert report == {"categories": 6, "pairs_in_unknown_categories": 2}
+
+
+def test_features_that_a_new_layout_has_overtaken_are_refused(odd_inputs, warehouse):
+    features.publish_features(odd_inputs.history_before("2024-02-29"), warehouse)
+    features.publish_layout(warehouse, features.current_layout(odd_inputs))
+    with pytest.raises(ValueError, match="doesn't fit the stored layout"):
+        features.stored_features(warehouse)
 
 
 def test_only_a_category_that_is_strong_on_both_sides_sets_the_flag(spark):
