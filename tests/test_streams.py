@@ -78,6 +78,25 @@ def test_a_batch_that_is_repeated_after_a_failure_counts_once(counts_feed, wareh
     assert warehouse[outputs.LIVE_CUST_BRAND].read().collect() == [("20240301", "a", "7", 2, 0, 0)]
 
 
+def test_a_stream_with_an_interval_keeps_running(spark, counts_feed, warehouse):
+    counts_feed.folder.mkdir()
+    arriving = read_arrivals(spark, counts_feed.folder, "shop_events")
+    query = jobs.keep_daily_counts(arriving, counts_feed.static, warehouse, "1 second")
+    try:
+        for number in (1, 2):
+            view = event(number, "a", "view", "2024-03-01", prd_id="p")
+            # Spark ignores the hidden file, so it never sees half of it.
+            draft = counts_feed.folder / ".draft"
+            write_table(draft, "shop_events", [view])
+            draft.rename(counts_feed.folder / f"{number}.parquet")
+            # The first wait can end on a listing that began just before the file appeared.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert warehouse[outputs.LIVE_CUST_BRAND].read().first().view_cnt == number
+    finally:
+        query.stop()
+
+
 def test_a_stream_refuses_a_table_whose_checkpoint_is_missing(counts_feed, warehouse):
     warehouse[outputs.LIVE_CUST_BRAND].create_if_missing("batch-0")
     with pytest.raises(RuntimeError, match="checkpoint .* is gone"):
