@@ -65,9 +65,11 @@ FROM shop_events GROUP BY delay_days
 """
 
 
-def _full_load(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+def _full_load(
+    spark: SparkSession, data_dir: str, kind: str, start_date: str, target_date: str
+) -> DataFrame:
     inputs, warehouse = Inputs.from_folder(spark, data_dir), Warehouse.temporary(spark)
-    return loads.load_daily(inputs, warehouse, kind, "all", TARGET_DATE, LOG_START)
+    return loads.load_daily(inputs, warehouse, kind, "all", target_date, start_date)
 
 
 def action_counts_sql(condition: str) -> str:
@@ -84,17 +86,21 @@ def action_counts_sql(condition: str) -> str:
 _LOADED_DAYS = f"day BETWEEN '{LOG_START}' AND '{TARGET_DATE}'"
 
 
-def daily_cust_brand_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_cust_brand_load(
+    spark: SparkSession, data_dir: str, start_date: str = LOG_START, target_date: str = TARGET_DATE
+) -> DataFrame:
     """Load views, cart additions and orders per day, customer and brand."""
-    return _full_load(spark, data_dir, "cust_brand")
+    return _full_load(spark, data_dir, "cust_brand", start_date, target_date)
 
 
 DAILY_CUST_BRAND_SQL = action_counts_sql(_LOADED_DAYS)
 
 
-def daily_brand_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_brand_load(
+    spark: SparkSession, data_dir: str, start_date: str = LOG_START, target_date: str = TARGET_DATE
+) -> DataFrame:
     """Load viewers, cart additions, buyers and order amount per day and brand."""
-    return _full_load(spark, data_dir, "brand")
+    return _full_load(spark, data_dir, "brand", start_date, target_date)
 
 
 DAILY_BRAND_SQL = f"""
@@ -107,9 +113,11 @@ FROM ({BRANDED_EVENTS_SQL}) WHERE {_LOADED_DAYS} GROUP BY ALL
 """
 
 
-def daily_cust_category_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_cust_category_load(
+    spark: SparkSession, data_dir: str, start_date: str = LOG_START, target_date: str = TARGET_DATE
+) -> DataFrame:
     """Load category page views per day, customer and large category."""
-    return _full_load(spark, data_dir, "cust_category")
+    return _full_load(spark, data_dir, "cust_category", start_date, target_date)
 
 
 DAILY_CUST_CATEGORY_SQL = f"""
@@ -118,9 +126,11 @@ WHERE event_type = 'section' AND sect_b_cd IS NOT NULL AND {_LOADED_DAYS} GROUP
 """
 
 
-def daily_cust_product_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_cust_product_load(
+    spark: SparkSession, data_dir: str, start_date: str = LOG_START, target_date: str = TARGET_DATE
+) -> DataFrame:
     """Load product page views per day, customer and product."""
-    return _full_load(spark, data_dir, "cust_product")
+    return _full_load(spark, data_dir, "cust_product", start_date, target_date)
 
 
 DAILY_CUST_PRODUCT_SQL = f"""
