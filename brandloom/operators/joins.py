@@ -1,6 +1,6 @@
 """Joining rows, of which one key may hold a large part, to a table that describes the key."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Hot keys are told from this part of the rows. The join itself always takes all of them.
@@ -9,37 +9,66 @@ _COUNTED_SHARE = 0.01
 _PIECES_PER_TASK = 4
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """The size that Spark's optimizer assumes for the table."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session lets a join send to every executor."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's estimate of the table's size is within the session's broadcast limit."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
+
+
+def _pieces(rows: DataFrame) -> int:
+    return _PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _hot_keys(rows: DataFrame, key: str, pieces: int) -> DataFrame:
-    """The keys that fill more than one of `pieces` equal parts of the rows, and how many parts
-    each fills, as `salts`. There can't be more than `pieces` such keys.
+def _hot_keys(counts: DataFrame, key: str) -> DataFrame:
+    """The keys whose `count` fills more than one of the equal pieces of all rows, and how many
+    pieces each fills, as `salts`. There can't be more such keys than pieces.
     """
-    counts = rows.select(key).dropna().sample(_COUNTED_SHARE, seed=0).groupBy(key).count()
     total = counts.select(F.sum("count")).scalar()
-    parts = counts.select(key, F.ceil(pieces * F.col("count") / total).alias("salts"))
+    parts = counts.select(key, F.ceil(_pieces(counts) * F.col("count") / total).alias("salts"))
     # Fetching them once makes sure that both sides of the join see the same keys.
-    return rows.sparkSession.createDataFrame(parts.where("salts > 1").toArrow())
+    return counts.sparkSession.createDataFrame(parts.where("salts > 1").toArrow())
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str, hot_keys: DataFrame, spread: Column
+) -> DataFrame:
+    """Give the rows of a hot or null key several salts, and repeat the table's rows per salt."""
+    hot = F.broadcast(hot_keys)
+    salts = F.expr(f"coalesce(salts, if({key} IS NULL, {_pieces(rows)}, 1))")
+    salted = rows.join(hot, key, "left").withColumn("salt", F.pmod(spread, salts))
+    every_salt = F.expr("explode(sequence(0L, coalesce(salts, 1) - 1))")
+    repeated = table.join(hot, key, "left").withColumn("salt", every_salt)
+    return salted.drop("salts").join(repeated.drop("salts"), [key, "salt"], how).drop("salt")
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """The inner or left join on `key`, without all rows of a hot key meeting in one task.
 
     If a side is small enough, Spark is left to broadcast it. Otherwise the keys of `rows` are
-    counted right away. The rows of a hot or null key then get several salts, and the table's
-    rows for that key are repeated once per salt.
+    counted right away, and the hot ones are salted.
     """
     if _fits_broadcast(table) or (how == "inner" and _fits_broadcast(rows)):
         return rows.join(table, key, how)
-    pieces = _PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = F.broadcast(_hot_keys(rows, key, pieces))
-    salts = f"coalesce(salts, if({key} IS NULL, {pieces}, 1))"
+    counts = rows.select(key).dropna().sample(_COUNTED_SHARE, seed=0).groupBy(key).count()
     # Unlike a random number, this salt is the same when a lost task runs again.
-    salted = rows.join(hot, key, "left").withColumn("salt", F.spark_partition_id() % F.expr(salts))
-    every_salt = F.expr("explode(sequence(0L, coalesce(salts, 1) - 1))")
-    repeated = table.join(hot, key, "left").withColumn("salt", every_salt)
-    return salted.drop("salts").join(repeated.drop("salts"), [key, "salt"], how).drop("salt")
+    return _salted_join(rows, table, key, how, _hot_keys(counts, key), F.spark_partition_id())
+
+
+def look_up_counted(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """`look_up` in a table whose column `count` already says how many of the rows each key has.
+
+    The rows are read only once. Those of a hot key are spread by their column `spread_by`.
+    """
+    if _fits_broadcast(table):
+        return rows.join(table, key, how)
+    return _salted_join(rows, table, key, how, _hot_keys(table, key), F.xxhash64(spread_by))

@@ -6,8 +6,8 @@ optimizer its true size, so Spark broadcasts it only when it really is small.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,3 +53,10 @@ def staged(frame: DataFrame) -> Iterator[DataFrame]:
     finally:
         folder.file_system.delete(folder.hadoop_path, True)
         folder.file_system.cancelDeleteOnExit(folder.hadoop_path)
+
+
+@contextmanager
+def staging() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that makes any number of frames `staged` until the end of the block."""
+    with ExitStack() as stack:
+        yield lambda frame: stack.enter_context(staged(frame))
