@@ -9,7 +9,6 @@ multiplications in the JVM however many features it has.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -50,20 +49,23 @@ def sigmoid(score: Column) -> Column:
     return 1 / (1 + F.exp(-score))
 
 
+def _strong_in(rows: pa.Table | pa.RecordBatch, categories: np.ndarray) -> np.ndarray:
+    """A matrix with 1 where a row has one of the sorted categories among its strong ones."""
+    owners, strong = list_entries(rows["feat2"])
+    known = np.isin(strong.to_numpy(), categories)
+    matrix = np.zeros((rows.num_rows, len(categories)), np.float32)
+    matrix[owners[known], np.searchsorted(categories, strong.to_numpy()[known])] = 1
+    return matrix
+
+
 def _score_against(brands: pa.Table):
     summaries = np.ascontiguousarray(to_matrix(brands["summary"]).T)
-    strong_in = defaultdict(list)
-    columns, categories = list_entries(brands["feat2"])
-    for column, category in zip(columns, categories.to_pylist()):
-        strong_in[category].append(column)
-    strong_in = {category: np.array(found) for category, found in strong_in.items()}
+    categories = np.unique(pc.list_flatten(brands["feat2"]).to_numpy())
+    strong_brands = _strong_in(brands, categories).T
 
     def score(customers: pa.RecordBatch) -> np.ndarray:
         own = to_matrix(customers["summary"])
-        is_match = np.zeros((customers.num_rows, brands.num_rows), bool)
-        rows, strong = list_entries(customers["feat2"])
-        for row, category in zip(rows, strong.to_pylist()):
-            is_match[row, strong_in.get(category, [])] = True
+        is_match = _strong_in(customers, categories) @ strong_brands > 0
         scores = dot_products(own[:, 2:], summaries[2:])
         scores += np.add.outer(own[:, 0], summaries[0])
         scores += np.add.outer(own[:, 1], summaries[1]) * is_match

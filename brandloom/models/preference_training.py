@@ -29,7 +29,10 @@ _MIN_SHARDS = 8
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """The same examples and settings give the same model, whatever the cluster's size."""
+    """The same examples and settings give the same model, whatever the cluster or session.
+
+    `examples_per_shard` bounds a task's memory. More examples make more shards to average.
+    """
 
     epochs: int = 10
     learning_rate: float = 0.2
@@ -40,10 +43,21 @@ class TrainingSettings:
     seed: int = DEFAULT_SEED
 
 
-def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+def _to_block(batch: pa.RecordBatch) -> Block:
+    bounds, indices, values = parse_entries(batch["entries"])
+    return batch["label"].to_numpy().astype(np.int8), bounds, indices, values.astype(np.float32)
+
+
+def _to_blocks(batches: Iterator[pa.RecordBatch], batch_size: int) -> Iterator[Block]:
+    """Blocks of whole mini-batches, so that those don't depend on how the rows arrive."""
+    left = []
     for batch in batches:
-        bounds, indices, values = parse_entries(batch["entries"])
-        yield batch["label"].to_numpy().astype(np.int8), bounds, indices, values.astype(np.float32)
+        rows = pa.concat_batches([*left, batch])
+        whole = len(rows) - len(rows) % batch_size
+        if whole:
+            yield _to_block(rows[:whole])
+        left = [rows[whole:]] if whole < len(rows) else []
+    yield from map(_to_block, left)
 
 
 def _mini_batches(blocks: list[Block], size: int) -> Iterator[Block]:
@@ -103,7 +117,7 @@ def train_side_by_side(
     count = max(math.ceil(size / settings.examples_per_shard), _MIN_SHARDS)
     states = np.array([(start.parameters, np.ones_like(start.parameters))] * len(l2_weights))
     runs = [[] for _ in l2_weights]
-    with Shards(rows, "lot", count, _to_blocks) as shards:
+    with Shards(rows, "lot", count, partial(_to_blocks, batch_size=settings.batch_size)) as shards:
         for _ in range(settings.epochs):
             epoch = partial(_local_epoch, states=states, l2_weights=l2_weights, settings=settings)
             total = shards.total(epoch)

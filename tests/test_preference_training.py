@@ -78,3 +78,10 @@ def test_shards_add_up_in_a_tree_despite_failed_tasks_and_a_lost_cache(spark):
         assert list(shards.total(count_and_sum)) == [1000, 499500]
         spark.catalog.clearCache()
         assert list(shards.total(count_and_sum)) == [1000, 499500]
+
+
+def test_the_model_does_not_depend_on_the_size_of_arrow_batches(spark, session_settings):
+    rows = frame(spark, EXAMPLES, planted(1000))
+    usual = train_epochs(rows, START, SHORT)[-1]
+    session_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    assert (train_epochs(rows, START, SHORT)[-1].parameters == usual.parameters).all()
