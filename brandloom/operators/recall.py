@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from brandloom.functions import hundredths
 from brandloom.operators.catalog import served_only
 from brandloom.operators.daily_counts import ACTIONS
+from brandloom.operators.joins import look_up
 from brandloom.operators.lists import to_lists
 from brandloom.operators.ordering import top_per_group
 
@@ -76,6 +77,6 @@ def top_brands(
 
 def recall_lists(best: DataFrame, catalog: DataFrame) -> DataFrame:
     """`top_brands` in the serving format. Unscored and unshowable brands drop out unreplaced."""
-    entries = best.where("score IS NOT NULL").join(catalog, "brand")
+    entries = look_up(best.where("score IS NOT NULL"), catalog, "brand")
     entries = entries.withColumn("score", F.expr("bigint(rint(score * 100))"))
     return to_lists(entries, hundredths.as_text("score"))

@@ -1,6 +1,6 @@
 """Choosing what to show from scored candidates (userid, pos, brand, is_match, score)."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brandloom.operators.catalog import one_name_per_brand
@@ -34,13 +34,10 @@ def rerank_lists(scored: DataFrame, catalog: DataFrame, k: int = RERANK_LENGTH)
 
 def top_brand(scored: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per userid: the number of showable `candidates`, and brand, brd_nm and score of the best."""
-    best_first = Window.partitionBy("userid").orderBy(F.desc("score"), "brand")
-    all_of_them = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    places = {"rnk": F.row_number().over(best_first), "candidates": F.count("*").over(all_of_them)}
-    return (
-        once_per_pair(scored)
-        .join(one_name_per_brand(catalog), "brand")
-        .withColumns(places)
-        .where("rnk = 1")
-        .select("userid", "candidates", "brand", "brd_nm", "score")
+    showable = look_up(scored, one_name_per_brand(catalog), "brand")
+    # The catalogue bounds the set of brands, however many lists a customer has.
+    best = showable.groupBy("userid").agg(
+        F.expr("bigint(size(collect_set(brand))) AS candidates"),
+        F.expr("min(struct(-score AS place, brand, brd_nm, score)) AS best"),
     )
+    return best.select("userid", "candidates", "best.brand", "best.brd_nm", "best.score")
