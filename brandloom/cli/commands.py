@@ -11,6 +11,7 @@ from brandloom.functions.days import Days
 from brandloom.models.preference_training import TrainingSettings
 from brandloom.operators.dwell import Eligibility, as_candidate_lists
 from brandloom.operators.examples import DEFAULT_SEED
+from brandloom.operators.page_dwell import IDLE_SECONDS
 from brandloom.operators.quality import quality_report
 from brandloom.operators.rerank import rerank_lists
 from brandloom.plans import (
@@ -24,14 +25,16 @@ from brandloom.plans import (
     serving,
     training,
 )
-from brandloom.plans.daily_batch import BATCH_INPUTS, run_daily_batch
+from brandloom.plans.daily_batch import BATCH_INPUTS, BatchSettings, run_daily_batch
+from brandloom.plans.daily_loop import run_daily_loop, update_from_log
 from brandloom.plans.end_to_end import recommend_from_behaviour
+from brandloom.plans.features import RunningTables
 from brandloom.queries.listing import QUERIES
 from brandloom.sources import outputs
 from brandloom.sources.inputs import Inputs
 from brandloom.sources.tables import TableSpec, Warehouse
 from brandloom.streaming import jobs
-from brandloom.streaming.arrivals import read_arrivals
+from brandloom.streaming.arrivals import BATCH_BYTES, read_arrivals
 
 COMMANDS: dict[str, Callable[..., None]] = {}
 
@@ -60,9 +63,55 @@ def daily_batch(
     target_date: date,
     stop_after: str | None = None,
     afresh: bool = False,
+    refreshed: bool = False,
+    epochs: int = TrainingSettings.epochs,
+    learning_rate: float = TrainingSettings.learning_rate,
+    l2_weight: float = TrainingSettings.l2_weight,
+    examples_per_shard: int = TrainingSettings.examples_per_shard,
+    best_epoch: bool = False,
+    continue_from: date | None = None,
 ) -> None:
     """Run or resume a date's recall, features, training sets, model and re-ranking."""
-    run_daily_batch(inputs, warehouse, target_date, stop_after, afresh)
+    learning = TrainingSettings(
+        epochs, learning_rate, l2_weight, examples_per_shard=examples_per_shard
+    )
+    settings = BatchSettings(learning, best_epoch, continue_from, refreshed)
+    run_daily_batch(inputs, warehouse, target_date, stop_after, afresh, settings)
+
+
+@command
+def daily_loop(
+    inputs: Inputs,
+    warehouse: Warehouse,
+    target_date: date,
+    customer_table: str = RunningTables.customer_table,
+    brand_table: str = RunningTables.brand_table,
+    epochs: int = TrainingSettings.epochs,
+    learning_rate: float = TrainingSettings.learning_rate,
+    l2_weight: float = TrainingSettings.l2_weight,
+    examples_per_shard: int = TrainingSettings.examples_per_shard,
+    best_epoch: bool = False,
+    continue_from: date | None = None,
+) -> None:
+    """Go from a day of the log, through histories and features, to new brand lists."""
+    learning = TrainingSettings(
+        epochs, learning_rate, l2_weight, examples_per_shard=examples_per_shard
+    )
+    settings = BatchSettings(learning, best_epoch, continue_from)
+    tables = RunningTables(customer_table, brand_table)
+    run_daily_loop(inputs, warehouse, target_date, settings, tables)
+
+
+@command
+def deliver_log(
+    inputs: Inputs,
+    warehouse: Warehouse,
+    target_date: date,
+    customer_table: str = RunningTables.customer_table,
+    brand_table: str = RunningTables.brand_table,
+) -> None:
+    """Add the events received through a day to the three histories and the running features."""
+    update_from_log(inputs, warehouse, target_date, RunningTables(customer_table, brand_table))
 
 
 @command
@@ -163,11 +212,22 @@ def publish_share_matrix(inputs: Inputs, warehouse: Warehouse) -> None:
 
 @command
 def refresh_features(
-    inputs: Inputs, warehouse: Warehouse, target_date: date, start_date: date | None = None
+    inputs: Inputs,
+    warehouse: Warehouse,
+    target_date: date,
+    start_date: date | None = None,
+    customer_table: str = RunningTables.customer_table,
+    brand_table: str = RunningTables.brand_table,
 ) -> None:
-    """Add one day, or a range of days, to the running features without the earlier days."""
+    """Add what is new in one day, or a range of days, to the running features."""
     days = Days.between(start_date or target_date, target_date)
-    refresh.refresh_features(inputs, warehouse, days)
+    refresh.refresh_features(inputs, warehouse, days, RunningTables(customer_table, brand_table))
+
+
+@command
+def backfill_features(inputs: Inputs, warehouse: Warehouse) -> None:
+    """Store the customer and brand features of every past day as dated versions."""
+    features.backfill_feature_history(inputs, warehouse)
 
 
 @command
@@ -185,10 +245,13 @@ def train(
     learning_rate: float = TrainingSettings.learning_rate,
     l2_weight: float = TrainingSettings.l2_weight,
     factors: int = TrainingSettings.factors,
+    examples_per_shard: int = TrainingSettings.examples_per_shard,
     seed: int = DEFAULT_SEED,
 ) -> None:
     """Train the preference model on the exported training sets, and save it."""
-    settings = TrainingSettings(epochs, learning_rate, l2_weight, factors, seed=seed)
+    settings = TrainingSettings(
+        epochs, learning_rate, l2_weight, factors, examples_per_shard=examples_per_shard, seed=seed
+    )
     TRAINING_METHODS[method](warehouse, settings)
 
 
@@ -258,12 +321,18 @@ def rerank_by_affinity(inputs: Inputs, warehouse: Warehouse) -> None:
     serving.publish_affinity_lists(inputs, warehouse)
 
 
+@command
+def measure_dwell(inputs: Inputs, warehouse: Warehouse, idle_seconds: int = IDLE_SECONDS) -> None:
+    """Store every product view with a dwell time, measured where the log reports none."""
+    dwell.measure_page_dwell(inputs, warehouse, idle_seconds)
+
+
 @command
 def dwell_recall(
     inputs: Inputs,
     warehouse: Warehouse,
     target_date: date,
-    min_visitors: int = Eligibility.min_visitors,
+    min_visitors: int | None = None,
     min_brands: int = Eligibility.min_brands,
 ) -> None:
     """Train a date's dwell model and publish ten candidate brands per customer."""
@@ -277,7 +346,7 @@ def dwell_new_customers(
     warehouse: Warehouse,
     target_date: date,
     model_date: date,
-    min_visitors: int = Eligibility.min_visitors,
+    min_visitors: int | None = None,
     min_brands: int = Eligibility.min_brands,
 ) -> None:
     """Publish candidates for the customers that an earlier date's dwell model hasn't seen."""
@@ -293,7 +362,7 @@ def dwell_backfill(
     warehouse: Warehouse,
     start_date: date,
     target_date: date,
-    min_visitors: int = Eligibility.min_visitors,
+    min_visitors: int | None = None,
     min_brands: int = Eligibility.min_brands,
 ) -> None:
     """Store the dwell model's input for every target date in a range."""
@@ -306,7 +375,7 @@ def dwell_holdout(
     inputs: Inputs,
     warehouse: Warehouse,
     target_date: date,
-    min_visitors: int = Eligibility.min_visitors,
+    min_visitors: int | None = None,
     min_brands: int = Eligibility.min_brands,
 ) -> None:
     """Report the dwell model's error on held-out pairs next to that of the mean."""
@@ -366,11 +435,11 @@ def stream_counts(
     stream: str,
     files: str,
     interval: str | None = None,
-    files_per_batch: int | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> None:
     """Keep daily counts, dwell windows, customer shares or recall current as files arrive."""
     job = jobs.COUNTING_STREAMS[stream]
-    arriving = read_arrivals(inputs.spark, files, job.arriving, files_per_batch)
+    arriving = read_arrivals(inputs.spark, files, job.arriving, batch_bytes)
     job.start(arriving, inputs[job.static], warehouse, interval).awaitTermination()
 
 
@@ -381,15 +450,22 @@ def stream_rerank(
     files: str,
     model_date: date | None = None,
     interval: str | None = None,
-    files_per_batch: int | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> None:
     """Keep each customer's best eight current as files of candidate lists arrive."""
     ranker = serving.Ranker.load(_model_home(warehouse, model_date))
-    arriving = read_arrivals(inputs.spark, files, "candidate_lists", files_per_batch)
+    arriving = read_arrivals(inputs.spark, files, "candidate_lists", batch_bytes)
     catalog = recall.current_catalog(inputs)
     jobs.keep_reranked(arriving, ranker, catalog, warehouse, interval).awaitTermination()
 
 
+@command
+def snapshot(warehouse: Warehouse, table: str) -> None:
+    """Write the current rows of a running table as the plain ORC table TABLE_snapshot."""
+    rows = warehouse[outputs.SNAPSHOTS[table]].read()
+    warehouse[TableSpec.like(f"{table}_snapshot", rows)].write(rows)
+
+
 @command
 def query(warehouse: Warehouse, name: str, data_dir: str) -> None:
     """Run a self-contained query, such as a backtest, and store its rows in results/NAME."""

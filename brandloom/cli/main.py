@@ -63,7 +63,7 @@ def _open_inputs(given: Namespace, warehouse: Warehouse) -> Inputs:
 
 
 def _run(spark: SparkSession, given: Namespace) -> None:
-    function, warehouse = COMMANDS[given.command], Warehouse(spark, given.warehouse, given.buckets)
+    function, warehouse = COMMANDS[given.command], Warehouse(spark, given.warehouse)
     wanted, values = signature(function).parameters, vars(given) | {"warehouse": warehouse}
     if "inputs" in wanted:
         values["inputs"] = _open_inputs(given, warehouse)

@@ -10,8 +10,7 @@ from brandloom.plans.daily_batch import STAGE_NAMES
 from brandloom.plans.loads import DAILY_LOADS, MODES
 from brandloom.queries.listing import QUERIES
 from brandloom.sources.inputs import INPUT_COLUMNS
-from brandloom.sources.outputs import OWN_INPUTS
-from brandloom.sources.tables import DEFAULT_BUCKETS
+from brandloom.sources.outputs import OWN_INPUTS, SNAPSHOTS
 from brandloom.streaming.jobs import COUNTING_STREAMS
 
 
@@ -66,11 +65,6 @@ INPUT_OPTIONS = {
 
 WAREHOUSE_OPTIONS = {
     "warehouse": {"required": True, "metavar": "FOLDER", "help": "folder of the output tables"},
-    "buckets": {
-        "type": _positive,
-        "default": DEFAULT_BUCKETS,
-        "help": "hash buckets of new tables that are updated by key",
-    },
     "register_in": {
         "metavar": "DATABASE",
         "help": "afterwards, enter the job's tables in this metastore database",
@@ -91,14 +85,25 @@ OPTIONS = {
     "learning_rate": {"type": float, "help": "AdaGrad's step size"},
     "l2_weight": {"type": float, "help": "penalty on the size of the parameters"},
     "factors": {"type": _positive, "help": "latent factors per feature"},
+    "examples_per_shard": {"type": _positive, "help": "the most examples that one task trains on"},
+    "best_epoch": {"action": "store_true", "help": "keep the epoch with the best validate AUC"},
+    "continue_from": _date_option("start from the model of this target date"),
+    "refreshed": {"action": "store_true", "help": "use the running features as they are"},
+    "customer_table": {"help": "name of the table of running customer features"},
+    "brand_table": {"help": "name of the table of running brand features"},
+    "idle_seconds": {"type": _positive, "help": "a longer wait for the next event isn't dwell"},
     "seed": {"type": int, "help": "the same seed and data give the same result"},
     "with_profiles": {"action": "store_true", "help": "use the model with long-term attributes"},
-    "min_visitors": {"type": _positive, "help": "visitors that admit a brand to the model"},
+    "min_visitors": {
+        "type": _positive,
+        "help": "visitors that admit a brand (default: 1000, or 1%% of the customers if fewer)",
+    },
     "min_brands": {"type": _positive, "help": "visited brands that admit a customer"},
     "files": {"metavar": "FOLDER", "help": "folder of the files to read"},
     "stream": {"choices": COUNTING_STREAMS, "help": "the table to keep current"},
     "interval": {"help": "such as '10 minutes'; without it, take what has arrived and stop"},
-    "files_per_batch": {"type": _positive, "help": "work off a backlog in batches of this size"},
+    "batch_bytes": {"type": _positive, "help": "work off a backlog in batches of this size"},
+    "table": {"choices": SNAPSHOTS, "help": "the running table"},
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of: %(choices)s"},
     "data_dir": {"metavar": "FOLDER", "help": "folder of the inputs, each stored as NAME.parquet"},
 }

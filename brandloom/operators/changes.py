@@ -1,6 +1,4 @@
-"""Comparing two states of a table, and bringing stored rows up to date."""
-
-from collections.abc import Sequence
+"""Comparing two states of a table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,20 +15,3 @@ def differences(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
         .where("NOT before <=> after")
         .select(key, "after.*", change.otherwise("update").alias("change"))
     )
-
-
-def add_counts(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sum every other column per key. A sum stays null only while all its parts are."""
-    sums = (F.sum(name).alias(name) for name in stored.columns if name not in keys)
-    return stored.unionByName(new).groupBy(*keys).agg(*sums)
-
-
-def replace_keys(stored: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    """The stored rows, with all those of a key in `new` giving way to that key's new rows."""
-    return stored.join(new, key, "left_anti").unionByName(new)
-
-
-def apply_changes(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """The stored rows after the inserts, updates and deletes that `differences` found."""
-    surviving = changes.where("change != 'delete'").drop("change")
-    return stored.join(changes, key, "left_anti").unionByName(surviving)

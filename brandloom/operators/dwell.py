@@ -14,14 +14,20 @@ from brandloom.operators.recall import RECALL_LENGTH
 
 @dataclass(frozen=True)
 class Eligibility:
-    """A brand needs `min_visitors`, or in a small shop `min_visitor_percent` of the window's
-    customers. A customer needs `min_brands`.
+    """A brand needs `min_visitors`, and a customer `min_brands`.
+
+    If no bar is set for brands, they need 1,000 visitors or 1% of the window's customers.
     """
 
-    min_visitors: int = 1000
-    min_visitor_percent: int = 1
+    min_visitors: int | None = None
     min_brands: int = 3
 
+    @property
+    def brand_condition(self) -> str:
+        if self.min_visitors is None:
+            return "visitors >= 1000 OR 100 * visitors >= window_customers"
+        return f"visitors >= {self.min_visitors}"
+
 
 def as_views(events: DataFrame) -> DataFrame:
     """Give each event 1 as `views` and its seconds as `dwell`, 0 if missing or negative."""
@@ -70,15 +76,11 @@ def brand_eligibility(pairs: DataFrame, rule: Eligibility = Eligibility()) -> Da
         .groupBy("target_date")
         .agg(F.sum("customers").alias("window_customers"))
     )
-    eligible = (
-        f"visitors >= {rule.min_visitors} "
-        f"OR 100 * visitors >= {rule.min_visitor_percent} * window_customers"
-    )
     return (
         pairs.groupBy("target_date", "brand")
         .agg(F.count("*").alias("visitors"), F.sum("dwell").alias("dwell"))
         .join(customers, "target_date")
-        .withColumn("eligible", F.expr(eligible))
+        .withColumn("eligible", F.expr(rule.brand_condition))
     )
 
 

@@ -18,7 +18,7 @@ from brandloom.operators.layout import FeatureLayout
 STRONG_SHARE = 10
 
 
-def with_shares(counts: DataFrame, entity: str, count: str) -> DataFrame:
+def with_shares(counts: DataFrame, entity: str | list[str], count: str) -> DataFrame:
     """Add the entity's `total` and each row's `share` of it in hundredths (null if it is 0)."""
     totalled = counts.withColumn("total", F.sum(count).over(Window.partitionBy(entity)))
     return totalled.withColumn("share", hundredths.share_half_even(count, "total"))
@@ -73,10 +73,10 @@ def share_matrix(shares: DataFrame, codes: Sequence[int]) -> DataFrame:
     return shares.groupBy("pcid", "total").agg(by_code).selectExpr("pcid", "total", *columns)
 
 
-def brand_visits(product_views: DataFrame, products: DataFrame) -> DataFrame:
-    """brd_id, cate1 and pcid for each row of product views whose product has both."""
+def brand_visits(product_views: DataFrame, products: DataFrame, *columns: str) -> DataFrame:
+    """brd_id, cate1, pcid and `columns` for each row of product views whose product has both."""
     placed = products.where("brd_id IS NOT NULL AND cate1 IS NOT NULL")
-    return look_up(product_views, placed, "prd_id").select("brd_id", "cate1", "pcid")
+    return look_up(product_views, placed, "prd_id").select("brd_id", "cate1", "pcid", *columns)
 
 
 def count_visitors(visits: DataFrame) -> DataFrame:
@@ -97,21 +97,22 @@ def brand_shares(visitors: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
-def _encode(shares: DataFrame, entity: str, offset: int) -> DataFrame:
+def encode_shares(shares: DataFrame, keys: Sequence[str], offset: int) -> DataFrame:
+    """Per key, the shares above 0 as `feat1` and the strong categories as `feat2`."""
     text = F.concat_ws(":", F.expr(f"cat_id + {offset}"), hundredths.as_text("share"))
-    entries = F.sort_array(F.collect_list(F.struct("cat_id", "share", text.alias("text"))))
-    return (
-        shares.where("share > 0")
-        .groupBy(entity)
-        .agg(entries.alias("entries"))
-        .selectExpr(
-            entity,
-            "array_join(entries.text, ' ') AS feat1",
-            f"filter(entries, entry -> entry.share >= {STRONG_SHARE}).cat_id AS feat2",
-        )
+    entry = F.when(F.col("share") > 0, F.struct("cat_id", "share", text.alias("text")))
+    listed = shares.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    return listed.selectExpr(
+        *keys,
+        "array_join(entries.text, ' ') AS feat1",
+        f"filter(entries, entry -> entry.share >= {STRONG_SHARE}).cat_id AS feat2",
     )
 
 
+def _encode(shares: DataFrame, entity: str, offset: int) -> DataFrame:
+    return encode_shares(shares.where("share > 0"), [entity], offset)
+
+
 def customer_features(totals: DataFrame, scope: DataFrame, layout: FeatureLayout) -> DataFrame:
     """Per served pcid: `feat1`, the shares of views as sparse text, and `feat2`, the numbers
     of the strong categories. A customer without a share above 0 has no row.

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 _COUNTED_SHARE = 0.01
 # A key's rows are spread once they would fill more than a quarter of an average task.
 _PIECES_PER_TASK = 4
+# A sieve has a 64-bit word per key, up to this many. It stays useful for 100 million keys.
+_MAX_SIEVE_WORDS = 1 << 23
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -72,3 +74,24 @@ def look_up_counted(
     if _fits_broadcast(table):
         return rows.join(table, key, how)
     return _salted_join(rows, table, key, how, _hot_keys(table, key), F.xxhash64(spread_by))
+
+
+def _sieved(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows with one of the keys and a few others, by a Bloom filter of bounded size."""
+    code = f"xxhash64({', '.join(keys.columns)})"
+    word = F.expr(f"pmod(shiftright({code}, 18), {min(keys.count() + 1, _MAX_SIEVE_WORDS)})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(({code} >> {at}) & 63))" for at in (0, 6, 12)))
+    sieve = keys.groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits"))
+    passes = (word == F.col("sieve_word")) & (bits.bitwiseAND(F.col("sieve_bits")) == bits)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
+def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large table that agree with a row of the stored `keys` in all its columns.
+
+    The large table is filtered where it is read: by the keys if they fit a broadcast, and
+    otherwise by a sieve. So what is shuffled follows the number of keys, not the table's size.
+    """
+    if _fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    return _sieved(rows, keys).join(keys, keys.columns, "left_semi")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -46,6 +47,12 @@ class FeatureLayout:
     def width(self) -> int:
         return self.match_index + 1
 
+    @cached_property
+    def digest(self) -> str:
+        """Tells numberings apart, also those of equally many categories."""
+        codes = self.numbering.selectExpr("bit_xor(xxhash64(cate1))").collect()[0][0]
+        return f"{self.categories}:{codes}"
+
     def offsets(self) -> DataFrame:
         """One row with the start of the customer block, of the brand block, and the flag."""
         return self.numbering.sparkSession.sql(

@@ -1,29 +1,37 @@
 """Updating a keyed table through a feed of changes that its consumers can read too."""
 
-from functools import partial
+from itertools import chain, count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from brandloom.operators.changes import apply_changes, differences
+from brandloom.operators.changes import differences
+from brandloom.sources.ledgers import Ledger
 from brandloom.sources.tables import Table
 
 
 def apply_differences(
-    table: Table, feed: Table, fresh: DataFrame, delivery: str, only: DataFrame | None = None
+    table: Ledger,
+    feed: Table,
+    fresh: DataFrame,
+    delivery: str,
+    only: DataFrame | None = None,
+    **notes,
 ) -> None:
-    """Make a hashed `table` equal to `fresh`, and record how in the feed's partition `delivery`.
+    """Make `table` equal to `fresh`, and record how in the feed's partition `delivery`.
 
     If `fresh` was made for `only` some keys, the rows of all other keys stay as they are.
-    A delivery is applied once; repeating it leaves both table and feed as they are.
+    Repeating a delivery with the same rows changes nothing. If its rows differ by then, the
+    corrections get a partition of their own: `delivery.2`, `delivery.3` and so on.
     A table that doesn't exist yet is filled directly, and its feed starts empty.
     """
     feed.create_if_missing()
     if not table.exists():
-        table.write(fresh, delivery)
+        table.append(fresh, delivery, **notes)
         return
-    table.finish_merge()
-    if not table.has_merged(delivery):
-        key = table.spec.hashed_by
-        old = table.read() if only is None else table.read().join(only, key, "left_semi")
-        changes = feed.replace_partition(differences(old, fresh, key), delivery)
-        table.merge(changes, partial(apply_changes, key=key), delivery)
+    names = chain([delivery], (f"{delivery}.{number}" for number in count(2)))
+    name = next(own for own in names if not table.has(own))
+    changes = differences(table.read(only), fresh, *table.spec.keys)
+    if name == delivery or notes != table.notes() or not changes.isEmpty():
+        stored = feed.replace_partition(changes, name)
+        table.append(stored.withColumn("deleted", F.col("change") == "delete"), name, **notes)

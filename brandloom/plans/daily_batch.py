@@ -1,9 +1,9 @@
 """The daily batch: recall, features, training sets, model and re-ranked lists for one date.
 
-A stage writes its results to the date's own folder, `runs/<date>`, copies those that others
+A stage writes its results to the date's own folder, `runs/<date>`, moves those that others
 read to the top of the warehouse, and is only then recorded as finished. A restart skips the
 recorded stages and makes the others afresh, whatever they had written. Stages read only their
-own date's folder, so runs of other dates can't mix with them.
+own date's tables, so runs of other dates can't mix with them.
 """
 
 import logging
@@ -14,12 +14,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from brandloom.models.preference_training import TrainingSettings
 from brandloom.plans import features, recall, serving, training
 from brandloom.session import in_parallel
 from brandloom.sources import outputs
 from brandloom.sources.files import Location
 from brandloom.sources.inputs import Inputs
-from brandloom.sources.tables import TableSpec, Warehouse
+from brandloom.sources.tables import Run, TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -32,45 +33,65 @@ class StageFailed(RuntimeError):
     """A stage didn't finish. Starting the batch again resumes with that stage."""
 
 
+@dataclass(frozen=True)
+class BatchSettings:
+    """How the model is trained: whether the `best_epoch` is kept rather than the last, and the
+    date of a run whose model it should `continue_from`. With `refreshed`, the batch takes the
+    warehouse's running features instead of making them from the history.
+    """
+
+    training: TrainingSettings = TrainingSettings()
+    best_epoch: bool = False
+    continue_from: str | date | None = None
+    refreshed: bool = False
+
+
 @dataclass(frozen=True)
 class Stage:
-    """`run` takes the inputs and the date's warehouse, and returns the stage's result."""
+    """`run` takes the inputs, the date's tables and the settings, and returns its result."""
 
     name: str
-    run: Callable[[Inputs, Warehouse], DataFrame]
+    run: Callable[[Inputs, Run, BatchSettings], DataFrame]
     publishes: tuple[TableSpec, ...] = ()
 
 
-def _layout(inputs: Inputs, run: Warehouse) -> DataFrame:
+def _recall(inputs: Inputs, run: Run, settings: BatchSettings) -> DataFrame:
+    return recall.publish_recall_lists(inputs, run)
+
+
+def _layout(inputs: Inputs, run: Run, settings: BatchSettings) -> DataFrame:
+    if settings.refreshed:
+        return features.adopt_running_features(run)
     return features.publish_layout(run, features.current_layout(inputs))
 
 
-def _customer_features(inputs: Inputs, run: Warehouse) -> DataFrame:
+def _customer_features(inputs: Inputs, run: Run, settings: BatchSettings) -> DataFrame:
     return features.publish_customer_features(inputs, run, features.stored_layout(run))
 
 
-def _brand_features(inputs: Inputs, run: Warehouse) -> DataFrame:
+def _brand_features(inputs: Inputs, run: Run, settings: BatchSettings) -> DataFrame:
     return features.publish_brand_features(inputs, run, features.stored_layout(run))
 
 
-def _training_sets(inputs: Inputs, run: Warehouse) -> DataFrame:
+def _training_sets(inputs: Inputs, run: Run, settings: BatchSettings) -> DataFrame:
     examples = training.store_examples(inputs, run)
     training.export_text_sets(run)
     return examples
 
 
-def _model(inputs: Inputs, run: Warehouse) -> DataFrame:
-    return training.train_model(run)
+def _model(inputs: Inputs, run: Run, settings: BatchSettings) -> DataFrame:
+    previous = settings.continue_from and run.warehouse.for_date(settings.continue_from)
+    return training.train_model(run, settings.training, settings.best_epoch, previous)
 
 
-def _rerank(inputs: Inputs, run: Warehouse) -> DataFrame:
+def _rerank(inputs: Inputs, run: Run, settings: BatchSettings) -> DataFrame:
     ranker, catalog = in_parallel(
         inputs.spark, lambda: serving.Ranker.load(run), lambda: recall.current_catalog(inputs)
     )
     return serving.publish_rerank_lists(run, ranker, inputs["candidate_lists"], catalog)
 
 
-RECALL = Stage("recall_lists_publish", recall.publish_recall_lists, (outputs.RECALL_LISTS,))
+RECALL = Stage("recall_lists_publish", _recall, (outputs.RECALL_LISTS,))
 LAYOUT = Stage(
     "feature_layout_publish", _layout, (outputs.FEATURE_OFFSETS, outputs.CATEGORY_NUMBERING)
 )
@@ -102,13 +123,13 @@ def _record_start(run: Warehouse) -> int:
 
 
 def _run_stage(
-    stage: Stage, inputs: Inputs, run: Warehouse, warehouse: Warehouse, attempt: int
+    stage: Stage, inputs: Inputs, run: Run, settings: BatchSettings, attempt: int
 ) -> None:
     inputs.spark.sparkContext.setJobDescription(stage.name)
     try:
-        result = stage.run(inputs, run)
-        copies = (partial(warehouse[table].write, run[table].read()) for table in stage.publishes)
-        row_count, *_ = in_parallel(inputs.spark, result.count, *copies)
+        row_count = stage.run(inputs, run, settings).count()
+        for table in stage.publishes:
+            run.publish(table)
     except Exception as error:
         raise StageFailed(f"stage {stage.name} of {run.root} failed: {error}") from error
     record = {
@@ -127,6 +148,7 @@ def run_daily_batch(
     target_date: str | date,
     stop_after: str | None = None,
     afresh: bool = False,
+    settings: BatchSettings = BatchSettings(),
 ) -> None:
     """Run the date's unfinished stages, up to the stage `stop_after` if one is named.
 
@@ -136,6 +158,8 @@ def run_daily_batch(
     """
     run = warehouse.for_date(target_date)
     wanted = STAGES if stop_after is None else STAGES[: STAGE_NAMES.index(stop_after) + 1]
+    if settings.refreshed:
+        wanted = [stage for stage in wanted if stage not in (CUSTOMERS, BRANDS)]
     inputs.require(*BATCH_INPUTS)
     unfinished = [stage for stage in wanted if afresh or not _record_of(stage, run).exists()]
     if not unfinished:
@@ -147,7 +171,7 @@ def run_daily_batch(
 
     def finish(*stages: Stage) -> None:
         due = [stage for stage in stages if stage in unfinished]
-        steps = (partial(_run_stage, stage, inputs, run, warehouse, attempt) for stage in due)
+        steps = (partial(_run_stage, stage, inputs, run, settings, attempt) for stage in due)
         in_parallel(inputs.spark, *steps)
 
     def learn_and_rerank() -> None:

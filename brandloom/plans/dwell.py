@@ -9,11 +9,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brandloom.functions.days import WINDOW_DAYS, Days, dt_text, midnight, parse_date
+from brandloom.functions.days import WINDOW_DAYS, Days, dt_text, midnight, parse_date, utc_day
 from brandloom.models.dwell import DwellModel, DwellSettings
 from brandloom.models.dwell_training import fit_dwell_model
 from brandloom.operators import dwell, evaluation
 from brandloom.operators.dwell import Eligibility
+from brandloom.operators.page_dwell import IDLE_SECONDS, measured_views
 from brandloom.operators.recall import RECALL_LENGTH
 from brandloom.session import in_parallel
 from brandloom.sources import outputs
@@ -25,6 +26,19 @@ DWELL_INPUTS = ("shop_events", "products")
 HOLDOUT_FOLDS = 5
 
 
+def measure_page_dwell(
+    inputs: Inputs, warehouse: Warehouse, idle_seconds: int = IDLE_SECONDS
+) -> DataFrame:
+    """Replace measured_views and return it. It has the log's columns, with every view's dwell
+    time as `dwell_sec`, so the dwell recall can read it in place of the log.
+    """
+    views = measured_views(*inputs.require(*DWELL_INPUTS), idle_seconds)
+    unused = dict.fromkeys(("sect_b_cd", "amount", "referrer"), F.lit(None))
+    as_log = views.withColumnRenamed("dwell", "dwell_sec").withColumns(unused)
+    dated = as_log.withColumn("dt", dt_text(utc_day("event_ts")))
+    return warehouse[outputs.MEASURED_VIEWS].overwrite(dated)
+
+
 def dwell_pairs(inputs: Inputs, target_dates: Days) -> DataFrame:
     """Views and dwell per target date, customer and brand, before any test of eligibility."""
     return dwell.window_dwell(*inputs.require(*DWELL_INPUTS), target_dates)

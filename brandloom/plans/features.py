@@ -1,21 +1,41 @@
 """Jobs that make the feature layout and the customer and brand features afresh."""
 
+from dataclasses import asdict, dataclass, replace
+
 from pyspark.sql import DataFrame
 
 from brandloom.operators import features
+from brandloom.operators.feature_history import feature_versions
 from brandloom.operators.layout import FeatureLayout
 from brandloom.operators.pairs import FeatureSet
 from brandloom.session import in_parallel
 from brandloom.sources import outputs
 from brandloom.sources.inputs import Inputs
+from brandloom.sources.ledgers import LedgerSpec
 from brandloom.sources.scratch import materialize, staged
-from brandloom.sources.tables import TableSpec, Warehouse
+from brandloom.sources.tables import Run, TableSpec, Warehouse
 
 CUSTOMER_FEATURE_INPUTS = ("daily_sect_view_cnt", "scope_customers")
 BRAND_FEATURE_INPUTS = ("daily_prd_view_cnt", "products")
 FEATURE_INPUTS = CUSTOMER_FEATURE_INPUTS + BRAND_FEATURE_INPUTS
 
 
+@dataclass(frozen=True)
+class RunningTables:
+    """The names of the two feature tables that deliveries keep current."""
+
+    customer_table: str = outputs.RUNNING_CUSTOMER_FEATURES.name
+    brand_table: str = outputs.RUNNING_BRAND_FEATURES.name
+
+    @property
+    def customers(self) -> LedgerSpec:
+        return replace(outputs.RUNNING_CUSTOMER_FEATURES, name=self.customer_table)
+
+    @property
+    def brands(self) -> LedgerSpec:
+        return replace(outputs.RUNNING_BRAND_FEATURES, name=self.brand_table)
+
+
 def current_layout(inputs: Inputs) -> FeatureLayout:
     """The layout for all categories that have page views by now."""
     return FeatureLayout.of(inputs["daily_sect_view_cnt"])
@@ -53,10 +73,37 @@ def current_features(inputs: Inputs) -> FeatureSet:
     return FeatureSet(layout, customers, brands)
 
 
-def publish_layout(warehouse: Warehouse, layout: FeatureLayout) -> DataFrame:
-    """Replace feature_offsets and category_numbering, and return the latter."""
-    warehouse[outputs.FEATURE_OFFSETS].write(layout.offsets())
-    return warehouse[outputs.CATEGORY_NUMBERING].overwrite(layout.numbering.hint("rebalance"))
+def publish_layout(
+    warehouse: Warehouse, layout: FeatureLayout, running: dict | None = None
+) -> DataFrame:
+    """Replace feature_offsets and category_numbering, and return the latter.
+
+    `running` names the running features that go with the layout in place of published ones.
+    """
+    table, rows = warehouse[outputs.CATEGORY_NUMBERING], layout.numbering.hint("rebalance")
+    stored, _ = in_parallel(
+        warehouse.spark,
+        lambda: table.overwrite(rows, categories=layout.categories, running=running),
+        lambda: warehouse[outputs.FEATURE_OFFSETS].write(layout.offsets()),
+    )
+    return stored
+
+
+def serve_running_features(
+    warehouse: Warehouse, layout: FeatureLayout, tables: RunningTables
+) -> None:
+    """Make the running features, as they are now, those that `stored_features` returns."""
+    versions = [warehouse[table].version for table in (tables.customers, tables.brands)]
+    publish_layout(warehouse, layout, {"tables": asdict(tables), "versions": versions})
+
+
+def adopt_running_features(run: Run) -> DataFrame:
+    """Give a run the running features that its warehouse serves, and return their numbering."""
+    running = run.warehouse[outputs.CATEGORY_NUMBERING].read_report()["running"]
+    if running is None:
+        raise ValueError(f"{run.warehouse.root} serves no running features")
+    layout = stored_layout(run.warehouse)
+    return publish_layout(run, replace(layout, numbering=materialize(layout.numbering)), running)
 
 
 def publish_customer_features(
@@ -64,9 +111,7 @@ def publish_customer_features(
 ) -> DataFrame:
     """Replace pcid_features and return it."""
     table = warehouse[outputs.CUSTOMER_FEATURES]
-    stored = table.overwrite(_customer_features(inputs, layout))
-    table.write_report(categories=layout.categories)
-    return stored
+    return table.overwrite(_customer_features(inputs, layout), layout=layout.digest)
 
 
 def publish_brand_features(
@@ -77,13 +122,9 @@ def publish_brand_features(
     """
     table = warehouse[outputs.BRAND_FEATURES]
     with staged(brand_visitors(inputs)) as visitors:
-        stored, left_out = in_parallel(
-            inputs.spark,
-            lambda: table.overwrite(features.brand_features(visitors, layout)),
-            visitors.join(layout.numbering, "cate1", "left_anti").count,
-        )
-    table.write_report(categories=layout.categories, pairs_in_unknown_categories=left_out)
-    return stored
+        left_out = visitors.join(layout.numbering, "cate1", "left_anti").count()
+        rows = features.brand_features(visitors, layout)
+        return table.overwrite(rows, layout=layout.digest, pairs_in_unknown_categories=left_out)
 
 
 def publish_features(inputs: Inputs, warehouse: Warehouse) -> FeatureSet:
@@ -101,21 +142,38 @@ def publish_features(inputs: Inputs, warehouse: Warehouse) -> FeatureSet:
 
 def stored_layout(warehouse: Warehouse) -> FeatureLayout:
     """The layout that `publish_layout` left in this warehouse."""
-    offsets = warehouse[outputs.FEATURE_OFFSETS].read().first()
-    return FeatureLayout(warehouse[outputs.CATEGORY_NUMBERING].read(), offsets.brand_emb)
+    table = warehouse[outputs.CATEGORY_NUMBERING]
+    return FeatureLayout(table.read(), table.read_report()["categories"])
 
 
 def stored_features(warehouse: Warehouse) -> FeatureSet:
-    """The published features. Raises ValueError if publishing stopped halfway, so that a table
-    was made for another number of categories than the stored layout has.
+    """The published or running features that go with the stored layout.
+
+    Raises ValueError if publishing stopped halfway, so that a table has other category codes.
     """
     layout = stored_layout(warehouse)
-    tables = [warehouse[outputs.CUSTOMER_FEATURES], warehouse[outputs.BRAND_FEATURES]]
-    customers, brands = (table.read() for table in tables)
-    for table in tables:
-        if table.read_report()["categories"] != layout.categories:
+    running = warehouse[outputs.CATEGORY_NUMBERING].read_report()["running"]
+    if running is None:
+        tables = [warehouse[outputs.CUSTOMER_FEATURES], warehouse[outputs.BRAND_FEATURES]]
+        found = [(table.read(), table.read_report()) for table in tables]
+    else:
+        home = warehouse.warehouse if isinstance(warehouse, Run) else warehouse
+        names = RunningTables(**running["tables"])
+        tables = [home[names.customers], home[names.brands]]
+        pinned = zip(tables, running["versions"])
+        found = [(table.read(version=version), table.notes(version)) for table, version in pinned]
+    for table, (_, notes) in zip(tables, found):
+        if notes["layout"] != layout.digest:
             raise ValueError(f"{table.folder} doesn't fit the stored layout; publish it again")
-    return FeatureSet(layout, customers, brands)
+    return FeatureSet(layout, *(rows for rows, _ in found))
+
+
+def backfill_feature_history(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
+    """Replace feature_versions, whose report holds the category codes in order, and return it."""
+    category_views, scope, product_views, products = inputs.require(*FEATURE_INPUTS)
+    layout, visits = current_layout(inputs), features.brand_visits(product_views, products, "dt")
+    versions = feature_versions(category_views, scope, visits, layout)
+    return warehouse[outputs.FEATURE_VERSIONS].overwrite(versions, codes=layout.codes())
 
 
 def publish_share_matrix(inputs: Inputs, warehouse: Warehouse) -> DataFrame:

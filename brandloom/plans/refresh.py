@@ -1,122 +1,146 @@
 """Jobs that keep features current from deliveries of new daily rows, without the history.
 
 A delivery has a name, such as its day; the first one is the history itself. Repeating a
-delivery, or restarting it after a failure, counts nothing twice.
+delivery, or restarting it after a failure, counts nothing twice. What a delivery shuffles and
+writes follows its own size, not that of the stored state.
 """
 
-from functools import partial, reduce
-from hashlib import sha256
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brandloom.functions.days import Days
 from brandloom.operators import features
-from brandloom.operators.changes import add_counts
 from brandloom.operators.layout import FeatureLayout
 from brandloom.plans.change_feeds import apply_differences
-from brandloom.plans.features import FEATURE_INPUTS
+from brandloom.plans.features import FEATURE_INPUTS, RunningTables, serve_running_features
+from brandloom.session import in_parallel
 from brandloom.sources import outputs
-from brandloom.sources.files import Location
 from brandloom.sources.inputs import Inputs
-from brandloom.sources.scratch import materialize, staged
-from brandloom.sources.tables import Table, Warehouse
+from brandloom.sources.scratch import staged, staging
+from brandloom.sources.tables import Warehouse
 
 
-def _affected_customers(new_views: DataFrame, scope: DataFrame, featured: DataFrame) -> DataFrame:
-    """The pcids with new views, those in scope without features, and those the other way round."""
-    sources = (
-        new_views.selectExpr("pcid", "'views' AS source"),
-        scope.selectExpr("userid AS pcid", "'scope' AS source"),
-        featured.selectExpr("pcid", "'features' AS source"),
-    )
-    is_affected = F.expr(
-        "bool_or(source = 'views') OR bool_or(source = 'scope') != bool_or(source = 'features')"
-    )
-    marked = reduce(DataFrame.union, sources).groupBy("pcid").agg(is_affected.alias("is_affected"))
-    return marked.where("is_affected").select("pcid")
+def _scope_digest(scope: DataFrame) -> str:
+    return str(scope.selectExpr("sum(CAST(xxhash64(userid) AS DECIMAL(38)))").first()[0])
 
 
-def _stamp(table: Table, deliveries: set[str], layout: FeatureLayout) -> Location:
-    """The record that the features were made current for these deliveries under this layout."""
-    # No category is ever lost from the totals, so their number tells the layouts apart.
-    state = repr((sorted(deliveries), layout.categories))
-    return table.folder / "_states" / f"{sha256(state.encode()).hexdigest()}.json"
+def _moved_customers(scope: DataFrame, featured: DataFrame) -> DataFrame:
+    """The pcids that are in scope without features, or the other way round."""
+    served = scope.selectExpr("userid AS pcid", "true AS served")
+    both = served.union(featured.selectExpr("pcid", "false")).groupBy("pcid")
+    return both.agg(F.expr("min(served) = max(served) AS moved")).where("moved").select("pcid")
 
 
 def refresh_customer_features(
-    warehouse: Warehouse, delivery: str, category_views: DataFrame, scope: DataFrame
+    warehouse: Warehouse,
+    delivery: str,
+    category_views: DataFrame,
+    scope: DataFrame,
+    tables: RunningTables = RunningTables(),
 ) -> FeatureLayout:
     """Add category views to the running totals, update the features that change, and return
     the layout that they now have.
 
-    Totals are kept for all customers, because the scope can change from day to day. Usually only
-    the affected customers' features are made again. Everybody's are after a new category, which
-    renumbers them, and after a delivery that reached the totals but not the features.
+    Totals are kept for all customers, because the scope can change from day to day. Only the
+    features of customers with new views, or who entered or left the scope, are made again.
+    Everybody's are after a new category, which renumbers them.
     """
-    keys, state = ["pcid", "sect_b_cd"], warehouse[outputs.CATEGORY_TOTALS]
-    table = warehouse[outputs.RUNNING_CUSTOMER_FEATURES]
-    with staged(features.category_totals(category_views)) as new_totals:
-        state.merge(new_totals, partial(add_counts, keys=keys), delivery)
-    totals, deliveries = state.read(), set(state.merged_changes())
-    layout = FeatureLayout.of(totals)
-    table.finish_merge()
-    if table.has_merged(delivery) or _stamp(table, deliveries, layout).exists():
+    totals, categories = warehouse[outputs.CATEGORY_TOTALS], warehouse[outputs.KNOWN_CATEGORIES]
+    totals.append(features.category_totals(category_views), delivery)
+    listed = categories.notes().get("totals", 0)
+    if listed < totals.version:
+        new = totals.changes_since(listed).select("sect_b_cd").distinct()
+        categories.append(new, str(totals.version), totals=totals.version)
+    layout, table = FeatureLayout.of(categories.read()), warehouse[tables.customers]
+    made_from = table.notes()
+    notes = {"totals": totals.version, "layout": layout.digest, "scope": _scope_digest(scope)}
+    if made_from == notes:
         return layout
 
-    affected = None
-    if _stamp(table, deliveries - {delivery}, layout).exists():
-        affected = materialize(_affected_customers(category_views, scope, table.read()))
-        totals = totals.join(affected, "pcid", "left_semi")
-    fresh = features.customer_features(totals, scope, layout)
-    apply_differences(table, warehouse[outputs.CUSTOMER_FEATURE_CHANGES], fresh, delivery, affected)
-    _stamp(table, deliveries, layout).write_record({"delivery": delivery})
+    with staging() as stage:
+        affected = None
+        if made_from.get("layout") == layout.digest:
+            affected = totals.changes_since(made_from["totals"]).select("pcid")
+            if made_from["scope"] != notes["scope"]:
+                affected = stage(affected.union(_moved_customers(scope, table.read())))
+        fresh = features.customer_features(totals.read(affected), scope, layout)
+        feed = warehouse[outputs.change_feed(table.spec)]
+        apply_differences(table, feed, fresh, delivery, affected, **notes)
     return layout
 
 
+def add_visitors(
+    warehouse: Warehouse, delivery: str, product_views: DataFrame, products: DataFrame
+) -> None:
+    """Store a delivery's first-time visitors of each brand and category, and count them."""
+    known, counts = warehouse[outputs.KNOWN_VISITORS], warehouse[outputs.VISITOR_COUNTS]
+    if not known.has(delivery):
+        visits = features.brand_visits(product_views.where("pcid IS NOT NULL"), products).distinct()
+        if known.exists():
+            with staged(visits) as own:
+                known.append(own.join(known.read(own), own.columns, "left_anti"), delivery)
+        else:
+            known.append(visits, delivery)
+    for uncounted in known.change_ids()[counts.version :]:
+        new = known.change(uncounted).groupBy("brd_id", "cate1")
+        counts.append(new.agg(F.count("*").alias("visitors")), uncounted)
+
+
 def refresh_brand_features(
     warehouse: Warehouse,
     delivery: str,
-    product_views: DataFrame,
-    products: DataFrame,
     layout: FeatureLayout,
+    tables: RunningTables = RunningTables(),
 ) -> None:
-    """Add product views to the visitor state, and update the features that change.
+    """Update the brand features from the counts of `add_visitors`, one per brand and category."""
+    counts, table = warehouse[outputs.VISITOR_COUNTS], warehouse[tables.brands]
+    notes = {"counts": counts.version, "layout": layout.digest}
+    if table.notes() != notes:
+        fresh = features.brand_features(counts.read(), layout)
+        feed = warehouse[outputs.change_feed(table.spec)]
+        apply_differences(table, feed, fresh, delivery, **notes)
 
-    The state only grows. Each delivery stores its first-time visitors of a brand and category,
-    and their counts, in a partition of its own; the features need just the counts.
-    """
-    known, counts = warehouse[outputs.KNOWN_VISITORS], warehouse[outputs.VISITOR_COUNTS]
-    table = warehouse[outputs.RUNNING_BRAND_FEATURES]
-    if table.has_merged(delivery):
-        return
-    visits = features.brand_visits(product_views.where("pcid IS NOT NULL"), products).distinct()
-    if known.exists():
-        earlier = known.read().where(F.col("delivery") != delivery)
-        visits = visits.join(earlier, visits.columns, "left_anti")
-    first_visits = known.replace_partition(visits, delivery)
-    new_counts = first_visits.groupBy("brd_id", "cate1").agg(F.count("*").alias("visitors"))
-    counts.replace_partition(new_counts, delivery)
-    visitors = counts.read().groupBy("brd_id", "cate1").agg(F.sum("visitors").alias("visitors"))
-    feed = warehouse[outputs.BRAND_FEATURE_CHANGES]
-    apply_differences(table, feed, features.brand_features(visitors, layout), delivery)
-
-
-def _refuse_overlap(totals: Table, days: Days) -> None:
-    totals.finish_merge()
-    for delivery in totals.merged_changes():
-        earlier = Days.between(*delivery.split("_"))
-        if earlier != days and earlier.first <= days.last and days.first <= earlier.last:
-            raise ValueError(f"the delivery {delivery} has already counted some of these days")
-
-
-def refresh_features(inputs: Inputs, warehouse: Warehouse, days: Days) -> None:
-    """Deliver these days of the daily tables to both kinds of features.
-
-    The same days can be delivered again. Days that overlap another delivery raise ValueError.
+
+def deliver_views(
+    inputs: Inputs,
+    warehouse: Warehouse,
+    delivery: str,
+    category_views: DataFrame,
+    product_views: DataFrame,
+    tables: RunningTables = RunningTables(),
+) -> None:
+    """Update both kinds of features, and make them those that training and re-ranking read."""
+    scope, products = inputs.require("scope_customers", "products")
+    layout, _ = in_parallel(
+        inputs.spark,
+        lambda: refresh_customer_features(warehouse, delivery, category_views, scope, tables),
+        lambda: add_visitors(warehouse, delivery, product_views, products),
+    )
+    refresh_brand_features(warehouse, delivery, layout, tables)
+    serve_running_features(warehouse, layout, tables)
+
+
+def refresh_features(
+    inputs: Inputs, warehouse: Warehouse, days: Days, tables: RunningTables = RunningTables()
+) -> None:
+    """Bring the features up to date with these days of the daily tables.
+
+    Any days can be given again, for instance after rows were loaded late. What each day has
+    contributed so far is stored, and only the difference is delivered.
     """
-    category_views, scope, product_views, products = inputs.require(*FEATURE_INPUTS)
-    _refuse_overlap(warehouse[outputs.CATEGORY_TOTALS], days)
-    delivery, is_new = f"{days.first}_{days.last}", days.holds_dt()
-    layout = refresh_customer_features(warehouse, delivery, category_views.where(is_new), scope)
-    refresh_brand_features(warehouse, delivery, product_views.where(is_new), products, layout)
+    category_views, _, product_views, _ = inputs.require(*FEATURE_INPUTS)
+    counted, totals = warehouse[outputs.COUNTED_VIEWS], warehouse[outputs.CATEGORY_TOTALS]
+    if (warehouse.root / "deliveries").exists():
+        raise ValueError("these running features are fed from the log, not from the daily tables")
+    for interrupted in sorted({*counted.change_ids()} - {*totals.change_ids()}):
+        totals.append(features.category_totals(counted.change(interrupted)), interrupted)
+
+    keys, is_due = counted.spec.keys, days.holds_dt()
+    now = category_views.where(is_due).selectExpr(*keys, "view_cnt", "1L AS row_cnt")
+    before = counted.read().where(is_due).selectExpr(*keys, "-view_cnt", "-row_cnt")
+    sums = (F.sum(name).alias(name) for name in ("view_cnt", "row_cnt"))
+    new = now.union(before).groupBy(*keys).agg(*sums).where("view_cnt != 0 OR row_cnt != 0")
+    delivery = f"{days.first}_{days.last}_{counted.version + 1}"
+    counted.append(new, delivery)
+    visits = product_views.where(is_due)
+    deliver_views(inputs, warehouse, delivery, counted.change(delivery), visits, tables)

@@ -128,17 +128,35 @@ def _report_frame(spark: SparkSession, rows: list[dict], columns: str) -> DataFr
     return spark.createDataFrame(pa.Table.from_pylist(rows), columns)
 
 
-def fit_model(warehouse: Warehouse, settings: TrainingSettings = TrainingSettings()) -> None:
-    """Train from scratch and save the model where the serving jobs find it."""
-    epochs = train_epochs(_lines(warehouse), _untrained(warehouse, settings), settings)
-    save_model(epochs[-1], warehouse[outputs.PREFERENCE_MODEL])
+def fit_model(
+    warehouse: Warehouse,
+    settings: TrainingSettings = TrainingSettings(),
+    best_epoch: bool = False,
+    previous: Warehouse | None = None,
+) -> int:
+    """Train, from scratch or from the model saved in `previous`, and save the last or the
+    `best_epoch`'s model where the serving jobs find it. Returns the number of that epoch.
+    """
+    lines, start = _lines(warehouse), _untrained(warehouse, settings)
+    if previous is not None:
+        earlier = load_model(previous[outputs.PREFERENCE_MODEL])
+        start = earlier.carried_over(start.categories, settings.seed)
+    models = train_epochs(lines, start, settings)
+    kept = _best_place(_areas(lines, "validate", models)) if best_epoch else len(models) - 1
+    save_model(models[kept], warehouse[outputs.PREFERENCE_MODEL])
+    return kept + 1
 
 
-def train_model(warehouse: Warehouse, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
+def train_model(
+    warehouse: Warehouse,
+    settings: TrainingSettings = TrainingSettings(),
+    best_epoch: bool = False,
+    previous: Warehouse | None = None,
+) -> DataFrame:
     """`fit_model`; then, with the reloaded model, report the validate AUC and replace
     test_probabilities. Returns pcid, brand, label, split and probability of all lines.
     """
-    fit_model(warehouse, settings)
+    epoch = fit_model(warehouse, settings, best_epoch, previous)
     table, lines = warehouse[outputs.PREFERENCE_MODEL], _lines(warehouse)
     model = load_model(table)
     scored = _with_probability(lines, model)
@@ -147,7 +165,8 @@ def train_model(warehouse: Warehouse, settings: TrainingSettings = TrainingSetti
         lambda: _areas(lines, "validate", [model]),
         lambda: warehouse[outputs.TEST_PROBABILITIES].overwrite(scored.where("split = 'test'")),
     )
-    table.write_report(settings=asdict(settings), validate_auc=area)
+    origin = {"epoch": epoch, "continued_from": previous and previous.root.path}
+    table.write_report(settings=asdict(settings), validate_auc=area, **origin)
     return scored
 
 
@@ -176,8 +195,8 @@ def train_keeping_best_epoch(
         {
             "epoch": place + 1,
             "line_count": line_count,
-            "train_loss": losses.get(("train", place), 0.0),
-            "validate_loss": losses.get(("validate", place), 0.0),
+            "train_loss": losses.get(("train", place)),
+            "validate_loss": losses.get(("validate", place)),
             "validate_auc": area,
             "best": place == best,
         }

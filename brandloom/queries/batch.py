@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from brandloom.functions.days import Days
 from brandloom.operators.quality import FOREIGN_KEYS, quality_report
 from brandloom.plans.daily_batch import BATCH_INPUTS, finished_stages, run_daily_batch
+from brandloom.plans.daily_loop import run_daily_loop, update_from_log
 from brandloom.plans.end_to_end import recommend_from_behaviour
+from brandloom.plans.features import stored_features
 from brandloom.queries.dates import TARGET_DATE
 from brandloom.sources import outputs
 from brandloom.sources.inputs import INPUT_COLUMNS, Inputs
@@ -17,6 +20,19 @@ def daily_brand_run(
     """Run all seven stages, and show each customer's recall list next to their re-ranked list."""
     warehouse = Warehouse.temporary(spark)
     run_daily_batch(Inputs.from_folder(spark, data_dir), warehouse, target_date)
+    return _both_lists(warehouse)
+
+
+def daily_loop_run(spark: SparkSession, data_dir: str, target_date: str = TARGET_DATE) -> DataFrame:
+    """Go from the target date's log to new lists, and show them with each customer's features."""
+    inputs, warehouse = Inputs.from_folder(spark, data_dir), Warehouse.temporary(spark)
+    update_from_log(inputs, warehouse, Days.ending(target_date, 2).first)
+    run_daily_loop(inputs, warehouse, target_date)
+    customers = stored_features(warehouse).customers.selectExpr("pcid AS userid", "feat1")
+    return customers.join(_both_lists(warehouse), "userid", "full").fillna(0, "rerank_size")
+
+
+def _both_lists(warehouse: Warehouse) -> DataFrame:
     recalled = warehouse[outputs.RECALL_LISTS].read().alias("recall")
     reranked = warehouse[outputs.RERANK_LISTS].read().alias("rerank")
     return recalled.join(reranked, "userid", "full").selectExpr(

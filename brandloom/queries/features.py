@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brandloom.functions.days import to_dt
+from brandloom.functions.days import Days, to_dt
 from brandloom.operators.features import brand_shares
 from brandloom.operators.layout import known_categories
 from brandloom.plans import features, refresh
+from brandloom.plans.daily_loop import update_from_log
 from brandloom.plans.features import BRAND_FEATURE_INPUTS, CUSTOMER_FEATURE_INPUTS
-from brandloom.queries.dates import HISTORY_END
+from brandloom.queries.dates import HISTORY_END, TARGET_DATE
 from brandloom.sources import outputs
 from brandloom.sources.inputs import Inputs
-from brandloom.sources.tables import Table, Warehouse
+from brandloom.sources.ledgers import LedgerSpec
+from brandloom.sources.tables import Warehouse
 
 
 def feature_layout_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,8 +118,8 @@ def _deliveries(daily_rows: DataFrame, new_day: str) -> dict[str, DataFrame]:
     return {"history": daily_rows.where(is_old), new_day: daily_rows.where(~is_old)}
 
 
-def _with_change(table: Table, feed: Table, delivery: str) -> DataFrame:
-    key = table.spec.hashed_by
+def _with_change(warehouse: Warehouse, spec: LedgerSpec, delivery: str) -> DataFrame:
+    table, feed, [key] = warehouse[spec], warehouse[outputs.change_feed(spec)], spec.keys
     change = "CASE change WHEN 'insert' THEN 'new' WHEN 'update' THEN 'changed' ELSE 'same' END"
     changes = feed.read([delivery]).select(key, "change")
     return table.read().join(changes, key, "left").withColumn("change", F.expr(change))
@@ -143,8 +145,7 @@ def customer_features_refresh(
     warehouse = Warehouse.temporary(spark)
     for delivery, rows in _deliveries(views, new_day).items():
         refresh.refresh_customer_features(warehouse, delivery, rows, scope)
-    table = warehouse[outputs.RUNNING_CUSTOMER_FEATURES]
-    return _with_change(table, warehouse[outputs.CUSTOMER_FEATURE_CHANGES], new_day)
+    return _with_change(warehouse, outputs.RUNNING_CUSTOMER_FEATURES, new_day)
 
 
 REFRESHED_CUSTOMER_FEATURES_SQL = _with_change_sql(
@@ -163,11 +164,11 @@ def brand_features_refresh(
     views, products, _ = inputs.require(*BRAND_FEATURE_INPUTS, "daily_sect_view_cnt")
     layout = features.current_layout(inputs)
     for delivery, rows in _deliveries(views, new_day).items():
-        refresh.refresh_brand_features(warehouse, delivery, rows, products, layout)
-    added = warehouse[outputs.VISITOR_COUNTS].read([new_day]).join(layout.numbering, "cate1")
-    table = warehouse[outputs.RUNNING_BRAND_FEATURES]
+        refresh.add_visitors(warehouse, delivery, rows, products)
+        refresh.refresh_brand_features(warehouse, delivery, layout)
+    added = warehouse[outputs.VISITOR_COUNTS].change(new_day).join(layout.numbering, "cate1")
     return (
-        _with_change(table, warehouse[outputs.BRAND_FEATURE_CHANGES], new_day)
+        _with_change(warehouse, outputs.RUNNING_BRAND_FEATURES, new_day)
         .join(added.groupBy("brd_id").agg(F.sum("visitors").alias("added")), "brd_id", "left")
         .selectExpr("brd_id", "feat1", "feat2", "zeroifnull(added) AS new_visitors", "change")
     )
@@ -185,6 +186,107 @@ LEFT JOIN (SELECT brd_id, count(*) AS added FROM first_visits GROUP BY ALL) USIN
 """
 
 
+def log_to_features_update(
+    spark: SparkSession, data_dir: str, target_date: str = TARGET_DATE
+) -> DataFrame:
+    """Deliver the log up to the day before, and then the target date's, to histories and features.
+
+    Returns both kinds of features, with the `total` behind their shares and what the day changed.
+    """
+    inputs, warehouse = Inputs.from_folder(spark, data_dir), Warehouse.temporary(spark)
+    for day in Days.ending(target_date, 2).dates():
+        update_from_log(inputs, warehouse, day)
+
+    def with_total(kind: str, table: LedgerSpec, counts: DataFrame, count: str) -> DataFrame:
+        [key] = table.keys
+        totals = counts.groupBy(key).agg(F.sum(count).alias("total"))
+        rows = _with_change(warehouse, table, target_date).join(totals, key)
+        return rows.selectExpr(f"'{kind}' kind", f"{key} id", "feat1", "feat2", "total", "change")
+
+    numbering = features.stored_layout(warehouse).numbering
+    views = warehouse[outputs.CATEGORY_TOTALS].read()
+    visitors = warehouse[outputs.VISITOR_COUNTS].read().join(numbering, "cate1")
+    customers = with_total("customer", outputs.RUNNING_CUSTOMER_FEATURES, views, "view_cnt")
+    brands = with_total("brand", outputs.RUNNING_BRAND_FEATURES, visitors, "visitors")
+    return customers.union(brands)
+
+
+def with_log_sql(statement: str, received_before: str) -> str:
+    """A statement over the three histories, extended by the usable events received so far."""
+    events = f"""(SELECT DISTINCT * FROM shop_events
+                  WHERE pcid IS NOT NULL AND event_ts IS NOT NULL
+                    AND make_timestamp(epoch_us(received_at)) < '{received_before}')"""
+    additions = {
+        "daily_sect_view_cnt": f"""pcid, sect_b_cd, 1 AS view_cnt FROM {events}
+                                   WHERE event_type = 'section'""",
+        "daily_prd_view_cnt": f"pcid, prd_id FROM {events} WHERE event_type = 'view'",
+        "daily_cust_brand": f"""
+            pcid, brd_id, (event_type = 'view')::INT AS view_cnt,
+            (event_type = 'cart')::INT AS cart_cnt, (event_type = 'order')::INT AS ord_cnt
+            FROM {events} JOIN products USING (prd_id)
+            WHERE event_type IN ('view', 'cart', 'order') AND brd_id IS NOT NULL""",
+    }
+    for table, rows in additions.items():
+        statement = statement.replace(table, f"(FROM {table} UNION ALL BY NAME SELECT {rows})")
+    return statement
+
+
+_BOTH_FEATURES_SQL = f"""
+SELECT 'customer' AS kind, pcid AS id, feat1, feat2, total
+FROM ({CUSTOMER_FEATURES_SQL})
+JOIN (SELECT DISTINCT pcid, total FROM ({CUSTOMER_SHARES_SQL})) USING (pcid)
+UNION ALL
+SELECT 'brand', brd_id, feat1, feat2, total
+FROM ({BRAND_FEATURES_SQL})
+JOIN (SELECT brd_id, sum(visitors)::BIGINT AS total FROM ({BRAND_SHARES_SQL})
+      WHERE indexed GROUP BY ALL) USING (brd_id)
+"""
+
+FEATURES_AFTER_LOG_SQL = f"""
+SELECT b.*, CASE WHEN a.feat1 IS NULL THEN 'new'
+                 WHEN a.feat1 = b.feat1 THEN 'same' ELSE 'changed' END AS change
+FROM ({with_log_sql(_BOTH_FEATURES_SQL, Days.only(TARGET_DATE).end.isoformat())}) b
+LEFT JOIN ({with_log_sql(_BOTH_FEATURES_SQL, TARGET_DATE)}) a USING (kind, id)
+"""
+
+
+def feature_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the customer and brand features of every past day, as dated versions."""
+    inputs = Inputs.from_folder(spark, data_dir)
+    return features.backfill_feature_history(inputs, Warehouse.temporary(spark))
+
+
+FEATURE_VERSIONS_SQL = f"""
+WITH days AS (
+    SELECT dt AS day, row_number() OVER (ORDER BY dt) AS n, lead(dt) OVER (ORDER BY dt) AS next_day
+    FROM (SELECT dt FROM daily_sect_view_cnt UNION SELECT dt FROM daily_prd_view_cnt)
+),
+counts AS (
+    SELECT 'customer' AS kind, pcid AS id, day, sect_b_cd AS cate1, sum(view_cnt) AS part
+    FROM daily_sect_view_cnt JOIN days ON dt <= day
+    WHERE pcid IN (SELECT userid FROM scope_customers) GROUP BY ALL
+    UNION ALL
+    SELECT 'brand', brd_id, day, cate1, count(DISTINCT pcid)
+    FROM daily_prd_view_cnt JOIN products USING (prd_id) JOIN days ON dt <= day
+    WHERE brd_id IS NOT NULL GROUP BY ALL
+),
+shares AS (
+    SELECT *, {share_sql("part", "sum(part) OVER (PARTITION BY kind, id, day)")} AS share,
+           cat_id + if(kind = 'brand', brand_emb, 0) AS place
+    FROM counts JOIN ({FEATURE_LAYOUT_SQL}) USING (cate1)
+),
+daily AS (
+    SELECT kind, id, day, string_agg(place || ':' || share, ' ' ORDER BY cat_id) AS feat1,
+           coalesce(list(cat_id ORDER BY cat_id) FILTER (share >= 0.1), []) AS feat2
+    FROM shares WHERE share > 0 GROUP BY kind, id, day
+)
+SELECT kind, id, min(day) AS valid_from, arg_max_null(next_day, n) AS valid_to, feat1, feat2
+FROM (SELECT *, n - row_number() OVER (PARTITION BY kind, id, feat1 ORDER BY n) AS run
+      FROM daily JOIN days USING (day))
+GROUP BY kind, id, feat1, feat2, run
+"""
+
+
 def pair_features_sql(pairs: str) -> str:
     """Those rows of `pairs` (userid, brand) that have features, with is_match, line, affinity."""
     return f"""

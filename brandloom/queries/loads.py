@@ -6,6 +6,7 @@ from brandloom.functions.days import Days
 from brandloom.operators.profiles import preference_labels
 from brandloom.operators.quality import arrival_delays, label_agreement
 from brandloom.plans import loads, profiles
+from brandloom.plans.dwell import measure_page_dwell
 from brandloom.queries.dates import HISTORY_START, LOG_START, TARGET_DATE
 from brandloom.sources.inputs import Inputs
 from brandloom.sources.tables import Warehouse
@@ -65,6 +66,25 @@ FROM shop_events GROUP BY delay_days
 """
 
 
+def page_dwell_measure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every product view a dwell time: the reported one, or the time to the next event."""
+    stored = measure_page_dwell(Inputs.from_folder(spark, data_dir), Warehouse.temporary(spark))
+    return stored.selectExpr(
+        "event_id", "pcid", "brand", "measured_sec", "dwell_sec AS dwell", "source"
+    )
+
+
+PAGE_DWELL_SQL = f"""
+SELECT event_id, pcid, brd_id AS brand, if(gap <= 1800, gap, NULL) AS measured_sec,
+       if(dwell_sec >= 0, dwell_sec, coalesce(measured_sec, 0)) AS dwell,
+       if(dwell_sec >= 0, 'reported', if(measured_sec IS NULL, 'none', 'measured')) AS source
+FROM (SELECT *, (lead(epoch_us(event_ts)) OVER (PARTITION BY pcid ORDER BY event_ts, event_id)
+                 - epoch_us(event_ts)) // 1000000 AS gap
+      FROM ({DATED_EVENTS_SQL}) WHERE event_type IN ('section', 'view', 'cart', 'order'))
+WHERE event_type = 'view'
+"""
+
+
 def _full_load(
     spark: SparkSession, data_dir: str, kind: str, start_date: str, target_date: str
 ) -> DataFrame:

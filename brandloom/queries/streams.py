@@ -9,22 +9,16 @@ from brandloom.queries.loads import DATED_EVENTS_SQL, action_counts_sql
 from brandloom.queries.serving import ready_to_serve
 from brandloom.sources import outputs
 from brandloom.sources.inputs import Inputs, input_path
-from brandloom.sources.tables import Table, Warehouse
+from brandloom.sources.tables import Warehouse
 from brandloom.streaming.arrivals import replay
 from brandloom.streaming.jobs import COUNTING_STREAMS, CountingStream, keep_reranked
 
 
-def _final_rows(table: Table) -> DataFrame:
-    # A stream that never had a batch has written nothing.
-    table.create_if_missing()
-    return table.read()
-
-
 def _replayed(spark: SparkSession, data_dir: str, stream: CountingStream) -> DataFrame:
     _, static = Inputs.from_folder(spark, data_dir).require(stream.arriving, stream.static)
     warehouse, path = Warehouse.temporary(spark), input_path(data_dir, stream.arriving)
     replay(spark, path, stream.arriving, lambda rows: stream.start(rows, static, warehouse))
-    return _final_rows(warehouse[stream.output])
+    return warehouse[stream.output].read()
 
 
 def stream_daily_cust_brand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,4 +76,4 @@ def stream_candidate_rerank(spark: SparkSession, data_dir: str) -> DataFrame:
         return keep_reranked(lists, ranker, catalog, warehouse)
 
     replay(spark, input_path(data_dir, "candidate_lists"), "candidate_lists", start)
-    return _final_rows(warehouse[outputs.LIVE_RERANK])
+    return warehouse[outputs.LIVE_RERANK].read()

@@ -47,6 +47,13 @@ class Location:
         entries = self.file_system.listStatus(self.hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files below the folder."""
+        return self.file_system.getContentSummary(self.hadoop_path).getLength()
+
+    def sibling(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path.rpartition('/')[0]}/{name}", self)
+
     def make_folder(self) -> None:
         self.file_system.mkdirs(self.hadoop_path)
 
@@ -64,8 +71,7 @@ class Location:
 
     def write_record(self, record: dict) -> None:
         """Write a new JSON file that appears whole or not at all."""
-        folder = self.path.rpartition("/")[0]
-        draft = Location(self.spark, f"{folder}/.draft-{uuid.uuid4().hex}", self)
+        draft = self.sibling(f".draft-{uuid.uuid4().hex}")
         stream = self.file_system.create(draft.hadoop_path, False)
         try:
             stream.write(json.dumps(record, sort_keys=True).encode())

@@ -1,6 +1,7 @@
 """Every table that the jobs write."""
 
 from brandloom.sources.inputs import declared_schema
+from brandloom.sources.ledgers import LedgerSpec, Resolve
 from brandloom.sources.quarantine import CheckedTables
 from brandloom.sources.tables import TableSpec
 
@@ -20,8 +21,18 @@ _CHECKED_EVENT = (
 )
 
 
-def _change_feed(name: str, table: TableSpec) -> TableSpec:
-    return TableSpec(name, f"{table.columns}, change string, delivery string", "delivery")
+def change_feed(table: LedgerSpec) -> TableSpec:
+    """The inserts, updates and deletes of a table, with a folder per delivery."""
+    columns = f"{table.columns}, change string, delivery string"
+    return TableSpec(f"{table.name}_changes", columns, "delivery")
+
+
+def _sums(name: str, columns: str, *keys: str) -> LedgerSpec:
+    return LedgerSpec(name, columns, keys, Resolve.SUM)
+
+
+def _latest(name: str, columns: str, key: str) -> LedgerSpec:
+    return LedgerSpec(name, columns, (key,), Resolve.LATEST)
 
 
 # Loaded from the browsing log.
@@ -42,6 +53,17 @@ CUST_BRAND_HISTORY = TableSpec(
     "log_view_cnt bigint, log_cart_cnt bigint, log_ord_cnt bigint",
     "dt",
 )
+HISTORIES = {
+    name: LedgerSpec(f"extended_{name}", declared_schema(name), ("dt",), Resolve.ALL)
+    for name in ("daily_cust_brand", "daily_sect_view_cnt", "daily_prd_view_cnt")
+}
+MEASURED_VIEWS = TableSpec(
+    "measured_views",
+    f"{declared_schema('shop_events')}, "
+    "brand string, measured_sec bigint, source string, dt string",
+    "dt",
+    file_format="parquet",
+)
 
 # Long-term attributes and labels.
 CUSTOMER_PROFILES = TableSpec(
@@ -54,33 +76,34 @@ PREFERENCE_LABELS = TableSpec("preference_labels", declared_schema("brand_target
 
 # Long-term recall.
 RECALL_LISTS = TableSpec("recall_lists", _LISTS)
-WINDOW_RECALL_LISTS = TableSpec("window_recall_lists", _LISTS, hashed_by="userid")
-WINDOW_RECALL_CHANGES = _change_feed("window_recall_changes", WINDOW_RECALL_LISTS)
+WINDOW_RECALL_LISTS = _latest("window_recall_lists", _LISTS, "userid")
+WINDOW_RECALL_CHANGES = change_feed(WINDOW_RECALL_LISTS)
 
 # Features, made afresh.
 FEATURE_OFFSETS = TableSpec("feature_offsets", "pcid_emb bigint, brand_emb bigint, ismatch bigint")
 CATEGORY_NUMBERING = TableSpec("category_numbering", "cate1 bigint, cat_id bigint")
 CUSTOMER_FEATURES = TableSpec("pcid_features", f"pcid string, {_FEATURES}")
 BRAND_FEATURES = TableSpec("brand_features", f"brd_id string, {_FEATURES}")
+FEATURE_VERSIONS = TableSpec(
+    "feature_versions", f"kind string, id string, valid_from string, valid_to string, {_FEATURES}"
+)
 
 # Features, kept current from one delivery to the next.
-CATEGORY_TOTALS = TableSpec(
-    "category_totals", "pcid string, sect_b_cd bigint, view_cnt bigint", hashed_by="pcid"
+CATEGORY_TOTALS = _sums(
+    "category_totals", "pcid string, sect_b_cd bigint, view_cnt bigint", "pcid", "sect_b_cd"
 )
-RUNNING_CUSTOMER_FEATURES = TableSpec(
-    "running_pcid_features", CUSTOMER_FEATURES.columns, hashed_by="pcid"
+KNOWN_CATEGORIES = _sums("known_categories", "sect_b_cd bigint", "sect_b_cd")
+COUNTED_VIEWS = _sums(
+    "counted_views", f"{DAILY_CUST_CATEGORY.columns}, row_cnt bigint", "dt", "pcid", "sect_b_cd"
 )
-CUSTOMER_FEATURE_CHANGES = _change_feed("pcid_feature_changes", RUNNING_CUSTOMER_FEATURES)
-KNOWN_VISITORS = TableSpec(
-    "known_visitors", "brd_id string, cate1 bigint, pcid string, delivery string", "delivery"
+RUNNING_CUSTOMER_FEATURES = _latest("running_pcid_features", CUSTOMER_FEATURES.columns, "pcid")
+KNOWN_VISITORS = LedgerSpec(
+    "known_visitors", "brd_id string, cate1 bigint, pcid string", ("brd_id", "cate1"), Resolve.ALL
 )
-VISITOR_COUNTS = TableSpec(
-    "visitor_counts", "brd_id string, cate1 bigint, visitors bigint, delivery string", "delivery"
+VISITOR_COUNTS = _sums(
+    "visitor_counts", "brd_id string, cate1 bigint, visitors bigint", "brd_id", "cate1"
 )
-RUNNING_BRAND_FEATURES = TableSpec(
-    "running_brand_features", BRAND_FEATURES.columns, hashed_by="brd_id"
-)
-BRAND_FEATURE_CHANGES = _change_feed("brand_feature_changes", RUNNING_BRAND_FEATURES)
+RUNNING_BRAND_FEATURES = _latest("running_brand_features", BRAND_FEATURES.columns, "brd_id")
 
 # The preference model.
 TRAINING_EXAMPLES = TableSpec(
@@ -137,30 +160,48 @@ VISITOR_SKETCHES = TableSpec(
 )
 
 # Kept current by streams.
-LIVE_CUST_BRAND = TableSpec("live_daily_cust_brand", DAILY_CUST_BRAND.columns, "dt")
-LIVE_DWELL_WINDOWS = TableSpec(
+LIVE_CUST_BRAND = _sums("live_daily_cust_brand", DAILY_CUST_BRAND.columns, "dt", "pcid", "brd_id")
+LIVE_DWELL_WINDOWS = _sums(
     "live_dwell_windows",
     "target_date date, brand string, views bigint, dwell bigint",
     "target_date",
+    "brand",
 )
-LIVE_CATEGORY_TOTALS = TableSpec("live_category_totals", CATEGORY_TOTALS.columns, hashed_by="pcid")
-LIVE_CUSTOMER_SHARES = TableSpec(
+LIVE_CATEGORY_TOTALS = _sums("live_category_totals", CATEGORY_TOTALS.columns, "pcid", "sect_b_cd")
+LIVE_CUSTOMER_SHARES = _latest(
     "live_customer_shares",
     "pcid string, total bigint, categories array<bigint>, shares array<double>, "
     "strong array<bigint>",
-    hashed_by="pcid",
-)
-LIVE_BRAND_TOTALS = TableSpec(
-    "live_brand_totals", f"userid string, brand string, {_ACTIONS}", hashed_by="userid"
-)
-LIVE_RECALL = TableSpec(
-    "live_recall", "userid string, brand string, score double, rnk int", hashed_by="userid"
-)
-LIVE_RERANK = TableSpec("live_rerank", _ENTRIES, hashed_by="userid")
+    "pcid",
+)
+LIVE_BRAND_TOTALS = _sums(
+    "live_brand_totals", f"userid string, brand string, {_ACTIONS}", "userid", "brand"
+)
+LIVE_RECALL = _latest("live_recall", "userid string, brand string, score double, rnk int", "userid")
+LIVE_RERANK = _latest("live_rerank", _ENTRIES, "userid")
+
+# Tables that are kept current by appending, and that a consumer may want as one plain folder.
+SNAPSHOTS = {
+    table.name: table
+    for table in (
+        WINDOW_RECALL_LISTS,
+        RUNNING_CUSTOMER_FEATURES,
+        RUNNING_BRAND_FEATURES,
+        LIVE_CUST_BRAND,
+        LIVE_DWELL_WINDOWS,
+        LIVE_CUSTOMER_SHARES,
+        LIVE_RECALL,
+        LIVE_RERANK,
+        *HISTORIES.values(),
+    )
+}
 
 # Inputs that other systems deliver, and the output that can take the place of each.
 OWN_INPUTS = {
     "candidate_lists": DWELL_CANDIDATE_LISTS,
     "brand_target": PREFERENCE_LABELS,
     "daily_cust_brand": CUST_BRAND_HISTORY,
+    "daily_sect_view_cnt": HISTORIES["daily_sect_view_cnt"],
+    "daily_prd_view_cnt": HISTORIES["daily_prd_view_cnt"],
+    "shop_events": MEASURED_VIEWS,
 }

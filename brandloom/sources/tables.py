@@ -1,7 +1,8 @@
 """Output tables: plain folders of ORC or Parquet files that any consumer can read.
 
 A table has one writer at a time. Every kind of write can be repeated after a
-failure without losing or doubling rows.
+failure without losing or doubling rows. A table is replaced by writing the new version beside it
+and exchanging the two folders; the old one is kept in `_versions`.
 """
 
 from __future__ import annotations
@@ -21,13 +22,11 @@ from pyspark.sql.types import StructType
 
 from brandloom.functions.days import parse_date
 from brandloom.sources.files import Location
-from brandloom.sources.scratch import new_folder, staged
+from brandloom.sources.ledgers import Ledger, LedgerSpec
+from brandloom.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
-BUCKET = "bucket"
-DEFAULT_BUCKETS = 8
-
 # From the rows of some partitions and the changes to them: the partitions' new rows.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -40,14 +39,13 @@ class MissingTable(RuntimeError):
 class TableSpec:
     """Name, columns and folder layout of an output table.
 
-    A table has one folder per value of `divided_by`, or one per hash bucket of `hashed_by`,
-    or no subfolders. It lies in the warehouse under its name, unless `folder` says otherwise.
+    A table has one folder per value of `divided_by`, or no subfolders. It lies in the warehouse
+    under its name, unless `folder` says otherwise.
     """
 
     name: str
     columns: str
     divided_by: str | None = None
-    hashed_by: str | None = None
     file_format: str = "orc"
     folder: str | None = None
 
@@ -57,23 +55,13 @@ class TableSpec:
         columns = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
         return cls(name, columns, file_format=file_format)
 
-    @property
-    def partition(self) -> str | None:
-        """The column that names the subfolders, if there are any."""
-        return BUCKET if self.hashed_by else self.divided_by
-
-    @property
-    def stored_columns(self) -> str:
-        return f"{self.columns}, {BUCKET} int" if self.hashed_by else self.columns
-
 
 class Warehouse:
-    """A folder of output tables. `buckets` applies to hashed tables when they are created."""
+    """A folder of output tables."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Location(spark, root)
-        self.buckets = buckets
         self._used: set[TableSpec] = set()
 
     @classmethod
@@ -82,31 +70,57 @@ class Warehouse:
         return cls(spark, new_folder(spark).path)
 
     def subfolder(self, name: str) -> Warehouse:
-        return Warehouse(self.spark, (self.root / name).path, self.buckets)
+        return Warehouse(self.spark, (self.root / name).path)
 
-    def for_date(self, target_date: str | date) -> Warehouse:
+    def for_date(self, target_date: str | date) -> Run:
         """The subfolder for what is kept apart per target date."""
-        return self.subfolder(f"runs/{parse_date(target_date).isoformat()}")
+        return Run(self, f"runs/{parse_date(target_date).isoformat()}")
 
-    def __getitem__(self, spec: TableSpec) -> Table:
+    def __getitem__(self, spec: TableSpec | LedgerSpec) -> Table | Ledger:
+        if isinstance(spec, LedgerSpec):
+            return Ledger(spec, self.root / spec.name)
         self._used.add(spec)
-        return Table(spec, self.root / (spec.folder or spec.name), self.buckets)
+        return self._table(spec)
+
+    def _table(self, spec: TableSpec) -> Table:
+        return Table(spec, self.root / (spec.folder or spec.name))
 
     def register_tables(self, database: str) -> None:
-        """Enter the tables that were used through this object in a metastore database."""
+        """Enter the plain tables that were used through this object in a metastore database."""
         for table in [self[spec] for spec in self._used]:
             if table.exists():
                 table.register(database)
 
 
+class Run(Warehouse):
+    """The tables of one target date. One that it publishes is moved to the top of the warehouse
+    rather than copied, is read from there, and comes back when another takes its place.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str):
+        super().__init__(warehouse.spark, (warehouse.root / name).path)
+        self.warehouse = warehouse
+        self.name = name
+
+    def publish(self, spec: TableSpec) -> None:
+        own, served = self[spec], self.warehouse[spec]
+        if own.folder.path != served.folder.path:
+            served.switch_to(own.folder)
+
+    def _table(self, spec: TableSpec) -> Table:
+        own, served = super()._table(spec), self.warehouse._table(spec)
+        is_served = not own.exists() and served.made_by() == self.name
+        return Table(spec, (served if is_served else own).folder, self.name)
+
+
 class Table:
     """One stored table. It is complete once its folder holds `_table.json`."""
 
-    def __init__(self, spec: TableSpec, folder: Location, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spec: TableSpec, folder: Location, run: str | None = None):
         self.spec = spec
         self.folder = folder
         self.spark = folder.spark
-        self._new_buckets = buckets
+        self._run = run
         self._marker = folder / "_table.json"
         self._pending = folder / "_merges" / "pending"
         self._receipts = folder / "_merges" / "done"
@@ -125,7 +139,7 @@ class Table:
         folders = [self.folder] if partitions is None else self._folders(partitions)
         if not folders:
             return self._no_rows()
-        reader = self.spark.read.schema(self.spec.stored_columns).format(self.spec.file_format)
+        reader = self.spark.read.schema(self.spec.columns).format(self.spec.file_format)
         return self.own_columns(reader.load(list(map(str, folders)), basePath=self.folder.path))
 
     def own_columns(self, rows: DataFrame) -> DataFrame:
@@ -136,25 +150,51 @@ class Table:
     def create_if_missing(self, change_id: str | None = None) -> None:
         """Mark the table as complete, with the rows that it has or none."""
         if not self.exists():
-            self._marker.write_record({"buckets": self._new_buckets, "first_change": change_id})
-
-    def write(self, rows: DataFrame, change_id: str | None = None) -> None:
-        """Replace the table directly. Spark clears the folder before it computes `rows`."""
-        self._save(rows, self._new_buckets, "static")
-        self.create_if_missing(change_id)
-
-    def overwrite(self, rows: DataFrame) -> DataFrame:
-        """Replace the table and return it. The earlier table stays if computing `rows` fails."""
-        if self.exists():
-            with staged(rows) as computed:
-                self.write(computed)
-        else:
-            self.write(rows)
+            self._marker.write_record({"run": self._run, "first_change": change_id})
+
+    def made_by(self) -> str | None:
+        """The name of the run that wrote the table, if one did."""
+        return self._marker.read_record().get("run") if self.exists() else None
+
+    def write(self, rows: DataFrame, change_id: str | None = None, **report) -> None:
+        """Replace the table, together with its report. The earlier one stays if that fails."""
+        draft = Table(self.spec, self._new_version(), self._run) if self.exists() else self
+        draft._save(rows, "static")
+        if report:
+            draft.write_report(**report)
+        draft.create_if_missing(change_id)
+        if draft is not self:
+            self.switch_to(draft.folder)
+
+    def overwrite(self, rows: DataFrame, **report) -> DataFrame:
+        """`write`, and return the stored rows."""
+        self.write(rows, **report)
         return self.read()
 
+    def switch_to(self, complete: Location) -> None:
+        """Put the folder of a complete table in this one's place, by two renames."""
+        if not self.folder.exists():
+            complete.rename(self.folder)
+            return
+        run, retired = self.made_by(), self._new_version()
+        if run not in (None, self._run) and self.folder.sibling(run).exists():
+            home = self.folder.sibling(run) / self.spec.name
+            retired = retired if home.exists() else home
+        self.folder.rename(retired)
+        try:
+            complete.rename(self.folder)
+        except BaseException:
+            retired.rename(self.folder)
+            raise
+
+    def _new_version(self) -> Location:
+        versions = self.folder.sibling("_versions") / self.spec.name
+        versions.make_folder()
+        return versions / uuid.uuid4().hex
+
     def partitions(self) -> list[str]:
         """The values that name the stored partitions."""
-        prefix, names = f"{self.spec.partition}=", map(unquote, self.folder.names())
+        prefix, names = f"{self.spec.divided_by}=", map(unquote, self.folder.names())
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
     @contextmanager
@@ -167,7 +207,7 @@ class Table:
         yield
         for folder, files in earlier:
             if folder.names() == files:
-                nothing = self._no_rows().drop(self.spec.partition)
+                nothing = self._no_rows().drop(self.spec.divided_by)
                 nothing.write.save(folder.path, self.spec.file_format, "overwrite")
         self.create_if_missing()
 
@@ -175,12 +215,12 @@ class Table:
         """Make `rows` the whole content of these partitions, and leave all others alone."""
         partitions = list(partitions)
         with self.replacing(partitions):
-            self._save(rows, self._buckets(), "dynamic", rebalance=len(partitions) > 1)
+            self._save(rows, "dynamic", rebalance=len(partitions) > 1)
 
     def replace_partition(self, rows: DataFrame, value: str) -> DataFrame:
         """Store `rows`, which lack the partition column, as one partition and read them back."""
-        self.replace_partitions(rows.withColumn(self.spec.partition, F.lit(value)), [value])
-        return self.read([value]).drop(self.spec.partition)
+        self.replace_partitions(rows.withColumn(self.spec.divided_by, F.lit(value)), [value])
+        return self.read([value]).drop(self.spec.divided_by)
 
     def merge(self, changes: DataFrame, combine: Combine, change_id: str | None = None) -> None:
         """Upsert: the partitions that `changes` has rows for become what `combine` returns.
@@ -216,18 +256,6 @@ class Table:
             return True
         return self.exists() and self._marker.read_record()["first_change"] == change_id
 
-    def merged_changes(self) -> list[str]:
-        """The ids of all changes that were merged completely."""
-        first = self._marker.read_record()["first_change"] if self.exists() else None
-        receipts = (name for name in self._receipts.names() if name.endswith(".json"))
-        later = [unquote(name.removesuffix(".json")) for name in receipts]
-        return later if first is None else [first, *later]
-
-    def read_around(self, change_id: str) -> DataFrame:
-        """The rows of the partitions that a merged change touched."""
-        receipt = self._receipt(change_id)
-        return self.read(receipt.read_record()["partitions"] if receipt.exists() else None)
-
     def write_report(self, **figures) -> None:
         """Log figures about a table that was just replaced, and keep them next to its files."""
         log.info("%s: %s", self.spec.name, figures)
@@ -239,10 +267,10 @@ class Table:
     def register(self, database: str) -> None:
         """Make the folder queryable as the external metastore table `<database>.<name>`."""
         name = f"{database}.{self.spec.name}"
-        divided = f"PARTITIONED BY ({self.spec.partition})" if self.spec.partition else ""
+        divided = f"PARTITIONED BY ({self.spec.divided_by})" if self.spec.divided_by else ""
         location = self.folder.qualified()
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.spec.stored_columns}) "
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.spec.columns}) "
             f"USING {self.spec.file_format} {divided} LOCATION :location",
             args={"name": name, "location": location},
         )
@@ -250,7 +278,7 @@ class Table:
         registered = details.where("col_name = 'Location'").first().data_type
         if Location(self.spark, registered).qualified() != location:
             raise ValueError(f"the metastore already has a table {name}, stored at {registered}")
-        if self.spec.partition:
+        if self.spec.divided_by:
             self.spark.catalog.recoverPartitions(name)
         self.spark.catalog.refreshTable(name)
 
@@ -264,18 +292,8 @@ class Table:
         change = record.read_record()
         return None if self.has_merged(change["id"]) else change
 
-    def _buckets(self) -> int:
-        return self._marker.read_record()["buckets"] if self.exists() else self._new_buckets
-
-    def _with_bucket(self, rows: DataFrame, buckets: int) -> DataFrame:
-        if not self.spec.hashed_by:
-            return rows
-        return rows.withColumn(BUCKET, F.expr(f"pmod(xxhash64({self.spec.hashed_by}), {buckets})"))
-
     def _partitions_of(self, rows: DataFrame) -> list[str]:
-        """The days or bucket numbers that these rows belong to."""
-        placed = self._with_bucket(rows, self._buckets())
-        values = placed.selectExpr(f"string({self.spec.partition})").distinct()
+        values = rows.selectExpr(f"string({self.spec.divided_by})").distinct()
         return sorted(value for (value,) in values.collect())
 
     def _no_rows(self) -> DataFrame:
@@ -283,11 +301,11 @@ class Table:
         return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
     def _folders(self, partitions: Iterable[str]) -> list[Location]:
-        wanted = {f"{self.spec.partition}={value}" for value in partitions}
+        wanted = {f"{self.spec.divided_by}={value}" for value in partitions}
         return [self.folder / name for name in self.folder.names() if unquote(name) in wanted]
 
-    def _save(self, rows: DataFrame, buckets: int, mode: str, rebalance: bool = True) -> None:
-        rows, partition = self._with_bucket(self.own_columns(rows), buckets), self.spec.partition
+    def _save(self, rows: DataFrame, mode: str, rebalance: bool = True) -> None:
+        rows, partition = self.own_columns(rows), self.spec.divided_by
         if partition and rebalance:
             # Gathers a small partition into few files, and spreads a huge one over many tasks.
             rows = rows.hint("rebalance", partition)

@@ -1,6 +1,5 @@
 """Input tables as streams of arriving files."""
 
-import math
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -11,62 +10,50 @@ from pyspark.sql.streaming import StreamingQuery
 from brandloom.sources.inputs import check_columns, declared_schema
 from brandloom.sources.scratch import new_folder
 
-REPLAY_BATCHES = 3
+BATCH_BYTES = 1 << 30
+REPLAY_DELIVERIES = 3
 
 Job = Callable[[DataFrame], StreamingQuery]
 
 
-def _stream(spark: SparkSession, folder: str, name: str, **options) -> DataFrame:
+def _stream(spark: SparkSession, folder: str, name: str, batch_bytes: int) -> DataFrame:
     # By default Spark skips files that are a week older than the newest one it has seen.
-    reader = spark.readStream.schema(declared_schema(name)).options(maxFileAge="36500d", **options)
-    return reader.parquet(str(folder))
+    reader = spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
+    return reader.schema(declared_schema(name)).parquet(str(folder), recursiveFileLookup=True)
 
 
 def read_arrivals(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, name: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Stream the Parquet files that appear anywhere below `folder`, as rows of the input `name`.
 
-    If files are there already, one of them is checked against the declared schema first.
+    A batch takes files up to `batch_bytes`, and one at least. If files are there already, one of
+    them is checked against the declared schema first.
     """
-    options = {"recursiveFileLookup": True}
     try:
-        check_columns(name, spark.read.parquet(str(folder), **options))
+        check_columns(name, spark.read.parquet(str(folder), recursiveFileLookup=True))
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-    if files_per_batch is not None:
-        options["maxFilesPerTrigger"] = files_per_batch
-    return _stream(spark, folder, name, **options)
+    return _stream(spark, folder, name, batch_bytes)
 
 
-def replay(spark: SparkSession, path: str, name: str, start: Job) -> None:
+def replay(
+    spark: SparkSession, path: str, name: str, start: Job, batch_bytes: int = BATCH_BYTES
+) -> None:
     """Feed all rows of a stored input to a streaming job, to rebuild its table or rehearse it.
 
-    The rows arrive unchanged, in several batches. Files are read where they lie, unless there
-    are fewer of them than batches.
+    Whatever the input's size and files, its rows are dealt out unchanged into a few deliveries.
+    The job works each off in batches of bounded size, stops, and is started again from its
+    checkpoint for the next, as under a scheduler.
     """
-    stored = spark.read.schema(declared_schema(name)).parquet(path)
-    files = len(stored.inputFiles())
-    if files >= REPLAY_BATCHES:
-        arriving = _stream(spark, path, name, maxFilesPerTrigger=math.ceil(files / REPLAY_BATCHES))
-        start(arriving).awaitTermination()
-    else:
-        _replay_in_deliveries(stored, name, start)
-
-
-def _replay_in_deliveries(stored: DataFrame, name: str, start: Job) -> None:
-    """Deal the rows out into new files. The job stops after each delivery of them and is started
-    again from its checkpoint for the next, as under a scheduler.
-    """
-    folder = new_folder(stored.sparkSession)
+    stored, folder = spark.read.schema(declared_schema(name)).parquet(path), new_folder(spark)
     waiting, arrived = folder / "waiting", folder / "arrived"
-    dealt = stored.withColumn("delivery", F.monotonically_increasing_id() % REPLAY_BATCHES)
+    dealt = stored.withColumn("delivery", F.monotonically_increasing_id() % REPLAY_DELIVERIES)
     dealt.write.parquet(waiting.path, partitionBy="delivery")
     arrived.make_folder()
-    for number in range(REPLAY_BATCHES):
+    for number in range(REPLAY_DELIVERIES):
         files = waiting / f"delivery={number}"
         if files.exists():
             files.rename(arrived / str(number))
-        arriving = _stream(stored.sparkSession, arrived.path, name, recursiveFileLookup=True)
-        start(arriving).awaitTermination()
+        start(_stream(spark, arrived.path, name, batch_bytes)).awaitTermination()

@@ -1,4 +1,4 @@
-"""The streaming jobs. Each merges a micro-batch into stored tables under the batch's id.
+"""The streaming jobs. Each appends a micro-batch to stored tables under the batch's id.
 
 A table applies an id once, so a batch that Spark repeats after a failure changes nothing, and
 the result doesn't depend on arrival order or batch borders. The checkpoint lies in the
@@ -9,7 +9,6 @@ Without an `interval` (such as "5 minutes") a job takes what has arrived and the
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,25 +16,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from brandloom.operators import dwell, features, recall, rerank
 from brandloom.operators.catalog import served_only
-from brandloom.operators.changes import add_counts, replace_keys
 from brandloom.operators.daily_counts import count_actions
 from brandloom.operators.events import PRODUCT_EVENTS, usable_events, with_brand
 from brandloom.plans.serving import Ranker
 from brandloom.sources import outputs
 from brandloom.sources.files import Location
+from brandloom.sources.ledgers import Ledger, LedgerSpec
 from brandloom.sources.scratch import staged
-from brandloom.sources.tables import Table, TableSpec, Warehouse
+from brandloom.sources.tables import Warehouse
 from brandloom.streaming.seen_events import first_deliveries
 
-Handler = Callable[[DataFrame, int], None]
+# Takes a micro-batch and the id under which tables remember it.
+Handler = Callable[[DataFrame, str], None]
 
 
-def _own_folder(warehouse: Warehouse, output: TableSpec) -> Location:
+def _own_folder(warehouse: Warehouse, output: LedgerSpec) -> Location:
     return warehouse.root / "streams" / output.name
 
 
 def _start(
-    rows: DataFrame, handle: Handler, warehouse: Warehouse, output: TableSpec, interval: str | None
+    rows: DataFrame, handle: Handler, warehouse: Warehouse, output: LedgerSpec, interval: str | None
 ) -> StreamingQuery:
     checkpoint = _own_folder(warehouse, output) / "checkpoint"
     if warehouse[output].exists() and not checkpoint.exists():
@@ -43,7 +43,7 @@ def _start(
         raise RuntimeError(f"{output.name} exists, but its checkpoint {checkpoint} is gone")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        rows.writeStream.foreachBatch(handle)
+        rows.writeStream.foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
         .option("checkpointLocation", checkpoint.path)
         .trigger(**trigger)
         .start()
@@ -55,39 +55,30 @@ def _start_on_events(
     columns: Sequence[str],
     handle: Handler,
     warehouse: Warehouse,
-    output: TableSpec,
+    output: LedgerSpec,
     interval: str | None,
 ) -> StreamingQuery:
     """Like `_start`, but `handle` sees each event only once, with the given columns."""
     seen = _own_folder(warehouse, output) / "seen_events"
 
-    def handle_new(batch: DataFrame, batch_id: int) -> None:
+    def handle_new(batch: DataFrame, batch_id: str) -> None:
         handle(first_deliveries(batch, batch_id, seen), batch_id)
 
     narrow = events.select("event_id", "received_at", *columns)
     return _start(narrow, handle_new, warehouse, output, interval)
 
 
-def _add(table: Table, counts: DataFrame, keys: Sequence[str], batch_id: int) -> None:
-    with staged(counts) as changes:
-        table.merge(changes, partial(add_counts, keys=keys), f"batch-{batch_id}")
-
-
 def _add_and_derive(
-    totals: Table,
+    totals: Ledger,
     counts: DataFrame,
-    keys: Sequence[str],
-    derived: Table,
+    derived: Ledger,
     derive: Callable[[DataFrame], DataFrame],
-    batch_id: int,
+    batch_id: str,
 ) -> None:
     """Add to the customers' running totals, then derive their rows again from all their totals."""
-    customer, change_id = totals.spec.hashed_by, f"batch-{batch_id}"
-    with staged(counts) as changes:
-        totals.merge(changes, partial(add_counts, keys=keys), change_id)
-        changed = totals.read_around(change_id).join(changes, customer, "left_semi")
-        with staged(derive(changed)) as rows:
-            derived.merge(rows, partial(replace_keys, key=customer), change_id)
+    totals.append(counts, batch_id)
+    changed = totals.change(batch_id).select(*derived.spec.keys)
+    derived.append(derive(totals.read(changed)), batch_id)
 
 
 def keep_daily_counts(
@@ -96,9 +87,8 @@ def keep_daily_counts(
     """Keep live_daily_cust_brand: views, cart additions and orders per day, customer and brand."""
     output = outputs.LIVE_CUST_BRAND
 
-    def handle(new: DataFrame, batch_id: int) -> None:
-        counts = count_actions(with_brand(new, products))
-        _add(warehouse[output], counts, ["dt", "pcid", "brd_id"], batch_id)
+    def handle(new: DataFrame, batch_id: str) -> None:
+        warehouse[output].append(count_actions(with_brand(new, products)), batch_id)
 
     counted = usable_events(events, PRODUCT_EVENTS)
     columns = ["day", "pcid", "event_type", "prd_id"]
@@ -111,10 +101,10 @@ def keep_dwell_windows(
     """Keep live_dwell_windows: views and dwell per brand for every sliding seven-day window."""
     output = outputs.LIVE_DWELL_WINDOWS
 
-    def handle(new: DataFrame, batch_id: int) -> None:
+    def handle(new: DataFrame, batch_id: str) -> None:
         per_day = dwell.sum_dwell(dwell.as_views(with_brand(new, products)), "day", "brd_id")
         parts = dwell.in_each_window(per_day).withColumnRenamed("brd_id", "brand")
-        _add(warehouse[output], parts, ["target_date", "brand"], batch_id)
+        warehouse[output].append(parts, batch_id)
 
     views, columns = usable_events(events, ["view"]), ["day", "prd_id", "dwell_sec"]
     return _start_on_events(views, columns, handle, warehouse, output, interval)
@@ -127,9 +117,9 @@ def keep_customer_shares(
     output, keys = outputs.LIVE_CUSTOMER_SHARES, ["pcid", "sect_b_cd"]
     totals = warehouse[outputs.LIVE_CATEGORY_TOTALS]
 
-    def handle(new: DataFrame, batch_id: int) -> None:
+    def handle(new: DataFrame, batch_id: str) -> None:
         counts = served_only(new.groupBy(*keys).agg(F.count("*").alias("view_cnt")), scope, "pcid")
-        _add_and_derive(totals, counts, keys, warehouse[output], features.share_lists, batch_id)
+        _add_and_derive(totals, counts, warehouse[output], features.share_lists, batch_id)
 
     views = usable_events(events, ["section"]).where("sect_b_cd IS NOT NULL")
     return _start_on_events(views, keys, handle, warehouse, output, interval)
@@ -142,12 +132,11 @@ def keep_recall(
 
     Totals are kept for all brands, so a brand that fell out of the list can come back.
     """
-    output, keys = outputs.LIVE_RECALL, ["userid", "brand"]
-    totals = warehouse[outputs.LIVE_BRAND_TOTALS]
+    output, totals = outputs.LIVE_RECALL, warehouse[outputs.LIVE_BRAND_TOTALS]
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: str) -> None:
         counts = recall.brand_totals(batch, scope)
-        _add_and_derive(totals, counts, keys, warehouse[output], recall.top_brands, batch_id)
+        _add_and_derive(totals, counts, warehouse[output], recall.top_brands, batch_id)
 
     return _start(daily_counts, handle, warehouse, output, interval)
 
@@ -165,12 +154,10 @@ def keep_reranked(
     """
     output = outputs.LIVE_RERANK
 
-    def best_of_both(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return rerank.rank_entries(stored.unionByName(new))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: str) -> None:
         with staged(rerank.best_entries(ranker.score(batch), catalog)) as entries:
-            warehouse[output].merge(entries, best_of_both, f"batch-{batch_id}")
+            stored = warehouse[output].read(entries.select("userid"))
+            warehouse[output].append(rerank.rank_entries(stored.unionByName(entries)), batch_id)
 
     return _start(lists, handle, warehouse, output, interval)
 
@@ -182,7 +169,7 @@ class CountingStream:
     start: Callable[..., StreamingQuery]
     arriving: str
     static: str
-    output: TableSpec
+    output: LedgerSpec
 
 
 COUNTING_STREAMS = {

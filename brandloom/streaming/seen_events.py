@@ -1,39 +1,34 @@
 """Dropping redelivered events across batches, however far apart the copies arrive.
 
 No event may be dropped for being late, so there is no watermark, and a state store would have
-to hold every id for ever on the executors. The events are kept in a table instead, divided by
-the day of `received_at`, which all copies share. A batch only looks at its own days, so old
-days cost nothing, and a flood of copies of one event collapses before it is shuffled.
+to hold every id for ever on the executors. The events are kept in a table instead, sorted by
+`received_at`, which all copies share. A batch reads only its own stretch of time from it, and
+shuffles only the ids that it has itself.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brandloom.functions.days import utc_day
+from brandloom.operators.joins import narrowed
 from brandloom.sources.files import Location
+from brandloom.sources.ledgers import Ledger, LedgerSpec, Resolve
+from brandloom.sources.scratch import staged
 
 
-def first_deliveries(batch: DataFrame, batch_id: int, seen: Location) -> DataFrame:
+def first_deliveries(batch: DataFrame, change_id: str, folder: Location) -> DataFrame:
     """The events of this batch that no earlier batch had, each once.
 
     They are remembered under the batch's id, so a repeated batch gets the same answer.
     """
-    events = batch.withColumns({"received_day": utc_day("received_at"), "batch": F.lit(batch_id)})
-    events = events.drop("received_at")
-    days = [day for (day,) in events.selectExpr("string(received_day)").distinct().collect()]
-
-    def remembered() -> DataFrame:
-        folders = [seen / f"received_day={day}" for day in days]
-        paths = [folder.path for folder in folders if folder.exists()]
-        reader = batch.sparkSession.read.schema(events.schema).option("basePath", seen.path)
-        return reader.parquet(*paths) if paths else events.limit(0)
-
-    earlier = remembered().where(f"batch < {batch_id}")
-    (
-        events.distinct()
-        .join(earlier, "event_id", "left_anti")
-        .hint("rebalance", "received_day")
-        .write.option("partitionOverwriteMode", "dynamic")
-        .parquet(seen.path, "overwrite", ["received_day", "batch"])
-    )
-    return remembered().where(f"batch = {batch_id}").drop("received_day", "batch")
+    events = batch.withColumn("received_at", F.unix_seconds("received_at")).distinct()
+    columns = ", ".join(f"{name} {kind}" for name, kind in events.dtypes)
+    seen = Ledger(LedgerSpec("seen_events", columns, ("received_at",), Resolve.ALL), folder)
+    if not seen.exists():
+        seen.append(events, change_id)
+    elif not seen.has(change_id):
+        with staged(events) as arrived:
+            first, last = arrived.selectExpr("min(received_at)", "max(received_at)").first()
+            same_time = seen.read().where(F.col("received_at").between(first, last))
+            copies = narrowed(same_time.select("event_id"), arrived.select("event_id"))
+            seen.append(arrived.join(copies, "event_id", "left_anti"), change_id)
+    return seen.change(change_id).drop("received_at")

@@ -18,7 +18,7 @@ def run(odd_dir, warehouse):
 
     def run_command(line: str, status: int = 0) -> None:
         line = line.replace("INPUTS", f"--input-folder {odd_dir}")
-        assert main(shlex.split(f"{line} --warehouse {warehouse.root} --buckets 2")) == status
+        assert main(shlex.split(f"{line} --warehouse {warehouse.root}")) == status
 
     return run_command
 
@@ -75,7 +75,8 @@ def test_loading_the_log(spark, run, warehouse, odd_dir):
 
 def test_the_daily_batch_on_candidates_and_labels_of_its_own(run, warehouse):
     day = "--target-date 2024-03-13"
-    run(f"dwell-recall INPUTS {day}")
+    run("measure-dwell INPUTS")
+    run(f"dwell-recall INPUTS {day} --own-input shop_events")
     run("publish-labels INPUTS")
     run(f"daily-batch INPUTS {day} --own-input candidate_lists --own-input brand_target")
     run("top-brand INPUTS --model-date 2024-03-13 --own-input candidate_lists")
@@ -170,8 +171,11 @@ def test_a_command_leaves_a_plain_orc_table(spark, run, warehouse, line, table):
 
 def test_a_stream_takes_what_has_arrived_and_stops(run, warehouse, odd_inputs, odd_dir, tmp_path):
     odd_inputs["daily_cust_brand"].repartition(2).write.parquet(f"{tmp_path}/arrivals")
-    run(f"stream-counts INPUTS --stream recall --files {tmp_path}/arrivals --files-per-batch 1")
-    assert_matches_sql(warehouse[outputs.LIVE_RECALL].read(), recall.TOP_BRANDS_SQL, odd_dir)
+    run(f"stream-counts INPUTS --stream recall --files {tmp_path}/arrivals --batch-bytes 1")
+    assert warehouse[outputs.LIVE_RECALL].version == 2
+    run("snapshot --table live_recall")
+    snapshot = warehouse.spark.read.orc(f"{warehouse.root}/live_recall_snapshot")
+    assert_matches_sql(snapshot, recall.TOP_BRANDS_SQL, odd_dir)
 
 
 def test_reports_are_printed_or_stored(spark, run, warehouse, odd_dir, capsys):

@@ -91,7 +91,9 @@ def test_another_date_starts_afresh_and_failed_scoring_keeps_the_lists(
     lists = odd_inputs["candidate_lists"].selectExpr("userid", unreadable)
     with pytest.raises(StageFailed, match="rerank_lists_publish"):
         run_daily_batch(odd_inputs.replacing(candidate_lists=lists), warehouse, NEXT_DAY)
-    assert list(map(files_in, kept)) == before
+    served, earlier_run = map(files_in, kept)
+    assert served == before[0] and before[1].items() <= earlier_run.items()
+    assert not warehouse.spark.read.orc(kept[0].path).isEmpty()
 
     run_daily_batch(odd_inputs, warehouse, NEXT_DAY)
     assert attempts(warehouse, NEXT_DAY) == list(zip(STAGE_NAMES, [1, 1, 1, 1, 1, 1, 2]))

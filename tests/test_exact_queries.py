@@ -12,6 +12,7 @@ STATEMENTS = {
     batch.input_quality_report: batch.INPUT_QUALITY_SQL,
     loads.event_log_ingest: loads.EVENT_STATUS_SQL,
     loads.event_delay_report: loads.EVENT_DELAYS_SQL,
+    loads.page_dwell_measure: loads.PAGE_DWELL_SQL,
     loads.daily_cust_brand_load: loads.DAILY_CUST_BRAND_SQL,
     loads.daily_brand_load: loads.DAILY_BRAND_SQL,
     loads.daily_cust_category_load: loads.DAILY_CUST_CATEGORY_SQL,
@@ -39,6 +40,8 @@ STATEMENTS = {
     features.brand_features_publish: features.BRAND_FEATURES_SQL,
     features.customer_features_refresh: features.REFRESHED_CUSTOMER_FEATURES_SQL,
     features.brand_features_refresh: features.REFRESHED_BRAND_FEATURES_SQL,
+    features.log_to_features_update: features.FEATURES_AFTER_LOG_SQL,
+    features.feature_history_backfill: features.FEATURE_VERSIONS_SQL,
     training.affinity_auc: training.BASELINE_AUC_SQL,
     serving.candidate_pairs: serving.CANDIDATE_PAIRS_SQL,
     serving.candidate_vectors_export: serving.CANDIDATE_VECTORS_SQL,

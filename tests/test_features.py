@@ -44,7 +44,7 @@ def test_thresholds_apply_to_rounded_shares_in_every_category(published):
 
 def test_pairs_in_unknown_categories_are_reported(published):
     report = published[outputs.BRAND_FEATURES].read_report()
-    assert report == {"categories": 6, "pairs_in_unknown_categories": 2}
+    assert report["pairs_in_unknown_categories"] == 2
 
 
 def test_features_that_a_new_layout_has_overtaken_are_refused(odd_inputs, warehouse):
@@ -54,6 +54,13 @@ def test_features_that_a_new_layout_has_overtaken_are_refused(odd_inputs, wareho
         features.stored_features(warehouse)
 
 
+def test_features_of_another_layout_of_the_same_size_are_refused(odd_inputs, warehouse):
+    layout = features.publish_features(odd_inputs, warehouse).layout
+    features.publish_layout(warehouse, FeatureLayout(layout.numbering.replace(40, 41, "cate1"), 6))
+    with pytest.raises(ValueError, match="doesn't fit the stored layout"):
+        features.stored_features(warehouse)
+
+
 def test_only_a_category_that_is_strong_on_both_sides_sets_the_flag(spark):
     layout = FeatureLayout(frame(spark, "cate1 long, cat_id long", [(5, 0), (7, 1)]), 2)
     customers = frame(spark, f"pcid string, {FEATURES}", [("a", "0:0.95 1:0.05", [0])])
@@ -75,22 +82,21 @@ def test_the_matrix_has_a_column_per_category_code(spark, odd_inputs, warehouse)
     assert wide.where("pcid = 'halves'").collect() == [("halves", 200, 0, 0.1, 0, 0, 0, 0.9)]
 
 
-def test_refreshed_features_equal_fresh_ones_although_a_day_came_twice(
+def test_refreshed_features_equal_fresh_ones_despite_late_rows_and_repeated_days(
     odd_inputs, warehouse, published
 ):
-    history, last_day = Days.between("2023-09-01", "2024-02-28"), Days.only("2024-02-29")
-    for days in (history, last_day, last_day):
-        refresh.refresh_features(odd_inputs, warehouse, days)
-    for overlapping in (Days.only("2024-02-28"), Days.between("2024-02-29", "2024-03-01")):
-        with pytest.raises(ValueError, match="already counted"):
-            refresh.refresh_features(odd_inputs, warehouse, overlapping)
-    for running, fresh in [
-        (outputs.RUNNING_CUSTOMER_FEATURES, outputs.CUSTOMER_FEATURES),
-        (outputs.RUNNING_BRAND_FEATURES, outputs.BRAND_FEATURES),
-    ]:
-        assert bag(warehouse[running].read()) == bag(published[fresh].read())
-    changes = warehouse[outputs.CUSTOMER_FEATURE_CHANGES].read().select("pcid", "change")
-    assert dict(changes.collect())["cancelled"] == "delete"
+    on_time = "dt = '20240229' OR pmod(hash(pcid, dt), 3) > 0 OR pcid = 'cancelled'"
+    daily = ("daily_sect_view_cnt", "daily_prd_view_cnt")
+    early = odd_inputs.replacing(**{name: odd_inputs[name].where(on_time) for name in daily})
+    refresh.refresh_features(early, warehouse, Days.between("2023-09-01", "2024-02-28"))
+    for first, last in [("2024-02-23", "2024-02-29"), ("2023-09-01", "2024-02-23")]:
+        refresh.refresh_features(odd_inputs, warehouse, Days.between(first, last))
+    running, fresh = map(features.stored_features, (warehouse, published))
+    assert running.layout.codes() == fresh.layout.codes()
+    assert bag(running.customers) == bag(fresh.customers)
+    assert bag(running.brands) == bag(fresh.brands)
+    changes = warehouse[outputs.change_feed(outputs.RUNNING_CUSTOMER_FEATURES)].read()
+    assert dict(changes.select("pcid", "change").collect())["cancelled"] == "delete"
 
 
 def test_a_refresh_redoes_only_affected_customers_unless_all_may_be_stale(
@@ -105,11 +111,11 @@ def test_a_refresh_redoes_only_affected_customers_unless_all_may_be_stale(
 
     redone = []
 
-    def watch_or_fail(table, feed, fresh, delivery, only):
+    def watch_or_fail(table, feed, fresh, delivery, only, **notes):
         if delivery == "lost":
             raise InterruptedError
         redone.append("".join(sorted(row.pcid for row in fresh.collect())))
-        apply_differences(table, feed, fresh, delivery, only)
+        apply_differences(table, feed, fresh, delivery, only, **notes)
 
     monkeypatch.setattr(refresh, "apply_differences", watch_or_fail)
     deliver("history", "abc", *((pcid, 5, 1) for pcid in "abcd"))
@@ -120,4 +126,4 @@ def test_a_refresh_redoes_only_affected_customers_unless_all_may_be_stale(
         deliver("lost", "abd", ("b", 1, 3))
     assert deliver("after", "abd", ("a", 1, 1))["b"] == "0:0.75 1:0.25"
     assert deliver("next", "abd", ("d", 1, 1))["d"] == "0:0.5 1:0.5"
-    assert redone == ["abc", "d", "abd", "abd", "d"]
+    assert redone == ["abc", "d", "abd", "ab", "d"]

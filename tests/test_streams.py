@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from brandloom.queries.streams import ALL_DAILY_COUNTS_SQL
 from brandloom.sources import outputs
 from brandloom.sources.inputs import SchemaError
-from brandloom.sources.tables import Table, TableSpec
+from brandloom.sources.ledgers import Ledger, LedgerSpec
 from brandloom.streaming import jobs
 from brandloom.streaming.arrivals import read_arrivals, replay
 from tests.helpers import assert_matches_sql, files_in, frame
@@ -32,17 +32,17 @@ class Feed:
         arriving = read_arrivals(self.warehouse.spark, self.folder, self.name)
         self.job(arriving, self.static, self.warehouse).awaitTermination()
 
-    def deliver_and_fail_after(self, table: TableSpec, *rows: tuple) -> None:
+    def deliver_and_fail_after(self, table: LedgerSpec, *rows: tuple) -> None:
         """The batch changes this table, and then fails before Spark has recorded it."""
-        merge = Table.merge
+        append = Ledger.append
 
-        def merge_and_fail(merged: Table, *arguments, **options) -> None:
-            merge(merged, *arguments, **options)
-            if merged.spec == table:
+        def append_and_fail(changed: Ledger, *arguments, **options) -> None:
+            append(changed, *arguments, **options)
+            if changed.spec == table:
                 raise InterruptedError
 
         with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(Table, "merge", merge_and_fail)
+            patch.setattr(Ledger, "append", append_and_fail)
             self.deliver(*rows)
 
 
@@ -59,7 +59,7 @@ def test_copies_count_once_and_late_events_count_at_all(counts_feed, warehouse):
     reset_clock = event(4, "a", "view", "2000-01-01", "2024-06-02", prd_id="p")
     table = warehouse[outputs.LIVE_CUST_BRAND]
     counts_feed.deliver(view, view, order)
-    quiet_day = files_in(table.folder / "dt=20240601")
+    first_files = files_in(table.folder)
     counts_feed.deliver(view, late_cart, reset_clock)
     counts_feed.deliver(order, late_cart)
     assert sorted(table.read().collect()) == [
@@ -67,7 +67,7 @@ def test_copies_count_once_and_late_events_count_at_all(counts_feed, warehouse):
         ("20240301", "a", "7", 1, 1, 0),
         ("20240601", "a", "7", 0, 0, 1),
     ]
-    assert files_in(table.folder / "dt=20240601") == quiet_day
+    assert first_files.items() < files_in(table.folder).items()
 
 
 def test_a_batch_that_is_repeated_after_a_failure_counts_once(counts_feed, warehouse):
@@ -98,7 +98,8 @@ def test_a_stream_with_an_interval_keeps_running(spark, counts_feed, warehouse):
 
 
 def test_a_stream_refuses_a_table_whose_checkpoint_is_missing(counts_feed, warehouse):
-    warehouse[outputs.LIVE_CUST_BRAND].create_if_missing("batch-0")
+    table = warehouse[outputs.LIVE_CUST_BRAND]
+    table.append(table.read(), "batch-0")
     with pytest.raises(RuntimeError, match="checkpoint .* is gone"):
         counts_feed.deliver(event(1, "a", "view", "2024-03-01", prd_id="p"))
 
@@ -131,18 +132,17 @@ def test_a_brand_leaves_the_recall_and_returns_with_its_full_totals(spark, tmp_p
     assert totals.collect() == [("a", "early", 20, 20, 0)]
 
 
-def test_a_table_of_many_files_is_replayed_where_it_lies(
+def test_a_replay_stops_and_resumes_and_bounds_its_batches(
     spark, odd_inputs, odd_dir, warehouse, tmp_path
 ):
-    odd_inputs["shop_events"].write.parquet(f"{tmp_path}/log", partitionBy="event_type")
+    odd_inputs["shop_events"].repartition(2).write.parquet(f"{tmp_path}/log")
     started = []
 
     def start(events):
         started.append(jobs.keep_daily_counts(events, odd_inputs["products"], warehouse))
         return started[-1]
 
-    replay(spark, f"{tmp_path}/log", "shop_events", start)
+    replay(spark, f"{tmp_path}/log", "shop_events", start, batch_bytes=1)
     assert_matches_sql(warehouse[outputs.LIVE_CUST_BRAND].read(), ALL_DAILY_COUNTS_SQL, odd_dir)
-    [query] = started
-    assert [batch.batchId for batch in query.recentProgress] == [0, 1, 2]
-    assert f"{tmp_path}/log" in query.lastProgress.sources[0].description
+    batches = [[batch.batchId for batch in query.recentProgress] for query in started]
+    assert batches == [[0, 1], [2, 3], [4, 5]]

@@ -1,12 +1,10 @@
 """Stored tables stay whole, whatever fails and whatever is repeated."""
 
-from functools import partial
 from pathlib import Path
 
 import pytest
 
-from brandloom.operators.changes import add_counts
-from brandloom.plans.change_feeds import apply_differences
+from brandloom.sources.files import Location
 from brandloom.sources.scratch import materialize, staged
 from brandloom.sources.tables import MissingTable, Table, TableSpec, Warehouse
 from tests.helpers import bag, files_in, frame
@@ -14,15 +12,15 @@ from tests.helpers import bag, files_in, frame
 COLUMNS = "dt string, pcid string, views bigint"
 PLAIN = TableSpec("plain", COLUMNS)
 BY_DAY = TableSpec("by_day", COLUMNS, "dt")
-HASHED = TableSpec("hashed", COLUMNS, hashed_by="pcid")
-FEED = TableSpec("feed", f"{COLUMNS}, change string, delivery string", "delivery")
 KEYS = ["dt", "pcid"]
 FIRST = [("01", "a", 1), ("01", None, 2), ("02", "b", 3)]
 
 
 def add(table: Table, rows: list[tuple], change_id: str) -> None:
-    changes = frame(table.spark, COLUMNS, rows)
-    table.merge(changes, partial(add_counts, keys=KEYS), change_id)
+    def add_views(stored, new):
+        return stored.union(new).groupBy(*KEYS).sum().toDF(*stored.columns)
+
+    table.merge(frame(table.spark, COLUMNS, rows), add_views, change_id)
 
 
 def test_a_table_that_was_never_finished_cannot_be_read(spark, warehouse):
@@ -45,6 +43,33 @@ def test_a_failed_overwrite_keeps_the_earlier_table(spark, warehouse):
     assert bag(warehouse[PLAIN].read()) == bag(FIRST)
 
 
+def test_a_failed_switch_puts_the_earlier_table_back(spark, warehouse, monkeypatch):
+    stored = warehouse[PLAIN].overwrite(frame(spark, COLUMNS, FIRST))
+    rename, renames = Location.rename, []
+
+    def fail_the_second(source: Location, target: Location) -> None:
+        if not target.path.endswith(".json"):
+            renames.append(target)
+            if len(renames) == 2:
+                raise InterruptedError
+        rename(source, target)
+
+    monkeypatch.setattr(Location, "rename", fail_the_second)
+    with pytest.raises(InterruptedError):
+        warehouse[PLAIN].overwrite(stored.limit(1))
+    assert bag(spark.read.orc(warehouse[PLAIN].folder.path)) == bag(FIRST)
+
+
+def test_a_published_table_is_written_once_and_returns_to_its_run(spark, warehouse):
+    runs = [warehouse.for_date(f"2024-03-0{day}") for day in (1, 2)]
+    for run, rows in zip(runs, (FIRST, FIRST[:1])):
+        run[PLAIN].write(frame(spark, COLUMNS, rows).coalesce(1))
+        run.publish(PLAIN)
+        assert bag(spark.read.orc(warehouse[PLAIN].folder.path)) == bag(rows)
+    assert [run[PLAIN].read().count() for run in runs] == [3, 1]
+    assert sum(path.suffix == ".orc" for path in files_in(warehouse.root)) == 2
+
+
 def test_replacing_days_empties_those_without_rows_and_leaves_others_alone(spark, warehouse):
     table = warehouse[BY_DAY]
     table.replace_partitions(frame(spark, COLUMNS, FIRST), ["01", "02"])
@@ -54,13 +79,12 @@ def test_replacing_days_empties_those_without_rows_and_leaves_others_alone(spark
     assert files_in(table.folder / "dt=02") == untouched
 
 
-@pytest.mark.parametrize("spec", [BY_DAY, HASHED], ids=lambda spec: spec.name)
-def test_each_change_is_merged_once_and_null_keys_match(warehouse, spec):
+def test_each_change_is_merged_once_and_null_keys_match(warehouse):
     second = [("01", None, 10), ("03", "c", 1)]
     for change_id, rows in [("one", FIRST), ("two", second), ("one", FIRST), ("two", second)]:
-        add(warehouse[spec], rows, change_id)
+        add(warehouse[BY_DAY], rows, change_id)
     expected = [("01", "a", 1), ("01", None, 12), ("02", "b", 3), ("03", "c", 1)]
-    assert bag(warehouse[spec].read()) == bag(expected)
+    assert bag(warehouse[BY_DAY].read()) == bag(expected)
 
 
 @pytest.mark.parametrize("is_written", [False, True], ids=["before_writing", "after_writing"])
@@ -82,24 +106,6 @@ def test_a_merge_that_is_cut_short_is_finished_by_the_next(warehouse, monkeypatc
     assert bag(warehouse[BY_DAY].read()) == bag([("01", "a", 11), *FIRST[1:]])
 
 
-def test_a_hashed_table_keeps_the_buckets_that_it_was_created_with(spark, warehouse):
-    rows = [("01", f"c{number}", 1) for number in range(30)]
-    add(warehouse[HASHED], rows, "one")
-    add(Warehouse(spark, warehouse.root.path, buckets=7)[HASHED], rows[:1], "two")
-    assert bag(warehouse[HASHED].read()) == bag([("01", "c0", 2), *rows[1:]])
-
-
-def test_a_feed_holds_just_the_differences_and_survives_a_repeat(spark, warehouse):
-    old = [("01", "same", 1), ("01", "moved", None), ("01", "gone", 3)]
-    new = [("01", "same", 1), ("01", "moved", 2), ("01", "came", 4)]
-    table, feed = warehouse[HASHED], warehouse[FEED]
-    for delivery, rows in [("monday", old), ("tuesday", new), ("tuesday", new)]:
-        apply_differences(table, feed, frame(spark, COLUMNS, rows), delivery)
-    assert bag(table.read()) == bag(new)
-    changes = dict(feed.read(["tuesday"]).select("pcid", "change").collect())
-    assert changes == {"moved": "update", "gone": "delete", "came": "insert"}
-
-
 def test_registered_tables_follow_later_writes(spark, warehouse):
     spark.sql("CREATE DATABASE published")
     for rows in (FIRST, [("03", "c", 4)]):
