@@ -66,6 +66,12 @@ def attach_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
     return texts.hint("merge").join(rows, "doc_id")
 
 
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents that stored `ids` doesn't list. Few ids are sent to the documents."""
+    is_few = ids.count() <= MAX_BROADCAST_IDS
+    return docs.join(F.broadcast(ids) if is_few else ids, "doc_id", "left_anti")
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES, together: str | None = None
 ) -> Iterator[pa.RecordBatch]:

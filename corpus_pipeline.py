@@ -11,7 +11,7 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brandloom.llm.corpus import one_row_per_id
+from brandloom.llm.corpus import one_row_per_id, without_ids
 from brandloom.llm.decontamination import find_benchmark_items
 from brandloom.llm.importance import select_by_labels
 from brandloom.llm.jaccard_join import near_duplicate_classes
@@ -27,9 +27,8 @@ def _documents(docs: DataFrame) -> DataFrame:
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The ids are stored first, so Spark knows whether they are few enough to spare the shuffle."""
     rows = one_row_per_id(_documents(docs), "doc_id", "text")
-    return rows.join(materialize(rejected.select("doc_id")), "doc_id", "left_anti")
+    return without_ids(rows, materialize(rejected.select("doc_id")))
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
