@@ -1,5 +1,6 @@
 """What all operators do with their input: one row per id, worked on in bounded slices."""
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
@@ -18,6 +19,8 @@ MAX_BROADCAST_IDS = 2_000_000
 _ROW_BYTES = 64
 # With less input than this for each core, a scan leaves cores idle.
 _SMALL_SPLIT_BYTES = 4 << 20
+# Spark's default batches are so large that their buffers outweigh all that a task works on.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 Columns = Mapping[str, Sequence]
 
@@ -38,7 +41,12 @@ def one_row_per_id(rows: DataFrame, id_column: str, content: str) -> DataFrame:
 
 
 def prepared(rows: DataFrame, id_column: str = "doc_id", content: str = "text") -> DataFrame:
-    """`one_row_per_id`, dealt over all cores if the table is too small to be split by its scan."""
+    """`one_row_per_id`, dealt over all cores if the table is too small to be split by its scan.
+
+    Unless the session has its own limit for the size of Arrow batches, this sets one.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     small = estimated_bytes(rows) < cores * _SMALL_SPLIT_BYTES
     rows = one_row_per_id(rows, id_column, content)
@@ -72,6 +80,19 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(ids) if is_few else ids, "doc_id", "left_anti")
 
 
+def _release_free_memory() -> None:
+    """A worker outlives its task, and its allocators would each keep their peak for good."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
+def _drained(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    joined = pa.concat_batches(batches)
+    batches.clear()
+    return joined
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES, together: str | None = None
 ) -> Iterator[pa.RecordBatch]:
@@ -80,18 +101,21 @@ def text_slices(
     The cuts don't depend on how the rows were batched. Adjacent rows that agree in the column
     `together` stay in one slice.
     """
+    _release_free_memory()
     pending, size, last_group = [], 0, None
     for batch in batches:
         start = 0
         groups = batch[together].to_pylist() if together else [None] * len(batch)
         for row, length in enumerate(pc.binary_length(batch["text"]).to_pylist()):
             if size >= max_bytes and not (together and groups[row] == last_group):
-                yield pa.concat_batches([*pending, batch[start:row]])
-                pending, size, start = [], 0, row
+                pending.append(batch[start:row])
+                yield _drained(pending)
+                size, start = 0, row
             size, last_group = size + length + _ROW_BYTES, groups[row]
         pending.append(batch[start:])
     if size:
-        yield pa.concat_batches(pending)
+        yield _drained(pending)
+    _release_free_memory()
 
 
 def arrow_schema(columns: str) -> pa.Schema:
