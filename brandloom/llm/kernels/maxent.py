@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from brandloom.llm.kernels.arrays import GOLDEN, mix, offsets_of, ranges
+from brandloom.llm.kernels.arrays import GOLDEN, offsets_of, ranges
 from brandloom.llm.kernels.words import Words, hash_words
 
 WIDTH = 8
@@ -26,6 +26,7 @@ BATCH_TOKENS = 2048
 
 _REACH = max(map(max, TEMPLATES))
 _MAX_LOGIT = 30
+_SCRAMBLER = np.uint32(GOLDEN >> 32)
 # AdaGrad starts as if a row had seen this much squared gradient, which damps rare features.
 _DAMPING = 4
 
@@ -47,7 +48,7 @@ def _contexts(tokens: Words) -> np.ndarray:
         for distance in distances:
             context *= GOLDEN
             context += padded[places - distance]
-    return contexts
+    return (contexts * GOLDEN >> 32).astype(np.uint32)
 
 
 class WordClasses(NamedTuple):
@@ -80,7 +81,7 @@ class WordClasses(NamedTuple):
         paths, shares = np.column_stack(levels), np.array(shares)
         return cls(
             shares=(shares / shares.sum(axis=1, keepdims=True)).astype(np.float32),
-            choices=paths[paths >= 0].astype(np.int32),
+            choices=paths[paths >= 0].astype(np.uint32),
             starts=offsets_of((paths >= 0).sum(axis=1)),
         )
 
@@ -101,15 +102,18 @@ def _factors(
 ) -> Iterator[_Factors]:
     """Evaluate one batch after the other, each with the weights as they are by then."""
     contexts = _contexts(tokens)
-    shift = np.uint64(64 - (weights.shape[1] - 1).bit_length())
+    shift = np.uint32(32 - (weights.shape[1] - 1).bit_length())
     ones = np.ones(WIDTH, np.float32)
     for start in range(0, len(words), BATCH_TOKENS):
         batch = slice(start, start + BATCH_TOKENS)
         first = classes.starts[words[batch]]
         per_token = classes.starts[words[batch] + 1] - first
-        owner, member = np.divmod(classes.choices[ranges(first, per_token)], WIDTH)
-        features = np.repeat(contexts[:, batch], per_token, axis=1) ^ mix(owner.astype(np.uint64))
-        rows = (features * GOLDEN >> shift).view(np.int64)
+        choices = classes.choices[ranges(first, per_token)]
+        owner, member = choices // WIDTH, choices % WIDTH
+        features = np.repeat(contexts[:, batch], per_token, axis=1)
+        features ^= owner * _SCRAMBLER
+        features *= _SCRAMBLER
+        rows = (features >> shift).astype(np.intp)
         logits = weights[0].take(rows[0], axis=0)
         for table, own in zip(weights[1:], rows[1:]):
             logits += table.take(own, axis=0)
@@ -142,15 +146,15 @@ def learn(
     learning_rate: float,
 ) -> None:
     """Update `weights` by mini-batch AdaGrad. `squares` sums each row's squared gradients."""
-    columns = np.arange(WIDTH // 2)
     for factors in _factors(weights, classes, tokens, words):
-        gradients = factors.masses / factors.totals[:, None]
+        gradients = factors.masses * (1 / factors.totals)[:, None]
         gradients.ravel()[factors.chosen] -= 1
         sizes = np.einsum("ij,ij->i", gradients, gradients)
+        # Two weights at a time, as one complex number, halve the cost of the scattered sums.
+        pairs = np.ascontiguousarray(gradients.view(np.complex64).T).view(np.float32)
         for table, seen, rows in zip(weights, squares, factors.rows):
             np.add.at(seen, rows, sizes)
-            steps = gradients * (-learning_rate / np.sqrt(seen[rows] + _DAMPING))[:, None]
-            # Two weights at a time, as one complex number, halve the cost of the scattered sum.
-            places = (rows * len(columns))[:, None] + columns
-            pairs = table.view(np.complex64).ravel()
-            np.add.at(pairs, places.ravel(), steps.view(np.complex64).ravel())
+            rates = -learning_rate / np.sqrt(seen.take(rows) + _DAMPING)
+            steps = (pairs * np.column_stack([rates, rates]).ravel()).view(np.complex64)
+            for column, own in zip(table.view(np.complex64).T, steps):
+                np.add.at(column, rows, own)

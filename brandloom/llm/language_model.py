@@ -30,7 +30,8 @@ from brandloom.llm.vector_sums import sum_over_partitions
 from brandloom.operators.joins import look_up
 from brandloom.sources.scratch import materialize
 
-_COUNT_SLICE_BYTES = 4 << 20
+# The longer a slice, the fewer partial counts are left for Spark to add up.
+_COUNT_SLICE_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,9 @@ class Training:
 
 def _token_counts(texts: DataFrame) -> DataFrame:
     def count(rows: pa.RecordBatch) -> Columns:
-        tokens = np.sort(maxent.tokenize(rows["text"].to_pylist()).hashes).view(np.int64)
+        parts = [maxent.tokenize(own["text"].to_pylist()).hashes for own in text_slices([rows])]
+        tokens = np.concatenate(parts).view(np.int64)
+        tokens.sort()
         starts, counts = runs(tokens)
         return {"token": tokens[starts], "seen": counts}
 
