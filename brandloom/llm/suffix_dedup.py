@@ -126,12 +126,11 @@ def _repeated_spans(texts: DataFrame, window: int, anchor: int, max_pieces: int
         pieces = stage(numbered.drop("first"))
         spans = _spans_in_pieces(pieces, texts, window, max_pieces, stage)
 
-        listed = spans.groupBy("piece").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-        found = stage(pieces.join(listed, "piece").select("digest", "count", "spans"))
-        everywhere = look_up_counted(places, found, "digest", "doc_id")
-        each = everywhere.select("doc_id", "start", F.explode("spans").alias("span"))
-        moved = "doc_id", "start + span.start AS start", "start + span.end AS end"
-        return materialize(each.selectExpr(*moved))
+        # All windows of a piece overlap, so the repeated ones cover a single span of it.
+        hulls = spans.groupBy("piece").agg(F.min("start").alias("low"), F.max("end").alias("high"))
+        found = stage(pieces.join(hulls, "piece").select("digest", "count", "low", "high"))
+        each = look_up_counted(places, found, "digest", "doc_id")
+        return materialize(each.selectExpr("doc_id", "start + low AS start", "start + high AS end"))
 
 
 def remove_repeated_strings(
