@@ -165,8 +165,9 @@ def near_duplicate_classes(
     with staging() as stage:
         signatures = stage(_signatures(texts, forest, shingle_words))
         first = F.min("doc_id").alias("doc_id"), F.count("*").alias("count")
-        sets = stage(signatures.groupBy("digest", "size").agg(*first))
-        leaves = _shared_leaves(signatures.join(sets, "doc_id", "left_semi"), stage)
+        labels = F.any_value("labels").alias("labels")
+        sets = stage(signatures.groupBy("digest", "size").agg(*first, labels))
+        leaves = _shared_leaves(sets, stage)
         members = _assign_blocks(leaves, sets, block_shingles, stage)
         matches = stage(forest.longest_matches(leaves.drop("count").join(members, "doc_id")))
         gathered = attach_texts(members, texts).repartition("block").sortWithinPartitions("block")
