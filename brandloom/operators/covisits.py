@@ -15,6 +15,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,15 +72,24 @@ def _multiply_tile(key: tuple, visits: pa.Table, width: int) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(types, vector)) for vector in vectors], pa.schema(types))
 
 
+def _joined_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], bytes]]:
+    """Per batch, each slot, visitors and slice with all of its adjacent vectors end to end."""
+    for batch in filter(len, batches):
+        keys = np.column_stack([batch[name].to_numpy() for name in ("slot", "visitors", "slice")])
+        starts = np.flatnonzero(np.append(True, np.diff(keys, axis=0).any(axis=1)))
+        runs = pa.ListArray.from_arrays(np.append(starts, len(batch)), batch["others"])
+        joined = pc.binary_join(runs, pa.scalar(b"", batch["others"].type))
+        yield from zip(keys[starts].tolist(), joined.to_pylist())
+
+
 def _best_of_vectors(batches: Iterator[pa.RecordBatch], width: int, k: int) -> Iterator:
     """Add up the adjacent vectors of each brand and slice, and keep the `k` most similar."""
-    vectors = (vector for batch in batches for vector in batch.to_pylist())
     best = []
-    for (slot, visitors, part), same in groupby(vectors, itemgetter("slot", "visitors", "slice")):
+    for (slot, visitors, part), same in groupby(_joined_vectors(batches), itemgetter(0)):
         shared, visitors_at = np.zeros(width, np.int64), np.zeros(width)
-        for vector in same:
-            others = np.frombuffer(vector["others"], _OTHER)
-            shared[others["place"]] += others["shared"]
+        for _, entries in same:
+            others = np.frombuffer(entries, _OTHER)
+            shared += np.bincount(others["place"], others["shared"], width).astype(np.int64)
             visitors_at[others["place"]] = others["visitors"]
         if slot // width == part:
             shared[slot % width] = 0

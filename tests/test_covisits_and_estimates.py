@@ -43,7 +43,8 @@ def test_neighbours_equal_comparing_all_brands(spark, odd_dir):
     assert bag(brand_covisit_neighbours(spark, odd_dir)) == bag(brute_force_neighbours(visits, 10))
 
 
-def test_neighbours_do_not_depend_on_the_size_of_the_tiles(spark):
+def test_neighbours_do_not_depend_on_the_size_of_tiles_or_batches(spark, session_settings):
+    session_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     draw = random.Random(6)
     visits = {(f"c{draw.randrange(60)}", str(draw.randrange(30))) for _ in range(250)}
     visits |= {("crawler", str(brand)) for brand in range(40)}
