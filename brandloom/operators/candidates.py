@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brandloom.operators.catalog import showable_only
 from brandloom.operators.joins import look_up
 from brandloom.operators.pairs import FeatureSet
 
@@ -25,7 +26,7 @@ def pool_candidates(recalled: DataFrame, lists: DataFrame, catalog: DataFrame) -
     short_term = candidate_pairs(lists.where("userid IS NOT NULL"))
     origin = """CASE WHEN list_pos IS NULL THEN 'long_term'
                      WHEN recall_rnk IS NULL THEN 'short_term' ELSE 'both' END"""
-    return (
+    pooled = (
         long_term.unionByName(short_term, allowMissingColumns=True)
         .groupBy("userid", "brand")
         .agg(
@@ -33,8 +34,9 @@ def pool_candidates(recalled: DataFrame, lists: DataFrame, catalog: DataFrame) -
             F.min("score").alias("recall_score"),
             F.min("pos").alias("list_pos"),
         )
-        .join(catalog, "brand", "left_semi")
-        .selectExpr("userid", "brand", "recall_rnk", "recall_score", "list_pos", f"{origin} origin")
+    )
+    return showable_only(pooled, catalog).selectExpr(
+        "userid", "brand", "recall_rnk", "recall_score", "list_pos", f"{origin} origin"
     )
 
 

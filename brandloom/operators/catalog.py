@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brandloom.operators.joins import look_up
+
 
 def brand_catalog(deal_items: DataFrame, brand_info: DataFrame) -> DataFrame:
     """`brand`, `brd_nm` and `cnt` (items on offer) of each named brand that has items.
@@ -19,6 +21,11 @@ def one_name_per_brand(catalog: DataFrame) -> DataFrame:
     return catalog.groupBy("brand", "cnt").agg(F.min("brd_nm").alias("brd_nm"))
 
 
+def showable_only(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The rows whose `brand` is in the catalogue. A second name doesn't double them."""
+    return look_up(rows, catalog.select("brand"), "brand", "left_semi")
+
+
 def served_only(rows: DataFrame, scope: DataFrame, customer: str) -> DataFrame:
     """The rows of customers in `scope`. Being listed twice doesn't double anyone's rows."""
     # Spark would move a semi join below the aggregation that made `rows`. If it then gave up

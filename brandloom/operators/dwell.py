@@ -91,10 +91,9 @@ def eligible_pairs(
     `brand_eligibility`, with its `brand_visitors`. Both tests look at the unfiltered pairs.
     """
     passing = brands.where("eligible").selectExpr("target_date", "brand", "visitors brand_visitors")
-    return (
-        pairs.where(f"customer_brands >= {rule.min_brands}")
-        .join(passing, ["target_date", "brand"])
-        .select("target_date", "userid", "brand", "dwell", "brand_visitors", "customer_brands")
+    active = pairs.where(f"customer_brands >= {rule.min_brands}")
+    return look_up(active, passing, "brand", also=["target_date"]).select(
+        "target_date", "userid", "brand", "dwell", "brand_visitors", "customer_brands"
     )
 
 

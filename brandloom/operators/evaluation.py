@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from brandloom.operators.catalog import showable_only
 from brandloom.operators.events import usable_events, with_brand
 from brandloom.operators.metrics import auc, label_counts
 from brandloom.operators.pairs import FeatureSet, with_affinity
@@ -87,8 +88,7 @@ def rerank_backtest(scored: DataFrame, catalog: DataFrame, visits: DataFrame) ->
     candidate, the model's best one, and whether each of the two, or any, was visited.
     """
     candidates = (
-        once_per_pair(scored)
-        .join(catalog, "brand", "left_semi")
+        showable_only(once_per_pair(scored), catalog)
         .join(visits.selectExpr("userid", "brand", "true AS hit"), ["userid", "brand"], "left")
         .fillna(False, "hit")
     )
@@ -111,7 +111,7 @@ def brand_exposure(recalled: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per showable brand: cnt, the `customers` whose published list has it, its `first_places`,
     its `reach` among all customers with a list, and its `mean_score`.
     """
-    listed = recalled.where("score IS NOT NULL").join(catalog, "brand", "left_semi")
+    listed = showable_only(recalled.where("score IS NOT NULL"), catalog)
     per_brand = materialize(
         listed.withColumn("best_rnk", F.min("rnk").over(Window.partitionBy("userid")))
         .groupBy("brand")

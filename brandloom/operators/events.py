@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brandloom.functions.days import dt_text, utc_day
-from brandloom.operators.joins import look_up
+from brandloom.operators.joins import fits_broadcast, look_up
 
 PRODUCT_EVENTS = ("view", "cart", "order")
 EVENT_TYPES = ("section", *PRODUCT_EVENTS)
@@ -42,6 +42,19 @@ def branded_events(
     return once_each(with_brand(usable_events(events, types), products), "brd_id", *columns)
 
 
+def _described_once(events: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per event, with its number of `copies` and the columns of its product."""
+    copies = F.count("*").alias("copies")
+    if fits_broadcast(products):
+        described = events.join(products, "prd_id", "left")
+        return described.groupBy(*described.columns).agg(copies)
+    # Only ids travel to the products, so that whole rows are shuffled just once, by event_id.
+    fields = (F.first(name).alias(name) for name in events.columns if name != "event_id")
+    found = look_up(events.select("event_id", "prd_id"), products, "prd_id").drop("prd_id")
+    once = events.groupBy("event_id").agg(*fields, copies)
+    return once.join(found.dropDuplicates(["event_id"]), "event_id", "left")
+
+
 def check_events(events: DataFrame, products: DataFrame) -> DataFrame:
     """One row per event, with `copies`, `dt`, `late`, its product's brand and category, and a
     `status`: 'ok' or the first reason why the event can't be used.
@@ -57,10 +70,8 @@ def check_events(events: DataFrame, products: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     day = utc_day("event_ts")
-    described = look_up(events, products.withColumn("is_listed", F.lit(True)), "prd_id", "left")
     return (
-        described.groupBy(*described.columns)
-        .agg(F.count("*").alias("copies"))
+        _described_once(events, products.withColumn("is_listed", F.lit(True)))
         .withColumns({"status": status, "dt": dt_text(day), "late": utc_day("received_at") > day})
         .select(*events.columns, "copies", "status", "dt", "late", "brd_id", "cate1")
     )

@@ -117,7 +117,7 @@ def customer_features(totals: DataFrame, scope: DataFrame, layout: FeatureLayout
     """Per served pcid: `feat1`, the shares of views as sparse text, and `feat2`, the numbers
     of the strong categories. A customer without a share above 0 has no row.
     """
-    return _encode(_served_shares(totals, scope).join(layout.numbering, "cate1"), "pcid", 0)
+    return _encode(look_up(_served_shares(totals, scope), layout.numbering, "cate1"), "pcid", 0)
 
 
 def brand_features(visitors: DataFrame, layout: FeatureLayout) -> DataFrame:

@@ -1,5 +1,7 @@
 """Joining rows, of which one key may hold a large part, to a table that describes the key."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,8 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jconf.autoBroadcastJoinThreshold()
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table is within the `broadcast_limit`."""
     return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
@@ -40,28 +43,35 @@ def _hot_keys(counts: DataFrame, key: str) -> DataFrame:
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, key: str, how: str, hot_keys: DataFrame, spread: Column
+    rows: DataFrame, table: DataFrame, on: list[str], how: str, hot_keys: DataFrame, spread: Column
 ) -> DataFrame:
-    """Give the rows of a hot or null key several salts, and repeat the table's rows per salt."""
-    hot = F.broadcast(hot_keys)
+    """Give the rows of a hot or null key several salts, and repeat the table's rows per salt.
+
+    The key is the first of the columns to join `on`.
+    """
+    key, hot = on[0], F.broadcast(hot_keys)
     salts = F.expr(f"coalesce(salts, if({key} IS NULL, {_pieces(rows)}, 1))")
     salted = rows.join(hot, key, "left").withColumn("salt", F.pmod(spread, salts))
     every_salt = F.expr("explode(sequence(0L, coalesce(salts, 1) - 1))")
     repeated = table.join(hot, key, "left").withColumn("salt", every_salt)
-    return salted.drop("salts").join(repeated.drop("salts"), [key, "salt"], how).drop("salt")
+    return salted.drop("salts").join(repeated.drop("salts"), [*on, "salt"], how).drop("salt")
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """The inner or left join on `key`, without all rows of a hot key meeting in one task.
+def look_up(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", also: Sequence[str] = ()
+) -> DataFrame:
+    """The inner, left or left semi join on `key` and the columns `also`, without all rows of a
+    hot key meeting in one task.
 
     If a side is small enough, Spark is left to broadcast it. Otherwise the keys of `rows` are
     counted right away, and the hot ones are salted.
     """
-    if _fits_broadcast(table) or (how == "inner" and _fits_broadcast(rows)):
-        return rows.join(table, key, how)
+    on = [key, *also]
+    if fits_broadcast(table) or (how == "inner" and fits_broadcast(rows)):
+        return rows.join(table, on, how)
     counts = rows.select(key).dropna().sample(_COUNTED_SHARE, seed=0).groupBy(key).count()
     # Unlike a random number, this salt is the same when a lost task runs again.
-    return _salted_join(rows, table, key, how, _hot_keys(counts, key), F.spark_partition_id())
+    return _salted_join(rows, table, on, how, _hot_keys(counts, key), F.spark_partition_id())
 
 
 def look_up_counted(
@@ -71,9 +81,9 @@ def look_up_counted(
 
     The rows are read only once. Those of a hot key are spread by their column `spread_by`.
     """
-    if _fits_broadcast(table):
+    if fits_broadcast(table):
         return rows.join(table, key, how)
-    return _salted_join(rows, table, key, how, _hot_keys(table, key), F.xxhash64(spread_by))
+    return _salted_join(rows, table, [key], how, _hot_keys(table, key), F.xxhash64(spread_by))
 
 
 def _sieved(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -92,6 +102,6 @@ def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
     The large table is filtered where it is read: by the keys if they fit a broadcast, and
     otherwise by a sieve. So what is shuffled follows the number of keys, not the table's size.
     """
-    if _fits_broadcast(keys):
+    if fits_broadcast(keys):
         return rows.join(F.broadcast(keys), keys.columns, "left_semi")
     return _sieved(rows, keys).join(keys, keys.columns, "left_semi")

@@ -14,6 +14,7 @@ from brandloom.models.dwell import DwellModel, DwellSettings
 from brandloom.models.dwell_training import fit_dwell_model
 from brandloom.operators import dwell, evaluation
 from brandloom.operators.dwell import Eligibility
+from brandloom.operators.joins import look_up
 from brandloom.operators.page_dwell import IDLE_SECONDS, measured_views
 from brandloom.operators.recall import RECALL_LENGTH
 from brandloom.session import in_parallel
@@ -154,7 +155,7 @@ def recall_new_customers(
         .join(known.selectExpr("id AS userid"), "userid", "left_anti")
     )
     pairs = materialize(window.pairs.join(newcomers, "userid", "left_semi"))
-    observed = pairs.join(model.brands, "brand", "left_semi")
+    observed = look_up(pairs, model.brands.select("brand"), "brand", "left_semi")
     return dwell.hybrid_recall(observed, model.best_unvisited(pairs, RECALL_LENGTH))
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brandloom.operators import features, rerank
+from brandloom.operators.catalog import showable_only
+from brandloom.operators.dwell import eligible_pairs
 from brandloom.operators.events import branded_events, check_events, with_brand
 from brandloom.operators.joins import look_up
 from brandloom.operators.layout import FeatureLayout
@@ -59,7 +61,7 @@ def largest_task(rows: DataFrame) -> int:
     return max(tasks.value_counts().field("counts").to_pylist())
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_salted_join_equals_a_plain_one_without_its_giant_task(hot_log, nothing_is_small, how):
     events, products = hot_log
     products = products.union(products.where("prd_id IN ('0', '7')"))
@@ -91,6 +93,34 @@ def test_copies_of_one_event_collapse_before_they_are_shuffled_by_id(odd_inputs,
         assert re.search(r"HashAggregate\(keys=.*event_id", below_shuffle)
 
 
+def test_whole_events_are_shuffled_once_when_products_are_too_large_to_broadcast(
+    odd_inputs, plan_of, session_settings
+):
+    events, products = odd_inputs.require("shop_events", "products")
+    expected = bag(check_events(events, products))
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    checked = check_events(events, products)
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(checked))
+    assert sum("referrer" in columns or "count#" in columns for columns in shuffled) == 1
+    assert bag(checked) == expected
+
+
+def test_the_pairs_of_a_hot_brand_are_shared_among_tasks(spark, nothing_is_small):
+    pairs = spark.range(ROWS, numPartitions=16).selectExpr(
+        "id % 2 AS target_date",
+        "id AS userid",
+        "if(id % 3 = 0, 0, id % 499) AS brand",
+        "1 AS dwell",
+        "3 AS customer_brands",
+    )
+    brands = spark.range(998).selectExpr(
+        "id % 2 AS target_date", "id DIV 2 AS brand", "1 AS visitors", "id % 2 = 0 AS eligible"
+    )
+    eligible, showable = eligible_pairs(pairs, brands), showable_only(pairs, brands)
+    assert (eligible.count(), showable.count()) == (ROWS / 2, ROWS)
+    assert largest_task(eligible) < ROWS / 12 and largest_task(showable) < ROWS / 6
+
+
 def test_a_run_of_equal_keys_is_sorted_by_several_tasks(hot_log, nothing_is_small):
     assert largest_task(sort_evenly(hot_log[0], ["prd_id"])) < ROWS / 6
 
