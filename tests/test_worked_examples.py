@@ -2,9 +2,13 @@
 
 import pytest
 
-from brandloom.operators import dwell
+from brandloom.operators import candidates, dwell, evaluation, quality
 from brandloom.operators.dwell import Eligibility
+from brandloom.operators.pairs import FeatureSet
+from brandloom.plans.dwell import backtest_dwell_recall
 from brandloom.queries import features, loads
+from brandloom.queries.dwell import dwell_eligible_pairs, dwell_window_backfill
+from brandloom.sources.inputs import Inputs
 from tests.helpers import bag, frame, run_queries
 from tests.shop import event, write_tables
 
@@ -117,3 +121,111 @@ def test_unvisited_brands_rank_by_their_mean_among_the_visited(spark):
         ("b", 1, "2", 40, False),
         ("b", 2, "1", 30, True),
     ]
+
+
+@pytest.fixture(scope="module")
+def recalled(spark):
+    """Brand 9 can't be shown, and b's score of brand 1 is undefined."""
+    rows = [("a", 1, "9", 0.9), ("a", 2, "1", 0.5), ("a", 3, "2", 0.25)]
+    rows += [("b", 1, "2", 0.75), ("b", 2, "1", None)]
+    return frame(spark, "userid string, rnk int, brand string, score double", rows)
+
+
+@pytest.fixture(scope="module")
+def catalog(spark):
+    rows = [("1", "One", 4), ("1", "Uno", 4), ("2", "Two", 1), ("3", "Three", 2)]
+    return frame(spark, "brand string, brd_nm string, cnt long", rows)
+
+
+@pytest.fixture(scope="module")
+def lists(spark):
+    return frame(spark, "userid string, brand string", [("a", "2,3,2,9"), ("b", "1"), (None, "1")])
+
+
+def test_the_first_showable_brand_takes_the_first_place(recalled, catalog):
+    assert bag(evaluation.brand_exposure(recalled, catalog)) == bag(
+        [("1", 4, 1, 1, 0.5, 0.5), ("2", 1, 2, 1, 1.0, 0.5), ("3", 2, 0, 0, 0.0, None)]
+    )
+
+
+def test_pooled_candidates_keep_their_first_place_in_each_source(recalled, lists, catalog):
+    assert bag(candidates.pool_candidates(recalled, lists, catalog)) == bag(
+        [
+            ("a", "1", 2, 0.5, None, "long_term"),
+            ("a", "2", 3, 0.25, 0, "both"),
+            ("a", "3", None, None, 1, "short_term"),
+            ("b", "1", None, None, 0, "short_term"),
+            ("b", "2", 1, 0.75, None, "long_term"),
+        ]
+    )
+
+
+def test_a_candidate_is_lost_at_the_first_thing_that_it_lacks(spark, lists, catalog):
+    customers, brands = frame(spark, "pcid string", ["a"]), frame(spark, "brd_id string", "29")
+    funnel = candidates.candidate_funnel(lists, FeatureSet(None, customers, brands), catalog)
+    assert {row.outcome: row[1:] for row in funnel.collect()} == {
+        "no_customer_features": (2, 1, 1),
+        "no_brand_features": (1, 1, 1),
+        "not_in_catalog": (1, 1, 1),
+        "rankable": (2, 1, 1),
+    }
+
+
+def test_a_null_key_is_a_null_row_but_no_orphan(spark):
+    names, items = [("1", "One"), ("1", "One"), (None, "X")], enumerate(["1", "5", "5", None])
+    tables = {
+        "brand_info": frame(spark, "brand_cd string, brand_nm string", names),
+        "deal_items": frame(spark, "item_id long, brd_id string", items),
+    }
+    expected = [("brand_info", 3, 1, 1, 0), ("deal_items", 4, 0, 1, 2)]
+    assert bag(quality.quality_report(tables)) == bag(expected)
+
+
+@pytest.fixture(scope="module")
+def week_dir(tmp_path_factory) -> str:
+    """Customer a has views right at the ends of the week up to March 7, and b too few brands."""
+    views = [
+        ("a", "1", "2024-03-01", 10),
+        ("a", "2", "2024-03-02", 20),
+        ("a", "3", "2024-03-07 23:59:59", 30),
+        ("a", "1", "2024-03-08", 5),
+        ("b", "1", "2024-03-07", 99),
+        *(("c", brand, "2024-03-01", seconds) for brand, seconds in zip("124", (1, 2, 25))),
+    ]
+    events = [
+        event(number, pcid, "view", at, prd_id=f"p{brand}", dwell_sec=seconds)
+        for number, (pcid, brand, at, seconds) in enumerate(views)
+    ]
+    tables = {"shop_events": events, "products": [(f"p{brand}", brand, 5) for brand in "1234"]}
+    return write_tables(tmp_path_factory.mktemp("week"), tables)
+
+
+def test_a_customer_with_too_few_brands_still_counts_as_a_visitor(spark, week_dir):
+    assert sorted(dwell_eligible_pairs(spark, week_dir, "2024-03-07").collect()) == [
+        ("a", "1", 10, 3, 3),
+        ("a", "2", 20, 2, 3),
+        ("a", "3", 30, 1, 3),
+        ("c", "1", 1, 3, 3),
+        ("c", "2", 2, 2, 3),
+        ("c", "4", 25, 1, 3),
+    ]
+
+
+def test_each_backfilled_date_has_its_own_window(spark, week_dir):
+    windows = dwell_window_backfill(spark, week_dir, "2024-03-07", "2024-03-09")
+    assert bag(windows.where("brand = '1'").select("userid", "dwell", "begin_dt", "end_dt")) == bag(
+        [
+            ("a", 10, "20240301", "20240308"),
+            ("c", 1, "20240301", "20240308"),
+            ("a", 5, "20240302", "20240309"),
+        ]
+    )
+
+
+def test_a_suggested_brand_pushes_the_revisited_one_down(spark, week_dir):
+    # Only a comes back, to brand 1. That is third of their own, and fourth with brand 4's mean.
+    rows = backtest_dwell_recall(Inputs.from_folder(spark, week_dir), "2024-03-07").collect()
+    found = {(row.method, row.k): (row.mean_recall, row.mean_reciprocal_rank) for row in rows}
+    for method, rank in ("visited_only", 3), ("brand_mean", 4):
+        for k in range(1, 11):
+            assert found[method, k] == ((1, 1 / rank) if k >= rank else (0, 0))
