@@ -6,11 +6,14 @@ from statistics import fmean
 
 import pytest
 
+from brandloom.plans.end_to_end import recommend_from_behaviour
+from brandloom.plans.serving import Ranker
 from brandloom.queries import batch, dwell, serving, training
 from brandloom.queries.features import pair_features_sql
 from brandloom.queries.listing import QUERIES
 from brandloom.queries.recall import BRAND_CATALOG_SQL, RECALL_LISTS_SQL
-from tests.helpers import bag, grouped, run_queries, run_sql
+from brandloom.sources import outputs
+from tests.helpers import bag, best_first, grouped, run_queries, run_sql
 from tests.test_exact_queries import STATEMENTS
 
 # Reports that have their rows even when there is nothing to learn from.
@@ -104,6 +107,18 @@ def test_the_brand_from_behaviour_is_a_rankable_one_of_the_dwell_recall(results,
         assert row.brand in {pair["brand"] for pair in rankable[row.userid]}
 
 
+def test_the_brand_from_behaviour_is_the_models_best(odd_inputs, odd_dir, warehouse):
+    shown = recommend_from_behaviour(odd_inputs, warehouse, batch.TARGET_DATE).collect()
+    run = warehouse.for_date(batch.TARGET_DATE).subfolder("from_behaviour")
+    lists = warehouse[outputs.DWELL_CANDIDATE_LISTS].read()
+    showable = {row["brand"] for row in run_sql(BRAND_CATALOG_SQL, odd_dir)}
+    scored = grouped(Ranker.load(run, with_profiles=True).score(lists).collect(), "userid")
+    assert any(row.candidates > 1 for row in shown)
+    for row in shown:
+        scores = {own.brand: own.score for own in scored[row.userid] if own.brand in showable}
+        assert bag([(row.brand, row.score)]) == bag(best_first(scores, 1))
+
+
 def test_empty_tables_give_empty_results(spark, empty_dir):
     learned = [query for query in QUERIES.values() if query not in STATEMENTS]
     sizes = {query: len(rows) for query, rows in run_queries(spark, empty_dir, *learned).items()}
