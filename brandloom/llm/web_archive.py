@@ -11,6 +11,7 @@ a shared mount, HDFS, S3 or GCS.
 from __future__ import annotations
 
 import hashlib
+import math
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -43,8 +44,9 @@ FILE_RECORDS = 100_000
 # Reading over a gap of this size is cheaper than another request.
 MAX_GAP_BYTES = 64 << 10
 MAX_READ_BYTES = 4 << 20
-# Each stretch of this size in a file can be read by another task.
-_STRETCH_BYTES = 32 << 20
+TASK_BYTES = 128 << 20
+# Files are dealt to the tasks in stretches; several to a task even out the luck of the deal.
+_STRETCHES_PER_TASK = 16
 
 
 def _open_folder(folder: str) -> tuple[FileSystem, str]:
@@ -104,6 +106,18 @@ def coalesced(entries: Iterable[dict], max_gap: int, max_read: int) -> Iterator[
         yield group
 
 
+def _dealt_places(selected: DataFrame, task_bytes: int) -> DataFrame:
+    """The places of the selected records, sorted within tasks of about `task_bytes` each.
+
+    Left to itself, Spark would size the tasks by the index rows, which are far smaller.
+    """
+    places = materialize(selected.select("file", "offset", "length"))
+    total = places.select(F.sum("length")).first()[0] or 0
+    tasks = max(math.ceil(total / task_bytes), places.sparkSession.sparkContext.defaultParallelism)
+    stretch = F.expr(f"offset DIV {math.ceil(task_bytes / _STRETCHES_PER_TASK)}")
+    return places.repartition(tasks, "file", stretch).sortWithinPartitions("file", "offset")
+
+
 @dataclass(frozen=True)
 class WebArchive:
     """A folder with the WARC files in `records` and their Parquet index in `index`."""
@@ -164,10 +178,15 @@ class WebArchive:
         return self.spark.read.schema(INDEX_COLUMNS).parquet(f"{self.folder}/index")
 
     def read(
-        self, selected: DataFrame, max_gap: int = MAX_GAP_BYTES, max_read: int = MAX_READ_BYTES
+        self,
+        selected: DataFrame,
+        max_gap: int = MAX_GAP_BYTES,
+        max_read: int = MAX_READ_BYTES,
+        task_bytes: int = TASK_BYTES,
     ) -> DataFrame:
         """The record of each selected index row, as RECORD_COLUMNS; revisits have no payload.
 
+        There is a task for every `task_bytes` of selected records, and at least one per core.
         A record that doesn't match its checksum or digest fails the job with `DamagedRecord`.
         """
         folder, schema = self._records.qualified(), arrow_schema(RECORD_COLUMNS)
@@ -183,9 +202,7 @@ class WebArchive:
                         records = [warc_records.decode(member) for member in members]
                         yield pa.RecordBatch.from_pylist(records, schema)
 
-        places = selected.select("file", "offset", "length")
-        dealt = places.repartition("file", F.expr(f"offset DIV {_STRETCH_BYTES}"))
-        return dealt.sortWithinPartitions("file", "offset").mapInArrow(read_ranges, RECORD_COLUMNS)
+        return _dealt_places(selected, task_bytes).mapInArrow(read_ranges, RECORD_COLUMNS)
 
     def pages(self, selected: DataFrame) -> DataFrame:
         """page_id, url and html of the selected index rows, with revisits resolved.

@@ -62,6 +62,14 @@ def test_small_payloads_are_always_responses(spark, pages, tmp_path):
     assert by_id(archive.index().dropna(subset="refers_to"), "page_id").keys() == {*range(10, 39)}
 
 
+def test_reading_has_as_many_tasks_as_the_records_need(archive):
+    index, tasks = archive.index(), 2 * archive.spark.sparkContext.defaultParallelism
+    total = sum(entry.length for entry in index.collect())
+    records = archive.read(index, task_bytes=total // tasks)
+    assert records.rdd.getNumPartitions() >= tasks
+    assert by_id(records, "page_id") == by_id(archive.read(index), "page_id")
+
+
 def test_near_records_share_a_read():
     entries = [{"offset": offset, "length": 10} for offset in (0, 10, 25, 41, 51, 61, 71, 81)]
     groups = coalesced(entries, max_gap=5, max_read=40)
