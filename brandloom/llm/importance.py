@@ -13,16 +13,17 @@ A group of copies counts once in each model, so that a text isn't rejected for b
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandloom.llm.corpus import Columns, document_texts, map_slices, text_slices
 from brandloom.llm.kernels.arrays import owners, sorted_distinct
 from brandloom.llm.kernels.words import PUNCTUATION_APART, Words, hash_ngrams, hash_words, shingles
+from brandloom.llm.model_files import load_arrays, save_arrays
 from brandloom.llm.vector_sums import sum_over_partitions
 from brandloom.operators.ordering import number_rows
 from brandloom.sources.scratch import materialize, staged
@@ -176,6 +177,17 @@ class ImportanceModel:
             ngrams, words = _count_features(marked, firsts, features, texts.rdd.getNumPartitions())
         return cls(features, _ngram_log_ratios(ngrams), _word_log_ratios(words))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a new folder, to weigh later documents that have no labels."""
+        ratios = {"ngrams": self.ngram_log_ratios, "words": self.word_log_ratios}
+        save_arrays(spark, folder, features=astuple(self.features), **ratios)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ImportanceModel:
+        """The model that `save` left in the folder."""
+        arrays = load_arrays(spark, folder)
+        return cls(Features(*arrays["features"].tolist()), arrays["ngrams"], arrays["words"])
+
     def weigh(self, docs: DataFrame) -> DataFrame:
         """doc_id and log_weight, which is 0 at most.
 

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandloom.llm.corpus import Columns, document_texts, map_slices, text_slices
@@ -26,6 +26,7 @@ from brandloom.llm.kernels import maxent
 from brandloom.llm.kernels.arrays import row_sums, runs, to_ragged
 from brandloom.llm.kernels.maxent import WordClasses
 from brandloom.llm.kernels.words import Words
+from brandloom.llm.model_files import load_arrays, save_arrays
 from brandloom.llm.vector_sums import sum_over_partitions
 from brandloom.operators.joins import look_up
 from brandloom.sources.scratch import materialize
@@ -131,6 +132,31 @@ class LanguageModel:
         weights = state[..., :-1].copy()
         return cls(common, masses, counts.where(~is_common), classes, weights, tokens)
 
+    def save(self, folder: str) -> None:
+        """Store the model for later applications. A folder that holds a model is refused."""
+        self.rare_counts.write.parquet(f"{folder}/rare_counts")
+        save_arrays(
+            self.rare_counts.sparkSession,
+            f"{folder}/arrays",
+            common=self.common,
+            masses=self.masses,
+            weights=self.weights,
+            train_tokens=self.train_tokens,
+        )
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LanguageModel:
+        """The model that `save` left in the folder."""
+        arrays = load_arrays(spark, f"{folder}/arrays")
+        return cls(
+            common=pd.Index(arrays["common"]),
+            masses=arrays["masses"],
+            rare_counts=spark.read.parquet(f"{folder}/rare_counts"),
+            classes=WordClasses.from_masses(arrays["masses"]),
+            weights=arrays["weights"],
+            train_tokens=int(arrays["train_tokens"]),
+        )
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Per document: doc_id, n_tokens, n_known (seen in training), base_score and score.
 

@@ -5,9 +5,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
 from brandloom.llm import vector_sums
-from brandloom.llm.importance import ImportanceModel, resample
+from brandloom.llm.importance import Features, ImportanceModel, resample
 from brandloom.llm.language_model import LanguageModel, Training
 from tests.helpers import frame
 from tests.llm.brute_force import ascii_words
@@ -45,6 +46,28 @@ def test_the_model_learns_word_order_and_skips_whatever_the_batching(spark, sess
     assert (LanguageModel.fit(docs.repartition(3), training).weights == model.weights).all()
 
 
+@pytest.mark.parametrize("learned_from", ["doc_id % 3 != 0", "false"], ids=["some", "none"])
+def test_a_saved_language_model_scores_alike(spark, odd_docs, tmp_path, learned_from):
+    training = Training(hash_bits=14, min_share=0.001, rounds=1, min_shards=1)
+    model = LanguageModel.fit(odd_docs.where(learned_from), training)
+    model.save(str(tmp_path))
+    loaded = LanguageModel.load(spark, str(tmp_path))
+    assert loaded.train_tokens == model.train_tokens
+    expected = {doc_id: pytest.approx(row) for doc_id, row in by_id(model.score(odd_docs)).items()}
+    assert by_id(loaded.score(odd_docs)) == expected
+    with pytest.raises(AnalysisException, match="already exists"):
+        model.save(str(tmp_path))
+
+
+def test_a_saved_importance_model_weighs_alike(spark, odd_docs, tmp_path):
+    target, avoid = (frame(spark, "doc_id long", [(doc_id,)]) for doc_id in (7, 6))
+    model = ImportanceModel.fit(odd_docs, target, avoid, Features(10, 12, nominal_length=32))
+    model.save(spark, f"{tmp_path}/model")
+    loaded = ImportanceModel.load(spark, f"{tmp_path}/model")
+    assert loaded.features == model.features
+    assert by_id(loaded.weigh(odd_docs)) == by_id(model.weigh(odd_docs))
+
+
 def test_vectors_are_added_over_several_levels(spark, monkeypatch):
     monkeypatch.setattr(vector_sums, "FAN_IN", 2)
     monkeypatch.setattr(vector_sums, "PART_LENGTH", 4)
