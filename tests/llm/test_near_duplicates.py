@@ -12,8 +12,9 @@ from tests.llm import brute_force
 from tests.llm.corpora import by_id, edited, odd_texts, prose
 
 
-def test_classes_and_link_counts_equal_brute_force(spark, odd_docs, session_settings):
-    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+@pytest.mark.parametrize("limit", ["-1", "10m"], ids=["shuffled", "broadcast"])
+def test_classes_and_link_counts_equal_brute_force(spark, odd_docs, session_settings, limit):
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": limit})
     chance, base = random.Random(3), prose(150, "crowd")
     # A crowd that fills several blocks, with many pairs on either side of the threshold.
     more = {100 + n: edited(base, chance.sample(range(150), n % 4), n) for n in range(120)}
