@@ -231,9 +231,14 @@ def backfill_features(inputs: Inputs, warehouse: Warehouse) -> None:
 
 
 @command
-def export_training_sets(inputs: Inputs, warehouse: Warehouse, seed: int = DEFAULT_SEED) -> None:
+def export_training_sets(
+    inputs: Inputs, warehouse: Warehouse, seed: int = DEFAULT_SEED, by_day: bool = False
+) -> None:
     """Split the labels 60/20/20 and write them with the published features as sparse text."""
-    training.store_examples(inputs, warehouse, seed)
+    if by_day:
+        warehouse[outputs.TRAINING_EXAMPLES].write(training.dated_examples(inputs, warehouse, seed))
+    else:
+        training.store_examples(inputs, warehouse, seed)
     training.export_text_sets(warehouse)
 
 

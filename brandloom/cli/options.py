@@ -93,6 +93,10 @@ OPTIONS = {
     "brand_table": {"help": "name of the table of running brand features"},
     "idle_seconds": {"type": _positive, "help": "a longer wait for the next event isn't dwell"},
     "seed": {"type": int, "help": "the same seed and data give the same result"},
+    "by_day": {
+        "action": "store_true",
+        "help": "split dated labels in order of time, with the backfilled features of their day",
+    },
     "with_profiles": {"action": "store_true", "help": "use the model with long-term attributes"},
     "min_visitors": {
         "type": _positive,

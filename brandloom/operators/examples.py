@@ -32,18 +32,18 @@ def _one_row_per_copy(counted: DataFrame, chunk: int) -> DataFrame:
     return few.unionByName(many).selectExpr(*counted.columns, f"explode({numbers}) AS copy")
 
 
-def _draw_lots(labels: DataFrame, seed: int, chunk: int) -> DataFrame:
+def _draw_lots(labels: DataFrame, seed: int, chunk: int, *kept: str) -> DataFrame:
     """Give every labelled row its own pseudo-random `lot`, whatever its label and position."""
+    keys = ("pcid", "brand", *kept)
     counted = (
         labels.where("is_prefer IN (0, 1)")
-        .groupBy("pcid", "brand")
+        .groupBy(*keys)
         .agg(F.count("*").alias("copies"), F.sum("is_prefer").alias("positives"))
     )
     return _one_row_per_copy(counted, chunk).selectExpr(
-        "pcid",
-        "brand",
+        *keys,
         "int(copy < positives) AS label",
-        f"xxhash64({int(seed)}, pcid, brand, copy) AS lot",
+        f"xxhash64({int(seed)}, {', '.join(keys)}, copy) AS lot",
     )
 
 
@@ -74,11 +74,27 @@ def assign_splits(
     return rows.select("pcid", "brand", "label", split.alias("split"), "lot")
 
 
+def assign_splits_by_day(labels: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """`assign_splits` for labels with a `dt`: the earliest days train and the latest test.
+
+    Days stay whole, each in the split that its first row would get, so a split can be empty.
+    """
+    drawn = materialize(_draw_lots(labels, seed, _COPIES_PER_TASK, "dt"))
+    sizes = dict(sorted(drawn.groupBy("dt").count().collect()))
+    *starts, total = accumulate(sizes.values(), initial=0)
+    cuts_passed = F.lit(0)
+    for percent in SPLIT_ENDS:
+        later = [day for day, start in zip(sizes, starts) if 100 * start >= percent * total]
+        cuts_passed += F.col("dt").isin(later).cast("int")
+    return drawn.withColumn("split", F.get(F.lit(list(SPLITS)), cuts_passed))
+
+
 def training_examples(assigned: DataFrame, features: FeatureSet) -> DataFrame:
     """Add the labelled `line` to `assign_splits`; it is null if a side has no features."""
     lines = with_lines(assigned.withColumnRenamed("pcid", "userid"), features, how="left")
     labelled = "concat(string(label), ' ', line) AS line"
-    return lines.selectExpr("userid AS pcid", "brand", "label", "split", labelled, "lot")
+    keys = ("userid AS pcid", "brand", *features.versioned_by)
+    return lines.selectExpr(*keys, "label", "split", labelled, "lot")
 
 
 def with_vectors(rows: DataFrame, entries: Column, width: int) -> DataFrame:

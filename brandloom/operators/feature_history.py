@@ -63,3 +63,23 @@ def feature_versions(
     customers = _versions(views, layout, 0).selectExpr("'customer' AS kind", "*")
     brands = _versions(visitors, layout, layout.brand_offset).selectExpr("'brand' AS kind", "*")
     return customers.union(brands)
+
+
+def features_before(asked: DataFrame, versions: DataFrame) -> DataFrame:
+    """For each distinct id and dt of `asked`, the feat1 and feat2 with which that day began.
+
+    `versions` are those of one kind. Null ids, and ids without features by then, get no row.
+    Days and versions are merged in one window, where an id has at most two rows per day.
+    """
+    version = F.struct("valid_to", "feat1", "feat2").alias("version")
+    changes = versions.select("id", F.col("valid_from").alias("dt"), version)
+    days = asked.select("id", "dt").dropna().distinct()
+    # A version already holds the views of its first day, so that day's question goes before it.
+    in_order = Window.partitionBy("id").orderBy("dt", F.isnotnull("version"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        days.unionByName(changes, allowMissingColumns=True)
+        .withColumn("latest", F.last("version", ignorenulls=True).over(so_far))
+        .where("version IS NULL AND latest IS NOT NULL AND coalesce(dt <= latest.valid_to, true)")
+        .select("id", "dt", "latest.feat1", "latest.feat2")
+    )

@@ -23,11 +23,13 @@ class FeatureSet:
     """Customer features (pcid, feat1, feat2) and brand features (brd_id, ...) of one layout.
 
     Both should be read from storage, so that Spark knows their size when it joins them.
+    Features that change over time have the columns `versioned_by`, which pairs must match too.
     """
 
     layout: FeatureLayout
     customers: DataFrame
     brands: DataFrame
+    versioned_by: tuple[str, ...] = ()
 
 
 def as_given(pairs: DataFrame) -> DataFrame:
@@ -48,14 +50,19 @@ def with_pair_value(
     `prepare` turns a side's feature text into what `value` reads as `of_customer` and
     `of_brand`. Pairs that lack a side drop out, or with `how="left"` stay with nulls.
     """
-    customers = features.customers.selectExpr("pcid AS userid", "feat1", "feat2 AS customer_strong")
+    version = features.versioned_by
+    customers = features.customers.selectExpr(
+        "pcid AS userid", "feat1", "feat2 AS customer_strong", *version
+    )
     brands = features.brands.select(
         F.col("brd_id").alias("brand"),
         prepare("feat1").alias("of_brand"),
         F.col("feat2").alias("brand_strong"),
+        *version,
     )
-    own = look_up(pairs, customers, "userid", how).withColumn("of_customer", prepare("feat1"))
-    both = look_up(unpack(own), brands, "brand", how)
+    own = look_up(pairs, customers, "userid", how, version)
+    own = own.withColumn("of_customer", prepare("feat1"))
+    both = look_up(unpack(own), brands, "brand", how, version)
     both = both.withColumn("is_match", F.arrays_overlap("customer_strong", "brand_strong"))
     return both.select(*unpack(pairs).columns, "is_match", value)
 

@@ -5,7 +5,7 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import DataFrame
 
 from brandloom.operators import features
-from brandloom.operators.feature_history import feature_versions
+from brandloom.operators.feature_history import feature_versions, features_before
 from brandloom.operators.layout import FeatureLayout
 from brandloom.operators.pairs import FeatureSet
 from brandloom.session import in_parallel
@@ -176,6 +176,28 @@ def backfill_feature_history(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     return warehouse[outputs.FEATURE_VERSIONS].overwrite(versions, codes=layout.codes())
 
 
+def features_as_of(warehouse: Warehouse, pairs: DataFrame) -> FeatureSet:
+    """From the stored versions, the features that `pairs` (pcid, brand, dt) had before their day.
+
+    Raises ValueError if the versions have other category codes than the stored layout.
+    """
+    layout, table = stored_layout(warehouse), warehouse[outputs.FEATURE_VERSIONS]
+    versions = table.read()
+    if table.read_report()["codes"] != list(layout.codes()):
+        raise ValueError(f"{table.folder} doesn't fit the stored layout; backfill it again")
+
+    def side(kind: str, column: str, key: str) -> DataFrame:
+        asked, own = pairs.selectExpr(f"{column} AS id", "dt"), versions.where(f"kind = '{kind}'")
+        return materialize(features_before(asked, own).withColumnRenamed("id", key))
+
+    customers, brands = in_parallel(
+        warehouse.spark,
+        lambda: side("customer", "pcid", "pcid"),
+        lambda: side("brand", "brand", "brd_id"),
+    )
+    return FeatureSet(layout, customers, brands, versioned_by=("dt",))
+
+
 def publish_share_matrix(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     """Replace customer_category_matrix, which has pcid, total and one share column per
     category, named by its code. Return it with the shares as one array.

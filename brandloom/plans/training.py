@@ -21,10 +21,17 @@ from brandloom.models.preference_training import (
     train_epochs,
     train_side_by_side,
 )
-from brandloom.operators.examples import DEFAULT_SEED, SPLITS, assign_splits, training_examples
+from brandloom.operators.examples import (
+    DEFAULT_SEED,
+    SPLITS,
+    assign_splits,
+    assign_splits_by_day,
+    training_examples,
+)
 from brandloom.operators.metrics import auc
 from brandloom.plans.features import (
     FEATURE_INPUTS,
+    features_as_of,
     publish_features,
     stored_features,
     stored_layout,
@@ -55,6 +62,16 @@ def store_examples(inputs: Inputs, warehouse: Warehouse, seed: int = DEFAULT_SEE
     return warehouse[outputs.TRAINING_EXAMPLES].overwrite(examples)
 
 
+def dated_examples(inputs: Inputs, warehouse: Warehouse, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Split the dated labels by day, and attach the stored feature versions of the day before.
+
+    Today's features hold what a customer did after a label was given, which flatters a model.
+    These lines hold only what was known in time. They can be stored as training_examples.
+    """
+    assigned = assign_splits_by_day(inputs["daily_brand_target"], seed)
+    return training_examples(assigned, features_as_of(warehouse, assigned))
+
+
 def prepare_examples(inputs: Inputs, warehouse: Warehouse, seed: int = DEFAULT_SEED) -> DataFrame:
     """`store_examples` for a warehouse that has no features yet: publish them on the way."""
     inputs.require(*TRAINING_INPUTS)

@@ -6,13 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brandloom.functions.days import parse_date
 from brandloom.operators.evaluation import baseline_auc
-from brandloom.operators.metrics import calibration
+from brandloom.operators.metrics import auc, calibration
 from brandloom.plans import training
-from brandloom.plans.features import current_features
+from brandloom.plans.features import (
+    FEATURE_INPUTS,
+    backfill_feature_history,
+    current_features,
+    current_layout,
+    publish_layout,
+)
 from brandloom.plans.training import TRAINING_INPUTS
 from brandloom.queries.dates import HISTORY_END
-from brandloom.queries.features import pair_features_sql
+from brandloom.queries.features import FEATURE_LAYOUT_SQL, FEATURE_VERSIONS_SQL, pair_features_sql
 from brandloom.session import in_parallel
+from brandloom.sources import outputs
 from brandloom.sources.inputs import Inputs
 from brandloom.sources.tables import Warehouse
 
@@ -90,6 +97,52 @@ def preference_model_warm_start(
     return training.continue_training(current, previous)
 
 
+def _dated_examples(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
+    inputs.require("daily_brand_target", *FEATURE_INPUTS)
+    in_parallel(
+        inputs.spark,
+        lambda: backfill_feature_history(inputs, warehouse),
+        lambda: publish_layout(warehouse, current_layout(inputs)),
+    )
+    return training.dated_examples(inputs, warehouse)
+
+
+def point_in_time_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dated label with the features known before its day, split 60/20/20 in order of time."""
+    inputs = Inputs.from_folder(spark, data_dir)
+    return _dated_examples(inputs, Warehouse.temporary(spark)).drop("lot")
+
+
+DATED_EXAMPLES_SQL = f"""
+WITH versions AS MATERIALIZED ({FEATURE_VERSIONS_SQL}),
+dated_labels AS (
+    SELECT pcid, brand, dt, is_prefer AS label,
+           100 * (rank() OVER (ORDER BY dt) - 1) // count(*) OVER () AS earlier
+    FROM daily_brand_target WHERE is_prefer IN (0, 1)
+)
+SELECT pcid, brand, dt, label,
+       CASE WHEN earlier < 60 THEN 'train' WHEN earlier < 80 THEN 'validate' ELSE 'test' END
+           AS split,
+       label || ' ' || c.feat1 || ' ' || b.feat1 || if(list_has_any(c.feat2, b.feat2),
+           ' ' || (SELECT max(ismatch) FROM ({FEATURE_LAYOUT_SQL})) || ':1', '') AS line
+FROM dated_labels
+LEFT JOIN (FROM versions WHERE kind = 'customer') c
+    ON c.id = pcid AND c.valid_from < dt AND dt <= coalesce(c.valid_to, '~')
+LEFT JOIN (FROM versions WHERE kind = 'brand') b
+    ON b.id = brand AND b.valid_from < dt AND dt <= coalesce(b.valid_to, '~')
+"""
+
+
+def preference_model_forward_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the earliest days of `point_in_time_examples`, and give each split's AUC."""
+    inputs, warehouse = Inputs.from_folder(spark, data_dir), Warehouse.temporary(spark)
+    warehouse[outputs.TRAINING_EXAMPLES].write(_dated_examples(inputs, warehouse))
+    counts = training.train_model(warehouse).selectExpr(
+        "split", "probability AS score", "label AS positives", "1 - label AS negatives"
+    )
+    return auc(counts, ["split"])
+
+
 def affinity_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact AUC, overall and per customer, of two untrained scores: the model's baseline."""
     inputs = Inputs.from_folder(spark, data_dir)

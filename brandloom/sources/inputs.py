@@ -51,6 +51,7 @@ INPUT_COLUMNS = {
     "scope_customers": {"userid": "string"},
     "candidate_lists": {"userid": "string", "brand": "string"},
     "brand_target": {"pcid": "string", "brand": "string", "is_prefer": "int"},
+    "daily_brand_target": {"pcid": "string", "brand": "string", "is_prefer": "int", "dt": "string"},
 }
 
 # For a declared type, the other stored types that it can hold without loss.

@@ -175,4 +175,7 @@ def odd_shop() -> dict[str, list[tuple]]:
             *rows_of(400, [*BRANDS, "unknown", None], [0, 0, 0, 1, 1, 1, -1, None]),
             *[("c3", "9", 1)] * 60,
         ],
+        "daily_brand_target": rows_of(
+            400, [*BRANDS, "unknown", None], [0, 0, 1, 1, -1, None], [*HISTORY_DAYS, "20240301"]
+        ),
     }

@@ -42,6 +42,7 @@ STATEMENTS = {
     features.brand_features_refresh: features.REFRESHED_BRAND_FEATURES_SQL,
     features.log_to_features_update: features.FEATURES_AFTER_LOG_SQL,
     features.feature_history_backfill: features.FEATURE_VERSIONS_SQL,
+    training.point_in_time_examples: training.DATED_EXAMPLES_SQL,
     training.affinity_auc: training.BASELINE_AUC_SQL,
     serving.candidate_pairs: serving.CANDIDATE_PAIRS_SQL,
     serving.candidate_vectors_export: serving.CANDIDATE_VECTORS_SQL,
