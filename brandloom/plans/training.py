@@ -5,7 +5,6 @@ They work on one warehouse: training reads the layout and the examples stored th
 
 from collections.abc import Sequence
 from dataclasses import asdict, replace
-from functools import partial
 from itertools import product
 
 import pyarrow as pa
@@ -45,8 +44,8 @@ from brandloom.session import in_parallel
 from brandloom.sources import outputs
 from brandloom.sources.inputs import Inputs
 from brandloom.sources.scratch import materialize
-from brandloom.sources.tables import Table, Warehouse
-from brandloom.sources.text_files import write_lines
+from brandloom.sources.tables import Table, TableSpec, Warehouse
+from brandloom.sources.text_files import write_line_sets
 
 TRAINING_INPUTS = ("brand_target", *FEATURE_INPUTS)
 TEXT_SETS = "text_sets"
@@ -95,13 +94,14 @@ def prepare_examples_and_profiles(inputs: Inputs, warehouse: Warehouse) -> None:
 
 
 def export_text_sets(warehouse: Warehouse) -> None:
-    """Replace the folders text_sets/train, validate and test by the stored examples' lines."""
-    examples = warehouse[outputs.TRAINING_EXAMPLES].read()
+    """Replace the folders text_sets/train, validate and test by the stored examples' lines.
 
-    def export(split: str) -> None:
-        write_lines(examples.where(F.col("split") == split), warehouse.root / TEXT_SETS / split)
-
-    in_parallel(warehouse.spark, *(partial(export, split) for split in SPLITS))
+    The three are exchanged together, so a failure never leaves sets of two different splits.
+    """
+    sets = warehouse[TableSpec(TEXT_SETS, "line string", file_format="text")]
+    draft = sets.new_version()
+    write_line_sets(warehouse[outputs.TRAINING_EXAMPLES].read(), draft, "split", SPLITS)
+    sets.switch_to(draft)
 
 
 def save_model(model: PreferenceModel, table: Table) -> None:

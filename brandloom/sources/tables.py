@@ -158,7 +158,7 @@ class Table:
 
     def write(self, rows: DataFrame, change_id: str | None = None, **report) -> None:
         """Replace the table, together with its report. The earlier one stays if that fails."""
-        draft = Table(self.spec, self._new_version(), self._run) if self.exists() else self
+        draft = Table(self.spec, self.new_version(), self._run) if self.exists() else self
         draft._save(rows, "static")
         if report:
             draft.write_report(**report)
@@ -176,7 +176,7 @@ class Table:
         if not self.folder.exists():
             complete.rename(self.folder)
             return
-        run, retired = self.made_by(), self._new_version()
+        run, retired = self.made_by(), self.new_version()
         if run not in (None, self._run) and self.folder.sibling(run).exists():
             home = self.folder.sibling(run) / self.spec.name
             retired = retired if home.exists() else home
@@ -187,7 +187,8 @@ class Table:
             retired.rename(self.folder)
             raise
 
-    def _new_version(self) -> Location:
+    def new_version(self) -> Location:
+        """An unused place beside the table, for a draft or a retired version."""
         versions = self.folder.sibling("_versions") / self.spec.name
         versions.make_folder()
         return versions / uuid.uuid4().hex

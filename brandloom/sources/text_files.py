@@ -1,9 +1,12 @@
 """Plain text files exchanged with trainers and scorers outside Spark."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandloom.functions import sparse_text
+from brandloom.sources.files import Location
 
 
 def write_lines(rows: DataFrame, folder: str) -> None:
@@ -11,6 +14,17 @@ def write_lines(rows: DataFrame, folder: str) -> None:
     rows.where("line IS NOT NULL").select("line").write.mode("overwrite").text(str(folder))
 
 
+def write_line_sets(rows: DataFrame, folder: Location, by: str, names: Iterable[str]) -> None:
+    """Fill a new folder in one pass: each of the `names` in the column `by` gets a subfolder with
+    its non-null lines, which is empty if it has none.
+    """
+    rows.where("line IS NOT NULL").select(by, "line").write.partitionBy(by).text(folder.path)
+    for name in names:
+        written = folder / f"{by}={name}"
+        written.make_folder()
+        written.rename(folder / name)
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the folder's text files, as `line`."""
     return spark.read.text(str(folder)).selectExpr("value AS line")

@@ -8,7 +8,8 @@ from brandloom.operators.examples import SPLITS, assign_splits, parse_examples
 from brandloom.plans import exchange, training
 from brandloom.plans.features import stored_layout
 from brandloom.queries.training import LABELLED_LINES_SQL
-from brandloom.sources.text_files import read_lines
+from brandloom.sources import outputs
+from brandloom.sources.text_files import read_lines, write_line_sets
 from tests.helpers import bag, entries_of, frame, run_sql
 
 LABELS = "pcid string, brand string, is_prefer int"
@@ -42,6 +43,25 @@ def test_the_split_depends_on_the_seed_but_not_on_order_label_or_tasks(spark):
         assert part.count("train") / len(part) == pytest.approx(0.6, abs=0.05)
 
 
+def test_a_failed_export_leaves_all_three_earlier_sets(spark, warehouse, monkeypatch):
+    def export(*lines: tuple[str, str | None]) -> None:
+        rows = [("c", "1", 1, split, line, 0) for split, line in lines]
+        table = warehouse[outputs.TRAINING_EXAMPLES]
+        table.write(frame(spark, table.spec.columns, rows))
+        training.export_text_sets(warehouse)
+
+    def write_and_fail(*arguments) -> None:
+        write_line_sets(*arguments)
+        raise OSError("made up for the test")
+
+    export(("train", "1 0:1"), ("validate", None), ("test", "1 1:1"))
+    monkeypatch.setattr(training, "write_line_sets", write_and_fail)
+    with pytest.raises(OSError):
+        export(("train", "1 1:1"), ("validate", "1 0:1"))
+    sets = [read_lines(spark, warehouse.root / training.TEXT_SETS / split) for split in SPLITS]
+    assert [lines.collect() for lines in sets] == [[("1 0:1",)], [], [("1 1:1",)]]
+
+
 def test_text_sets_hold_the_lines_of_the_last_run_and_read_back(
     spark, odd_inputs, odd_dir, warehouse
 ):
