@@ -7,6 +7,7 @@ is one job over the cached shards. With more brands, a sweep is two joins and tw
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from functools import partial
 from itertools import count
 
@@ -26,6 +27,7 @@ from brandloom.models.dwell import (
     solve_customers,
 )
 from brandloom.models.shards import Block, Shards
+from brandloom.operators.joins import look_up
 from brandloom.sources.scratch import materialize, staged
 
 # The most numbers, over all brands' regression sums, that a single task may hold.
@@ -107,19 +109,22 @@ def _fit_by_joins(pairs: DataFrame, start: DwellModel, is_done: IsDone) -> DataF
     brands, mean, settings = start.brands, start.mean, start.settings
     solve = partial(solve_brands, settings=settings)
     step = "array_max(zip_with(state, solved, (a, b) -> abs(a - b)))"
-    for sweep in count(1):
-        solved_customers = DwellModel(mean, brands, settings).customers(pairs)
-        with staged(solved_customers.select("userid", "state")) as customers:
-            brands = materialize(
-                pairs.join(customers, "userid")
-                .groupBy("brand")
-                .agg(regression_sums(mean, settings.factors))
-                .join(brands, "brand")
-                .withColumn("solved", on_matrices(solve, "sums", "state"))
-                .selectExpr("brand", "n_pairs", "solved AS state", f"{step} AS step")
-            )
-        if is_done(sweep, brands.agg(F.max("step")).first()[0]):
-            return brands.drop("step")
+    with ExitStack() as latest:
+        for sweep in count(1):
+            solved_customers = DwellModel(mean, brands, settings).customers(pairs)
+            # The brands of the sweep before are removed as soon as this sweep's are stored.
+            with latest.pop_all(), staged(solved_customers.select("userid", "state")) as customers:
+                solved_brands = (
+                    look_up(pairs, customers, "userid")
+                    .groupBy("brand")
+                    .agg(regression_sums(mean, settings.factors))
+                    .join(brands, "brand")
+                    .withColumn("solved", on_matrices(solve, "sums", "state"))
+                    .selectExpr("brand", "n_pairs", "solved AS state", f"{step} AS step")
+                )
+                brands = latest.enter_context(staged(solved_brands))
+            if is_done(sweep, brands.agg(F.max("step")).first()[0]):
+                return materialize(brands.drop("step"))
 
 
 def _fit(

@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -192,3 +193,18 @@ def test_held_out_times_are_predicted_without_being_seen(sample_pairs, warehouse
     assert_same_lists(
         again.drop("dwell").collect(), list(map(tuple, predictions.drop("dwell").collect()))
     )
+
+
+def test_biases_fitted_by_joins_are_the_same_and_leave_no_table_per_sweep(spark):
+    rows = [(f"c{n % 4}", str(n % 3), 10 + 7 * n * n) for n in range(11)]
+    pairs = frame(spark, "userid string, brand string, dwell long", rows)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+
+    def fit(**options) -> tuple[list, int]:
+        before = set(shared.iterdir())
+        brands = fit_biases(pairs, penalty=50, tolerance=1e-7, **options).brands.orderBy("brand")
+        return [row.state for row in brands.collect()], len(set(shared.iterdir()) - before)
+
+    (expected, tables), (found, tables_by_joins) = fit(), fit(max_shared_numbers=0)
+    assert np.abs(expected).max() > 1e-3 and np.allclose(found, expected, rtol=0, atol=2e-7)
+    assert tables_by_joins <= tables + 1
