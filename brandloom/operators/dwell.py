@@ -9,6 +9,7 @@ from brandloom.functions.days import WINDOW_DAYS, Days
 from brandloom.operators.events import branded_events
 from brandloom.operators.joins import look_up
 from brandloom.operators.ordering import number_dimension, top_per_group
+from brandloom.operators.partitions import in_bounded_tasks
 from brandloom.operators.recall import RECALL_LENGTH
 
 
@@ -54,7 +55,7 @@ def window_dwell(events: DataFrame, products: DataFrame, target_dates: Days) ->
     if first == last:
         return sum_dwell(views, "userid", "brand").select(F.lit(last).alias("target_date"), "*")
     # A customer's days are gathered before they are repeated, so the repeats aren't shuffled.
-    per_day = sum_dwell(views, "day", "userid", "brand").repartition("userid")
+    per_day = in_bounded_tasks(sum_dwell(views, "day", "userid", "brand"), "userid")
     repeated = in_each_window(per_day).where(F.col("target_date").between(first, last))
     return sum_dwell(repeated, "target_date", "userid", "brand")
 

@@ -16,6 +16,7 @@ from brandloom.operators import dwell, evaluation
 from brandloom.operators.dwell import Eligibility
 from brandloom.operators.joins import look_up
 from brandloom.operators.page_dwell import IDLE_SECONDS, measured_views
+from brandloom.operators.partitions import task_count
 from brandloom.operators.recall import RECALL_LENGTH
 from brandloom.session import in_parallel
 from brandloom.sources import outputs
@@ -26,6 +27,8 @@ from brandloom.sources.tables import Table, Warehouse
 DWELL_INPUTS = ("shop_events", "products")
 HOLDOUT_FOLDS = 5
 
+_PAIRS_PER_WRITER = 1_000_000
+
 
 def measure_page_dwell(
     inputs: Inputs, warehouse: Warehouse, idle_seconds: int = IDLE_SECONDS
@@ -83,9 +86,11 @@ def backfill_windows(
         "begin_dt": dt_text(F.date_sub("target_date", WINDOW_DAYS - 1)),
         "end_dt": dt_text(F.date_add("target_date", 1)),
     }
-    rows = DwellWindows.of(inputs, target_dates, rule).eligible().withColumns(bounds)
+    windows = DwellWindows.of(inputs, target_dates, rule)
+    tasks = task_count(windows.pairs, _PAIRS_PER_WRITER)
+    rows = windows.eligible().repartitionByRange(tasks, "target_date", "userid").withColumns(bounds)
     table = warehouse[outputs.DWELL_WINDOWS]
-    table.replace_partitions(rows, map(date.isoformat, target_dates.dates()))
+    table.replace_partitions(rows, map(date.isoformat, target_dates.dates()), rebalance=False)
     return table.read()
 
 

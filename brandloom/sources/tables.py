@@ -212,11 +212,16 @@ class Table:
                 nothing.write.save(folder.path, self.spec.file_format, "overwrite")
         self.create_if_missing()
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[str]) -> None:
-        """Make `rows` the whole content of these partitions, and leave all others alone."""
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Iterable[str], rebalance: bool = True
+    ) -> None:
+        """Make `rows` the whole content of these partitions, and leave all others alone.
+
+        Without `rebalance`, the rows are written by the tasks that hold them.
+        """
         partitions = list(partitions)
         with self.replacing(partitions):
-            self._save(rows, "dynamic", rebalance=len(partitions) > 1)
+            self._save(rows, "dynamic", rebalance=rebalance and len(partitions) > 1)
 
     def replace_partition(self, rows: DataFrame, value: str) -> DataFrame:
         """Store `rows`, which lack the partition column, as one partition and read them back."""
