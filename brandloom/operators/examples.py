@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from brandloom.functions import sparse_text
 from brandloom.operators.pairs import FeatureSet, with_lines
+from brandloom.operators.totals import sum_within
 from brandloom.sources.scratch import materialize
 
 SPLITS = ("train", "validate", "test")
@@ -35,10 +36,10 @@ def _one_row_per_copy(counted: DataFrame, chunk: int) -> DataFrame:
 def _draw_lots(labels: DataFrame, seed: int, chunk: int, *kept: str) -> DataFrame:
     """Give every labelled row its own pseudo-random `lot`, whatever its label and position."""
     keys = ("pcid", "brand", *kept)
-    counted = (
-        labels.where("is_prefer IN (0, 1)")
-        .groupBy(*keys)
-        .agg(F.count("*").alias("copies"), F.sum("is_prefer").alias("positives"))
+    usable = labels.where("is_prefer IN (0, 1)")
+    # The counts are stored rather than the lots, which are cheap to make and don't compress.
+    counted = materialize(
+        sum_within(usable.selectExpr(*keys, "1L AS copies", "is_prefer AS positives"), *keys)
     )
     return _one_row_per_copy(counted, chunk).selectExpr(
         *keys,
@@ -55,7 +56,7 @@ def assign_splits(
     Rows are shuffled by their lot, but never sorted as a whole: lots fall into 4096
     stripes, the stripes' sizes tell in which two the cuts lie, and only those are ranked.
     """
-    drawn = materialize(_draw_lots(labels, seed, copies_per_task))
+    drawn = _draw_lots(labels, seed, copies_per_task)
     drawn = drawn.withColumn("stripe", F.shiftrightunsigned("lot", 64 - _STRIPE_BITS))
     sizes = dict(drawn.groupBy("stripe").count().collect())
     starts = [0, *accumulate(sizes.get(stripe, 0) for stripe in range(2**_STRIPE_BITS))]
@@ -79,7 +80,7 @@ def assign_splits_by_day(labels: DataFrame, seed: int = DEFAULT_SEED) -> DataFra
 
     Days stay whole, each in the split that its first row would get, so a split can be empty.
     """
-    drawn = materialize(_draw_lots(labels, seed, _COPIES_PER_TASK, "dt"))
+    drawn = _draw_lots(labels, seed, _COPIES_PER_TASK, "dt")
     sizes = dict(sorted(drawn.groupBy("dt").count().collect()))
     *starts, total = accumulate(sizes.values(), initial=0)
     cuts_passed = F.lit(0)

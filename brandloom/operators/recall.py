@@ -13,6 +13,7 @@ from brandloom.operators.daily_counts import ACTIONS
 from brandloom.operators.joins import look_up
 from brandloom.operators.lists import to_lists
 from brandloom.operators.ordering import top_per_group
+from brandloom.operators.totals import sum_within
 
 RECALL_LENGTH = 10
 
@@ -20,8 +21,7 @@ RECALL_LENGTH = 10
 def brand_totals(daily_counts: DataFrame, scope: DataFrame) -> DataFrame:
     """The three action counts per served `userid` and `brand`. Unbranded goods are a group too."""
     counts = daily_counts.selectExpr("pcid AS userid", "brd_id AS brand", *ACTIONS)
-    totals = counts.groupBy("userid", "brand").agg(*(F.sum(name).alias(name) for name in ACTIONS))
-    return served_only(totals, scope, "userid")
+    return served_only(sum_within(counts, "userid", "brand"), scope, "userid")
 
 
 def _scores_in_hundredths(totals: DataFrame) -> DataFrame:
