@@ -9,7 +9,7 @@ and doesn't expose the parameters between passes; daily retraining needs all thr
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -26,6 +26,9 @@ from brandloom.operators.examples import DEFAULT_SEED
 
 _MIN_SHARDS = 8
 
+# Appends further features, from other columns of the examples, to their `line`.
+Extend = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class TrainingSettings:
@@ -104,20 +107,27 @@ def train_side_by_side(
     start: PreferenceModel,
     settings: TrainingSettings,
     l2_weights: Sequence[float],
+    extend: Extend | None = None,
 ) -> list[list[PreferenceModel]]:
     """For each L2 weight, the model at the end of each epoch. All runs share each pass.
 
-    Only the train split of `examples` (label, split, line, lot) is read.
+    Only the train split of `examples` (label, split, line, lot) is read. Lines are extended
+    only in their shard, as numbers are much smaller to shuffle than their text.
     """
+
+    def entries(rows: DataFrame) -> DataFrame:
+        lines = rows if extend is None else extend(rows)
+        return lines.select("lot", "label", without_label("line").alias("entries"))
+
     train = examples.where("split = 'train' AND line IS NOT NULL")
     size = train.count()
     if size == 0:
         return [[start] * settings.epochs for _ in l2_weights]
-    rows = train.select("lot", "label", without_label("line").alias("entries"))
+    to_blocks = partial(_to_blocks, batch_size=settings.batch_size)
     count = max(math.ceil(size / settings.examples_per_shard), _MIN_SHARDS)
     states = np.array([(start.parameters, np.ones_like(start.parameters))] * len(l2_weights))
     runs = [[] for _ in l2_weights]
-    with Shards(rows, "lot", count, partial(_to_blocks, batch_size=settings.batch_size)) as shards:
+    with Shards(train, "lot", count, to_blocks, entries) as shards:
         for _ in range(settings.epochs):
             epoch = partial(_local_epoch, states=states, l2_weights=l2_weights, settings=settings)
             total = shards.total(epoch)
@@ -128,10 +138,13 @@ def train_side_by_side(
 
 
 def train_epochs(
-    examples: DataFrame, start: PreferenceModel, settings: TrainingSettings
+    examples: DataFrame,
+    start: PreferenceModel,
+    settings: TrainingSettings,
+    extend: Extend | None = None,
 ) -> list[PreferenceModel]:
     """The model at the end of each epoch."""
-    return train_side_by_side(examples, start, settings, [settings.l2_weight])[0]
+    return train_side_by_side(examples, start, settings, [settings.l2_weight], extend)[0]
 
 
 def score_examples(examples: DataFrame, models: Sequence[PreferenceModel]) -> DataFrame:

@@ -51,6 +51,7 @@ class Shards:
 
     `to_blocks` turns a shard's batches, sorted by `key`, into blocks. The lineage stays
     intact, so the blocks of a lost executor are simply made again. Use it in a `with` block.
+    `prepare` makes the columns that `to_blocks` reads, once the rows have been shuffled.
     """
 
     def __init__(
@@ -59,13 +60,15 @@ class Shards:
         key: str,
         count: int,
         to_blocks: Callable[[Iterator[pa.RecordBatch]], Iterable[Block]],
+        prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in to_blocks(batches):
                 yield pa.record_batch({"block": [_to_bytes(*block)]})
 
         self._count = count
-        ordered = rows.repartition(count, key).sortWithinPartitions(key, *rows.columns)
+        prepared = prepare(rows.repartition(count, key))
+        ordered = prepared.sortWithinPartitions(key, *prepared.columns)
         self._blocks = ordered.mapInArrow(pack, "block binary")
 
     def __enter__(self) -> Shards:

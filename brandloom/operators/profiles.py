@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brandloom.operators.daily_counts import ACTIONS, brand_measures, with_action_counts
-from brandloom.operators.events import PRODUCT_EVENTS, branded_events, once_each, usable_events
+from brandloom.operators.events import branded_events, once_each, usable_events, with_brand
+from brandloom.operators.totals import sum_within
 
 PREFERRED_FROM_RANK = 0.5
 
@@ -13,19 +14,18 @@ def customer_profiles(category_views: DataFrame, events: DataFrame) -> DataFrame
     """Per pcid, over history and log: the clicked `categories`, the `click_ratios` among them,
     `click_total`, and `purchase_amt` net of refunds.
     """
-    recent = once_each(
-        usable_events(events, ["section", "order"]), "pcid", "event_type", "sect_b_cd", "amount"
-    ).selectExpr(
+    usable = usable_events(events, ["section", "order"])
+    recent = once_each(usable, "pcid", "event_type", "sect_b_cd", "amount").selectExpr(
         "pcid",
         "sect_b_cd",
         "bigint(event_type = 'section') AS view_cnt",
         "if(event_type = 'order', amount, 0) AS amount",
     )
     history = category_views.where("pcid IS NOT NULL").select("pcid", "sect_b_cd", "view_cnt")
-    per_category = (
-        recent.unionByName(history, allowMissingColumns=True)
-        .groupBy("pcid", "sect_b_cd")
-        .agg(F.sum("view_cnt").alias("clicks"), F.sum("amount").alias("amount"))
+    both = recent.unionByName(history, allowMissingColumns=True)
+    customers = usable.select("pcid").union(history.select("pcid"))
+    per_category = sum_within(
+        both.withColumnRenamed("view_cnt", "clicks"), "pcid", "sect_b_cd", like=customers
     )
     clicked = F.expr("sect_b_cd IS NOT NULL AND clicks > 0")
     per_customer = per_category.groupBy("pcid").agg(
@@ -45,7 +45,11 @@ def customer_profiles(category_views: DataFrame, events: DataFrame) -> DataFrame
 def brand_profiles(history: DataFrame, events: DataFrame, products: DataFrame) -> DataFrame:
     """Per brd_id, over history and log: `viewers`, `cart_cnt`, `buyers` and `ord_amt`."""
     columns = ("brd_id", "pcid", *ACTIONS)
-    recent = branded_events(events, products, PRODUCT_EVENTS, "pcid", "event_type", "amount")
+    counted = branded_events(events, products, ["cart", "order"], "pcid", "event_type", "amount")
+    # Views only tell who has seen a brand, so their redeliveries needn't be looked for.
+    views = with_brand(usable_events(events, ["view"]).select("pcid", "prd_id"), products)
+    seen = views.selectExpr("brd_id", "pcid", "'view' AS event_type")
+    recent = counted.unionByName(seen, allowMissingColumns=True)
     recent = with_action_counts(recent).select(*columns, "amount")
     earlier = history.where("pcid IS NOT NULL AND brd_id IS NOT NULL").select(*columns)
     return brand_measures(recent.unionByName(earlier, allowMissingColumns=True), "brd_id")
@@ -55,11 +59,9 @@ def preference_labels(history: DataFrame) -> DataFrame:
     """Per pcid and brand: `click_cnt`, its percent rank among the customer's brands as
     `click_rank`, and `is_prefer`, which is 1 for the upper half.
     """
-    clicks = (
-        history.where("pcid IS NOT NULL AND brd_id IS NOT NULL")
-        .groupBy("pcid", F.col("brd_id").alias("brand"))
-        .agg(F.expr("coalesce(sum(view_cnt), 0) AS click_cnt"))
-    )
+    known = history.where("pcid IS NOT NULL AND brd_id IS NOT NULL")
+    totals = sum_within(known.select("pcid", "brd_id", "view_cnt"), "pcid", "brd_id")
+    clicks = totals.selectExpr("pcid", "brd_id AS brand", "coalesce(view_cnt, 0) AS click_cnt")
     rank = F.percent_rank().over(Window.partitionBy("pcid").orderBy("click_cnt"))
     preferred = F.col("click_rank") >= PREFERRED_FROM_RANK
     return clicks.withColumn("click_rank", rank).withColumn("is_prefer", preferred.cast("int"))

@@ -5,6 +5,7 @@ They work on one warehouse: training reads the layout and the examples stored th
 
 from collections.abc import Sequence
 from dataclasses import asdict, replace
+from functools import partial
 from itertools import product
 
 import pyarrow as pa
@@ -277,10 +278,11 @@ def train_with_profiles(
     Returns all lines' keys, label, unscaled attributes, split and probability.
     """
     profiles = (warehouse[t].read() for t in (outputs.CUSTOMER_PROFILES, outputs.BRAND_PROFILES))
-    rows = materialize(with_attributes(_lines(warehouse), *profiles))
+    rows = materialize(with_attributes(_lines(warehouse), *profiles), compression="zstd")
     scaling = AttributeScaling.fit(rows.where("split = 'train'"), stored_layout(warehouse).width)
-    lines = scaling.extend(rows, "line")
-    model = train_epochs(lines, _untrained(warehouse, settings, len(ATTRIBUTES)), settings)[-1]
+    extend = partial(scaling.extend, text="line")
+    lines, start = extend(rows), _untrained(warehouse, settings, len(ATTRIBUTES))
+    model = train_epochs(rows, start, settings, extend)[-1]
     table = warehouse[outputs.PROFILE_MODEL]
     [area], _ = in_parallel(
         warehouse.spark,
