@@ -60,20 +60,21 @@ def daily_brand(events: DataFrame, products: DataFrame) -> DataFrame:
     return _with_dt(brand_measures(actions, "day", "brd_id"))
 
 
-def _daily_views(events: DataFrame, event_type: str, page: str) -> DataFrame:
+def _daily_views(events: DataFrame, event_type: str, page: str, has_copies: bool) -> DataFrame:
     views = usable_events(events, [event_type]).where(f"{page} IS NOT NULL")
     keys = ("day", "pcid", page)
-    return _with_dt(once_each(views, *keys).groupBy(*keys).agg(F.count("*").alias("view_cnt")))
+    once = once_each(views, *keys) if has_copies else views
+    return _with_dt(once.groupBy(*keys).agg(F.count("*").alias("view_cnt")))
 
 
-def daily_cust_category(events: DataFrame) -> DataFrame:
+def daily_cust_category(events: DataFrame, has_copies: bool = True) -> DataFrame:
     """dt, pcid, sect_b_cd, view_cnt: views of category pages."""
-    return _daily_views(events, "section", "sect_b_cd")
+    return _daily_views(events, "section", "sect_b_cd", has_copies)
 
 
-def daily_cust_product(events: DataFrame) -> DataFrame:
+def daily_cust_product(events: DataFrame, has_copies: bool = True) -> DataFrame:
     """dt, pcid, prd_id, view_cnt: views of product pages."""
-    return _daily_views(events, "view", "prd_id")
+    return _daily_views(events, "view", "prd_id", has_copies)
 
 
 def consolidate_history(history: DataFrame) -> DataFrame:

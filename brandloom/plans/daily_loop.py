@@ -42,6 +42,8 @@ def _deliver(
 ) -> None:
     events = _accepted_events(inputs, warehouse.for_date(day), after, day)
     branded = usable_events(events, PRODUCT_EVENTS).where("brd_id IS NOT NULL")
+    by_category = daily_counts.daily_cust_category(events, has_copies=False)
+    by_product = daily_counts.daily_cust_product(events, has_copies=False)
 
     def extend(name: str, counts: DataFrame) -> DataFrame:
         """Append to a history, and return its rows that the features haven't seen."""
@@ -53,8 +55,8 @@ def _deliver(
     _, category_views, product_views = in_parallel(
         inputs.spark,
         partial(extend, "daily_cust_brand", daily_counts.count_actions(branded)),
-        partial(extend, "daily_sect_view_cnt", daily_counts.daily_cust_category(events)),
-        partial(extend, "daily_prd_view_cnt", daily_counts.daily_cust_product(events)),
+        partial(extend, "daily_sect_view_cnt", by_category),
+        partial(extend, "daily_prd_view_cnt", by_product),
     )
     deliver_views(inputs, warehouse, day, category_views, product_views, tables)
 

@@ -39,6 +39,7 @@ class CheckedTables:
             .withColumn("verdict", verdict)
             .write.partitionBy("verdict", self.spec.divided_by)
             .option("partitionOverwriteMode", "dynamic")
+            .option("compression", "zstd")
         )
         with good.replacing(partitions), bad.replacing(partitions):
             writer.save((warehouse.root / self.spec.name).path, self.spec.file_format, "overwrite")
