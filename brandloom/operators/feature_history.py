@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from brandloom.operators.catalog import served_only
 from brandloom.operators.features import encode_shares, with_shares
 from brandloom.operators.layout import FeatureLayout
+from brandloom.operators.partitions import in_bounded_tasks
 
 
 def _counts_so_far(added: DataFrame) -> DataFrame:
@@ -27,7 +28,8 @@ def _counts_so_far(added: DataFrame) -> DataFrame:
 
 def _versions(added: DataFrame, layout: FeatureLayout, offset: int) -> DataFrame:
     """id, valid_from, valid_to, feat1 and feat2, from what was `added` per id, cate1 and dt."""
-    so_far = _counts_so_far(added.join(layout.numbering, "cate1"))
+    numbered = added.join(layout.numbering, "cate1").drop("cate1")
+    so_far = _counts_so_far(in_bounded_tasks(numbered, "id"))
     dated = so_far.withColumn("valid_from", F.max("dt").over(Window.partitionBy("id", "step")))
     shares = with_shares(dated, ["id", "step"], "running")
     in_order = Window.partitionBy("id").orderBy("valid_from")
