@@ -11,6 +11,7 @@ from brandloom.operators.catalog import served_only
 from brandloom.operators.features import encode_shares, with_shares
 from brandloom.operators.layout import FeatureLayout
 from brandloom.operators.partitions import in_bounded_tasks
+from brandloom.operators.totals import sum_within
 
 
 def _counts_so_far(added: DataFrame) -> DataFrame:
@@ -53,8 +54,8 @@ def feature_versions(
     `visits` has brd_id, cate1, pcid and dt.
     """
     counted = category_views.where("sect_b_cd IS NOT NULL AND view_cnt IS NOT NULL")
-    per_day = counted.groupBy(F.col("pcid").alias("id"), F.col("sect_b_cd").alias("cate1"), "dt")
-    views = served_only(per_day.agg(F.sum("view_cnt").alias("added")), scope, "id")
+    added = counted.selectExpr("pcid AS id", "sect_b_cd AS cate1", "dt", "view_cnt AS added")
+    views = served_only(sum_within(added, "id", "cate1", "dt"), scope, "id")
     visitors = (
         visits.where("pcid IS NOT NULL")
         .groupBy(F.col("brd_id").alias("id"), "cate1", "pcid")
@@ -80,7 +81,7 @@ def features_before(asked: DataFrame, versions: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("id").orderBy("dt", F.isnotnull("version"))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        days.unionByName(changes, allowMissingColumns=True)
+        in_bounded_tasks(days.unionByName(changes, allowMissingColumns=True), "id")
         .withColumn("latest", F.last("version", ignorenulls=True).over(so_far))
         .where("version IS NULL AND latest IS NOT NULL AND coalesce(dt <= latest.valid_to, true)")
         .select("id", "dt", "latest.feat1", "latest.feat2")

@@ -2,8 +2,8 @@
 
 import pytest
 
-from brandloom.operators import partitions
-from brandloom.operators.feature_history import feature_versions
+from brandloom.operators import feature_history, partitions, totals
+from brandloom.operators.feature_history import feature_versions, features_before
 from brandloom.operators.layout import FeatureLayout
 from tests.helpers import frame
 from tests.test_task_sizes import ROWS_PER_TASK, task_sizes
@@ -20,3 +20,30 @@ def test_versions_are_made_in_tasks_of_bounded_size(spark, monkeypatch, customer
     sizes = task_sizes(feature_versions(views, scope, visits, layout))
     assert sum(sizes) == 2 * customers
     assert max(sizes) < 1.5 * ROWS_PER_TASK
+
+
+def test_daily_views_are_summed_in_tasks_of_bounded_size(spark, session_settings, monkeypatch):
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    monkeypatch.setattr(totals, "ROWS_PER_TASK", 2000)
+    summed = []
+    monkeypatch.setattr(feature_history, "_versions", lambda rows, *_: summed.append(rows) or rows)
+    views = spark.range(40_000).selectExpr(
+        "string(id DIV 2) pcid", "id % 2 sect_b_cd", "1L view_cnt", "'20240101' dt"
+    )
+    visits = frame(spark, "brd_id string, cate1 long, pcid string, dt string", [])
+    feature_versions(views, views.selectExpr("pcid AS userid"), visits, FeatureLayout.of(views))
+    sizes = task_sizes(summed[0])
+    assert sum(sizes) == 40_000
+    assert max(sizes) < 1.5 * 2000
+
+
+@pytest.mark.parametrize("customers", [1000, 3000])
+def test_days_meet_their_versions_in_tasks_of_bounded_size(spark, monkeypatch, customers):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", ROWS_PER_TASK)
+    asked = spark.range(customers).selectExpr("string(id) id", "'20240102' dt")
+    versions = asked.selectExpr(
+        "id", "'20240101' valid_from", "string(NULL) valid_to", "'0:1' feat1", "array(0L) feat2"
+    )
+    sizes = task_sizes(features_before(asked, versions))
+    assert sum(sizes) == customers
+    assert max(sizes) < ROWS_PER_TASK
