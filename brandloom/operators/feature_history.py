@@ -11,7 +11,7 @@ from brandloom.operators.catalog import served_only
 from brandloom.operators.features import encode_shares, with_shares
 from brandloom.operators.layout import FeatureLayout
 from brandloom.operators.partitions import in_bounded_tasks
-from brandloom.operators.totals import sum_within
+from brandloom.operators.totals import reduce_within, sum_within
 
 
 def _counts_so_far(added: DataFrame) -> DataFrame:
@@ -45,21 +45,25 @@ def _versions(added: DataFrame, layout: FeatureLayout, offset: int) -> DataFrame
 
 
 def feature_versions(
-    category_views: DataFrame, scope: DataFrame, visits: DataFrame, layout: FeatureLayout
+    category_views: DataFrame,
+    scope: DataFrame,
+    visits: DataFrame,
+    layout: FeatureLayout,
+    visits_like: DataFrame | None = None,
 ) -> DataFrame:
     """Each longest run of days on which a customer or brand (`kind`) had the same features.
 
     A day's features come from the rows up to and including it, under the one given layout.
     `valid_to` is the first day on which they differ or are gone, and null for current ones.
-    `visits` has brd_id, cate1, pcid and dt.
+    `visits` has brd_id, cate1, pcid and dt. If they are costly to make, their number and their
+    most active customers are told from `visits_like`.
     """
     counted = category_views.where("sect_b_cd IS NOT NULL AND view_cnt IS NOT NULL")
     added = counted.selectExpr("pcid AS id", "sect_b_cd AS cate1", "dt", "view_cnt AS added")
-    views = served_only(sum_within(added, "id", "cate1", "dt"), scope, "id")
+    views = served_only(sum_within(added, "id", "cate1", "dt", presort=False), scope, "id")
+    known = visits.where("pcid IS NOT NULL").selectExpr("pcid", "brd_id AS id", "cate1", "dt")
     visitors = (
-        visits.where("pcid IS NOT NULL")
-        .groupBy(F.col("brd_id").alias("id"), "cate1", "pcid")
-        .agg(F.min("dt").alias("dt"))
+        reduce_within(F.min, known, "pcid", "id", "cate1", like=visits_like, presort=False)
         .groupBy("id", "cate1", "dt")
         .agg(F.count("*").alias("added"))
     )
@@ -76,7 +80,8 @@ def features_before(asked: DataFrame, versions: DataFrame) -> DataFrame:
     """
     version = F.struct("valid_to", "feat1", "feat2").alias("version")
     changes = versions.select("id", F.col("valid_from").alias("dt"), version)
-    days = asked.select("id", "dt").dropna().distinct()
+    questions = asked.selectExpr("id", "dt", "1L AS times").dropna()
+    days = sum_within(questions, "id", "dt", presort=False).drop("times")
     # A version already holds the views of its first day, so that day's question goes before it.
     in_order = Window.partitionBy("id").orderBy("dt", F.isnotnull("version"))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

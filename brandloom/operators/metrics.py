@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from brandloom.operators import partitions
+from brandloom.operators.totals import sum_within
+from brandloom.sources.scratch import materialize
+
 
 def label_counts(rows: DataFrame, *keys: str) -> DataFrame:
     """`positives` and `negatives` per key, from a `label` of 1 or 0."""
@@ -15,8 +19,22 @@ def label_counts(rows: DataFrame, *keys: str) -> DataFrame:
 
 def _ties(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("positives", "negatives"))
-    tied = counts.groupBy(*groups, "score").agg(*sums)
-    return tied.withColumn("wins", F.expr("0.5D * positives * negatives"))
+    return counts.groupBy(*groups, "score").agg(*sums)
+
+
+def _ties_in_ranges(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """`_ties`, gathered by an ascending `score_range`. More scores make more ranges and tasks."""
+    stored = materialize(counts.select(*groups, "score", "positives", "negatives"))
+    tasks = partitions.task_count(stored, partitions.ROWS_PER_TASK)
+    # Rows that were dealt out by a floating-point key would be shuffled again to be summed.
+    keyed = stored.withColumn("tie", F.hash(*groups, "score"))
+    return (
+        sum_within(keyed, "tie", *groups, "score", presort=False)
+        .drop("tie")
+        .repartitionByRange(tasks, *groups, "score")
+        .withColumn("score_range", F.spark_partition_id())
+        .repartitionById(tasks, "score_range")
+    )
 
 
 def _combine(parts: DataFrame, groups: Sequence[str], order: str) -> DataFrame:
@@ -40,10 +58,9 @@ def auc(counts: DataFrame, groups: Sequence[str], small_groups: bool = False) ->
     if a class is missing. Each group's scores are cut into intervals for different tasks,
     which `small_groups` skips where groups are known to have few distinct scores.
     """
-    parts, order = _ties(counts, groups), "score"
+    tied = _ties(counts, groups) if small_groups else _ties_in_ranges(counts, groups)
+    parts, order = tied.withColumn("wins", F.expr("0.5D * positives * negatives")), "score"
     if not small_groups:
-        parts = parts.repartitionByRange(*groups, "score")
-        parts = parts.withColumn("score_range", F.spark_partition_id())
         parts, order = _combine(parts, [*groups, "score_range"], "score"), "score_range"
     return _combine(parts, groups, order).selectExpr(
         *groups, "positives", "negatives", "try_divide(wins, double(positives) * negatives) AS auc"

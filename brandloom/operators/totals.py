@@ -1,8 +1,9 @@
 """Sums per customer and brand or category, with each customer's sums together in one task."""
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brandloom.operators.joins import fits_broadcast
@@ -23,25 +24,42 @@ def _size_and_hot_keys(rows: DataFrame, key: str) -> tuple[float, list]:
     return tuple(sizes.agg(F.zeroifnull(F.sum("size")), hottest).first())
 
 
-def sum_within(rows: DataFrame, key: str, *also: str, like: DataFrame | None = None) -> DataFrame:
-    """All other columns summed per `key` and the columns `also`.
+def reduce_within(
+    reduce: Callable[[str], Column],
+    rows: DataFrame,
+    key: str,
+    *also: str,
+    like: DataFrame | None = None,
+    presort: bool = True,
+) -> DataFrame:
+    """All other columns reduced, as by `F.sum` or `F.min`, per `key` and the columns `also`.
 
     A large table is shuffled once, by `key` alone, so that later joins, windows and groups on that
-    key move nothing. The rows of hot and null keys are summed beforehand, in all tasks. Which keys
-    are hot is told from `like`, if `rows` are costly to make.
+    key move nothing. The rows of hot and null keys are reduced beforehand, in all tasks. Which keys
+    are hot is told from `like`, if `rows` are costly to make. `presort` makes the shuffle smaller,
+    but each task that reads `rows` then has to hold all of its own.
     """
 
-    def summed(some: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in rows.columns if name not in (key, *also))
-        return some.groupBy(key, *also).agg(*sums)
+    def reduced(some: DataFrame) -> DataFrame:
+        values = (reduce(name).alias(name) for name in rows.columns if name not in (key, *also))
+        return some.groupBy(key, *also).agg(*values)
 
     if fits_broadcast(rows):
-        return summed(rows)
+        return reduced(rows)
     size, hot_keys = _size_and_hot_keys(rows if like is None else like, key)
     is_hot = F.isnull(key) | F.col(key).isin([own for own in hot_keys if own is not None])
-    # Rows of one key that are next to each other compress to a fraction in the shuffle.
-    calm = rows.where(~is_hot).sortWithinPartitions(key, *also)
+    calm = rows.where(~is_hot)
+    if presort:
+        # Rows of one key that are next to each other compress to a fraction in the shuffle.
+        calm = calm.sortWithinPartitions(key, *also)
     # With fewer partitions than the session's, a join on the key would shuffle the sums again.
     usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(math.ceil(size / ROWS_PER_TASK), usual)
-    return summed(calm.unionByName(summed(rows.where(is_hot))).repartition(tasks, key))
+    return reduced(calm.unionByName(reduced(rows.where(is_hot))).repartition(tasks, key))
+
+
+def sum_within(
+    rows: DataFrame, key: str, *also: str, like: DataFrame | None = None, presort: bool = True
+) -> DataFrame:
+    """All other columns summed per `key` and the columns `also`, by `reduce_within`."""
+    return reduce_within(F.sum, rows, key, *also, like=like, presort=presort)

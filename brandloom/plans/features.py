@@ -172,7 +172,7 @@ def backfill_feature_history(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     """Replace feature_versions, whose report holds the category codes in order, and return it."""
     category_views, scope, product_views, products = inputs.require(*FEATURE_INPUTS)
     layout, visits = current_layout(inputs), features.brand_visits(product_views, products, "dt")
-    versions = feature_versions(category_views, scope, visits, layout)
+    versions = feature_versions(category_views, scope, visits, layout, visits_like=product_views)
     return warehouse[outputs.FEATURE_VERSIONS].overwrite(versions, codes=layout.codes())
 
 
