log_to_features_update: check all days of the log in one plan

Symptom: Each delivery scanned the raw log seven times before its events were stored.
Evidence: Busy and quiet days each had their own hot-product pass, id scan, whole-row scan and product join; ingesting made up 21.4 of the 53.5 million rows read on 0.11 GB.
Fix: Count the days once and deal the events out by day to tasks of bounded size, so one shuffle both drops copies and gathers the days for writing. Events with very many copies still collapse first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1799 -> 1682 s, shuffle 6.86 -> 6.44 GB, spill 0.00 -> 0.00 GB, read 6.21 -> 4.08 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 474 -> 474 MB; at 6 GB of input CPU 7098 -> 6796 s, shuffle 42.61 -> 40.84 GB, spill 4.87 -> 4.37 GB, read 38.04 -> 25.61 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 1510 -> 1510 MB; with hot keys, at 1 GB of input CPU 1767 -> 1769 s, shuffle 6.19 -> 5.80 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 3.94 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 478 -> 478 MB.

@@ -2,15 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brandloom.functions.days import dt_text, utc_day
+from brandloom.operators import partitions
+from brandloom.operators.day_tasks import DayTasks
 from brandloom.operators.joins import fits_broadcast, look_up
+from brandloom.sources.scratch import materialize
 
 PRODUCT_EVENTS = ("view", "cart", "order")
 EVENT_TYPES = ("section", *PRODUCT_EVENTS)
 
+# Which events have very many copies is told from this part of the rows. All rows are checked.
+_COUNTED_SHARE = 0.01
+
 
 def usable_events(events: DataFrame, types: Sequence[str]) -> DataFrame:
     """Events of exactly these types that have a customer and a time, with their UTC `day`."""
@@ -42,22 +48,60 @@ def branded_events(
     return once_each(with_brand(usable_events(events, types), products), "brd_id", *columns)
 
 
-def _described_once(events: DataFrame, products: DataFrame) -> DataFrame:
+def _day_number() -> Column:
+    """The number of an event's UTC day. Events without a time share the tasks of day 0."""
+    return F.zeroifnull(F.unix_date(utc_day("event_ts")))
+
+
+def _day_tasks_and_hot_ids(events: DataFrame) -> tuple[DayTasks, list[int]]:
+    """From one pass: tasks for the events, and the ids whose copies would fill a tenth of one."""
+    counted_id = F.when(F.rand(seed=0) < _COUNTED_SHARE, F.col("event_id"))
+    counts = events.groupBy(_day_number().alias("day"), counted_id.alias("id")).count()
+    is_hot = F.col("count") / _COUNTED_SHARE > partitions.ROWS_PER_TASK / 10
+    hot_ids = F.collect_list(F.when(is_hot, F.col("id")))
+    days = counts.groupBy("day").agg(F.sum("count"), hot_ids).collect()
+    tasks = DayTasks.of(events.sparkSession, {day: size for day, size, _ in days})
+    return tasks, [event_id for _, _, own in days for event_id in own]
+
+
+def _collapsed(events: DataFrame, event_ids: Sequence[int]) -> DataFrame:
+    """The events with one row for each of these ids, and how many of its rows were `dropped`."""
+    rows = events.withColumn("dropped", F.lit(0))
+    if not event_ids:
+        return rows
+    is_named = F.col("event_id").isin(*event_ids).eqNullSafe(True)
+    groups = events.where(is_named).groupBy(*events.columns)
+    once = materialize(groups.agg((F.count("*") - 1).alias("dropped")))
+    return rows.where(~is_named).unionByName(once)
+
+
+def _described_once(events: DataFrame, products: DataFrame, by_day: bool) -> DataFrame:
     """One row per event, with its number of `copies` and the columns of its product."""
-    copies = F.count("*").alias("copies")
+    tasks, hot_ids = _day_tasks_and_hot_ids(events) if by_day else (None, [])
+    counted, keys = _collapsed(events, hot_ids), ["event_id"]
+    if by_day:
+        counted, keys = tasks.assign(counted, _day_number(), "event_id"), ["event_id", "task"]
+
+    def gathered(rows: DataFrame) -> DataFrame:
+        return tasks.gather(rows) if by_day else rows
+
+    copies = (F.count("*") + F.sum("dropped")).alias("copies")
     if fits_broadcast(products):
-        described = events.join(products, "prd_id", "left")
-        return described.groupBy(*described.columns).agg(copies)
-    # Only ids travel to the products, so that whole rows are shuffled just once, by event_id.
+        described = gathered(counted).join(products, "prd_id", "left")
+        return described.groupBy(*described.drop("dropped").columns).agg(copies)
+    # Only ids travel to the products, so that whole rows are shuffled just once.
     fields = (F.first(name).alias(name) for name in events.columns if name != "event_id")
-    found = look_up(events.select("event_id", "prd_id"), products, "prd_id").drop("prd_id")
-    once = events.groupBy("event_id").agg(*fields, copies)
-    return once.join(found.dropDuplicates(["event_id"]), "event_id", "left")
+    found = look_up(counted.select(*keys, "prd_id"), products, "prd_id").drop("prd_id")
+    once = gathered(counted).groupBy(*keys).agg(*fields, copies)
+    return once.join(gathered(found).dropDuplicates(keys), keys, "left")
 
 
-def check_events(events: DataFrame, products: DataFrame) -> DataFrame:
+def check_events(events: DataFrame, products: DataFrame, by_day: bool = False) -> DataFrame:
     """One row per event, with `copies`, `dt`, `late`, its product's brand and category, and a
     `status`: 'ok' or the first reason why the event can't be used.
+
+    With `by_day`, the days are counted right away, and the shuffle that brings copies together
+    also leaves each day in few tasks, ready to be written.
     """
     is_section = F.col("event_type") == "section"
     is_known_type = F.coalesce(F.col("event_type").isin(*EVENT_TYPES), F.lit(False))
@@ -71,7 +115,7 @@ def check_events(events: DataFrame, products: DataFrame) -> DataFrame:
     )
     day = utc_day("event_ts")
     return (
-        _described_once(events, products.withColumn("is_listed", F.lit(True)))
+        _described_once(events, products.withColumn("is_listed", F.lit(True)), by_day)
         .withColumns({"status": status, "dt": dt_text(day), "late": utc_day("received_at") > day})
         .select(*events.columns, "copies", "status", "dt", "late", "brd_id", "cate1")
     )

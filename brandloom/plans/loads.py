@@ -4,10 +4,10 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brandloom.functions.days import Days, midnight, to_dt, utc_day
+from brandloom.functions.days import Days, midnight, to_dt
 from brandloom.operators import daily_counts
 from brandloom.operators.events import check_events
 from brandloom.sources import outputs
@@ -17,8 +17,6 @@ from brandloom.sources.tables import TableSpec, Warehouse
 
 MODES = ("all", "day")
 
-_BUSY_SHARE = 1 / 32
-
 
 @dataclass(frozen=True)
 class DailyLoad:
@@ -37,15 +35,6 @@ DAILY_LOADS = {
 }
 
 
-def _is_on_busy_day(events: DataFrame) -> Column:
-    """Whether an event's day holds at least `_BUSY_SHARE` of the events. Never null."""
-    day = F.unix_date(utc_day("event_ts"))
-    sizes = events.groupBy(day.alias("day")).count()
-    least = _BUSY_SHARE * sizes.select(F.sum("count")).scalar()
-    busy = sizes.where(F.col("count") >= least).collect()
-    return F.coalesce(day.isin([row.day for row in busy]), F.lit(False))
-
-
 def ingest_events(inputs: Inputs, warehouse: Warehouse, days: Days | None = None) -> DataFrame:
     """Store each event once, as accepted or quarantined, and return both tables.
 
@@ -56,11 +45,7 @@ def ingest_events(inputs: Inputs, warehouse: Warehouse, days: Days | None = None
     if days is not None:
         replaced = [to_dt(day) for day in days.dates()]
         events = events.where(days.holds_instant("event_ts") | F.isnull("event_ts"))
-    # Every task has a file's worth of a busy day, so only the other days are gathered first.
-    # Copies of an event have the same day, and are therefore checked together.
-    is_busy = _is_on_busy_day(events)
-    busy, quiet = (check_events(events.where(own), products) for own in (is_busy, ~is_busy))
-    return outputs.EVENTS.store(warehouse, busy.union(quiet.hint("rebalance", "dt")), replaced)
+    return outputs.EVENTS.store(warehouse, check_events(events, products, by_day=True), replaced)
 
 
 def days_to_load(mode: str, start_date: str | date | None, target_date: str | date) -> Days:
