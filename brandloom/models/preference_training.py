@@ -108,11 +108,13 @@ def train_side_by_side(
     settings: TrainingSettings,
     l2_weights: Sequence[float],
     extend: Extend | None = None,
+    train_lines: int | None = None,
 ) -> list[list[PreferenceModel]]:
     """For each L2 weight, the model at the end of each epoch. All runs share each pass.
 
     Only the train split of `examples` (label, split, line, lot) is read. Lines are extended
-    only in their shard, as numbers are much smaller to shuffle than their text.
+    only in their shard, as numbers are much smaller to shuffle than their text. They are counted
+    first, unless their number is given as `train_lines`.
     """
 
     def entries(rows: DataFrame) -> DataFrame:
@@ -120,7 +122,7 @@ def train_side_by_side(
         return lines.select("lot", "label", without_label("line").alias("entries"))
 
     train = examples.where("split = 'train' AND line IS NOT NULL")
-    size = train.count()
+    size = train.count() if train_lines is None else train_lines
     if size == 0:
         return [[start] * settings.epochs for _ in l2_weights]
     to_blocks = partial(_to_blocks, batch_size=settings.batch_size)
@@ -142,9 +144,11 @@ def train_epochs(
     start: PreferenceModel,
     settings: TrainingSettings,
     extend: Extend | None = None,
+    train_lines: int | None = None,
 ) -> list[PreferenceModel]:
     """The model at the end of each epoch."""
-    return train_side_by_side(examples, start, settings, [settings.l2_weight], extend)[0]
+    l2_weights = [settings.l2_weight]
+    return train_side_by_side(examples, start, settings, l2_weights, extend, train_lines)[0]
 
 
 def score_examples(examples: DataFrame, models: Sequence[PreferenceModel]) -> DataFrame:

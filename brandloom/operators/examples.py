@@ -23,14 +23,14 @@ _COPIES_PER_TASK = 10_000
 def _one_row_per_copy(counted: DataFrame, chunk: int) -> DataFrame:
     """Repeat each row `copies` times, numbered as `copy`. Huge counts are shared among tasks."""
     tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    few = counted.where(f"copies <= {chunk}").selectExpr("*", "0L AS first_copy")
-    many = (
-        counted.where(f"copies > {chunk}")
-        .selectExpr("*", f"explode(sequence(0L, copies - 1, {chunk})) AS first_copy")
-        .repartition(tasks, *counted.columns, "first_copy")
-    )
+    chunks = counted.where(f"copies <= {chunk}").selectExpr("*", "0L AS first_copy")
+    many = counted.where(f"copies > {chunk}")
+    # The statistics of stored counts show whether there are any, without reading their rows.
+    if not many.isEmpty():
+        shared = many.selectExpr("*", f"explode(sequence(0L, copies - 1, {chunk})) AS first_copy")
+        chunks = chunks.unionByName(shared.repartition(tasks, *counted.columns, "first_copy"))
     numbers = f"sequence(first_copy, least(first_copy + {chunk}, copies) - 1)"
-    return few.unionByName(many).selectExpr(*counted.columns, f"explode({numbers}) AS copy")
+    return chunks.selectExpr(*counted.columns, f"explode({numbers}) AS copy")
 
 
 def _draw_lots(labels: DataFrame, seed: int, chunk: int, *kept: str) -> DataFrame:
@@ -65,7 +65,8 @@ def assign_splits(
 
     is_cut = F.col("stripe").isin(cut_stripes)
     in_stripe = Window.partitionBy("stripe").orderBy("lot", "pcid", "brand", "label")
-    ranked = drawn.where(is_cut).withColumn("place", F.row_number().over(in_stripe))
+    # Finding these few rows takes a pass over all lots, which no later use should repeat.
+    ranked = materialize(drawn.where(is_cut).withColumn("place", F.row_number().over(in_stripe)))
     cuts_passed = " + ".join(
         f"int(if(stripe = {stripe}, place > {cut - starts[stripe]}, stripe > {stripe}))"
         for cut, stripe in zip(cuts, cut_stripes)

@@ -48,47 +48,48 @@ class BatchSettings:
 
 @dataclass(frozen=True)
 class Stage:
-    """`run` takes the inputs, the date's tables and the settings, and returns its result."""
+    """`run` takes the inputs, the date's tables and the settings, and returns its row count."""
 
     name: str
-    run: Callable[[Inputs, Run, BatchSettings], DataFrame]
+    run: Callable[[Inputs, Run, BatchSettings], int]
     publishes: tuple[TableSpec, ...] = ()
 
 
-def _recall(inputs: Inputs, run: Run, settings: BatchSettings) -> DataFrame:
-    return recall.publish_recall_lists(inputs, run)
+def _recall(inputs: Inputs, run: Run, settings: BatchSettings) -> int:
+    return recall.publish_recall_lists(inputs, run).count()
 
 
-def _layout(inputs: Inputs, run: Run, settings: BatchSettings) -> DataFrame:
+def _layout(inputs: Inputs, run: Run, settings: BatchSettings) -> int:
     if settings.refreshed:
-        return features.adopt_running_features(run)
-    return features.publish_layout(run, features.current_layout(inputs))
+        return features.adopt_running_features(run).count()
+    return features.publish_layout(run, features.current_layout(inputs)).count()
 
 
-def _customer_features(inputs: Inputs, run: Run, settings: BatchSettings) -> DataFrame:
-    return features.publish_customer_features(inputs, run, features.stored_layout(run))
+def _customer_features(inputs: Inputs, run: Run, settings: BatchSettings) -> int:
+    return features.publish_customer_features(inputs, run, features.stored_layout(run)).count()
 
 
-def _brand_features(inputs: Inputs, run: Run, settings: BatchSettings) -> DataFrame:
-    return features.publish_brand_features(inputs, run, features.stored_layout(run))
+def _brand_features(inputs: Inputs, run: Run, settings: BatchSettings) -> int:
+    return features.publish_brand_features(inputs, run, features.stored_layout(run)).count()
 
 
-def _training_sets(inputs: Inputs, run: Run, settings: BatchSettings) -> DataFrame:
-    examples = training.store_examples(inputs, run)
+def _training_sets(inputs: Inputs, run: Run, settings: BatchSettings) -> int:
+    training.store_examples(inputs, run)
     training.export_text_sets(run)
-    return examples
+    return training.example_counts(run)["examples"]
 
 
-def _model(inputs: Inputs, run: Run, settings: BatchSettings) -> DataFrame:
+def _model(inputs: Inputs, run: Run, settings: BatchSettings) -> int:
     previous = settings.continue_from and run.warehouse.for_date(settings.continue_from)
-    return training.train_model(run, settings.training, settings.best_epoch, previous)
+    training.train_model(run, settings.training, settings.best_epoch, previous)
+    return training.example_counts(run)["lines"]
 
 
-def _rerank(inputs: Inputs, run: Run, settings: BatchSettings) -> DataFrame:
+def _rerank(inputs: Inputs, run: Run, settings: BatchSettings) -> int:
     ranker, catalog = in_parallel(
         inputs.spark, lambda: serving.Ranker.load(run), lambda: recall.current_catalog(inputs)
     )
-    return serving.publish_rerank_lists(run, ranker, inputs["candidate_lists"], catalog)
+    return serving.publish_rerank_lists(run, ranker, inputs["candidate_lists"], catalog).count()
 
 
 RECALL = Stage("recall_lists_publish", _recall, (outputs.RECALL_LISTS,))
@@ -127,7 +128,7 @@ def _run_stage(
 ) -> None:
     inputs.spark.sparkContext.setJobDescription(stage.name)
     try:
-        row_count = stage.run(inputs, run, settings).count()
+        row_count = stage.run(inputs, run, settings)
         for table in stage.publishes:
             run.publish(table)
     except Exception as error:

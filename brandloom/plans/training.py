@@ -9,7 +9,7 @@ from functools import partial
 from itertools import product
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from brandloom.functions.sparse_text import without_label
@@ -54,12 +54,37 @@ TUNING_EPOCHS = (10, 30)
 TUNING_L2_WEIGHTS = (0.0002, 0.002, 0.02)
 WARM_START = TrainingSettings(epochs=3)
 
+_EXAMPLE_COUNTS = (
+    "count(*) AS examples",
+    "count(line) AS lines",
+    "count(if(split = 'train', line, NULL)) AS train_lines",
+)
+
+
+def _replace_examples(warehouse: Warehouse, examples: DataFrame) -> DataFrame:
+    """Replace training_examples and return it. Its `example_counts` are taken on the way."""
+    table, counts = warehouse[outputs.TRAINING_EXAMPLES], Observation()
+    stored = table.overwrite(examples.observe(counts, *map(F.expr, _EXAMPLE_COUNTS)))
+    table.write_report(**counts.get)
+    return stored
+
+
+def example_counts(warehouse: Warehouse) -> dict[str, int]:
+    """The numbers of stored `examples`, of their `lines` and of their `train_lines`.
+
+    The examples are read only if they were stored without a report.
+    """
+    table = warehouse[outputs.TRAINING_EXAMPLES]
+    if table.has_report():
+        return table.read_report()
+    return table.read().selectExpr(*_EXAMPLE_COUNTS).first().asDict()
+
 
 def store_examples(inputs: Inputs, warehouse: Warehouse, seed: int = DEFAULT_SEED) -> DataFrame:
     """Split the labels, attach the stored features, and replace training_examples."""
     assigned = assign_splits(inputs["brand_target"], seed)
     examples = training_examples(assigned, stored_features(warehouse))
-    return warehouse[outputs.TRAINING_EXAMPLES].overwrite(examples)
+    return _replace_examples(warehouse, examples)
 
 
 def dated_examples(inputs: Inputs, warehouse: Warehouse, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -80,7 +105,7 @@ def prepare_examples(inputs: Inputs, warehouse: Warehouse, seed: int = DEFAULT_S
         lambda: publish_features(inputs, warehouse),
         lambda: assign_splits(inputs["brand_target"], seed),
     )
-    return warehouse[outputs.TRAINING_EXAMPLES].overwrite(training_examples(assigned, features))
+    return _replace_examples(warehouse, training_examples(assigned, features))
 
 
 def prepare_examples_and_profiles(inputs: Inputs, warehouse: Warehouse) -> None:
@@ -159,7 +184,8 @@ def fit_model(
     if previous is not None:
         earlier = load_model(previous[outputs.PREFERENCE_MODEL])
         start = earlier.carried_over(start.categories, settings.seed)
-    models = train_epochs(lines, start, settings)
+    train_lines = example_counts(warehouse)["train_lines"]
+    models = train_epochs(lines, start, settings, train_lines=train_lines)
     kept = _best_place(_areas(lines, "validate", models)) if best_epoch else len(models) - 1
     save_model(models[kept], warehouse[outputs.PREFERENCE_MODEL])
     return kept + 1

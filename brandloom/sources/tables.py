@@ -267,6 +267,9 @@ class Table:
         log.info("%s: %s", self.spec.name, figures)
         (self.folder / "_report.json").write_record(figures)
 
+    def has_report(self) -> bool:
+        return (self.folder / "_report.json").exists()
+
     def read_report(self) -> dict:
         return (self.folder / "_report.json").read_record()
 
