@@ -11,15 +11,19 @@ IDLE_SECONDS = 1800
 _MICROSECONDS = 1_000_000
 
 
-def _with_next_time(events: DataFrame, idle_seconds: int) -> DataFrame:
+def _with_next_time(events: DataFrame, log: DataFrame, idle_seconds: int) -> DataFrame:
     """Add `next_time`, which is right wherever the next event is within the idle limit.
 
     A customer's time is cut into slots just longer than the limit, so that a crawler's events are
-    ordered by many tasks. A slot is also told when the next one's first event happened.
+    ordered by many tasks. A slot is also told when the next one's first event happened. That is
+    taken from the `log` of the same events, where a slot's rows tend to lie together and so are
+    reduced before the shuffle. Copies don't matter to it.
     """
     width = (idle_seconds + 1) * _MICROSECONDS
-    slotted = events.withColumn("slot", F.expr(f"(time - pmod(time, {width}L)) DIV {width}L"))
-    firsts = slotted.groupBy("pcid", "slot").agg(F.min("time").alias("time"))
+    slot = F.expr(f"(time - pmod(time, {width}L)) DIV {width}L")
+    slotted = events.withColumn("slot", slot)
+    times = log.select("pcid", F.unix_micros("event_ts").alias("time"))
+    firsts = times.groupBy("pcid", slot.alias("slot")).agg(F.min("time").alias("time"))
     both = slotted.unionByName(firsts.withColumn("slot", F.col("slot") - 1), True)
     in_order = Window.partitionBy("pcid", "slot").orderBy("time", "event_id")
     return both.withColumn("next_time", F.lead("time").over(in_order))
@@ -40,7 +44,7 @@ def measured_views(
     timed = once_each(branded, *kept, "dwell_sec").withColumn("time", F.unix_micros("event_ts"))
     gap = F.expr(f"(next_time - time) DIV {_MICROSECONDS}")
     return (
-        _with_next_time(timed, idle_seconds)
+        _with_next_time(timed, usable, idle_seconds)
         .where("event_type = 'view'")
         .withColumn("measured_sec", F.when(gap <= idle_seconds, gap))
         .selectExpr(
